@@ -1,0 +1,77 @@
+"""Sessions, temporary settings and running Spark jobs side by side."""
+
+from __future__ import annotations
+
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+WRITE_SETTINGS = {
+    # Spark's default encoding of timestamps carries no statistics, so filters could not skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task write to a few partition folders at once instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+}
+
+_settings_lock = threading.Lock()
+_settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
+    builder = SparkSession.builder.appName("siltflow").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves unset, and unset them again afterwards.
+
+    What the owner of the session chose always wins. Blocks may overlap across threads: a setting
+    stays until the last block that asked for it has ended.
+    """
+    with _settings_lock:
+        held = [key for key in settings if (spark, key) in _settings_in_use or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _settings_in_use[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in held:
+                _settings_in_use[spark, key] -= 1
+                if not _settings_in_use[spark, key]:
+                    del _settings_in_use[spark, key]
+                    spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    All of them have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

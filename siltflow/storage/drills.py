@@ -1,0 +1,44 @@
+"""Recovery drills: make writes die at the worst moment, to show that a restart copes."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
+from siltflow.storage.tables import Table
+from siltflow.storage.warehouse import Warehouse
+
+_MESSAGE = "stopped by a recovery drill"
+_ROWS_PER_FAILURE = 200
+
+
+class FailingWarehouse(Warehouse):
+    """A warehouse in which writes to the ``victims`` put files on storage and die before they commit."""
+
+    def __init__(self, spark: SparkSession, root: str, victims: Collection[str]):
+        super().__init__(spark, root)
+        self._victims = victims
+
+    def table(self, name: str) -> Table:
+        table = super().table(name)
+        return _NeverPublished(table.folder) if name in self._victims else table
+
+    def streaming_table(self, name: str) -> StreamingTable:
+        table = super().streaming_table(name)
+        return _DiesMidBatch(table.folder) if name in self._victims else table
+
+
+class _NeverPublished(Table):
+    def _publish(self, state: dict, after: int) -> None:
+        raise InterruptedError(_MESSAGE)
+
+
+class _DiesMidBatch(StreamingTable):
+    def writer(self, rows: DataFrame, flow: str) -> DataStreamWriter:
+        unlucky = F.rand(seed=0) < 1 / _ROWS_PER_FAILURE
+        doomed = rows.withColumn(SET_ASIDE, F.when(unlucky, F.raise_error(_MESSAGE)).otherwise(F.col(SET_ASIDE)))
+        return super().writer(doomed, flow)

@@ -1,0 +1,106 @@
+"""Paths and small bookkeeping files, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from bisect import bisect_left
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through Hadoop's file system API. ``/`` leads to a child."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._handle)
+
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._handle).isFile()
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._handle)
+
+    def names(self) -> list[str]:
+        """The folder's entries, without marker and checksum files; none if it is missing."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that is not taken yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def discard(self) -> None:
+        """Remove a file or folder. Only for what the caller has made itself."""
+        self._file_system.delete(self._handle, True)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_new(self, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is an error."""
+        draft = self.parent / f".{uuid.uuid4().hex}.draft"
+        stream = draft._file_system.create(draft._handle, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+
+class Journal:
+    """Numbered editions of one small JSON document. Writing the next edition is the commit."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def _file(self, edition: int) -> Location:
+        return self._folder / f"{edition:010d}.json"
+
+    def edition(self) -> int:
+        """The number of the newest edition, 0 if there is none. Probes instead of listing them all."""
+        missing = 1
+        while self._file(missing).exists():
+            missing *= 2
+        unknown = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(unknown, True, key=lambda edition: not self._file(edition).exists())
+
+    def read(self, edition: int | None = None) -> dict:
+        """One edition, by default the newest; empty before the first."""
+        edition = self.edition() if edition is None else edition
+        return json.loads(self._file(edition).read_text()) if edition else {}
+
+    def write(self, document: dict, after: int | None = None) -> int:
+        """Add an edition and return its number. Fails if another writer has followed ``after``."""
+        edition = (self.edition() if after is None else after) + 1
+        self._file(edition).write_new(json.dumps(document))
+        return edition

@@ -1,0 +1,54 @@
+"""Working folders that every executor can reach and that outlive a lost one."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from siltflow.session import WRITE_SETTINGS, default_settings, is_local
+from siltflow.storage.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder that is removed when the process ends.
+    On a cluster the setting is required.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if not is_local(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="siltflow-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        path = own_folder
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return Location(spark, path)
+
+
+def new_workspace(spark: SparkSession, label: str = "job") -> Location:
+    """A path in the shared folder that nothing else uses."""
+    return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them, partition by partition, in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Cut lineage through a Parquet table in the shared folder, which also gives Spark its true size."""
+    spark = rows.sparkSession
+    path = new_workspace(spark, "step").path
+    with default_settings(spark, WRITE_SETTINGS):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

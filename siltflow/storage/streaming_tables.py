@@ -1,0 +1,86 @@
+"""Append-only tables that flows write to and that other flows can stream from."""
+
+from __future__ import annotations
+
+import threading
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
+
+from siltflow.operators.sizes import no_rows
+from siltflow.sources.base import file_stream
+from siltflow.sources.schemas import WIDENS
+from siltflow.storage.files import Journal, Location
+from siltflow.storage.tables import Table
+
+SET_ASIDE = "set_aside"
+
+_registration_lock = threading.Lock()
+
+
+class StreamingTable:
+    """The union of one Parquet sink per named flow.
+
+    Spark's file sink stores every micro-batch exactly once and hides unfinished files. Rows that a flow
+    marks as ``SET_ASIDE`` go to a folder of their own in the same commit, and form a side table.
+    """
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self.spark = folder.spark
+        self._journal = Journal(folder / "layout")
+
+    def side_table(self, name: str) -> Table:
+        """A table that belongs to this one and is reset with it."""
+        return Table(self.folder / name)
+
+    def exists(self) -> bool:
+        return self._journal.edition() > 0
+
+    def create(self, schema: StructType, flow: str | None = None) -> None:
+        """Make the table exist with at least these columns. Stored rows read as null in new ones."""
+        with _registration_lock:
+            layout = self._journal.read()
+            columns = {column.name: column for column in (StructType.fromJson(layout["schema"]) if layout else ())}
+            for column in schema.toNullable():
+                if columns.setdefault(column.name, column).dataType != column.dataType:
+                    raise ValueError(f"column {column.name} of {self.folder.path} has another type; rebuild the table")
+            flows = layout.get("flows", [])
+            if flow and flow not in flows:
+                (self.folder / "flows" / flow).make_folder()
+                flows = [*flows, flow]
+            revised = {"schema": StructType(list(columns.values())).jsonValue(), "flows": flows}
+            if revised != layout:
+                self._journal.write(revised)
+
+    def writer(self, rows: DataFrame, flow: str) -> DataStreamWriter:
+        """The sink of a flow. ``rows`` must have the boolean column ``SET_ASIDE``."""
+        self.create(rows.drop(SET_ASIDE).schema, flow)
+        return rows.writeStream.format("parquet").partitionBy(SET_ASIDE).option("path", (self.folder / "flows" / flow).path)
+
+    def read(self) -> DataFrame:
+        return self._rows(self.spark.read, set_aside=False)
+
+    def read_stream(self) -> DataFrame:
+        return self._rows(file_stream(self.spark), set_aside=False)
+
+    def read_set_aside(self) -> DataFrame:
+        """The side table: malformed lines, late rows, or whatever else the flows kept out."""
+        return self._rows(self.spark.read, set_aside=True)
+
+    def _rows(self, reader: DataFrameReader | DataStreamReader, set_aside: bool) -> DataFrame:
+        layout = self._journal.read()
+        if not layout:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        schema = StructType.fromJson(layout["schema"]).add(SET_ASIDE, "boolean")
+        sinks = [reader.schema(schema).parquet((self.folder / "flows" / flow).path) for flow in layout["flows"]]
+        rows = reduce(lambda first, second: first.unionByName(second), sinks or [no_rows(self.spark, schema)])
+        rows = rows.where(F.col(SET_ASIDE) == set_aside).drop(SET_ASIDE)
+        for column in schema:
+            if narrower := column.metadata.get(WIDENS):
+                widened = F.coalesce(column.name, F.col(narrower).cast(column.dataType))
+                rows = rows.withColumn(narrower, widened).drop(column.name)
+        return rows

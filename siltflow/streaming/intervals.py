@@ -1,0 +1,134 @@
+"""Flows that match two streams within a time limit, keeping rows waiting between runs."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siltflow.functions.times import micros, shifted
+from siltflow.operators.intervals import Interval, salted_interval_join, unmatched_left
+from siltflow.operators.sizes import is_small
+from siltflow.operators.skew import HotKeys
+from siltflow.session import is_local, side_by_side
+from siltflow.sources.base import Source
+from siltflow.storage.files import Location
+from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
+from siltflow.storage.tables import Step, Table
+from siltflow.streaming.flows import FlowResult, append_flow, checkpoint_of, merge_flow
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def correlation_flow(
+    left: Source,
+    right: Source,
+    table: StreamingTable,
+    flow: str,
+    interval: Interval,
+    lateness: timedelta,
+    finish: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+) -> FlowResult:
+    """Append every matching pair of two streams once, through Spark's stateful stream-stream join.
+
+    The watermark is the earlier of the two sides' greatest times, less ``lateness``. Rows that arrive at
+    or behind it join nothing. Spark would drop them silently; here they go to the table's side table,
+    with the other side's columns null. ``finish`` shapes the rows that are stored.
+    """
+    left_salts = _pinned_salts(table.side_table(f"{flow}_left_salts"), left, interval.key)
+    right_salts = _pinned_salts(table.side_table(f"{flow}_right_salts"), right, interval.key)
+    sides = {interval.left_time: left.read_stream(), interval.right_time: right.read_stream()}
+    watermark = _committed_watermark(checkpoint_of(table, flow))
+
+    timely = [rows.where(F.col(time) > watermark) for time, rows in sides.items()]
+    pairs = finish(salted_interval_join(*timely, interval, left_salts, right_salts, lateness))
+    output = pairs.withColumn(SET_ASIDE, F.lit(False))
+    for time, rows in sides.items():
+        late = rows.where(F.col(time) <= watermark).select(*[name for name in rows.columns if name in pairs.columns])
+        output = output.unionByName(late.withColumn(SET_ASIDE, F.lit(True)), allowMissingColumns=True)
+    return append_flow(output, table, flow, settings=state_settings(left.read(), right.read()))
+
+
+def state_settings(*inputs: DataFrame) -> dict[str, str]:
+    """Keep waiting rows in RocksDB, except on a single machine whose inputs easily fit the heap."""
+    fits_heap = is_local(inputs[0].sparkSession) and all(is_small(rows) for rows in inputs)
+    return {} if fits_heap else _STATE_ON_DISK
+
+
+def _pinned_salts(pinned: Table, side: Source, key: str) -> DataFrame | None:
+    """The side's hot keys as of the flow's first run. Waiting rows are filed by salt, so salts must last."""
+    if not pinned.exists():
+        rows = side.read()
+        salts = HotKeys(rows, [key]).salts
+        if salts is None:
+            pinned.create(rows.select(key).schema)
+        else:
+            pinned.replace(salts)
+    return None if pinned.is_empty() else pinned.read()
+
+
+def _committed_watermark(checkpoint: Location) -> Column:
+    """The watermark for the flow's next rows, as Spark noted it with its last commit. It starts at 1970."""
+    commits, millis = checkpoint / "commits", 0
+    if numbers := [int(name) for name in commits.names() if name.isdigit()]:
+        _, note = (commits / str(max(numbers))).read_text().split("\n", 1)
+        millis = json.loads(note)["nextBatchWatermarkMs"]
+    return F.timestamp_millis(F.lit(millis))
+
+
+def unmatched_flow(
+    left: DataFrame, right: DataFrame, table: Table, flow: str, interval: Interval, lateness: timedelta
+) -> FlowResult:
+    """Append each left row that no right row matches, once the watermark has passed its time limit.
+
+    Spark has no anti join of two streams, and its outer join would form every pair only to throw it
+    away. So undecided left rows, and the right rows that could still match them, wait in the side table
+    "waiting". Left rows that arrive behind the watermark cannot be judged, and go to ``SET_ASIDE``.
+    """
+    waiting, too_late = table.side_table("waiting"), table.side_table(SET_ASIDE)
+    left_time, right_time = F.col(interval.left_time), F.col(interval.right_time)
+
+    def decide(new: DataFrame, step: Step | None) -> int:
+        if waiting.has_applied(step):
+            return 0
+        pool = new.withColumn("_new", F.lit(True))
+        if waiting.exists():
+            pool = pool.unionByName(waiting.read().withColumn("_new", F.lit(False)))
+        before, now = _watermarks(pool, interval, lateness)
+        late = (F.col("_new") & (left_time <= before)).eqNullSafe(True)
+        time = F.coalesce(left_time, right_time)
+        expired = (shifted(time, interval.within) < now).eqNullSafe(True)
+
+        due = pool.where(left_time.isNotNull() & expired & ~late).select(*left.columns)
+        others = pool.where(right_time.isNotNull()).select(interval.key, interval.right_time)
+        written, _ = side_by_side(
+            new.sparkSession,
+            lambda: table.append(unmatched_left(due, others, interval), step),
+            lambda: too_late.append(pool.where(late).select(*left.columns), step),
+        )
+        # Written last, so that a replay after a crash starts from the same waiting rows.
+        waiting.replace(pool.where(time.isNotNull() & ~expired & ~late).drop("_new"), step)
+        return written
+
+    both = left.unionByName(right.select(interval.key, interval.right_time), allowMissingColumns=True)
+    return merge_flow(both, table, flow, decide)
+
+
+def _watermarks(pool: DataFrame, interval: Interval, lateness: timedelta) -> list[Column]:
+    """The watermark without and with the new rows. Each side's latest row is always among those waiting."""
+    latest = pool.agg(
+        *[
+            F.array(*[F.max(F.when(counts, F.unix_micros(time))) for time in (interval.left_time, interval.right_time)])
+            for counts in (~F.col("_new"), F.lit(True))
+        ]
+    ).first()
+    marks = [None if None in sides else min(sides) - micros(lateness) for sides in latest]
+    return [F.timestamp_micros(F.lit(mark).cast("bigint")) for mark in marks]
