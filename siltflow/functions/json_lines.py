@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,9 @@ VALUES = "_values"
 # Spark's JSON reader accepts these two extensions unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no sender can know.
+_SEAL = secrets.token_hex(8)
+
 # The kind of JSON value behind each type that a variant can report.
 _KINDS = {
     "STRING": "string",
@@ -34,17 +39,14 @@ def with_fields(lines: DataFrame, line: str, value_type: str = "string") -> Data
     the first, so that a search finds the last of a repeated name. With ``value_type`` "string",
     strings are decoded and other values give their JSON text; "variant" keeps each value's kind.
     """
-    # Spark ignores whatever follows the first JSON value. So the line is parsed as the head of a list
-    # whose second element, derived from the line's hash, is only reached if nothing lies in between.
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), F.col(line), F.lit(',{"'), seal, F.lit('":null}]'))
-    parsed = F.from_json(sealed, f"array<map<string, {value_type}>>", _STRICT)
-    # The one-element explode keeps later filters from being pushed down and parsing the line again.
-    lines = lines.withColumn("_parsed", F.explode(F.array(parsed)))
-    whole = (F.size("_parsed") == 2) & F.array_contains(F.map_keys(F.get("_parsed", 1)), seal)
-    record = F.when(whole, F.get("_parsed", 0))
-    fields = {NAMES: F.reverse(F.map_keys(record)), VALUES: F.reverse(F.map_values(record))}
-    return lines.withColumns(fields).drop("_parsed")
+    # Spark ignores whatever follows the first JSON value. So the line is parsed as the head of a list,
+    # and the seal is only the second element if nothing lies in between.
+    sealed = F.concat(F.lit("["), F.col(line), F.lit(f',{{"{_SEAL}":null}}]'))
+    lines = lines.withColumn("_parsed", F.from_json(sealed, f"array<map<string, {value_type}>>", _STRICT))
+    record = F.when(F.map_contains_key(F.get("_parsed", 1), _SEAL), F.get("_parsed", 0))
+    fields = F.struct(F.reverse(F.map_keys(record)).alias(NAMES), F.reverse(F.map_values(record)).alias(VALUES))
+    # A generator of one row keeps later filters from being pushed down, where they would parse again.
+    return lines.select("*", F.inline(F.array(fields))).drop("_parsed")
 
 
 def is_object() -> Column:

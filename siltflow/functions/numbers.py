@@ -11,12 +11,12 @@ _NUMBER = r"^[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)?\z"
 
 def read_integer(text: Column) -> Column:
     """A 64-bit integer written without point or exponent."""
-    return F.regexp_extract(text, _INTEGER, 0).try_cast("bigint")
+    return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
 
 
 def read_number(text: Column) -> Column:
     """Any finite decimal number. Unlike a cast, this refuses ``NaN``, ``1e999`` and ``5d``."""
-    number = F.regexp_extract(text, _NUMBER, 0).try_cast("double")
+    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 

@@ -12,10 +12,10 @@ DAY = timedelta(days=1)
 # Periods are counted from before the year 0, because integer division goes the wrong way below zero.
 _ORIGIN_TO_1970 = timedelta(days=1_000_000)
 
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TO_MINUTES = _DATE + "[T ][0-9]{2}:[0-9]{2}"
-_TO_SECONDS = _TO_MINUTES + ":[0-9]{2}([.][0-9]+)?"
-_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_TO_MINUTES = _DATE + r"[T ]\d\d:\d\d"
+_TO_SECONDS = _TO_MINUTES + r":\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def read_time_sql(column: str) -> str:

@@ -70,9 +70,9 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_milestones_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert two deliveries of status events by order and status, keeping the latest report of each."""
     archive = Archive(spark, data_dir)
-    table = archive.warehouse.table("order_milestones")
+    reports, table = typed_statuses(archive.bronze(STATUS)), archive.warehouse.table("order_milestones")
     for wave in waves():
-        events = typed_statuses(archive.deliver("status_bronze", archive.bronze(STATUS).where(wave)))
+        events = archive.deliver("status_events", reports.where(wave).drop(*MILESTONES.except_columns))
         change_flow(events, table, "milestones", MILESTONES, merge_current)
     return table.read()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,8 +37,11 @@ def order_status_events_late_rows(spark: SparkSession, data_dir: str) -> DataFra
     correlation, warehouse = archive.pipeline.only(_CORRELATION), archive.warehouse
     order_columns, status_columns = FIRST_DAY_COLUMNS
     for wave in waves():
-        archive.deliver("orders_silver", archive.orders().where(wave).select(*order_columns))
-        archive.deliver("status_silver", archive.statuses().where(wave).select(*status_columns))
+        side_by_side(
+            spark,
+            partial(archive.deliver, "orders_silver", archive.orders().where(wave).select(*order_columns)),
+            partial(archive.deliver, "status_silver", archive.statuses().where(wave).select(*status_columns)),
+        )
         correlation.refresh(warehouse)
     return _delay_in_micros(warehouse.read(_CORRELATION))
 

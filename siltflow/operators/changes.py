@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.operators.latest import latest_per_key
-from siltflow.operators.ordering import NEXT, SLICE, with_next
+from siltflow.operators.ordering import NEXT, SLICE, distinct_with_next
 
 SEQUENCE = "_sequence"
 DELETED = "_deleted"
@@ -78,12 +78,9 @@ def _versions(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 def _chain(log: DataFrame, keys: Sequence[str], values: Sequence[str], **also: Column) -> DataFrame:
     """One winner per key and start, deletes included, each ending where the next begins."""
-    winners = log.groupBy(*keys, START_AT).agg(
-        F.max(F.struct(DELETED, *values)).alias("_winner"), *[column.alias(name) for name, column in also.items()]
-    )
-    return with_next(winners, keys, [START_AT], reduced_from=log).select(
-        *keys, "_winner.*", START_AT, F.col(NEXT)[START_AT].alias(END_AT), SLICE, *also
-    )
+    aggregates = {"_winner": F.max(F.struct(DELETED, *values)), **also}
+    winners = distinct_with_next(log, keys, [START_AT], *[column.alias(name) for name, column in aggregates.items()])
+    return winners.select(*keys, "_winner.*", START_AT, F.col(NEXT)[START_AT].alias(END_AT), SLICE, *also)
 
 
 def revised_versions(stored: DataFrame | None, changes: DataFrame, feed: ChangeFeed) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros, period_number, shifted
+from siltflow.operators.casts import computed_once
 from siltflow.operators.joins import join_lookup
-from siltflow.operators.skew import HotKeys, replicate, scatter
+from siltflow.operators.skew import SALTS, HotKeys, replicate, scatter
+from siltflow.session import side_by_side
 
 _PERIOD = "_period"
 
@@ -34,11 +36,23 @@ class Interval:
 
 
 def interval_join(left: DataFrame, right: DataFrame, interval: Interval) -> DataFrame:
-    """All matching pairs of two stored tables. Hot keys of either side are salted."""
-    left_salts, right_salts = (HotKeys(side, [interval.key]).salts for side in (left, right))
+    """All matching pairs of two stored tables. Keys that are hot even within one period are salted."""
+    left_salts, right_salts = side_by_side(
+        left.sparkSession,
+        lambda: period_salts(left, interval.left_time, interval),
+        lambda: period_salts(right, interval.right_time, interval),
+    )
+    left, right = computed_once(left, interval.left_time), computed_once(right, interval.right_time)
     return salted_interval_join(left, right, interval, left_salts, right_salts)
 
 
+def period_salts(side: DataFrame, time: str, interval: Interval) -> DataFrame | None:
+    """The side's keys that are hot in some period, with the salts that their busiest period needs."""
+    cells = side.select(interval.key, period_number(time, interval.within).alias(_PERIOD))
+    salts = HotKeys(cells, cells.columns).salts
+    return None if salts is None else salts.groupBy(interval.key).agg(F.max(SALTS).alias(SALTS))
+
+
 def salted_interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,20 +61,22 @@ def salted_interval_join(
     right_salts: DataFrame | None,
     lateness: timedelta | None = None,
 ) -> DataFrame:
-    """All matching pairs, given each side's :attr:`HotKeys.salts`.
+    """All matching pairs, given each side's :func:`period_salts`.
 
     Two streams also need ``lateness``: their watermark, from which Spark works out when a waiting row
     can no longer match.
     """
     keys, routing = [interval.key], [_PERIOD]
-    left = left.withColumn(_PERIOD, period_number(interval.left_time, interval.within))
-    left = left.withColumn(_PERIOD, F.explode(F.array(F.col(_PERIOD), F.col(_PERIOD) + 1)))
+    own_period = period_number(interval.left_time, interval.within)
+    left = left.withColumn(_PERIOD, F.explode(F.array(own_period, own_period + 1)))
     right = right.withColumn(_PERIOD, period_number(interval.right_time, interval.within))
     if left_salts is not None:
-        left, right = scatter(left, left_salts, keys, "_left_salt"), replicate(right, left_salts, keys, "_left_salt")
+        left = scatter(left, left_salts, keys, "_left_salt")
+        right = replicate(right, left_salts, keys, "_left_salt")
         routing.append("_left_salt")
     if right_salts is not None:
-        left, right = replicate(left, right_salts, keys, "_right_salt"), scatter(right, right_salts, keys, "_right_salt")
+        left = replicate(left, right_salts, keys, "_right_salt")
+        right = scatter(right, right_salts, keys, "_right_salt")
         routing.append("_right_salt")
     if lateness is not None:
         delay = f"{micros(lateness)} microseconds"

@@ -54,13 +54,3 @@ def join_lookup(
     if where is not None:
         conditions.append(where)
     return rows.join(lookup.withColumnsRenamed(twins), reduce(and_, conditions), how).drop(_SALT, *twins.values())
-
-
-def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``; nulls match."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match=True, hot=hot)
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``others``; nulls match."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti", nulls_match=True, hot=hot)

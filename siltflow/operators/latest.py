@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from siltflow.operators.joins import join_lookup
 
 
+def greatest_row(*columns: str) -> dict[str, Column]:
+    """Aggregates that give each column its value in the group's greatest row, comparing from the left."""
+    greatest = F.max(F.struct(*columns))
+    return {name: greatest[name] for name in columns}
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Reduce each key to one row of the same columns, given an aggregate for every column but the keys."""
+    return rows.groupBy(*keys).agg(*[column.alias(name) for name, column in aggregates.items()]).select(*rows.columns)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order_by``, nulls lowest.
 
@@ -17,8 +28,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     row order. As an aggregate it shuffles one row per key and input partition, however hot the key.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order_by)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *rest)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    return aggregate_by(rows, keys, greatest_row(*order_by, *rest))
 
 
 def with_greatest_as_of(

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltflow.operators.skew import summarize_hot_keys, with_hot_summary
+from siltflow.operators.skew import HOT_FROM_SAMPLES, summarize_hot_keys, with_hot_summary
 from siltflow.session import shuffle_partitions
 from siltflow.storage.scratch import checkpointed
 
@@ -22,32 +22,40 @@ _MAX_ORDERED_FILES = 100_000
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], reduced_from: DataFrame) -> DataFrame:
-    """Add ``NEXT``: a struct of the ``order_by`` values of the key's following row, or null.
+def distinct_with_next(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per distinct ``keys`` and ``order_by``, with ``aggregates`` over its copies, and ``NEXT``.
 
-    This is ``lead`` for keys of any size. Sampled rows of a hot key cut it into slices that are sorted
-    in different tasks. A slice ends just before a cut, so the cut is what follows its last row, and no
-    slice needs to see another. ``SLICE``, also added, tells a key's slices apart.
-
-    Args:
-        rows: one row per distinct ``keys`` and ``order_by``.
-        reduced_from: the rows before they were made distinct, which can be sampled without a shuffle.
+    ``NEXT`` is a struct of the key's following ``order_by`` values, or null: ``lead`` for keys of any size.
+    Sampled rows of a hot key cut it into slices, told apart by ``SLICE``, that different tasks sort. A
+    slice ends just before a cut, so the cut is what follows its last row and no slice needs another.
     """
     position = F.struct(*order_by)
-    cuts = summarize_hot_keys(reduced_from, keys, F.sort_array(F.collect_set(position)).alias("_cuts"))
+    cuts = summarize_hot_keys(rows, keys, F.sort_array(F.collect_list(position)).alias("_cuts"))
+    if cuts is None:
+        sliced, slice_keys, most_copies = rows, [*keys], 0
+    else:
+        counts = cuts.select(F.size("_cuts"), F.size("_cuts") - F.size(F.array_distinct("_cuts"))).collect()
+        most_cuts, most_copies = map(max, zip(*counts))
+        sliced, slice_keys = _sliced(with_hot_summary(rows, cuts, keys), position, most_cuts), [*keys, SLICE]
+
+    # One shuffle serves the aggregate and the window, unless a mass of copies must be collapsed first.
+    if most_copies < HOT_FROM_SAMPLES:
+        sliced = sliced.repartition(*slice_keys)
+    distinct = sliced.groupBy(*slice_keys, *order_by).agg(F.lit(None).alias(NEXT), *aggregates)
+    linked = distinct.withColumn(NEXT, F.lead(position).over(Window.partitionBy(*slice_keys).orderBy(*order_by)))
     if cuts is None:
-        following = F.lead(position).over(Window.partitionBy(*keys).orderBy(*order_by))
-        return rows.withColumns({SLICE: F.lit(0), NEXT: following})
+        return linked.withColumn(SLICE, F.lit(0))
+    following = F.coalesce(NEXT, F.get("_cuts", F.col(SLICE)))
+    return with_hot_summary(linked, cuts, keys).withColumn(NEXT, following).drop("_cuts")
+
 
-    # A binary search for the number of cuts at or before the row, one projection per step.
-    rows = with_hot_summary(rows, cuts, keys).withColumn(SLICE, F.lit(0))
-    most_cuts = max(count for (count,) in cuts.select(F.size("_cuts")).collect())
+def _sliced(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Count the cuts at or before each row by binary search, one projection per step."""
+    rows = rows.withColumn(SLICE, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         passed = F.get("_cuts", F.col(SLICE) + ((1 << bit) - 1)) <= position
         rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 1 << bit).otherwise(0))
-    rows = rows.withColumn(NEXT, F.get("_cuts", F.col(SLICE))).drop("_cuts")
-    following = F.lead(position).over(Window.partitionBy(*keys, SLICE).orderBy(*order_by))
-    return rows.withColumn(NEXT, F.coalesce(following, NEXT))
+    return rows.drop("_cuts")
 
 
 def sorted_and_numbered(rows: DataFrame, order_by: Sequence[str], number: str) -> DataFrame:

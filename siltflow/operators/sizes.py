@@ -12,9 +12,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``, and so fit any one task."""
-    return not rows.isStreaming and estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``rows`` stay within this share of ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and estimated_bytes(rows) <= limit
 
 
 def pinned_if_few(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:

@@ -16,10 +16,12 @@ from siltflow.session import shuffle_partitions
 # derived from it and broadcast.
 _SAMPLES_PER_PARTITION = 32
 # A key is hot from half a partition's fair share of the rows, and is split into parts of a quarter.
-_HOT_FROM_SAMPLES = _SAMPLES_PER_PARTITION // 2
+HOT_FROM_SAMPLES = _SAMPLES_PER_PARTITION // 2
 _SAMPLES_PER_SALT = _SAMPLES_PER_PARTITION // 4
+# Below this share of the broadcast limit, one task is done with a table sooner than it can be sampled.
+_TOO_SMALL_TO_SPLIT = 0.4
 
-_SALTS = "_salts"
+SALTS = "_salts"
 
 
 def summarize_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
@@ -28,7 +30,7 @@ def summarize_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) ->
     Gives None when there is nothing to split. The sample only steers how rows are spread over
     tasks; no result depends on it. Null is a key like any other.
     """
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming or is_small(rows, _TOO_SMALL_TO_SPLIT):
         return None
     spark = rows.sparkSession
     sample_size = _SAMPLES_PER_PARTITION * shuffle_partitions(spark)
@@ -36,7 +38,7 @@ def summarize_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) ->
         rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
         .groupBy(*keys)
         .agg(summary, F.count("*").alias("_samples"))
-        .where(F.col("_samples") >= _HOT_FROM_SAMPLES)
+        .where(F.col("_samples") >= HOT_FROM_SAMPLES)
         .drop("_samples")
     )
     found = hot.toArrow()
@@ -64,7 +66,7 @@ class HotKeys:
     @cached_property
     def salts(self) -> DataFrame | None:
         """The hot keys and how many salts each gets, or None if there are none."""
-        salts = F.ceil(F.count("*") / _SAMPLES_PER_SALT).cast("int").alias(_SALTS)
+        salts = F.ceil(F.count("*") / _SAMPLES_PER_SALT).cast("int").alias(SALTS)
         return summarize_hot_keys(self._rows, self.keys, salts)
 
 
@@ -74,11 +76,11 @@ def scatter(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: str) -
     The salt comes from the input partition. That parts even exact copies, and unlike a random salt
     it comes out the same when a lost task is run again.
     """
-    spread = F.pmod(F.spark_partition_id(), F.coalesce(_SALTS, F.lit(1)))
-    return with_hot_summary(rows, salts, keys).withColumn(salt, spread).drop(_SALTS)
+    spread = F.pmod(F.spark_partition_id(), F.coalesce(SALTS, F.lit(1)))
+    return with_hot_summary(rows, salts, keys).withColumn(salt, spread).drop(SALTS)
 
 
 def replicate(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """Repeat the rows of hot keys once per salt; other rows get the salt 0."""
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1))
-    return with_hot_summary(rows, salts, keys).withColumn(salt, every_salt).drop(_SALTS)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(SALTS, F.lit(1)) - 1))
+    return with_hot_summary(rows, salts, keys).withColumn(salt, every_salt).drop(SALTS)

@@ -9,12 +9,12 @@ from siltflow.functions.times import micros_between, shifted
 from siltflow.operators.intervals import unmatched_right
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.latest import with_greatest_as_of
-from siltflow.operators.ordering import NEXT, with_next
+from siltflow.operators.ordering import NEXT, distinct_with_next
 from siltflow.operators.profiles import tagged_union
 from siltflow.operators.sizes import pinned_if_few
 from siltflow.operators.skew import HotKeys
-from siltflow.shop.customers import CUSTOMER_FEED
-from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, STATUS
+from siltflow.shop.customers import CUSTOMER_FEED, CUSTOMER_VALUES
+from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
 from siltflow.shop.orders import VALID_CUSTOMER_ID, VALID_NOTIFICATIONS, has_positive_amount
 from siltflow.shop.statuses import FIRST_DAY, LATENESS
 
@@ -152,27 +152,21 @@ def overtaken_changes(changes: DataFrame) -> DataFrame:
 
 def change_feed_health(changes: DataFrame) -> DataFrame:
     """Per customer: repeats, rival changes, gaps in the sequence, and whether an insert comes first."""
-    slots = (
-        changes.groupBy(*FEED_FIELDS[CUSTOMERS])
-        .count()
-        .groupBy("customer_id", "sequence")
-        .agg(
-            F.sum("count").alias("rows"),
-            F.count("*").alias("variants"),
-            F.bool_or(F.col("operation").eqNullSafe("INSERT")).alias("inserts"),
-        )
+    slots = distinct_with_next(
+        changes,
+        ["customer_id"],
+        ["sequence"],
+        F.count("*").alias("rows"),
+        F.count_distinct(F.struct("operation", *CUSTOMER_VALUES)).alias("variants"),
+        F.bool_or(F.col("operation").eqNullSafe("INSERT")).alias("inserts"),
     )
     sequence = F.col("sequence")
     first_insert = F.min(F.when(F.col("inserts"), sequence))
-    return (
-        with_next(slots, ["customer_id"], ["sequence"], reduced_from=changes)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("rows").alias("changes"),
-            F.sum(F.when(sequence.isNull(), F.col("rows")).otherwise(0)).alias("unsequenced"),
-            F.sum(F.when(sequence.isNotNull(), F.col("rows") - F.col("variants")).otherwise(0)).alias("repeats"),
-            F.count_if(sequence.isNotNull() & (F.col("variants") > 1)).alias("conflicts"),
-            F.count_if(F.try_subtract(F.col(NEXT)["sequence"], F.lit(1)) > sequence).alias("gaps"),
-            (first_insert == F.min(sequence)).eqNullSafe(True).alias("starts_with_insert"),
-        )
+    return slots.groupBy("customer_id").agg(
+        F.sum("rows").alias("changes"),
+        F.sum(F.when(sequence.isNull(), F.col("rows")).otherwise(0)).alias("unsequenced"),
+        F.sum(F.when(sequence.isNotNull(), F.col("rows") - F.col("variants")).otherwise(0)).alias("repeats"),
+        F.count_if(sequence.isNotNull() & (F.col("variants") > 1)).alias("conflicts"),
+        F.count_if(F.try_subtract(F.col(NEXT)["sequence"], F.lit(1)) > sequence).alias("gaps"),
+        (first_insert == F.min(sequence)).eqNullSafe(True).alias("starts_with_insert"),
     )

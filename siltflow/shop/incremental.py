@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.operators.changes import DELETED, SEQUENCE
-from siltflow.operators.latest import latest_per_key
+from siltflow.operators.joins import join_lookup
+from siltflow.operators.latest import greatest_row
+from siltflow.operators.skew import HotKeys
 from siltflow.shop.countries import with_country
-from siltflow.shop.customers import CUSTOMER_FEED, with_customer_as_known
+from siltflow.shop.customers import CUSTOMER_FEED, CUSTOMER_VALUES, with_customer_as_known
 from siltflow.shop.feeds import FEED_FIELDS, STATUS
-from siltflow.shop.orders import ORDER_WITH_COUNTRY, as_daily_metrics, combine_daily_metrics, with_latest_status
-from siltflow.shop.statuses import combine_status_summaries, current_statuses, hourly_counts
+from siltflow.shop.orders import ORDER_WITH_COUNTRY, as_daily_metrics, daily_aggregates, with_latest_status
+from siltflow.shop.statuses import EVENT_ORDER, hourly_counts
 from siltflow.storage.streaming_tables import StreamingTable
 from siltflow.storage.tables import Step, Table
 from siltflow.streaming.flows import FlowResult, append_flow, merge_flow
@@ -24,7 +26,7 @@ TIMELINE_SCHEMA = (
 
 def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step) -> int:
     """Add reportable orders to the stored metrics of their dates. Earlier orders are not read again."""
-    return fold_into(table, as_daily_metrics(new_orders), ["order_date"], combine_daily_metrics, step)
+    return fold_into(table, as_daily_metrics(new_orders), ["order_date"], daily_aggregates(), step)
 
 
 def merge_order_info(
@@ -38,33 +40,32 @@ def merge_order_info(
     if table.has_applied(step):
         return 0
     statuses = table.side_table("latest_status")
-    fold_into(statuses, new_statuses.select(*FEED_FIELDS[STATUS]), ["order_id"], current_statuses, step)
+    fold_into(statuses, new_statuses.select(*FEED_FIELDS[STATUS]), ["order_id"], greatest_row(*EVENT_ORDER), step)
 
-    never_stored = F.lit(None).cast("struct<status: string, status_timestamp: timestamp>")
-    orders = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY, never_stored.alias("_before"))
-    latest = statuses.read()
+    # Rows are keyed by the step that brought them as well, so an order that comes again displaces nothing.
+    arrived = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY, F.lit(step.number).alias("_step"))
+    rows = with_latest_status(arrived, statuses.read(), HotKeys(new_orders, ["order_id"]))
+    rows = rows.withColumn("_before", F.lit(None).cast("struct<status: string, status_timestamp: timestamp>"))
     if not table.is_empty():
-        touched = new_orders.select("order_id").union(new_statuses.select("order_id"))
-        stored = table.stored_for(touched, ["order_id"])
-        orders = orders.union(stored.select(*ORDER_WITH_COUNTRY, F.struct("status", "status_timestamp")))
-        latest = statuses.stored_for(touched, ["order_id"])
-    return table.upsert(with_latest_status(orders, latest), ["order_id"], step)
+        status = F.struct("status", "status_timestamp")
+        stored = table.stored().select(*arrived.columns, status.alias("_before"))
+        differs = ~F.col("_before").eqNullSafe(status)
+        rows = rows.unionByName(join_lookup(stored, statuses.last_written(), ["order_id"], "inner", where=differs))
+    return table.upsert(rows, ["order_id", "_step"], step, unique=False)
 
 
 def order_info_changes(table: Table) -> DataFrame:
     """The rows that the last :func:`merge_order_info` inserted or updated, with their ``previous_status``."""
     before = F.col("_before")
-    changed = table.last_written().where(~before.eqNullSafe(F.struct("status", "status_timestamp")))
-    change_type = F.when(before.isNull(), "inserted").otherwise("updated")
-    return changed.withColumns({"previous_status": before["status"], "change_type": change_type}).drop("_before")
+    change = {"previous_status": before["status"], "change_type": F.when(before.isNull(), "inserted").otherwise("updated")}
+    return table.last_written().withColumns(change).drop("_step", "_before")
 
 
 def latest_status_flow(statuses: DataFrame, table: Table) -> FlowResult:
     """Keep each order's latest status and ``event_count`` current from the silver status stream."""
     events = statuses.select(*FEED_FIELDS[STATUS], F.lit(1).cast("bigint").alias("event_count"))
-    return merge_flow(
-        events, table, "latest_status", lambda new, step: fold_into(table, new, ["order_id"], combine_status_summaries, step)
-    )
+    summary = {**greatest_row(*EVENT_ORDER), "event_count": F.sum("event_count")}
+    return merge_flow(events, table, "statuses", lambda new, step: fold_into(table, new, ["order_id"], summary, step))
 
 
 def hourly_counts_flow(statuses: DataFrame, table: Table) -> FlowResult:
@@ -87,10 +88,10 @@ def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Tabl
     known, slot = table.side_table("customers_by_batch"), ["customer_id", "batch_no"]
 
     def remember(log: DataFrame, step: Step | None) -> int:
-        return fold_into(known, log, slot, lambda rows: latest_per_key(rows, slot, [SEQUENCE, DELETED]), step)
+        return fold_into(known, log, slot, greatest_row(SEQUENCE, DELETED, *CUSTOMER_VALUES), step)
 
     def enrich(new: DataFrame, step: Step | None) -> int:
-        return table.append(with_customer_as_known(new, known.stored_for(new, ["customer_id"])), step)
+        return table.append(with_customer_as_known(new, known.stored_around(new, ["customer_id"])), step)
 
     merge_flow(CUSTOMER_FEED.log(changes, "batch_no"), known, "customers", remember)
     return merge_flow(orders, table, "orders", enrich)

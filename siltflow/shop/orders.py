@@ -9,6 +9,7 @@ from siltflow.functions.times import utc_date
 from siltflow.operators.casts import project_typed
 from siltflow.operators.expectations import DROP, FAIL, WARN, Expectation, enforce
 from siltflow.operators.joins import join_lookup
+from siltflow.operators.latest import aggregate_by
 from siltflow.operators.skew import HotKeys
 from siltflow.shop.countries import with_country
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, PROVENANCE
@@ -65,7 +66,7 @@ def reportable_orders(silver: DataFrame) -> DataFrame:
 
 def daily_metrics(orders: DataFrame) -> DataFrame:
     """Count, total, mean and largest amount per order date."""
-    return combine_daily_metrics(as_daily_metrics(orders))
+    return aggregate_by(as_daily_metrics(orders), ["order_date"], daily_aggregates())
 
 
 def as_daily_metrics(orders: DataFrame) -> DataFrame:
@@ -74,15 +75,15 @@ def as_daily_metrics(orders: DataFrame) -> DataFrame:
     return orders.select("order_date", F.lit(1).cast("bigint").alias("total_orders"), *amounts)
 
 
-def combine_daily_metrics(metrics: DataFrame) -> DataFrame:
-    """Add up partial metrics of the same date. The full and the incremental load both go through this."""
+def daily_aggregates() -> dict[str, Column]:
+    """How partial metrics of one date add up. The full and the incremental load share this."""
     orders, amount = F.sum("total_orders"), F.sum("total_amount")
-    return metrics.groupBy("order_date").agg(
-        orders.alias("total_orders"),
-        amount.alias("total_amount"),
-        (amount / orders).alias("avg_order_amount"),
-        F.max("max_order_amount").alias("max_order_amount"),
-    )
+    return {
+        "total_orders": orders,
+        "total_amount": amount,
+        "avg_order_amount": amount / orders,
+        "max_order_amount": F.max("max_order_amount"),
+    }
 
 
 def with_latest_status(orders: DataFrame, latest: DataFrame, hot: HotKeys | None = None) -> DataFrame:

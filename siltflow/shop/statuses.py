@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import interval_between, micros_between
-from siltflow.operators.casts import project_typed
+from siltflow.operators.casts import computed_once, project_typed
 from siltflow.operators.changes import END_AT, START_AT, ChangeFeed, scd2
 from siltflow.operators.expectations import DROP, WARN, Expectation, enforce
 from siltflow.operators.intervals import Interval
 from siltflow.operators.latest import latest_per_key
-from siltflow.operators.ordering import NEXT, with_next
+from siltflow.operators.ordering import NEXT, distinct_with_next
 from siltflow.shop.feeds import FEED_FIELDS, PROVENANCE, STATUS
 
 CREATED, SHIPPED, DELIVERED, CANCELLED = KNOWN_STATUSES = ("CREATED", "SHIPPED", "DELIVERED", "CANCELLED")
@@ -22,6 +22,8 @@ VALID_ORDER_ID = Expectation("valid_order_id", "order_id IS NOT NULL", DROP)
 KNOWN_STATUS = Expectation("known_status", f"status IN {KNOWN_STATUSES}", WARN)
 STATUS_RULES = (VALID_ORDER_ID, KNOWN_STATUS)
 
+EVENT_ORDER = ("status_timestamp", "status")
+
 # A status belongs to an order's first day, and either may arrive up to two days late.
 FIRST_DAY = Interval("order_id", "order_timestamp", "status_timestamp", within=timedelta(days=1))
 LATENESS = timedelta(days=2)
@@ -46,7 +48,7 @@ def silver_statuses(bronze: DataFrame) -> DataFrame:
 
 def latest_statuses(silver: DataFrame) -> DataFrame:
     """Each order's most recent event. Ties go to the greatest status, then to the later delivery."""
-    return latest_per_key(silver.drop("batch_no"), ["order_id"], ["status_timestamp", "status"])
+    return latest_per_key(silver.drop("batch_no"), ["order_id"], EVENT_ORDER)
 
 
 def current_statuses(silver: DataFrame) -> DataFrame:
@@ -54,16 +56,6 @@ def current_statuses(silver: DataFrame) -> DataFrame:
     return latest_statuses(silver.select(*FEED_FIELDS[STATUS]))
 
 
-def combine_status_summaries(summaries: DataFrame) -> DataFrame:
-    """Per order, the latest status and the sum of ``event_count``."""
-    latest = F.max(F.struct("status_timestamp", "status"))
-    return summaries.groupBy("order_id").agg(
-        latest["status"].alias("status"),
-        latest["status_timestamp"].alias("status_timestamp"),
-        F.sum("event_count").alias("event_count"),
-    )
-
-
 def hourly_counts(silver: DataFrame) -> DataFrame:
     """Events per UTC hour and status, with unknown statuses as OTHER. Works on batches and streams."""
     group = F.when(KNOWN_STATUS.violated, "OTHER").otherwise(F.col("status")).alias("status_group")
@@ -81,7 +73,8 @@ def with_delay(pairs: DataFrame) -> DataFrame:
 def status_history(silver: DataFrame) -> DataFrame:
     """Which status each order had from when to when: a type 2 history sequenced by event time."""
     by_time = ChangeFeed(("order_id",), "status_timestamp", except_columns=("status_timestamp", *PROVENANCE))
-    return scd2(silver, by_time).withColumnsRenamed({START_AT: "valid_from", END_AT: "valid_to"})
+    history = scd2(computed_once(silver, "status_timestamp"), by_time)
+    return history.withColumnsRenamed({START_AT: "valid_from", END_AT: "valid_to"})
 
 
 def status_moves(silver: DataFrame) -> DataFrame:
@@ -89,8 +82,8 @@ def status_moves(silver: DataFrame) -> DataFrame:
 
     The last two are null for an order's last event.
     """
-    events = silver.select("order_id", "status_timestamp", "status").where(MILESTONES.usable)
-    linked = with_next(events.distinct(), ["order_id"], ["status_timestamp", "status"], reduced_from=events)
+    events = computed_once(silver.select("order_id", *EVENT_ORDER), "status_timestamp").where(MILESTONES.usable)
+    linked = distinct_with_next(events, ["order_id"], EVENT_ORDER)
     return linked.select(
         "order_id",
         F.col("status").alias("from_status"),

@@ -17,17 +17,13 @@ _NESTED = {"recursiveFileLookup": "true"}
 _LINE_END = {"lineSep": "\n"}
 
 
-def _folder_of(path: Column) -> Column:
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
+def _feed_of(path: Column) -> Column:
+    return F.nullif(F.regexp_extract(path, "/([^/]+)/batch_-?[0-9]+/[^/]*$", 1), F.lit("")).alias("feed")
 
 
 def _batch_of(path: Column) -> Column:
-    number = F.substring_index(F.substring_index(_folder_of(path), "/batch_", -1), "/", 1)
-    return number.try_cast("int").alias("batch_no")
-
-
-def _feed_of(path: Column) -> Column:
-    return F.nullif(F.regexp_extract(_folder_of(path), "^.*/([^/]+)/batch_", 1), F.lit("")).alias("feed")
+    number = F.regexp_extract(path, "/batch_(-?[0-9]+)/[^/]*$", 1)
+    return F.nullif(number, F.lit("")).try_cast("int").alias("batch_no")
 
 
 class LandingZone:

@@ -22,6 +22,15 @@ _RESERVED = ("batch_no", "source_file", "processing_time", "set_aside", "line_te
 # A sender that uses ids as field names must not blow up the table. Further fields stay in RESCUED_LINE.
 _MAX_FIELDS = 500
 
+# How a JSON value begins if it fits a column of this type.
+_FITTING_VALUE = {
+    "bigint": r"-?\d{1,18}\s*[,}]",
+    "double": r"[-\d]",
+    "boolean": "[tf]",
+    "string": '"',
+    "variant": "",
+}
+
 
 def profile_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The top-level fields of all valid lines: field_name, kinds, value_count, first_batch_no.
@@ -105,6 +114,18 @@ class FeedSchema:
         """All columns in the order they were added, including those that were widened since."""
         return _extended(self._journal.read().get("columns", []), self._declared)
 
+    def _current_columns(self) -> list[FieldColumn]:
+        return list({column.field: column for column in self.columns()}.values())
+
+    def may_widen(self) -> Column:
+        """A cheap test that spares most lines the profiling: false only if all fields fit their columns."""
+        fitting = [
+            rf'{field}"' if field in self._declared else rf'{field}"\s*:\s*(?:null|{_FITTING_VALUE[data_type]})'
+            for field, _, data_type, _ in self._current_columns()
+            if re.fullmatch(r"\w+", field)
+        ]
+        return F.col("line_text").rlike(rf'[{{,]\s*+"(?!{"|".join(fitting)})') if fitting else F.lit(True)
+
     def learn(self, profile: DataFrame) -> None:
         """Take in a :func:`profile_fields` result. Taking it in again changes nothing."""
         stored = self._journal.read()
@@ -125,7 +146,7 @@ class FeedSchema:
         ``RESCUED_LINE`` keeps the whole line wherever the columns do not tell all of it: for malformed
         lines, unreadable values, repeated names and unknown fields.
         """
-        current = {column.field: column for column in self.columns()}.values()
+        current = self._current_columns()
         typed = json_lines.with_fields(lines, "line_text").select("*", *[_value(column) for column in current])
         all_stored = F.size(NAMES) == sum((_is_stored(column).cast("int") for column in current), F.lit(0))
         return typed.select(

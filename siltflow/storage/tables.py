@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltflow.operators.changes import DELETED
-from siltflow.operators.joins import with_keys_of, without_keys_of
-from siltflow.operators.sizes import no_rows
+from siltflow.operators.joins import join_lookup
+from siltflow.operators.sizes import estimated_bytes, no_rows
 from siltflow.operators.skew import HotKeys
 from siltflow.operators.updates import update_where
 from siltflow.session import WRITE_SETTINGS, default_settings
 from siltflow.storage.files import Journal, Location
 
+# Picking out the stored rows of a batch's keys pays off once the table is this many times the batch's size.
+_NARROW_FROM_RATIO = 4
+
 
 class Step(NamedTuple):
     """Names one write of a flow. A table applies each step once, however often it is offered."""
@@ -74,7 +77,15 @@ class Table:
         """The part of :meth:`stored` that shares its ``keys`` with one of ``rows``."""
         state = self._state()
         hot = HotKeys(self._scan(state, state["parts"]), keys)
-        return with_keys_of(self._overlay(state, state["parts"]), rows, keys, hot)
+        wanted = rows.select(*keys).distinct()
+        return join_lookup(self._overlay(state, state["parts"]), wanted, keys, "left_semi", nulls_match=True, hot=hot)
+
+    def stored_around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least :meth:`stored_for`. If ``rows`` are a good part of the table, it skips the join and gives all."""
+        state = self._state()
+        if estimated_bytes(self._scan(state, state["parts"])) < _NARROW_FROM_RATIO * estimated_bytes(rows):
+            return self._overlay(state, state["parts"])
+        return self.stored_for(rows, keys)
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write, with their bookkeeping columns."""
@@ -98,12 +109,13 @@ class Table:
         """Add ``rows``."""
         return self._write(rows, step, keep=True)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None) -> int:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None, unique: bool = True) -> int:
         """Let ``rows`` take the place of all stored rows with their keys; null is a key too.
 
-        Only ``rows`` are written. Readers leave out the older rows of those keys.
+        Only ``rows`` are written. Readers leave out the older rows of those keys. Where a key may have
+        many rows, say so with ``unique``, and they will look out for hot keys.
         """
-        return self._write(rows, step, keep=True, keys=keys)
+        return self._write(rows, step, keep=True, keys=keys, unique=unique)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed writes, for a retention job to remove."""
@@ -127,8 +139,13 @@ class Table:
             return self._scan(state, parts)
         rows = self._scan(state, parts[-1:])
         for index, part in enumerate(parts[:-1]):
-            later = self._scan(state, parts[index + 1 :])
-            rows = rows.unionByName(without_keys_of(self._scan(state, [part]), later, state["keys"]))
+            older, keys = self._scan(state, [part]), state["keys"]
+            superseded = self._scan(state, parts[index + 1 :]).select(*keys)
+            if state["unique"]:
+                kept = older.join(superseded, [older[key].eqNullSafe(superseded[key]) for key in keys], "left_anti")
+            else:
+                kept = join_lookup(older, superseded.distinct(), keys, "left_anti", nulls_match=True)
+            rows = rows.unionByName(kept)
         return rows
 
     def _compacted(self, state: dict) -> list[dict]:
@@ -139,7 +156,9 @@ class Table:
                 return parts[:index] + self._write_part(self._overlay(state, parts[index:]))
         return parts
 
-    def _write(self, rows: DataFrame, step: Step | None, keep: bool, keys: Sequence[str] = ()) -> int:
+    def _write(
+        self, rows: DataFrame, step: Step | None, keep: bool, keys: Sequence[str] = (), unique: bool = True
+    ) -> int:
         version = self.version()
         if self.has_applied(step):
             return 0
@@ -151,10 +170,8 @@ class Table:
             kept = self._compacted(state) if keys else kept
         written = self._write_part(rows)
         steps = state.get("steps", {}) | ({step.flow: step.number} if step else {})
-        self._publish(
-            {"schema": schema.jsonValue(), "keys": list(keys), "parts": kept + written, "written": written, "steps": steps},
-            after=version,
-        )
+        layout = {"schema": schema.jsonValue(), "keys": list(keys), "unique": unique}
+        self._publish(layout | {"parts": kept + written, "written": written, "steps": steps}, after=version)
         return sum(part["rows"] for part in written)
 
     def _check_fit(self, state: dict, schema: StructType, keys: Sequence[str]) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from siltflow.operators.changes import DELETED, SEQUENCE, START_AT, ChangeFeed, fill_from_earlier, revised_versions
-from siltflow.operators.latest import latest_per_key
+from siltflow.operators.latest import greatest_row
 from siltflow.session import side_by_side
 from siltflow.storage.streaming_tables import SET_ASIDE
 from siltflow.storage.tables import Step, Table
@@ -19,16 +19,14 @@ ChangeMerge = Callable[[Table, DataFrame, ChangeFeed, Step | None], int]
 
 def merge_current(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None = None) -> int:
     """Type 1: one row per key. Deletes stay as hidden markers, so that a late change revives nothing."""
-    return fold_into(
-        table, feed.log(changes), feed.keys, lambda log: latest_per_key(log, feed.keys, [SEQUENCE, DELETED]), step
-    )
+    return fold_into(table, feed.log(changes), feed.keys, greatest_row(SEQUENCE, DELETED, *feed.values(changes)), step)
 
 
 def merge_history(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None = None) -> int:
     """Type 2: one row per version. Only versions that are added, closed, split or withdrawn are written."""
     if table.has_applied(step):
         return 0
-    stored = None if table.is_empty() else table.stored_for(changes, feed.keys)
+    stored = None if table.is_empty() else table.stored_around(changes, feed.keys)
     return table.upsert(revised_versions(stored, changes, feed), [*feed.keys, START_AT], step)
 
 
@@ -39,7 +37,7 @@ def merge_partial_updates(table: Table, changes: DataFrame, feed: ChangeFeed, st
     side table, and the touched keys' rows are derived from that.
     """
     winners, slot = table.side_table("winners"), [*feed.keys, SEQUENCE]
-    fold_into(winners, feed.log(changes), slot, lambda log: latest_per_key(log, slot, [DELETED]), step)
+    fold_into(winners, feed.log(changes), slot, greatest_row(DELETED, *feed.values(changes)), step)
     return table.upsert(fill_from_earlier(winners.stored_for(changes, feed.keys), feed.keys), feed.keys, step)
 
 

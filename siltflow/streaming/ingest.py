@@ -27,7 +27,8 @@ def record_stream(landing: LandingZone, feed: str, table: StreamingTable, declar
     """
     lines = landing.line_stream(feed).where(~is_blank("line_text"))
     schema = schema_of(table, declared)
-    scan = lines.drop("source_file").writeStream.foreachBatch(lambda new, _: schema.learn(profile_fields(new)))
+    unfamiliar = lines.where(schema.may_widen()).drop("source_file")
+    scan = unfamiliar.writeStream.foreachBatch(lambda new, _: schema.learn(profile_fields(new)))
     catch_up(scan, checkpoint_of(table, f"{feed}_schema"), {})
     return schema.parse(lines, malformed=SET_ASIDE)
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros, shifted
-from siltflow.operators.intervals import Interval, salted_interval_join, unmatched_left
+from siltflow.operators.casts import computed_once
+from siltflow.operators.intervals import Interval, period_salts, salted_interval_join, unmatched_left
 from siltflow.operators.sizes import is_small
-from siltflow.operators.skew import HotKeys
 from siltflow.session import is_local, side_by_side
 from siltflow.sources.base import Source
 from siltflow.storage.files import Location
@@ -43,9 +43,15 @@ def correlation_flow(
     or behind it join nothing. Spark would drop them silently; here they go to the table's side table,
     with the other side's columns null. ``finish`` shapes the rows that are stored.
     """
-    left_salts = _pinned_salts(table.side_table(f"{flow}_left_salts"), left, interval.key)
-    right_salts = _pinned_salts(table.side_table(f"{flow}_right_salts"), right, interval.key)
-    sides = {interval.left_time: left.read_stream(), interval.right_time: right.read_stream()}
+    left_salts, right_salts = side_by_side(
+        table.spark,
+        lambda: _pinned_salts(table.side_table(f"{flow}_left_salts"), left, interval.left_time, interval),
+        lambda: _pinned_salts(table.side_table(f"{flow}_right_salts"), right, interval.right_time, interval),
+    )
+    sides = {
+        time: computed_once(side.read_stream(), time)
+        for time, side in ((interval.left_time, left), (interval.right_time, right))
+    }
     watermark = _committed_watermark(checkpoint_of(table, flow))
 
     timely = [rows.where(F.col(time) > watermark) for time, rows in sides.items()]
@@ -63,16 +69,16 @@ def state_settings(*inputs: DataFrame) -> dict[str, str]:
     return {} if fits_heap else _STATE_ON_DISK
 
 
-def _pinned_salts(pinned: Table, side: Source, key: str) -> DataFrame | None:
+def _pinned_salts(pinned: Table, side: Source, time: str, interval: Interval) -> DataFrame | None:
     """The side's hot keys as of the flow's first run. Waiting rows are filed by salt, so salts must last."""
     if not pinned.exists():
         rows = side.read()
-        salts = HotKeys(rows, [key]).salts
+        salts = period_salts(rows, time, interval)
         if salts is None:
-            pinned.create(rows.select(key).schema)
+            pinned.create(rows.select(interval.key).schema)
         else:
             pinned.replace(salts)
-    return None if pinned.is_empty() else pinned.read()
+    return None if pinned.is_empty() else pinned.stored()
 
 
 def _committed_watermark(checkpoint: Location) -> Column:
@@ -96,12 +102,7 @@ def unmatched_flow(
     waiting, too_late = table.side_table("waiting"), table.side_table(SET_ASIDE)
     left_time, right_time = F.col(interval.left_time), F.col(interval.right_time)
 
-    def decide(new: DataFrame, step: Step | None) -> int:
-        if waiting.has_applied(step):
-            return 0
-        pool = new.withColumn("_new", F.lit(True))
-        if waiting.exists():
-            pool = pool.unionByName(waiting.read().withColumn("_new", F.lit(False)))
+    def decide(pool: DataFrame, step: Step | None) -> int:
         before, now = _watermarks(pool, interval, lateness)
         late = (F.col("_new") & (left_time <= before)).eqNullSafe(True)
         time = F.coalesce(left_time, right_time)
@@ -110,7 +111,7 @@ def unmatched_flow(
         due = pool.where(left_time.isNotNull() & expired & ~late).select(*left.columns)
         others = pool.where(right_time.isNotNull()).select(interval.key, interval.right_time)
         written, _ = side_by_side(
-            new.sparkSession,
+            pool.sparkSession,
             lambda: table.append(unmatched_left(due, others, interval), step),
             lambda: too_late.append(pool.where(late).select(*left.columns), step),
         )
@@ -118,8 +119,17 @@ def unmatched_flow(
         waiting.replace(pool.where(time.isNotNull() & ~expired & ~late).drop("_new"), step)
         return written
 
+    def take_in(new: DataFrame, step: Step | None) -> int:
+        pool = new.withColumn("_new", F.lit(True))
+        if waiting.exists():
+            pool = pool.unionByName(waiting.read().withColumn("_new", F.lit(False)))
+        try:
+            return decide(pool.persist(), step)
+        finally:
+            pool.unpersist()
+
     both = left.unionByName(right.select(interval.key, interval.right_time), allowMissingColumns=True)
-    return merge_flow(both, table, flow, decide)
+    return merge_flow(both, table, flow, take_in)
 
 
 def _watermarks(pool: DataFrame, interval: Interval, lateness: timedelta) -> list[Column]:

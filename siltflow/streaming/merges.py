@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.operators.sizes import is_small
+from siltflow.operators.latest import aggregate_by
 from siltflow.storage.tables import Step, Table
 
+_NEW = "_new"
+
 
 def fold_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], step: Step | None
+    table: Table, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], step: Step | None
 ) -> int:
-    """Upsert ``fold`` of the new rows and the stored rows of their keys.
+    """Aggregate the new rows together with the stored rows of their keys, and upsert the result.
 
-    ``fold`` is an aggregate that can take its own output as input, such as a sum or a maximum.
+    The ``aggregates``, one per column, must be able to take their own output, as sums and maxima can.
     """
-    if table.has_applied(step):
-        return 0
-    if not table.is_empty():
-        rows = rows.unionByName(table.stored_for(rows, keys))
-    return table.upsert(fold(rows), keys, step)
+    folded = aggregate_by(_beside_stored(table, rows, keys), keys, {**aggregates, _NEW: F.max(_NEW)})
+    return table.upsert(folded.where(_NEW).drop(_NEW), keys, step)
 
 
 def append_unseen(table: Table, rows: DataFrame, step: Step | None) -> int:
@@ -31,12 +30,10 @@ def append_unseen(table: Table, rows: DataFrame, step: Step | None) -> int:
     The table is its own memory, so copies are recognised however late they come, and a flood of them is
     collapsed before the shuffle. Streaming ``dropDuplicates`` would send it all to one task.
     """
-    if table.has_applied(step):
-        return 0
-    if table.is_empty():
-        return table.append(rows.distinct(), step)
-    # A small batch is broadcast to pick its copies out of the table, which then need not be shuffled.
-    stored = table.stored_for(rows, rows.columns) if is_small(rows) else table.read()
-    both = rows.withColumn("_seen", F.lit(False)).unionByName(stored.withColumn("_seen", F.lit(True)))
-    unseen = both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen"))
-    return table.append(unseen.drop("_seen"), step)
+    distinct = aggregate_by(_beside_stored(table, rows, rows.columns), rows.columns, {_NEW: F.min(_NEW)})
+    return table.append(distinct.where(_NEW).drop(_NEW), step)
+
+
+def _beside_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    new = rows.withColumn(_NEW, F.lit(True))
+    return new if table.is_empty() else new.unionByName(table.stored_around(rows, keys).withColumn(_NEW, F.lit(False)))
