@@ -13,22 +13,25 @@ DAY = timedelta(days=1)
 _ORIGIN_TO_1970 = timedelta(days=1_000_000)
 
 _DATE = r"\d\d\d\d-\d\d-\d\d"
-_TO_MINUTES = _DATE + r"[T ]\d\d:\d\d"
-_TO_SECONDS = _TO_MINUTES + r":\d\d(?:\.\d+)?"
+_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def read_time_sql(column: str) -> str:
-    """The SQL text of :func:`read_time`, for use in SQL functions."""
-    text = f"trim(CAST({column} AS STRING))"
-    # A bare cast would accept '2025' and '10:30', and would read times without a zone in the session's.
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'^{_TO_SECONDS}\z' THEN {text} || 'Z'
-        WHEN {text} RLIKE r'^{_TO_SECONDS}{_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'^{_DATE}\z' THEN {text} || 'T00:00:00Z'
-        WHEN {text} RLIKE r'^{_TO_MINUTES}\z' THEN {text} || ':00Z'
-        WHEN {text} RLIKE r'^{_TO_MINUTES}{_ZONE}\z' THEN overlay({text} PLACING ':00' FROM 17 FOR 0)
-    END AS TIMESTAMP)"""
+    """The SQL text of :func:`read_time`, for use in SQL functions.
+
+    A bare cast would accept '2025' and '10:30', would refuse a zone that follows the minutes, and would
+    read a time without a zone in the session's. The test of the session's zone is folded at planning.
+    """
+    text = f"CAST({column} AS STRING)"
+    since_1970 = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({text} AS TIMESTAMP_NTZ))"
+    return rf"""CASE
+        WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN if(
+            current_timezone() IN ('UTC', 'Etc/UTC'), try_cast({text} AS TIMESTAMP), timestamp_micros({since_1970})
+        )
+        WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_ZONE} *\z'
+            THEN try_cast(regexp_replace({text}, r'([T ]\d\d:\d\d)([Z+-])', '$1:00$2') AS TIMESTAMP)
+    END"""
 
 
 def read_time(column: str) -> Column:
@@ -44,6 +47,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def duration_text(span: timedelta) -> str:
+    """A time span in the form that ``withWatermark`` takes."""
+    return f"{micros(span)} microseconds"
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -18,6 +18,7 @@ from siltflow.shop.orders import silver_orders
 from siltflow.shop.statuses import silver_statuses
 from siltflow.sources.base import Derived, ParquetSource
 from siltflow.sources.landing import LandingZone
+from siltflow.sources.replay import Replay
 from siltflow.storage.files import Location
 from siltflow.storage.scratch import new_workspace
 from siltflow.storage.tables import Table
@@ -38,15 +39,16 @@ SCHEMAS = {
 
 # Incremental jobs load the batches up to this one as history, and then take the rest as new arrivals.
 LAST_BATCH_OF_HISTORY = 6
+HISTORY, NEW_ARRIVALS = WAVES = (1, 2)
 
 
 def is_history() -> Column:
     return F.col("batch_no") <= LAST_BATCH_OF_HISTORY
 
 
-def waves() -> list[Column]:
-    """The conditions that split an archived table into its two deliveries."""
-    return [is_history(), ~is_history()]
+def in_wave(wave: int | None) -> Column:
+    """Whether an archived row belongs to one of the ``WAVES``. None stands for both."""
+    return {HISTORY: is_history(), NEW_ARRIVALS: ~is_history(), None: F.lit(True)}[wave]
 
 
 class Archive:
@@ -115,18 +117,19 @@ class Archive:
         table.replace(self.countries())
         return table
 
-    def land_records(self, feeds: Iterable[str] = FEED_FIELDS, wave: Column | str = "true") -> None:
+    def land_records(self, feeds: Iterable[str] = FEED_FIELDS, wave: int | None = None) -> None:
         """Land the record fields of archived feeds as JSON files."""
-        records = {feed: self.bronze(feed).where(wave).select(*FEED_FIELDS[feed], "batch_no") for feed in feeds}
+        records = {feed: self.bronze(feed).where(in_wave(wave)).select(*FEED_FIELDS[feed], "batch_no") for feed in feeds}
         side_by_side(self.spark, *[partial(self.landing.land_records, *delivery) for delivery in records.items()])
 
-    def land_lines(self, feed: str, wave: Column | str = "true") -> None:
+    def land_lines(self, feed: str, wave: int | None = None) -> None:
         """Land a feed's archived text lines exactly as they were sent."""
-        self.landing.land_lines(self.read("landed_lines").where(F.col("feed") == feed).where(wave))
-
-    def deliver(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a growing stand-in for the upstream table ``name``, and open that as a stream."""
-        inbox = ParquetSource(self.workspace / "deliveries" / name, rows.schema)
-        inbox.deliver(rows)
-        self.warehouse.attach(name, inbox)
-        return inbox.read_stream()
+        self.landing.land_lines(self.read("landed_lines").where((F.col("feed") == feed) & in_wave(wave)))
+
+    def replay(self, name: str, rows: DataFrame, delivery: Column | None = None) -> Replay:
+        """Let ``rows`` stand in for the upstream table ``name`` as they are released, by default in ``WAVES``."""
+        if delivery is None:
+            delivery = F.when(is_history(), HISTORY).otherwise(NEW_ARRIVALS)
+        replay = Replay(self.workspace / "replays" / name, rows, delivery)
+        self.warehouse.attach(name, replay)
+        return replay

@@ -25,6 +25,12 @@ def late_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lateness_by_batch(archive.orders(), archive.statuses())
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of rows the join would lose with allowances from an hour to four weeks, to choose one."""
+    archive = Archive(spark, data_dir)
+    return audits.losses_by_allowance(archive.orders(), archive.statuses(), hours=(1, 6, 24, 48, 96, 168, 336, 672))
+
+
 def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order ids that inflate gold, telling plain copies from conflicting versions."""
     return audits.repeated_orders(Archive(spark, data_dir).bronze(ORDERS))
@@ -63,7 +69,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot runaway senders: the orders and customers that hold 1% or more of a feed's rows."""
     archive = Archive(spark, data_dir)
     keys = {STATUS: "order_id", ORDERS: "customer_id", CUSTOMERS: "customer_id"}
-    found = side_by_side(spark, *[partial(heavy_hitters, archive.bronze(feed), key, 0.01) for feed, key in keys.items()])
+    searches = [partial(heavy_hitters, archive.bronze(feed), key, share=0.01) for feed, key in keys.items()]
+    found = side_by_side(spark, *searches)
     return tagged_union(dict(zip(keys, found)), "feed").toDF("feed", "key_value", "estimated_rows", "feed_rows")
 
 

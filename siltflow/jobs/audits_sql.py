@@ -16,8 +16,7 @@ SELECT batch_no, count(*) AS bronze_rows, count(*) FILTER (NOT silver) AS no_cus
 FROM judged GROUP BY batch_no
 """
 
-LATE_ROW_COUNTS_SQL = f"""
-WITH {shared.ORDERS}, {shared.STATUSES},
+_WATERMARKS = f"""{shared.ORDERS}, {shared.STATUSES},
 arrivals AS (
     SELECT 'orders' AS feed, batch_no, order_timestamp AS happened FROM silver_orders
     UNION ALL SELECT 'status', batch_no, status_timestamp FROM silver_statuses
@@ -29,9 +28,22 @@ marks AS (
     FROM (SELECT DISTINCT batch_no FROM arrivals) b
 ),
 watermarks AS (
-    SELECT batch_no, least(by_orders, by_statuses) - INTERVAL 48 HOURS AS watermark_at
+    SELECT batch_no, least(by_orders, by_statuses) AS frontier, frontier - INTERVAL 48 HOURS AS watermark_at
     FROM marks WHERE by_orders IS NOT NULL AND by_statuses IS NOT NULL
-)
+)"""
+
+LOSSES_BY_ALLOWANCE_SQL = f"""
+WITH {_WATERMARKS}
+SELECT feed, allowed_hours, count(happened) AS timed_rows,
+       count(*) FILTER (happened <= frontier - to_hours(allowed_hours)) AS late_rows,
+       late_rows / nullif(timed_rows, 0) AS late_share
+FROM (SELECT *, unnest([1, 6, 24, 48, 96, 168, 336, 672]) AS allowed_hours FROM arrivals)
+LEFT JOIN watermarks USING (batch_no)
+GROUP BY feed, allowed_hours
+"""
+
+LATE_ROW_COUNTS_SQL = f"""
+WITH {_WATERMARKS}
 SELECT feed, batch_no, watermark_at, count(*) AS row_count, count(*) - count(happened) AS untimed_rows,
        count(*) FILTER (happened <= watermark_at) AS late_rows,
        epoch_us(watermark_at) - epoch_us(min(happened) FILTER (happened <= watermark_at)) AS max_lateness_us

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from siltflow.jobs.archive import Archive, is_history, waves
-from siltflow.operators.changes import BEFORE, DELETED, END_AT, START_AT, column_history, net_changes
+from siltflow.jobs.archive import WAVES, Archive, in_wave, is_history
+from siltflow.operators.changes import column_history, net_changes, version_changes
 from siltflow.shop.customers import CUSTOMER_FEED
 from siltflow.shop.feeds import STATUS
 from siltflow.shop.statuses import MILESTONES, status_history, typed_statuses
@@ -15,8 +14,9 @@ from siltflow.streaming.changes import change_flow, merge_current, merge_history
 
 def _customers_in_waves(archive: Archive, dataset: str, **changed_definition) -> DataFrame:
     pipeline = archive.pipeline.altered(dataset, **changed_definition).only(dataset)
-    for wave in waves():
-        archive.deliver("customers_cdc_bronze", archive.changes().where(wave))
+    changes = archive.replay("customers_cdc_bronze", archive.changes())
+    for wave in WAVES:
+        changes.release(wave)
         pipeline.refresh(archive.warehouse)
     return archive.warehouse.read(dataset)
 
@@ -45,21 +45,9 @@ def customers_scd2_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the customer history and merge later changes. Gives the versions added, changed or removed."""
     archive = Archive(spark, data_dir)
     history = archive.warehouse.table("customers_scd2")
-    for wave in waves():
-        merge_history(history, archive.changes().where(wave), CUSTOMER_FEED)
-
-    was_version, is_version = F.col(BEFORE)[DELETED].eqNullSafe(False), ~F.col(DELETED)
-    return (
-        history.last_written()
-        .where(was_version | is_version)
-        .select(
-            "customer_id",
-            START_AT,
-            F.when(~was_version, "added").when(~is_version, "removed").otherwise("changed").alias("change_type"),
-            F.when(was_version, F.col(BEFORE)[END_AT]).alias("old_end_at"),
-            F.when(is_version, F.col(END_AT)).alias("new_end_at"),
-        )
-    )
+    for wave in WAVES:
+        merge_history(history, archive.changes().where(in_wave(wave)), CUSTOMER_FEED)
+    return version_changes(history.last_written(), CUSTOMER_FEED.keys)
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +58,11 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_milestones_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert two deliveries of status events by order and status, keeping the latest report of each."""
     archive = Archive(spark, data_dir)
-    reports, table = typed_statuses(archive.bronze(STATUS)), archive.warehouse.table("order_milestones")
-    for wave in waves():
-        events = archive.deliver("status_events", reports.where(wave).drop(*MILESTONES.except_columns))
-        change_flow(events, table, "milestones", MILESTONES, merge_current)
+    reports = archive.replay("status_reports", typed_statuses(archive.bronze(STATUS)))
+    table = archive.warehouse.table("order_milestones")
+    for wave in WAVES:
+        reports.release(wave)
+        change_flow(reports.read_stream(), table, "milestones", MILESTONES, merge_current)
     return table.read()
 
 

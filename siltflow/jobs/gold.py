@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.jobs.archive import Archive, waves
-from siltflow.operators.joins import join_lookup
-from siltflow.shop.incremental import merge_daily_metrics, merge_order_info, order_info_changes
-from siltflow.shop.orders import reportable_orders
+from siltflow.jobs.archive import WAVES, Archive, in_wave
+from siltflow.operators.expectations import violations
+from siltflow.shop.feeds import ORDERS
+from siltflow.shop.incremental import (
+    daily_metrics_with_orders_before,
+    merge_daily_metrics,
+    merge_order_info,
+    order_info_changes,
+)
+from siltflow.shop.orders import ORDER_RULES, reportable_orders, silver_orders, with_mended_flag
 from siltflow.storage.tables import Step
 
 
@@ -53,23 +59,34 @@ def gold_orders_by_date_incremental(spark: SparkSession, data_dir: str) -> DataF
     """Merge new orders into stored daily metrics. Gives all days, each marked new, restated or unchanged."""
     archive = Archive(spark, data_dir)
     table = archive.warehouse.table("gold_orders_by_date")
-    for number, wave in enumerate(waves()):
-        merge_daily_metrics(table, reportable_orders(archive.orders().where(wave)), Step("orders", number))
+    for wave in WAVES:
+        merge_daily_metrics(table, reportable_orders(archive.orders().where(in_wave(wave))), Step("orders", wave))
 
-    before = table.read(table.version() - 1).select("order_date", F.col("total_orders").alias("orders_before"))
-    compared = join_lookup(table.read(), before, ["order_date"], nulls_match=True).fillna(0, ["orders_before"])
     earlier = F.col("orders_before")
     change_type = F.when(earlier == 0, "new").when(earlier == F.col("total_orders"), "unchanged").otherwise("restated")
-    return compared.withColumn("change_type", change_type)
+    return daily_metrics_with_orders_before(table).withColumn("change_type", change_type)
+
+
+def replay_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the flags of quarantined orders, and merge those that then pass into the stored daily metrics.
+
+    Gives all days, each with the number of orders that it had before.
+    """
+    archive = Archive(spark, data_dir)
+    archive.refreshed("gold_orders_by_date")
+    metrics, quarantine = archive.warehouse.table("gold_orders_by_date"), archive.warehouse.table("orders_quarantine")
+    quarantine.append(violations(archive.bronze(ORDERS), ORDER_RULES))
+    regained = reportable_orders(silver_orders(with_mended_flag(quarantine.read())))
+    merge_daily_metrics(metrics, regained, Step("quarantine", quarantine.version()))
+    return daily_metrics_with_orders_before(metrics)
 
 
 def full_order_info_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new orders and statuses into the stored order picture. Gives the rows inserted or updated."""
     archive = Archive(spark, data_dir)
     table = archive.warehouse.table("full_order_info_gold")
-    for number, wave in enumerate(waves()):
-        orders, statuses = archive.orders().where(wave), archive.statuses().where(wave)
-        merge_order_info(table, orders, statuses, archive.countries(), Step("silver", number))
-    return order_info_changes(table).select(
-        "order_id", "customer_id", "country_name", "amount", "previous_status", "status", "status_timestamp", "change_type"
-    )
+    for wave in WAVES:
+        orders, statuses = archive.orders().where(in_wave(wave)), archive.statuses().where(in_wave(wave))
+        merge_order_info(table, orders, statuses, archive.countries(), Step("silver", wave))
+    change = ["previous_status", "status", "status_timestamp", "change_type"]
+    return order_info_changes(table).select("order_id", "customer_id", "country_name", "amount", *change)

@@ -30,6 +30,14 @@ SELECT {shared.DAILY_METRICS}, count(*) FILTER (batch_no <= 6) AS orders_before,
 FROM reportable GROUP BY order_date
 """
 
+MENDED_DAILY_METRICS_SQL = f"""
+WITH {shared.ORDERS}
+SELECT {shared.DAILY_METRICS}, count(*) FILTER (notifications IN ('Y', 'N')) AS orders_before
+FROM silver_orders
+WHERE amount > 0 AND upper(trim(notifications, ' ')) IN ('Y', 'YES', 'Ｙ', 'N', 'NO', 'Ｎ')
+GROUP BY order_date
+"""
+
 CHANGED_ORDER_INFO_SQL = f"""
 WITH {shared.ORDERS}, {shared.LATEST}, {shared.latest_from("earlier", "batch_no <= 6")}
 SELECT order_id, customer_id, country_name, amount, if(o.batch_no <= 6, earlier.status, NULL) AS previous_status,

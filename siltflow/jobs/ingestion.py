@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.functions.json_lines import VARIANT_SETTINGS, kind_of
-from siltflow.jobs.archive import Archive, waves
+from siltflow.jobs.archive import WAVES, Archive
 from siltflow.operators.profiles import describe_columns, repeated_groups, tagged_union
 from siltflow.session import default_settings, side_by_side
 from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, STATUS
@@ -42,7 +42,7 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingested_in_waves(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     bronze = archive.pipeline.only(f"{feed}_bronze")
-    for wave in waves():
+    for wave in WAVES:
         archive.land_lines(feed, wave)
         bronze.refresh(archive.warehouse)
     return archive.warehouse.read(f"{feed}_bronze")

@@ -7,16 +7,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.jobs.archive import Archive, is_history, waves
+from siltflow.jobs.archive import HISTORY, LAST_BATCH_OF_HISTORY, NEW_ARRIVALS, WAVES, Archive, is_history
+from siltflow.operators.changes import ChangeFeed
+from siltflow.operators.expectations import FAIL, Expectation
 from siltflow.operators.joins import join_lookup
-from siltflow.operators.profiles import tagged_union
-from siltflow.plans.refresh import RefreshFailed
+from siltflow.operators.profiles import differing_rows, tagged_union
+from siltflow.plans.medallion import medallion
+from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.run_log import newest_events, read_events
 from siltflow.plans.sql_definitions import read_definitions, sql_pipeline
 from siltflow.shop.countries import apply_capital_updates
 from siltflow.shop.feeds import CUSTOMERS, ORDERS
+from siltflow.shop.orders import ORDER_RULES
 from siltflow.sources.base import Derived
-from siltflow.storage.drills import FailingWarehouse
+from siltflow.storage.tables import Step, Table
+from siltflow.streaming.changes import merge_history
 
 _log = logging.getLogger(__name__)
 
@@ -43,7 +48,7 @@ def medallion_second_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     archive.store_countries()
     counts = archive.warehouse.table("row_counts")
-    deliveries = dict(zip(("rows_first", "rows_second", "rows_idle"), (*waves(), None)))
+    deliveries = {"rows_first": HISTORY, "rows_second": NEW_ARRIVALS, "rows_idle": None}
     for label, wave in deliveries.items():
         if wave is not None:
             archive.land_records(wave=wave)
@@ -79,18 +84,30 @@ def medallion_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.groupBy("country_code", "country_name", "capital").agg(F.count("*").alias("row_count"))
 
 
+def _attempt(pipeline: Pipeline, archive: Archive) -> None:
+    """Refresh, and report a failure instead of raising it."""
+    try:
+        pipeline.refresh(archive.warehouse)
+    except RefreshFailed as failure:
+        _log.warning("The refresh stopped in %s", ", ".join(failure.errors))
+
+
+def _merge_and_stop(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None) -> int:
+    merge_history(table, changes, feed, step)
+    raise InterruptedError("stopped by the recovery drill")
+
+
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break a refresh midway and run it again. Gives the stored row counts.
 
-    Appended tables are counted per landing batch, the others whole.
+    The silver orders fail with some of their files written. The customer history stops after its merge,
+    before its flow has noted that. Appended tables are counted per landing batch, the others whole.
     """
     archive = _with_everything_landed(spark, data_dir)
     warehouse = archive.warehouse
-    victims = ("orders_silver", "customers_scd1", "customers_scd2")
-    try:
-        archive.pipeline.refresh(FailingWarehouse(spark, warehouse.root.path, victims))
-    except RefreshFailed as failure:
-        _log.warning("The refresh stopped in %s; restarting it", ", ".join(failure.errors))
+    tripwire = Expectation("recovery_drill", f"batch_no <= {LAST_BATCH_OF_HISTORY}", FAIL)
+    doomed = archive.pipeline.altered("orders_silver", rules=(*ORDER_RULES, tripwire))
+    _attempt(doomed.altered("customers_scd2", merge=_merge_and_stop), archive)
     archive.pipeline.refresh(warehouse)
 
     appended = [
@@ -105,9 +122,10 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all three feeds and refresh. Gives the newest 100 events of the warehouse's own log."""
+    """Refresh with the strict rule on, then load its table without. Gives the log's newest 100 events."""
     archive = _with_everything_landed(spark, data_dir)
-    archive.pipeline.refresh(archive.warehouse)
+    _attempt(medallion(archive.landing, strict=True), archive)
+    archive.refreshed("orders_strict_validation")
     return newest_events(read_events(archive.warehouse)).withColumn("expectations", F.to_json("expectations"))
 
 
@@ -122,32 +140,45 @@ def files_to_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take two deliveries of dirty change files to both customer dimensions. Gives the history."""
     archive = Archive(spark, data_dir)
     customer_tables = archive.pipeline.only("customers_cdc_bronze", "customers_scd1", "customers_scd2")
-    for wave in waves():
+    for wave in WAVES:
         archive.land_lines(CUSTOMERS, wave)
         customer_tables.refresh(archive.warehouse)
     return archive.warehouse.read("customers_scd2")
 
 
-def stale_vs_fresh_capital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the lookup between two refreshes, and set the two stored views of each affected order side by side.
-
-    The streaming table keeps the capital that an order arrived with; the materialized view has the new one.
-    """
-    archive = Archive(spark, data_dir)
-    warehouse, updates = archive.warehouse, archive.read("country_updates")
+def _capitals_around_an_update(archive: Archive) -> dict[str, DataFrame]:
+    """Refresh the history, update the lookup and refresh the rest. Gives each kind of table's capitals."""
+    warehouse = archive.warehouse
     datasets = {"STREAMING_TABLE": "orders_enriched_silver", "MATERIALIZED_VIEW": "full_order_info_gold"}
-    all_statuses = warehouse.source("status_silver")
     countries = archive.store_countries()
+    orders, all_statuses = archive.replay("orders_silver", archive.orders()), warehouse.source("status_silver")
 
-    archive.deliver("orders_silver", archive.orders().where(is_history()))
+    orders.release(HISTORY)
     warehouse.attach("status_silver", Derived(all_statuses, lambda statuses: statuses.where(is_history())))
     archive.refreshed(*datasets.values())
 
-    apply_capital_updates(countries, updates)
-    archive.deliver("orders_silver", archive.orders().where(~is_history()))
+    apply_capital_updates(countries, archive.read("country_updates"))
+    orders.release(NEW_ARRIVALS)
     warehouse.attach("status_silver", all_statuses)
     archive.refreshed(*datasets.values())
+    return {kind: warehouse.read(name).select("order_id", "country_code", "capital") for kind, name in datasets.items()}
+
+
+def stale_vs_fresh_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the lookup between two refreshes, and set the two stored views of each affected order side by side.
 
-    views = {kind: warehouse.read(name).select("order_id", "country_code", "capital") for kind, name in datasets.items()}
-    affected = join_lookup(tagged_union(views, "dataset"), updates.select("country_code"), ["country_code"], "left_semi")
-    return affected.orderBy("order_id", "dataset")
+    The streaming table keeps the capital that an order arrived with; the materialized view has the new one.
+    """
+    archive = Archive(spark, data_dir)
+    both = tagged_union(_capitals_around_an_update(archive), "dataset")
+    updated = archive.read("country_updates").select("country_code")
+    return join_lookup(both, updated, ["country_code"], "left_semi").orderBy("order_id", "dataset")
+
+
+def capital_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a lookup update, count the orders per country and capital wherever the two stored views disagree.
+
+    It tells how far the streaming table has drifted, and so whether a repair or a rebuild is due.
+    """
+    views = _capitals_around_an_update(Archive(spark, data_dir))
+    return differing_rows({f"{kind.lower()}_rows": rows.drop("order_id") for kind, rows in views.items()})

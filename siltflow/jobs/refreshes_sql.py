@@ -84,3 +84,10 @@ SELECT 'MATERIALIZED_VIEW' AS dataset, order_id, country_code, fresh AS capital
 UNION ALL SELECT 'STREAMING_TABLE', order_id, country_code, if(batch_no <= 6, stale, fresh) FROM affected
 ORDER BY order_id NULLS FIRST, dataset
 """
+
+DRIFTED_CAPITALS_SQL = f"""
+SELECT country_code, capital, count(*) FILTER (dataset = 'STREAMING_TABLE') AS streaming_table_rows,
+       count(*) FILTER (dataset = 'MATERIALIZED_VIEW') AS materialized_view_rows
+FROM ({STALE_AND_FRESH_CAPITALS_SQL})
+GROUP BY country_code, capital HAVING streaming_table_rows <> materialized_view_rows
+"""

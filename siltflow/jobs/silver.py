@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from siltflow.jobs.archive import Archive
 from siltflow.operators.expectations import Expectation, ExpectationFailed, violations
 from siltflow.operators.profiles import tagged_union
-from siltflow.operators.sizes import pinned_if_few
 from siltflow.session import side_by_side
 from siltflow.shop.feeds import ORDERS, STATUS
 from siltflow.shop.orders import ORDER_RULES, STRICT_RULE
@@ -59,7 +58,9 @@ def quarantine_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read().select("order_id", "batch_no", "source_file", value, "violated", "dropped")
 
     orders, statuses = side_by_side(
-        spark, lambda: quarantine(ORDERS, ORDER_RULES, "notifications"), lambda: quarantine(STATUS, STATUS_RULES, "status")
+        spark,
+        lambda: quarantine(ORDERS, ORDER_RULES, "notifications"),
+        lambda: quarantine(STATUS, STATUS_RULES, "status"),
     )
     return tagged_union({"orders_silver": orders, "status_silver": statuses}, "dataset")
 
@@ -69,19 +70,19 @@ def orders_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     bronze, table = archive.bronze(ORDERS), archive.warehouse.streaming_table("orders_strict_validation")
     table.create(bronze.schema)
-    sizes = F.count("*").alias("input_rows"), F.count_if(STRICT_RULE.violated).alias("violations")
-    batches = pinned_if_few(bronze.groupBy("batch_no").agg(*sizes))
-
     batch, outcome = F.col("batch_no"), F.lit("stored")
-    for (batch_no,) in sorted(batches.select("batch_no").collect()):
+    batches = archive.replay("orders_bronze", bronze, delivery=batch)
+    for batch_no in batches.pending():
+        batches.release(batch_no)
         try:
-            append_flow(archive.deliver("orders_bronze", bronze.where(batch == batch_no)), table, "orders", [STRICT_RULE])
+            append_flow(batches.read_stream(), table, "orders", [STRICT_RULE])
         except ExpectationFailed as failure:
             _log.warning("Batch %s was refused. %s", batch_no, failure)
             outcome = F.when(batch == batch_no, "failed").when(batch > batch_no, "not_run").otherwise(outcome)
             break
 
-    stored = table.read().groupBy("batch_no").count()
-    return batches.join(stored, "batch_no", "left").select(
-        *batches.columns, outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("stored_rows")
+    sent = bronze.groupBy("batch_no").agg(
+        F.count("*").alias("input_rows"), F.count_if(STRICT_RULE.violated).alias("violations")
     )
+    stored = table.read().groupBy("batch_no").agg(F.count("*").alias("stored_rows"))
+    return sent.withColumn("outcome", outcome).join(stored, "batch_no", "left").fillna(0, ["stored_rows"])

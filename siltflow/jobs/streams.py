@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltflow.functions.times import micros_between, shifted
-from siltflow.jobs.archive import Archive, waves
-from siltflow.operators.intervals import interval_join
+from siltflow.jobs.archive import WAVES, Archive
 from siltflow.session import side_by_side
 from siltflow.shop import incremental
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
-from siltflow.shop.statuses import FIRST_DAY, FIRST_DAY_COLUMNS, LATENESS, with_delay
+from siltflow.shop.orders import reportable_orders
+from siltflow.shop.statuses import FIRST_DAY, LATENESS, first_day_statuses
+from siltflow.sources.replay import Replay
 from siltflow.streaming.flows import merge_flow
-from siltflow.streaming.intervals import unmatched_flow
+from siltflow.streaming.intervals import StreamPair, unmatched_flow
 from siltflow.streaming.merges import append_unseen
 
 _CORRELATION = "order_status_events_streaming"
 
 
 def _delay_in_micros(pairs: DataFrame) -> DataFrame:
-    return pairs.drop("status_delay").withColumn("status_delay_us", micros_between("order_timestamp", "status_timestamp"))
+    delay = micros_between("order_timestamp", "status_timestamp")
+    return pairs.drop("status_delay").withColumn("status_delay_us", delay)
+
+
+def _replayed_statuses(archive: Archive) -> Replay:
+    return archive.replay("status_silver", archive.statuses().select(*FEED_FIELDS[STATUS], "batch_no"))
 
 
 def order_status_events_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,25 +38,21 @@ def order_status_events_streaming(spark: SparkSession, data_dir: str) -> DataFra
 def order_status_events_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order-status join over two deliveries. Waiting rows still match; late ones are set aside."""
     archive = Archive(spark, data_dir)
-    correlation, warehouse = archive.pipeline.only(_CORRELATION), archive.warehouse
-    order_columns, status_columns = FIRST_DAY_COLUMNS
-    for wave in waves():
-        side_by_side(
-            spark,
-            partial(archive.deliver, "orders_silver", archive.orders().where(wave).select(*order_columns)),
-            partial(archive.deliver, "status_silver", archive.statuses().where(wave).select(*status_columns)),
-        )
-        correlation.refresh(warehouse)
-    return _delay_in_micros(warehouse.read(_CORRELATION))
+    correlation = archive.pipeline.only(_CORRELATION)
+    orders = archive.replay("orders_silver", archive.orders().select(*FEED_FIELDS[ORDERS], "batch_no"))
+    statuses = _replayed_statuses(archive)
+    for wave in WAVES:
+        orders.release(wave)
+        statuses.release(wave)
+        correlation.refresh(archive.warehouse)
+    return _delay_in_micros(archive.warehouse.read(_CORRELATION))
 
 
 def order_status_interval_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the order-status pairs from history in one batch, including those a stream loses as late."""
     archive = Archive(spark, data_dir)
-    order_columns, status_columns = FIRST_DAY_COLUMNS
-    pairs = interval_join(archive.orders().select(*order_columns), archive.statuses().select(*status_columns), FIRST_DAY)
-    table = archive.warehouse.table("order_status_events")
-    table.replace(with_delay(pairs))
+    table = archive.warehouse.table(_CORRELATION)
+    table.replace(first_day_statuses(archive.orders(), archive.statuses()))
     return _delay_in_micros(table.read())
 
 
@@ -66,11 +66,20 @@ def stream_unconfirmed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         "amount",
     )
+    streams = StreamPair(orders, warehouse.read_stream("status_silver"), FIRST_DAY, LATENESS)
     alerts = warehouse.table("unconfirmed_orders")
-    unmatched_flow(orders, warehouse.read_stream("status_silver"), alerts, "unconfirmed", FIRST_DAY, LATENESS)
+    unmatched_flow(streams, alerts, "unconfirmed")
     return alerts.read()
 
 
+def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each day's order metrics once, when the two-day watermark has passed it, for books that must not move."""
+    warehouse = Archive(spark, data_dir).warehouse
+    table = warehouse.streaming_table("closed_days")
+    incremental.closed_days_flow(reportable_orders(warehouse.read_stream("orders_silver")), table)
+    return table.read()
+
+
 def append_flows_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one order timeline from two flows that run, and keep their progress, independently."""
     warehouse = Archive(spark, data_dir).warehouse
@@ -88,8 +97,10 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream two deliveries of orders into a table that takes each distinct record once."""
     archive = Archive(spark, data_dir)
     table = archive.warehouse.table("orders_deduplicated")
-    for wave in waves():
-        records = archive.deliver("orders_bronze", archive.bronze(ORDERS).where(wave).select(*FEED_FIELDS[ORDERS]))
+    orders = archive.replay("orders_bronze", archive.bronze(ORDERS).select(*FEED_FIELDS[ORDERS], "batch_no"))
+    for wave in WAVES:
+        orders.release(wave)
+        records = orders.read_stream().drop("batch_no")
         merge_flow(records, table, "orders", lambda new, step: append_unseen(table, new, step))
     return table.read()
 
@@ -98,9 +109,10 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's latest status and event count current over two deliveries of status events."""
     archive = Archive(spark, data_dir)
     table = archive.warehouse.table("latest_status_live")
-    for wave in waves():
-        events = archive.deliver("status_silver", archive.statuses().where(wave).select(*FEED_FIELDS[STATUS]))
-        incremental.latest_status_flow(events, table)
+    statuses = _replayed_statuses(archive)
+    for wave in WAVES:
+        statuses.release(wave)
+        incremental.latest_status_flow(statuses.read_stream(), table)
     return table.read()
 
 
@@ -108,9 +120,10 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep hourly counts of status events current over two deliveries, correcting hours that late events hit."""
     archive = Archive(spark, data_dir)
     table = archive.warehouse.table("hourly_status_counts")
-    for wave in waves():
-        events = archive.deliver("status_silver", archive.statuses().where(wave).select("status", "status_timestamp"))
-        incremental.hourly_counts_flow(events, table)
+    statuses = _replayed_statuses(archive)
+    for wave in WAVES:
+        statuses.release(wave)
+        incremental.hourly_counts_flow(statuses.read_stream(), table)
     return table.read()
 
 

@@ -35,6 +35,15 @@ WHERE deadline < {_watermark("true")} AND NOT EXISTS (
 )
 """
 
+CLOSED_DAYS_SQL = f"""
+WITH {shared.ORDERS}
+SELECT order_date, count(*) AS total_orders, sum(amount) AS total_amount, max(amount) AS max_order_amount
+FROM reportable
+WHERE order_date >= '1970-01-01'
+  AND order_date + INTERVAL 1 DAY <= (SELECT max(order_timestamp) - INTERVAL 48 HOURS FROM reportable)
+GROUP BY order_date
+"""
+
 ORDER_TIMELINE_SQL = f"""
 WITH {shared.ORDERS}, {shared.STATUSES}
 SELECT 'orders' AS flow_name, order_id, 'ORDERED' AS event_name, order_timestamp AS event_time, customer_id, amount

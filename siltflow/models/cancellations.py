@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +68,10 @@ class CancellationModel:
         codes = [row.country_code for row in commonest.collect()]
         flags = {f"country_{index}": F.col("country_code").eqNullSafe(code) for index, code in enumerate(codes)}
         assembler = VectorAssembler(inputCols=["log_amount", "notified", *flags], outputCol="features")
-        regression = LogisticRegression(
-            weightCol="orders", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4
+        # Spark scales the penalty by the sum of its working weights, which is about this.
+        information = cancelled * (1 - cancelled / total)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="orders", regParam=_PRIOR_PRECISION / information, tol=1e-3
         ).fit(assembler.transform(examples.withColumns(flags)))
         log_amount, notified, *country_weights = regression.coefficients.toArray().tolist()
         return cls(regression.intercept, log_amount, notified, dict(zip(codes, country_weights)))

@@ -21,11 +21,6 @@ def project_typed(rows: DataFrame, types: Mapping[str, str], strict: bool = Fals
     return rows.select(*[_typed(name, current[name], wanted, strict).alias(name) for name, wanted in types.items()])
 
 
-def computed_once(rows: DataFrame, name: str) -> DataFrame:
-    """Keep filters on a costly column above its computation. Pushed down, each would compute it again."""
-    return rows.withColumn(name, F.explode(F.array(name)))
-
-
 def _typed(name: str, current: str, wanted: str, strict: bool) -> Column:
     original = F.col(name)
     if current == wanted:

@@ -44,16 +44,19 @@ class ChangeFeed:
         """Whether a change has its key and its sequence."""
         return reduce(and_, [F.col(name).isNotNull() for name in (*self.keys, self.sequence_by)])
 
+    @property
+    def is_delete(self) -> Column:
+        """Whether a change is a delete. It is not if the condition is null."""
+        return F.expr(self.delete_when).eqNullSafe(True)
+
     def values(self, changes: DataFrame) -> list[str]:
         """The columns, besides the keys, that are carried into the target."""
         return [name for name in changes.columns if name not in (*self.keys, *self.except_columns)]
 
     def log(self, changes: DataFrame, *also: Column | str) -> DataFrame:
         """The usable changes as keys, ``SEQUENCE``, ``DELETED`` and values, followed by ``also``."""
-        deleted = F.expr(self.delete_when).eqNullSafe(True)
-        return changes.where(self.usable).select(
-            *self.keys, F.col(self.sequence_by).alias(SEQUENCE), deleted.alias(DELETED), *self.values(changes), *also
-        )
+        sequence, deleted = F.col(self.sequence_by).alias(SEQUENCE), self.is_delete.alias(DELETED)
+        return changes.where(self.usable).select(*self.keys, sequence, deleted, *self.values(changes), *also)
 
 
 def last_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -99,6 +102,18 @@ def revised_versions(stored: DataFrame | None, changes: DataFrame, feed: ChangeF
     return versions.where(~F.col(BEFORE).eqNullSafe(state)).drop(SLICE)
 
 
+def version_changes(revised: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Describe :func:`revised_versions` as added, changed or removed, with each one's end before and after."""
+    was_version, is_version = F.col(BEFORE)[DELETED].eqNullSafe(False), ~F.col(DELETED)
+    return revised.where(was_version | is_version).select(
+        *keys,
+        START_AT,
+        F.when(~was_version, "added").when(~is_version, "removed").otherwise("changed").alias("change_type"),
+        F.when(was_version, F.col(BEFORE)[END_AT]).alias("old_end_at"),
+        F.when(is_version, F.col(END_AT)).alias("new_end_at"),
+    )
+
+
 def fill_from_earlier(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Current rows where a null keeps the earlier value, though never one from before a delete.
 

@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltflow.operators.joins import join_lookup
-from siltflow.storage.scratch import written_out
+from siltflow.storage.scratch import Iteration
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Every ``node`` that is linked to another, with the smallest node of its ``component``."""
     ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
-    links = written_out(edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
+    iteration = Iteration()
+    links = iteration.advance(edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
     step, next_step, quiet_steps = _large_star, _small_star, 0
     while quiet_steps < 2:
         seen = Observation()
         merged = step(links).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links = written_out(merged.observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
+        links = iteration.advance(merged.observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
         quiet_steps = 0 if seen.get["moved"] else quiet_steps + 1
         step, next_step = next_step, step
     return links.union(links.select("low", "low").distinct()).toDF("node", "component")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +45,14 @@ class ExpectationFailed(Exception):
         self.rule = rule
 
 
-def enforce(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """Apply the ``FAIL`` rules to all rows, then the ``DROP`` rules. Works on batches and streams."""
-    keep = F.expr(" AND ".join(f"({rule.condition})" for rule in rules if rule.action == DROP) or "true")
+def enforce(rows: DataFrame, rules: Sequence[Expectation], exempt: Column | None = None) -> DataFrame:
+    """Apply the ``FAIL`` rules, then the ``DROP`` rules, to all rows but the ``exempt``. Works on streams too."""
+    keep = reduce(and_, [F.expr(rule.condition) for rule in rules if rule.action == DROP], F.lit(True))
     # One nested filter: the optimizer can neither prune the check nor let a drop rule go first.
     for rule in reversed(rules):
         if rule.action == FAIL:
             keep = F.when(rule.violated, F.raise_error(rule.failure_message)).otherwise(keep)
-    return rows.where(keep)
+    return rows.where(keep if exempt is None else F.when(exempt, True).otherwise(keep))
 
 
 def count_outcomes(rows: DataFrame, rules: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:

@@ -13,11 +13,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import micros, period_number, shifted
-from siltflow.operators.casts import computed_once
-from siltflow.operators.joins import join_lookup
-from siltflow.operators.skew import SALTS, HotKeys, replicate, scatter
-from siltflow.session import side_by_side
+from siltflow.functions.times import period_number, shifted
+from siltflow.operators.joins import join_lookup, join_many
+from siltflow.operators.skew import HotKeys
 
 _PERIOD = "_period"
 
@@ -36,61 +34,26 @@ class Interval:
 
 
 def interval_join(left: DataFrame, right: DataFrame, interval: Interval) -> DataFrame:
-    """All matching pairs of two stored tables. Keys that are hot even within one period are salted."""
-    left_salts, right_salts = side_by_side(
-        left.sparkSession,
-        lambda: period_salts(left, interval.left_time, interval),
-        lambda: period_salts(right, interval.right_time, interval),
-    )
-    left, right = computed_once(left, interval.left_time), computed_once(right, interval.right_time)
-    return salted_interval_join(left, right, interval, left_salts, right_salts)
-
-
-def period_salts(side: DataFrame, time: str, interval: Interval) -> DataFrame | None:
-    """The side's keys that are hot in some period, with the salts that their busiest period needs."""
-    cells = side.select(interval.key, period_number(time, interval.within).alias(_PERIOD))
-    salts = HotKeys(cells, cells.columns).salts
-    return None if salts is None else salts.groupBy(interval.key).agg(F.max(SALTS).alias(SALTS))
+    """All matching pairs of two tables, or of two streams that have watermarks on their times.
 
+    In tables, keys that are hot even within one period are salted.
+    """
+    start, end = F.col(interval.left_time), F.col(interval.right_time)
+    left_period, right_period = period_number(start, interval.within), period_number(end, interval.within)
+    pairs = join_many(
+        _computed_once(left, interval.left_time).withColumn(_PERIOD, F.explode(F.array(left_period, left_period + 1))),
+        _computed_once(right, interval.right_time).withColumn(_PERIOD, right_period),
+        [interval.key, _PERIOD],
+        where=end.between(start, shifted(start, interval.within)),
+        left_hot=HotKeys(left, [interval.key], spread_by=left_period),
+        right_hot=HotKeys(right, [interval.key], spread_by=right_period),
+    )
+    return pairs.drop(_PERIOD)
 
-def salted_interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    interval: Interval,
-    left_salts: DataFrame | None,
-    right_salts: DataFrame | None,
-    lateness: timedelta | None = None,
-) -> DataFrame:
-    """All matching pairs, given each side's :func:`period_salts`.
 
-    Two streams also need ``lateness``: their watermark, from which Spark works out when a waiting row
-    can no longer match.
-    """
-    keys, routing = [interval.key], [_PERIOD]
-    own_period = period_number(interval.left_time, interval.within)
-    left = left.withColumn(_PERIOD, F.explode(F.array(own_period, own_period + 1)))
-    right = right.withColumn(_PERIOD, period_number(interval.right_time, interval.within))
-    if left_salts is not None:
-        left = scatter(left, left_salts, keys, "_left_salt")
-        right = replicate(right, left_salts, keys, "_left_salt")
-        routing.append("_left_salt")
-    if right_salts is not None:
-        left = replicate(left, right_salts, keys, "_right_salt")
-        right = scatter(right, right_salts, keys, "_right_salt")
-        routing.append("_right_salt")
-    if lateness is not None:
-        delay = f"{micros(lateness)} microseconds"
-        left, right = left.withWatermark(interval.left_time, delay), right.withWatermark(interval.right_time, delay)
-
-    twins = {name: f"_twin_{name}" for name in (interval.key, *routing)}
-    start, twin_key = F.col(interval.left_time), F.col(twins[interval.key])
-    conditions = [
-        # With a plain equality, left rows without a key would be filtered before they move the watermark.
-        F.col(interval.key).eqNullSafe(twin_key) & twin_key.isNotNull(),
-        *[F.col(name) == F.col(twins[name]) for name in routing],
-        F.col(interval.right_time).between(start, shifted(start, interval.within)),
-    ]
-    return left.join(right.withColumnsRenamed(twins), conditions).drop(*routing, *twins.values())
+def _computed_once(rows: DataFrame, time: str) -> DataFrame:
+    """Keep the join's null checks from being pushed down, where each would parse the time again."""
+    return rows if rows.isStreaming else rows.withColumn(time, F.explode(F.array(time)))
 
 
 def unmatched_left(left: DataFrame, right: DataFrame, interval: Interval) -> DataFrame:

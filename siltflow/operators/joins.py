@@ -1,18 +1,17 @@
-"""The one join that large tables use to look things up."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.operators.sizes import is_small
-from siltflow.operators.skew import HotKeys, replicate, scatter
+from siltflow.operators.skew import HotKeys
+from siltflow.session import side_by_side
 
-_SALT = "_salt"
+_LEFT_SALT, _RIGHT_SALT = "_left_salt", "_right_salt"
 
 
 def join_lookup(
@@ -37,20 +36,33 @@ def join_lookup(
         nulls_match: whether a null key finds a null key.
         hot: the hot keys of a cheaper table that ``rows`` derive from, on some or all of ``keys``.
     """
-    join_keys = list(keys)
     if is_small(lookup):
         lookup = F.broadcast(lookup)
     else:
-        hot = hot or HotKeys(rows, keys)
-        if hot.salts is not None:
-            rows = scatter(rows, hot.salts, hot.keys, _SALT)
-            lookup = replicate(lookup, hot.salts, hot.keys, _SALT)
-            join_keys.append(_SALT)
+        rows, lookup = (hot or HotKeys(rows, keys)).salted(rows, lookup, _LEFT_SALT)
+    return _join(rows, lookup, keys, how, where, nulls_match)
 
-    twins = {key: f"_lookup_{key}" for key in join_keys}
+
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column, left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """An inner join in which either side may repeat a key. The hot keys of both sides are salted."""
+    side_by_side(left.sparkSession, lambda: left_hot.salts, lambda: right_hot.salts)
+    left, right = left_hot.salted(left, right, _LEFT_SALT)
+    right, left = right_hot.salted(right, left, _RIGHT_SALT)
+    return _join(left, right, keys, "inner", where, nulls_match=False)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None, nulls_match: bool
+) -> DataFrame:
+    """Join on the keys and on the salts that the sides carry. Only the left side's keys remain."""
+    salts = [salt for salt in (_LEFT_SALT, _RIGHT_SALT) if salt in left.columns]
+    twins = {name: f"_twin_{name}" for name in (*keys, *salts)}
     conditions = [
-        F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin) for key, twin in twins.items()
+        F.col(name).eqNullSafe(F.col(twin)) if nulls_match else F.col(name) == F.col(twin)
+        for name, twin in twins.items()
     ]
     if where is not None:
         conditions.append(where)
-    return rows.join(lookup.withColumnsRenamed(twins), reduce(and_, conditions), how).drop(_SALT, *twins.values())
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*salts, *twins.values())

@@ -18,6 +18,14 @@ def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tagged)
 
 
+def differing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that the tables do not all hold equally often, with a count under each table's name."""
+    columns = next(iter(tables.values())).columns
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
+    compared = tagged_union(tables, "_table").groupBy(*columns).agg(*counts)
+    return compared.where(F.least(*tables) != F.greatest(*tables))
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Name, place and type of every column, with exact null and distinct counts, in one pass."""
     columns = [

@@ -21,7 +21,7 @@ _SAMPLES_PER_SALT = _SAMPLES_PER_PARTITION // 4
 # Below this share of the broadcast limit, one task is done with a table sooner than it can be sampled.
 _TOO_SMALL_TO_SPLIT = 0.4
 
-SALTS = "_salts"
+_SALTS = "_salts"
 
 
 def summarize_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
@@ -55,32 +55,38 @@ def with_hot_summary(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Da
 class HotKeys:
     """The hot keys of one side of a join. The side is sampled when they are first needed.
 
-    Joining ``scatter(side)`` with ``replicate(other side)`` on the keys and the salt gives exactly
-    the rows of the plain join, with each hot key spread over as many tasks as its share calls for.
+    If the join has a further key that already spreads the rows, give it as ``spread_by``. A key then
+    only gets the salts that its busiest value of that needs.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Column | None = None):
         self._rows = rows
-        self.keys = list(keys)
+        self._keys = list(keys)
+        self._spread_by = spread_by
 
     @cached_property
     def salts(self) -> DataFrame | None:
         """The hot keys and how many salts each gets, or None if there are none."""
-        salts = F.ceil(F.count("*") / _SAMPLES_PER_SALT).cast("int").alias(SALTS)
-        return summarize_hot_keys(self._rows, self.keys, salts)
-
-
-def scatter(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    """Give every row one salt; rows of keys that are not hot get 0.
-
-    The salt comes from the input partition. That parts even exact copies, and unlike a random salt
-    it comes out the same when a lost task is run again.
-    """
-    spread = F.pmod(F.spark_partition_id(), F.coalesce(SALTS, F.lit(1)))
-    return with_hot_summary(rows, salts, keys).withColumn(salt, spread).drop(SALTS)
-
-
-def replicate(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    """Repeat the rows of hot keys once per salt; other rows get the salt 0."""
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(SALTS, F.lit(1)) - 1))
-    return with_hot_summary(rows, salts, keys).withColumn(salt, every_salt).drop(SALTS)
+        needed = F.ceil(F.count("*") / _SAMPLES_PER_SALT).cast("int").alias(_SALTS)
+        if self._spread_by is None:
+            return summarize_hot_keys(self._rows, self._keys, needed)
+        cells = summarize_hot_keys(self._rows.withColumn("_spread", self._spread_by), [*self._keys, "_spread"], needed)
+        return None if cells is None else cells.groupBy(*self._keys).agg(F.max(_SALTS).alias(_SALTS))
+
+    def salted(self, side: DataFrame, other_side: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+        """Add the column ``salt`` to both sides, unless no key is hot.
+
+        A hot key's rows in ``side`` get one of its salts, and those in ``other_side`` are repeated for
+        each. So joining on the salt as well gives exactly the rows of the plain join.
+
+        The salt comes from the input partition. That parts even exact copies, and unlike a random salt
+        it comes out the same when a lost task is run again.
+        """
+        if self.salts is None:
+            return side, other_side
+        count = F.coalesce(_SALTS, F.lit(1))
+        one_salt, every_salt = F.pmod(F.spark_partition_id(), count), F.explode(F.sequence(F.lit(0), count - 1))
+        return (
+            with_hot_summary(side, self.salts, self._keys).withColumn(salt, one_salt).drop(_SALTS),
+            with_hot_summary(other_side, self.salts, self._keys).withColumn(salt, every_salt).drop(_SALTS),
+        )

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import Expectation
 from siltflow.operators.intervals import Interval
-from siltflow.sources.base import Derived
 from siltflow.sources.landing import LandingZone
 from siltflow.storage.warehouse import Warehouse
 from siltflow.streaming.changes import ChangeMerge, change_flow
 from siltflow.streaming.flows import FlowResult, append_flow
 from siltflow.streaming.ingest import record_stream, with_processing_time
-from siltflow.streaming.intervals import correlation_flow, state_settings
+from siltflow.streaming.intervals import STATE_ON_DISK, StreamPair, join_flow, state_store_join_flow
 
 STREAMING_TABLE, MATERIALIZED_VIEW, VIEW = "streaming_table", "materialized_view", "view"
 
@@ -113,7 +112,7 @@ class AppendedTable(_FedByFlow):
     rules: tuple[Expectation, ...] = ()
 
     def update(self, warehouse: Warehouse) -> FlowResult:
-        settings = state_settings(*map(warehouse.read, self.streams)) if len(self.streams) > 1 else {}
+        settings = STATE_ON_DISK if len(self.streams) > 1 else {}
         table = warehouse.streaming_table(self.name)
         return append_flow(self.rows(warehouse), table, self.flow_name, self.rules, settings)
 
@@ -144,19 +143,27 @@ class ChangeTable(_FedByFlow):
 
 @dataclass(frozen=True, kw_only=True)
 class CorrelatedTable(_FedByFlow):
-    """The pairs of two ``streams`` that match within an interval, shaped by ``query``.
+    """The inner join of two ``streams`` that ``query`` makes, each pair stored once.
 
-    ``columns`` lists what each side keeps while it waits for the other.
+    Attributes:
+        interval: how far apart the rows of a pair can be, and so how long rows have to wait.
+        lateness: how far behind the newest row of its stream a row may arrive.
+        columns: what rows keep while they wait. Each side keeps those that it has.
+        in_state_store: let rows wait in Spark's state store, not in a side table. Changing this takes a rebuild.
     """
 
     interval: Interval
     lateness: timedelta
-    columns: tuple[tuple[str, ...], tuple[str, ...]]
+    columns: tuple[str, ...]
+    in_state_store: bool = False
 
     def update(self, warehouse: Warehouse) -> FlowResult:
-        left, right = (
-            Derived(warehouse.source(name), lambda rows, kept=kept: rows.select(*kept))
-            for name, kept in zip(self.streams, self.columns, strict=True)
-        )
-        table = warehouse.streaming_table(self.name)
-        return correlation_flow(left, right, table, self.flow_name, self.interval, self.lateness, self.query)
+        sides = map(warehouse.read_stream, self.streams)
+        left, right = (side.select(*[name for name in self.columns if name in side.columns]) for side in sides)
+        streams = StreamPair(left, right, self.interval, self.lateness)
+        table, streaming_table = warehouse.table(self.name), warehouse.streaming_table(self.name)
+        if (table if self.in_state_store else streaming_table).exists():
+            raise ValueError(f"the waiting rows of {self.name} are kept elsewhere; rebuild the table")
+        if self.in_state_store:
+            return state_store_join_flow(streams, streaming_table, self.flow_name, self.query)
+        return join_flow(streams, table, self.flow_name, self.query)

@@ -2,4 +2,5 @@
 -- quality: bronze
 -- comment: Every record of the orders feed, with the file it came in
 -- feed: orders
-SELECT *, current_timestamp() AS processing_time FROM {landed}
+-- declared: order_id bigint, order_timestamp string, customer_id bigint, country_code string, amount double, notifications string
+SELECT *, current_timestamp() AS processing_time FROM STREAM landed

@@ -1,3 +1,4 @@
 -- kind: streaming_table
 -- comment: Bronze orders; a fail rule here makes the table refuse any update that breaks it
-SELECT * FROM {stream.orders_bronze}
+-- streams: orders_bronze
+SELECT * FROM STREAM orders_bronze

@@ -2,4 +2,5 @@
 -- quality: bronze
 -- comment: Every record of the status feed, with the file it came in
 -- feed: status
-SELECT *, current_timestamp() AS processing_time FROM {landed}
+-- declared: order_id bigint, status string, status_timestamp string
+SELECT *, current_timestamp() AS processing_time FROM STREAM landed

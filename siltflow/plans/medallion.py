@@ -90,7 +90,7 @@ def _silver() -> list[Dataset]:
             columns=statuses.FIRST_DAY_COLUMNS,
             interval=statuses.FIRST_DAY,
             lateness=statuses.LATENESS,
-            query=statuses.with_delay,
+            query=statuses.first_day_statuses,
             flow="first_day_statuses",
         ),
         customer_table(name="customers_scd1", comment="Each customer as they are now", merge=merge_current),

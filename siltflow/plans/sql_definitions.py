@@ -1,48 +1,54 @@
 """Pipelines whose datasets are written in SQL.
 
-A definition is one Spark SQL query under a few ``-- option: value`` lines. Spark parses the query; this
-module only binds its inputs. ``{name}`` reads another dataset whole, and ``{stream.name}`` reads it
-incrementally. The function ``read_time(text)`` is available. The options are:
+A definition is one plain Spark SQL query under a few ``-- option: value`` lines. Spark parses the query;
+this module only binds its inputs by name. The function ``read_time(text)`` is available. The options are:
 
 ``kind``
     streaming_table, materialized_view or view.
 ``quality``, ``comment``
     What the catalog says about the dataset.
+``streams``, ``tables``
+    The inputs that are read incrementally (``FROM STREAM name``), and those that are read whole.
 ``warn NAME``, ``drop NAME``, ``fail NAME``
     A data-quality rule of a streaming table, as a condition on the query's columns.
-``feed``
-    Makes ``{landed}`` the stream of that feed's records, with ``source_file`` and ``batch_no``.
+``feed``, ``declared``
+    Make ``landed`` the stream of that feed's records, with ``source_file`` and ``batch_no``. Types are
+    inferred, except for the declared fields, such as ``order_id bigint, amount double``.
 ``scd_type``, ``keys``, ``sequence_by``, ``delete_when``, ``except_columns``
     Treat the query's rows as changes to a table of type 1 or 2.
+``join_key``, ``event_times``, ``within_hours``, ``lateness_hours``, ``waiting_columns``
+    Treat the query as an inner join of its two streams whose rows wait in a side table. Without these, a
+    join of two streams needs ``WATERMARK`` clauses, and its rows wait in Spark's state store.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from string import Formatter
-from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 
 from siltflow.functions.times import read_time_sql
 from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import Expectation
+from siltflow.operators.intervals import Interval
 from siltflow.plans import datasets
 from siltflow.plans.refresh import Pipeline
-from siltflow.shop.feeds import FEED_FIELDS
 from siltflow.sources.landing import LandingZone
 from siltflow.streaming.changes import merge_current, merge_history
 
+SHOP_DEFINITIONS = files("siltflow.plans") / "definitions"
+
 _OPTION = re.compile(r"^-- ((?:(?:warn|drop|fail) )?\w+): (.+)$", re.MULTILINE)
 _MERGES = {"1": merge_current, "2": merge_history}
-_KINDS = {kind.kind: kind for kind in (datasets.AppendedTable, datasets.MaterializedView, datasets.View)}
+_RECOMPUTED = {datasets.MATERIALIZED_VIEW: datasets.MaterializedView, datasets.VIEW: datasets.View}
 
 
-def read_definitions(folder: Traversable = files("siltflow.plans") / "definitions") -> dict[str, str]:
-    """The ``.sql`` files of a folder, by dataset name. The default folder holds the shop's pipeline."""
+def read_definitions(folder: Traversable = SHOP_DEFINITIONS) -> dict[str, str]:
+    """The ``.sql`` files of a folder, by dataset name."""
     paths = sorted((path for path in folder.iterdir() if path.name.endswith(".sql")), key=lambda path: path.name)
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
 
@@ -55,44 +61,83 @@ def sql_pipeline(definitions: Mapping[str, str], landing: LandingZone) -> Pipeli
     return Pipeline([_dataset(name, text, landing) for name, text in definitions.items()])
 
 
+class _Options:
+    """The options of one definition. Each is taken once, so that misspelt ones are left over."""
+
+    def __init__(self, dataset: str, text: str):
+        self._dataset = dataset
+        self._values = {option: value.strip() for option, value in _OPTION.findall(text)}
+
+    def __contains__(self, option: str) -> bool:
+        return option in self._values
+
+    def take(self, option: str, default: str | None = None, choices: Sequence[str] = ()) -> str:
+        value = self._values.pop(option, default)
+        if value is None:
+            raise ValueError(f"{self._dataset} needs the option {option}")
+        if choices and value not in choices:
+            raise ValueError(f"the {option} of {self._dataset} must be one of {', '.join(choices)}")
+        return value
+
+    def take_list(self, option: str, default: str | None = None) -> tuple[str, ...]:
+        return tuple(item.strip() for item in self.take(option, default).split(",") if item.strip())
+
+    def take_hours(self, option: str) -> timedelta:
+        return timedelta(hours=float(self.take(option)))
+
+    def take_rules(self) -> tuple[Expectation, ...]:
+        labels = [option.split() for option in self._values if " " in option]
+        return tuple(Expectation(name, self.take(f"{action} {name}"), action) for action, name in labels)
+
+    def check_all_taken(self) -> None:
+        if self._values:
+            raise ValueError(f"{self._dataset} cannot take the options {', '.join(self._values)}")
+
+
 def _dataset(name: str, text: str, landing: LandingZone) -> datasets.Dataset:
-    options = {option: value.strip() for option, value in _OPTION.findall(text)}
-    placeholders = dict.fromkeys(placeholder for _, placeholder, _, _ in Formatter().parse(text) if placeholder)
-    streams = tuple(item.removeprefix("stream.") for item in placeholders if item.startswith("stream."))
-    tables = tuple(item for item in placeholders if not item.startswith("stream."))
-
-    def query(*inputs: DataFrame) -> DataFrame:
-        stream = SimpleNamespace(**dict(zip(streams, inputs)))
-        return landing.spark.sql(text, stream=stream, **dict(zip(tables, inputs[len(streams) :])))
-
-    kind = _KINDS.get(options.pop("kind", None))
-    if kind is None:
-        raise ValueError(f"the kind of {name} must be one of {', '.join(_KINDS)}")
-    attributes = {"streams": streams, "tables": tables}
-    if kind is datasets.AppendedTable and "scd_type" in options:
-        kind = datasets.ChangeTable
-        attributes |= {"merge": _MERGES[options.pop("scd_type")], "feed": _take_change_feed(options)}
-    elif kind is datasets.AppendedTable:
-        if feed := options.pop("feed", None):
-            kind = datasets.IngestedTable
-            attributes = {"landing": landing, "feed": feed, "declared": FEED_FIELDS.get(feed, {})}
-        attributes["rules"] = _take_rules(options)
-
-    attributes |= {"quality": options.pop("quality", None), "comment": options.pop("comment", "")}
-    if options:
-        raise ValueError(f"{name} cannot take the options {', '.join(options)}")
-    return kind(name=name, query=query, **attributes)
-
-
-def _take_rules(options: dict[str, str]) -> tuple[Expectation, ...]:
-    labels = [option.split() for option in options if " " in option]
-    return tuple(Expectation(name, options.pop(f"{action} {name}"), action) for action, name in labels)
-
-
-def _take_change_feed(options: dict[str, str]) -> ChangeFeed:
-    return ChangeFeed(
-        keys=tuple(re.findall(r"\w+", options.pop("keys"))),
-        sequence_by=options.pop("sequence_by"),
-        delete_when=options.pop("delete_when", "false"),
-        except_columns=tuple(re.findall(r"\w+", options.pop("except_columns", ""))),
-    )
+    options = _Options(name, text)
+    kind = options.take("kind", choices=(datasets.STREAMING_TABLE, *_RECOMPUTED))
+    streams, tables = options.take_list("streams", ""), options.take_list("tables", "")
+    common = {
+        "name": name,
+        "quality": options.take("quality", "") or None,
+        "comment": options.take("comment", ""),
+        "streams": streams,
+        "tables": tables,
+        "query": _bound(text, ["landed"] if "feed" in options else [*streams, *tables]),
+    }
+    dataset = _RECOMPUTED[kind](**common) if kind in _RECOMPUTED else _streaming_table(options, landing, common)
+    options.check_all_taken()
+    return dataset
+
+
+def _streaming_table(options: _Options, landing: LandingZone, common: dict) -> datasets.Dataset:
+    if "feed" in options:
+        declared = dict(field.split() for field in options.take_list("declared", ""))
+        feed, rules = options.take("feed"), options.take_rules()
+        return datasets.IngestedTable(landing=landing, feed=feed, declared=declared, rules=rules, **common)
+    if "scd_type" in options:
+        changes = ChangeFeed(
+            keys=options.take_list("keys"),
+            sequence_by=options.take("sequence_by"),
+            delete_when=options.take("delete_when", "false"),
+            except_columns=options.take_list("except_columns", ""),
+        )
+        return datasets.ChangeTable(feed=changes, merge=_MERGES[options.take("scd_type", choices=[*_MERGES])], **common)
+    if "join_key" in options:
+        left_time, right_time = options.take_list("event_times")
+        return datasets.CorrelatedTable(
+            interval=Interval(options.take("join_key"), left_time, right_time, options.take_hours("within_hours")),
+            lateness=options.take_hours("lateness_hours"),
+            columns=options.take_list("waiting_columns"),
+            **common,
+        )
+    return datasets.AppendedTable(rules=options.take_rules(), **common)
+
+
+def _bound(text: str, names: Sequence[str]) -> Callable[..., DataFrame]:
+    """The query as a function of its inputs. They get their names from a WITH clause, not in the session."""
+    named_inputs = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+    body = text.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    statement = f"WITH {named_inputs} SELECT * FROM (\n{body}\n)"
+    return lambda *inputs: inputs[0].sparkSession.sql(statement, **dict(zip(names, inputs, strict=True)))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import micros_between, shifted
+from siltflow.functions.times import micros, micros_between, shifted
 from siltflow.operators.intervals import unmatched_right
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.latest import with_greatest_as_of
@@ -50,8 +53,8 @@ def reconcile_layers(bronze_orders: DataFrame) -> DataFrame:
     )
 
 
-def lateness_by_batch(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per feed and batch, the silver rows at or behind the watermark that the earlier batches had set."""
+def _with_frontier(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Both silver feeds as feed, batch_no, time and ``frontier``: the time that both had reached before the batch."""
     events = tagged_union(
         {
             ORDERS: orders.select("batch_no", F.col("order_timestamp").alias("time")),
@@ -65,14 +68,18 @@ def lateness_by_batch(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     # One row per batch is all that reaches this unpartitioned window.
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     order_mark, status_mark = F.max(ORDERS).over(earlier), F.max(STATUS).over(earlier)
-    watermark = F.when(order_mark.isNotNull() & status_mark.isNotNull(), F.least(order_mark, status_mark))
-    watermarks = pinned_if_few(latest.select("batch_no", shifted(watermark, -LATENESS).alias("watermark_at")))
+    frontier = F.when(order_mark.isNotNull() & status_mark.isNotNull(), F.least(order_mark, status_mark))
+    return join_lookup(events, pinned_if_few(latest.select("batch_no", frontier.alias("frontier"))), ["batch_no"])
 
-    behind = micros_between("time", "watermark_at")
+
+def lateness_by_batch(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per feed and batch, the silver rows at or behind the watermark that the earlier batches had set."""
+    behind = micros_between("time", "frontier") - micros(LATENESS)
     return (
-        join_lookup(events, watermarks, ["batch_no"])
-        .groupBy("feed", "batch_no", "watermark_at")
+        _with_frontier(orders, statuses)
+        .groupBy("feed", "batch_no")
         .agg(
+            shifted(F.max("frontier"), -LATENESS).alias("watermark_at"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("time").isNull()).alias("untimed_rows"),
             F.count_if(behind >= 0).alias("late_rows"),
@@ -81,6 +88,26 @@ def lateness_by_batch(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_allowance(orders: DataFrame, statuses: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Per feed, how many timed silver rows would be late if the join allowed each of these ``hours``."""
+    behind = micros_between("time", "frontier")
+    outcomes = [
+        F.struct(
+            F.lit(allowance).alias("allowed_hours"),
+            F.count("time").alias("timed_rows"),
+            F.count_if(behind >= micros(timedelta(hours=allowance))).alias("late_rows"),
+        )
+        for allowance in hours
+    ]
+    return (
+        _with_frontier(orders, statuses)
+        .groupBy("feed")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("feed", F.inline("outcomes"))
+        .withColumn("late_share", F.try_divide("late_rows", "timed_rows"))
+    )
+
+
 def repeated_orders(bronze_orders: DataFrame) -> DataFrame:
     """Order ids with several rows. ``variants`` is 1 for plain copies, and more for conflicting versions.
 
@@ -141,11 +168,11 @@ def overtaken_changes(changes: DataFrame) -> DataFrame:
     usable = changes.where(CUSTOMER_FEED.usable)
     arrivals = usable.select("customer_id", "sequence", "batch_no")
     seen_from_next_batch = usable.withColumn("batch_no", F.col("batch_no").cast("bigint") + 1)
-    change = F.struct("sequence", F.expr(CUSTOMER_FEED.delete_when).eqNullSafe(True).alias("is_delete"))
+    change = F.struct(F.col("sequence").alias("highest_seen"), CUSTOMER_FEED.is_delete.alias("behind_delete"))
     return (
         with_greatest_as_of(arrivals, seen_from_next_batch, ["customer_id"], "batch_no", change, "seen")
-        .where(F.col("seen.sequence") > F.col("sequence"))
-        .select(*arrivals.columns, F.col("seen.sequence").alias("highest_seen"), F.col("seen.is_delete").alias("behind_delete"))
+        .where(F.col("seen.highest_seen") > F.col("sequence"))
+        .select(*arrivals.columns, "seen.*")
         .distinct()
     )
 

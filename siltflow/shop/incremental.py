@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltflow.functions.times import duration_text, utc_date
 from siltflow.operators.changes import DELETED, SEQUENCE
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.latest import greatest_row
@@ -13,7 +14,7 @@ from siltflow.shop.countries import with_country
 from siltflow.shop.customers import CUSTOMER_FEED, CUSTOMER_VALUES, with_customer_as_known
 from siltflow.shop.feeds import FEED_FIELDS, STATUS
 from siltflow.shop.orders import ORDER_WITH_COUNTRY, as_daily_metrics, daily_aggregates, with_latest_status
-from siltflow.shop.statuses import EVENT_ORDER, hourly_counts
+from siltflow.shop.statuses import EVENT_ORDER, LATENESS, hourly_counts
 from siltflow.storage.streaming_tables import StreamingTable
 from siltflow.storage.tables import Step, Table
 from siltflow.streaming.flows import FlowResult, append_flow, merge_flow
@@ -29,6 +30,12 @@ def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step) -> int:
     return fold_into(table, as_daily_metrics(new_orders), ["order_date"], daily_aggregates(), step)
 
 
+def daily_metrics_with_orders_before(table: Table) -> DataFrame:
+    """The stored metrics, with each date's count before the last merge as ``orders_before``; 0 if it is new."""
+    before = table.read(table.version() - 1).select("order_date", F.col("total_orders").alias("orders_before"))
+    return join_lookup(table.read(), before, ["order_date"], nulls_match=True).fillna(0, ["orders_before"])
+
+
 def merge_order_info(
     table: Table, new_orders: DataFrame, new_statuses: DataFrame, countries: DataFrame, step: Step
 ) -> int:
@@ -57,8 +64,9 @@ def merge_order_info(
 def order_info_changes(table: Table) -> DataFrame:
     """The rows that the last :func:`merge_order_info` inserted or updated, with their ``previous_status``."""
     before = F.col("_before")
-    change = {"previous_status": before["status"], "change_type": F.when(before.isNull(), "inserted").otherwise("updated")}
-    return table.last_written().withColumns(change).drop("_step", "_before")
+    change_type = F.when(before.isNull(), "inserted").otherwise("updated")
+    changed = table.last_written().withColumns({"previous_status": before["status"], "change_type": change_type})
+    return changed.drop("_step", "_before")
 
 
 def latest_status_flow(statuses: DataFrame, table: Table) -> FlowResult:
@@ -79,6 +87,24 @@ def hourly_counts_flow(statuses: DataFrame, table: Table) -> FlowResult:
     )
 
 
+def closed_days_flow(orders: DataFrame, table: StreamingTable) -> FlowResult:
+    """Append the metrics of each UTC day of streamed reportable orders, once the watermark has passed its end.
+
+    Open days wait in Spark's state, one row each. Orders for a closed day are dropped, so unlike the
+    gold metrics a stored day is never restated.
+    """
+    days = (
+        orders.withWatermark("order_timestamp", duration_text(LATENESS))
+        .groupBy(F.window("order_timestamp", "1 day"))
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.sum("amount").alias("total_amount"),
+            F.max("amount").alias("max_order_amount"),
+        )
+    )
+    return append_flow(days.select(utc_date("window.start").alias("order_date"), "*").drop("window"), table, "orders")
+
+
 def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Table) -> FlowResult:
     """Append streamed orders, each with its customer as known up to the order's ``batch_no``.
 

@@ -64,6 +64,13 @@ def reportable_orders(silver: DataFrame) -> DataFrame:
     return silver.where(is_reportable()).select(columns)
 
 
+def with_mended_flag(orders: DataFrame) -> DataFrame:
+    """Turn the notifications flags that can only mean Y or N, such as ``"yes "``, into those."""
+    spelling = F.upper(F.trim("notifications"))
+    mended = F.when(spelling.isin("Y", "YES", "Ｙ"), "Y").when(spelling.isin("N", "NO", "Ｎ"), "N")
+    return orders.withColumn("notifications", mended.otherwise(F.col("notifications")))
+
+
 def daily_metrics(orders: DataFrame) -> DataFrame:
     """Count, total, mean and largest amount per order date."""
     return aggregate_by(as_daily_metrics(orders), ["order_date"], daily_aggregates())

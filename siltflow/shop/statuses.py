@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import interval_between, micros_between
-from siltflow.operators.casts import computed_once, project_typed
-from siltflow.operators.changes import END_AT, START_AT, ChangeFeed, scd2
+from siltflow.operators.casts import project_typed
+from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import DROP, WARN, Expectation, enforce
-from siltflow.operators.intervals import Interval
+from siltflow.operators.intervals import Interval, interval_join
 from siltflow.operators.latest import latest_per_key
 from siltflow.operators.ordering import NEXT, distinct_with_next
 from siltflow.shop.feeds import FEED_FIELDS, PROVENANCE, STATUS
@@ -28,8 +28,13 @@ EVENT_ORDER = ("status_timestamp", "status")
 FIRST_DAY = Interval("order_id", "order_timestamp", "status_timestamp", within=timedelta(days=1))
 LATENESS = timedelta(days=2)
 FIRST_DAY_COLUMNS = (
-    ("order_id", "order_timestamp", "customer_id", "country_code", "amount"),
-    ("order_id", "status", "status_timestamp"),
+    "order_id",
+    "order_timestamp",
+    "status_timestamp",
+    "status",
+    "customer_id",
+    "country_code",
+    "amount",
 )
 
 # The last report of each status of each order.
@@ -63,18 +68,19 @@ def hourly_counts(silver: DataFrame) -> DataFrame:
     return counts.select(F.col("window.start").alias("hour_start"), "status_group", "event_count")
 
 
-def with_delay(pairs: DataFrame) -> DataFrame:
-    """Shape matched orders and statuses for storage, with the time between them as ``status_delay``."""
-    leading = ["order_id", "order_timestamp", "status_timestamp", "status"]
+def first_day_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every silver status within a day of its order, with the time between them as ``status_delay``."""
     delay = interval_between("order_timestamp", "status_timestamp").alias("status_delay")
-    return pairs.select(*leading, *pairs.drop(*leading).columns, delay)
+    return interval_join(orders, statuses, FIRST_DAY).select(*FIRST_DAY_COLUMNS, delay)
 
 
 def status_history(silver: DataFrame) -> DataFrame:
     """Which status each order had from when to when: a type 2 history sequenced by event time."""
-    by_time = ChangeFeed(("order_id",), "status_timestamp", except_columns=("status_timestamp", *PROVENANCE))
-    history = scd2(computed_once(silver, "status_timestamp"), by_time)
-    return history.withColumnsRenamed({START_AT: "valid_from", END_AT: "valid_to"})
+    time = F.col("status_timestamp")
+    moments = distinct_with_next(silver, ["order_id"], ["status_timestamp"], F.max("status").alias("status"))
+    return moments.where(time.isNotNull()).select(
+        "order_id", "status", time.alias("valid_from"), F.col(NEXT)["status_timestamp"].alias("valid_to")
+    )
 
 
 def status_moves(silver: DataFrame) -> DataFrame:
@@ -82,9 +88,9 @@ def status_moves(silver: DataFrame) -> DataFrame:
 
     The last two are null for an order's last event.
     """
-    events = computed_once(silver.select("order_id", *EVENT_ORDER), "status_timestamp").where(MILESTONES.usable)
-    linked = distinct_with_next(events, ["order_id"], EVENT_ORDER)
-    return linked.select(
+    linked = distinct_with_next(silver.where(F.col("status").isNotNull()), ["order_id"], EVENT_ORDER)
+    # Untimed events sort first, so they follow nothing that is kept.
+    return linked.where(F.col("status_timestamp").isNotNull()).select(
         "order_id",
         F.col("status").alias("from_status"),
         F.col(NEXT)["status"].alias("to_status"),

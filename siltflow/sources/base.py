@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from siltflow.session import WRITE_SETTINGS, default_settings
 from siltflow.storage.files import Location
 
 
@@ -45,11 +44,6 @@ class ParquetSource:
             path = f"{folder}{separator}{{{name}}}"
         return file_stream(self.location.spark).schema(self.schema).parquet(path)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files, the way an upstream producer would."""
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.mode("append").parquet(self.location.path)
-
 
 @dataclass(frozen=True)
 class Derived:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,8 @@ from siltflow.storage.files import Location
 _NESTED = {"recursiveFileLookup": "true"}
 # Without this a carriage return inside a line would split it.
 _LINE_END = {"lineSep": "\n"}
+# A large backlog is taken in several commits, so that a failure does not cost all the work done.
+_COMMIT_SIZE = {"maxBytesPerTrigger": str(2**40)}
 
 
 def _feed_of(path: Column) -> Column:
@@ -38,22 +40,24 @@ class LandingZone:
         return self.root / feed / f"batch_{batch_no:03d}"
 
     def land_records(self, feed: str, records: DataFrame, overwrite: bool = False) -> None:
-        """Land each row as one JSON line in the folder of its ``batch_no``. Null fields are left out."""
-        line = F.to_json(F.struct(*records.drop("batch_no").columns), {"ignoreNullFields": "true"})
-        self.land_lines(records.select(F.lit(feed).alias("feed"), "batch_no", line.alias("line_text")), overwrite)
+        """Land each row as one JSON line, without its null fields. Otherwise like :meth:`land_lines`."""
+        writer = records.withColumn("feed", F.lit(feed)).write.format("json").option("ignoreNullFields", True)
+        self._land(writer, overwrite)
 
     def land_lines(self, lines: DataFrame, overwrite: bool = False) -> None:
         """Land ``line_text`` under new file names in the folder of each row's ``feed`` and ``batch_no``.
 
-        All folders are written in one pass, out of sight, and finished files are then moved into place.
         Folders that get no rows are not touched. ``overwrite`` takes back what this object landed earlier
         in the folders that do; it refuses a folder that holds anyone else's files.
         """
+        self._land(lines.select("feed", "batch_no", "line_text").write.format("text"), overwrite)
+
+    def _land(self, writer: DataFrameWriter, overwrite: bool) -> None:
+        """Write all folders in one pass, out of sight, and then move the finished files into place."""
         incoming = self.root / f"_incoming-{uuid.uuid4().hex}"
-        writer = lines.select("feed", "batch_no", "line_text").write.partitionBy("feed", "batch_no")
         try:
             with default_settings(self.spark, WRITE_SETTINGS):
-                writer.options(**_LINE_END).text(incoming.path)
+                writer.partitionBy("feed", "batch_no").options(**_LINE_END).save(incoming.path)
             moves = [
                 (incoming / feed / batch, self.batch_folder(feed.partition("=")[2], int(batch.partition("=")[2])))
                 for feed in incoming.names()
@@ -92,7 +96,7 @@ class LandingZone:
 
     def line_stream(self, feed: str) -> DataFrame:
         """The feed's lines as a stream that reads each file once: line_text, batch_no, source_file."""
-        lines = file_stream(self.spark).options(**_NESTED, **_LINE_END).text(self._feed_folder(feed))
+        lines = file_stream(self.spark).options(**_NESTED, **_LINE_END, **_COMMIT_SIZE).text(self._feed_folder(feed))
         return lines.select(
             F.col("value").alias("line_text"),
             _batch_of(F.col("_metadata.file_path")),

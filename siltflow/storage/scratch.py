@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +47,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table in the shared folder, which also gives Spark its true size."""
+def written_out(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Cut lineage through a Parquet table, by default in the shared folder. Spark then knows its true size."""
     spark = rows.sparkSession
-    path = new_workspace(spark, "step").path
+    path = (folder or new_workspace(spark, "step")).path
     with default_settings(spark, WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`written_out` for rows that are only needed inside the block."""
+    folder = new_workspace(rows.sparkSession, "step")
+    try:
+        yield written_out(rows, folder)
+    finally:
+        folder.discard()
+
+
+class Iteration:
+    """Cuts lineage at every step of a loop, and keeps the files of the latest step only."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` out. The result of the step before can no longer be read afterwards."""
+        superseded, self._latest = self._latest, new_workspace(rows.sparkSession, "step")
+        result = written_out(rows, self._latest)
+        if superseded:
+            superseded.discard()
+        return result

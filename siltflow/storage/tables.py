@@ -80,12 +80,15 @@ class Table:
         wanted = rows.select(*keys).distinct()
         return join_lookup(self._overlay(state, state["parts"]), wanted, keys, "left_semi", nulls_match=True, hot=hot)
 
+    def dwarfs(self, rows: DataFrame) -> bool:
+        """Whether the table is so much larger than ``rows`` that it pays to touch their keys alone."""
+        state = self._journal.read()
+        size = estimated_bytes(self._scan(state, state["parts"])) if state else 0
+        return size > _NARROW_FROM_RATIO * estimated_bytes(rows)
+
     def stored_around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least :meth:`stored_for`. If ``rows`` are a good part of the table, it skips the join and gives all."""
-        state = self._state()
-        if estimated_bytes(self._scan(state, state["parts"])) < _NARROW_FROM_RATIO * estimated_bytes(rows):
-            return self._overlay(state, state["parts"])
-        return self.stored_for(rows, keys)
+        return self.stored_for(rows, keys) if self.dwarfs(rows) else self.stored()
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write, with their bookkeeping columns."""

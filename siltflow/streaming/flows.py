@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,18 +15,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from siltflow.functions.json_lines import VARIANT_SETTINGS
 from siltflow.operators.expectations import FAIL, Expectation, ExpectationFailed, count_outcomes, enforce
 from siltflow.operators.sizes import no_rows
-from siltflow.session import WRITE_SETTINGS, default_settings, is_local, side_by_side
+from siltflow.session import WRITE_SETTINGS, default_settings, is_local
 from siltflow.storage.files import Location
 from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
 from siltflow.storage.tables import Step, Table
 
 RULE_COUNTS = "rule_counts"
 
+# Spark forgets all but the last 100 micro-batches of a query, and a long catch-up has more.
+_PROGRESS_SETTINGS = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
 # On a local disk Spark's default manager starts several processes for each file that it commits.
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 class RuleCount(NamedTuple):
+    """How many rows met a rule, and how many did not."""
+
     expectation: str
     passed: int
     failed: int
@@ -47,7 +52,7 @@ def checkpoint_of(table: StreamingTable | Table, flow: str) -> Location:
 def catch_up(writer: DataStreamWriter, checkpoint: Location, settings: Mapping[str, str]) -> list[dict[str, Row]]:
     """Run a streaming query over everything available now. Gives each micro-batch's observed metrics."""
     spark = checkpoint.spark
-    settings = {**WRITE_SETTINGS, **VARIANT_SETTINGS, **settings}
+    settings = {**WRITE_SETTINGS, **VARIANT_SETTINGS, **_PROGRESS_SETTINGS, **settings}
     if is_local(spark):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -75,48 +80,47 @@ def append_flow(
     Raises:
         ExpectationFailed: a row broke a fail rule. Nothing was stored, and the next run meets it again.
     """
+    written = _append(rows, table, flow, rules, settings or {})
     counted = [rule for rule in rules if rule.action != FAIL]
-    if not counted:
-        return _append(rows, table, flow, rules, settings or {})
-    result, _ = side_by_side(
-        table.spark,
-        lambda: _append(rows, table, flow, rules, settings or {}),
-        lambda: _store_counts(rows, table.side_table(RULE_COUNTS), flow, counted),
-    )
-    return result
+    return FlowResult(written, _store_counts(rows, table.side_table(RULE_COUNTS), flow, counted) if counted else ())
 
 
 def _append(
     rows: DataFrame, table: StreamingTable, flow: str, rules: Sequence[Expectation], settings: Mapping[str, str]
-) -> FlowResult:
-    if rules:
-        failures = [F.count_if(rule.violated).alias(f"failed_{index}") for index, rule in enumerate(rules)]
-        rows = enforce(rows.observe("checked", F.count("*").alias("rows"), *failures), rules)
+) -> int:
     if SET_ASIDE not in rows.columns:
         rows = rows.withColumn(SET_ASIDE, F.lit(False))
-    rows = rows.observe("written", F.count_if(~F.col(SET_ASIDE)).alias("rows"))
+    kept = enforce(rows, rules, exempt=F.col(SET_ASIDE)) if rules else rows
+    observed = kept.observe("written", F.count_if(~F.col(SET_ASIDE)).alias("rows"))
     try:
-        batches = catch_up(table.writer(rows, flow), checkpoint_of(table, flow), settings)
+        batches = catch_up(table.writer(observed, flow), checkpoint_of(table, flow), settings)
     except StreamingQueryException as error:
         for rule in rules:
             if rule.action == FAIL and f"] {rule.failure_message}" in str(error):
                 raise ExpectationFailed(rule) from error
         raise
-
-    def total(observation: str, metric: str) -> int:
-        return sum(metrics[observation][metric] for metrics in batches if observation in metrics)
-
-    failed = [total("checked", f"failed_{index}") for index in range(len(rules))]
-    counts = [RuleCount(rule.name, total("checked", "rows") - count, count) for rule, count in zip(rules, failed)]
-    return FlowResult(total("written", "rows"), tuple(counts))
+    return sum(metrics["written"]["rows"] for metrics in batches if "written" in metrics)
 
 
-def _store_counts(rows: DataFrame, counts: Table, flow: str, rules: Sequence[Expectation]) -> None:
+def _store_counts(rows: DataFrame, counts: Table, flow: str, rules: Sequence[Expectation]) -> tuple[RuleCount, ...]:
     """Count in a flow of its own, which reads only the rules' columns. Observed metrics die with a crash."""
+    if SET_ASIDE in rows.columns:
+        rows = rows.where(~F.col(SET_ASIDE))
     by = ["batch_no"] if "batch_no" in rows.columns else []
     verdicts = rows.select(*by, *[(~rule.violated).alias(f"met_{index}") for index, rule in enumerate(rules)])
     on_verdicts = [Expectation(rule.name, f"met_{index}", rule.action) for index, rule in enumerate(rules)]
-    merge_flow(verdicts, counts, flow, lambda new, step: counts.append(count_outcomes(new, on_verdicts, by), step))
+    passed, failed = Counter(), Counter()
+
+    def count(new: DataFrame, step: Step | None) -> int:
+        written = counts.append(count_outcomes(new, on_verdicts, by), step)
+        # One row per rule and landing batch.
+        for outcome in counts.last_written().collect():
+            passed[outcome.expectation] += outcome.passed
+            failed[outcome.expectation] += outcome.failed
+        return written
+
+    merge_flow(verdicts, counts, flow, count)
+    return tuple(RuleCount(rule.name, passed[rule.name], failed[rule.name]) for rule in rules)
 
 
 def merge_flow(

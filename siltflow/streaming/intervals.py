@@ -1,144 +1,145 @@
-"""Flows that match two streams within a time limit, keeping rows waiting between runs."""
+"""Flows that match two streams within a time limit, keeping rows waiting between runs.
+
+Each side has a watermark: its greatest time so far, less ``lateness``. The earlier of the two is the
+flow's. Rows that arrive at or behind it are late and match nothing, and waiting rows are released once
+only late rows could match them.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import micros, shifted
-from siltflow.operators.casts import computed_once
-from siltflow.operators.intervals import Interval, period_salts, salted_interval_join, unmatched_left
-from siltflow.operators.sizes import is_small
-from siltflow.session import is_local, side_by_side
-from siltflow.sources.base import Source
-from siltflow.storage.files import Location
+from siltflow.functions.times import duration_text, micros, shifted
+from siltflow.operators.intervals import Interval, unmatched_left
+from siltflow.session import side_by_side
+from siltflow.storage.scratch import staged
 from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
 from siltflow.storage.tables import Step, Table
-from siltflow.streaming.flows import FlowResult, append_flow, checkpoint_of, merge_flow
+from siltflow.streaming.flows import FlowResult, append_flow, merge_flow
+
+WAITING = "waiting"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_NEW = "_new"
+
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class StreamPair(NamedTuple):
+    """Two streams, how their rows match, and how late a row of either may arrive."""
+
+    left: DataFrame
+    right: DataFrame
+    interval: Interval
+    lateness: timedelta
 
-def correlation_flow(
-    left: Source,
-    right: Source,
-    table: StreamingTable,
-    flow: str,
-    interval: Interval,
-    lateness: timedelta,
-    finish: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-) -> FlowResult:
-    """Append every matching pair of two streams once, through Spark's stateful stream-stream join.
 
-    The watermark is the earlier of the two sides' greatest times, less ``lateness``. Rows that arrive at
-    or behind it join nothing. Spark would drop them silently; here they go to the table's side table,
-    with the other side's columns null. ``finish`` shapes the rows that are stored.
+def state_store_join_flow(streams: StreamPair, table: StreamingTable, flow: str, join: Join) -> FlowResult:
+    """Append each pair that ``join`` makes of the two streams once, by Spark's stateful stream-stream join.
+
+    It suits frequent, small runs, because it touches only the waiting rows of the keys that arrive. But it
+    drops late rows without a trace, cannot salt a hot key, and puts every row of a backlog into the state.
     """
-    left_salts, right_salts = side_by_side(
-        table.spark,
-        lambda: _pinned_salts(table.side_table(f"{flow}_left_salts"), left, interval.left_time, interval),
-        lambda: _pinned_salts(table.side_table(f"{flow}_right_salts"), right, interval.right_time, interval),
-    )
-    sides = {
-        time: computed_once(side.read_stream(), time)
-        for time, side in ((interval.left_time, left), (interval.right_time, right))
-    }
-    watermark = _committed_watermark(checkpoint_of(table, flow))
-
-    timely = [rows.where(F.col(time) > watermark) for time, rows in sides.items()]
-    pairs = finish(salted_interval_join(*timely, interval, left_salts, right_salts, lateness))
-    output = pairs.withColumn(SET_ASIDE, F.lit(False))
-    for time, rows in sides.items():
-        late = rows.where(F.col(time) <= watermark).select(*[name for name in rows.columns if name in pairs.columns])
-        output = output.unionByName(late.withColumn(SET_ASIDE, F.lit(True)), allowMissingColumns=True)
-    return append_flow(output, table, flow, settings=state_settings(left.read(), right.read()))
-
-
-def state_settings(*inputs: DataFrame) -> dict[str, str]:
-    """Keep waiting rows in RocksDB, except on a single machine whose inputs easily fit the heap."""
-    fits_heap = is_local(inputs[0].sparkSession) and all(is_small(rows) for rows in inputs)
-    return {} if fits_heap else _STATE_ON_DISK
-
-
-def _pinned_salts(pinned: Table, side: Source, time: str, interval: Interval) -> DataFrame | None:
-    """The side's hot keys as of the flow's first run. Waiting rows are filed by salt, so salts must last."""
-    if not pinned.exists():
-        rows = side.read()
-        salts = period_salts(rows, time, interval)
-        if salts is None:
-            pinned.create(rows.select(interval.key).schema)
-        else:
-            pinned.replace(salts)
-    return None if pinned.is_empty() else pinned.stored()
-
-
-def _committed_watermark(checkpoint: Location) -> Column:
-    """The watermark for the flow's next rows, as Spark noted it with its last commit. It starts at 1970."""
-    commits, millis = checkpoint / "commits", 0
-    if numbers := [int(name) for name in commits.names() if name.isdigit()]:
-        _, note = (commits / str(max(numbers))).read_text().split("\n", 1)
-        millis = json.loads(note)["nextBatchWatermarkMs"]
-    return F.timestamp_millis(F.lit(millis))
-
-
-def unmatched_flow(
-    left: DataFrame, right: DataFrame, table: Table, flow: str, interval: Interval, lateness: timedelta
-) -> FlowResult:
+    delay = duration_text(streams.lateness)
+    left = streams.left.withWatermark(streams.interval.left_time, delay)
+    right = streams.right.withWatermark(streams.interval.right_time, delay)
+    return append_flow(join(left, right), table, flow, settings=STATE_ON_DISK)
+
+
+def join_flow(streams: StreamPair, table: Table, flow: str, join: Join) -> FlowResult:
+    """Append each pair that the inner ``join`` makes of the two streams once, by a batch join per run.
+
+    It suits large runs: hot keys are salted as they appear, and of a backlog only the last days are kept,
+    in the side table ``WAITING``. Late rows go to ``SET_ASIDE``, with the other side's columns null.
+    """
+    is_new = F.col(_NEW)
+
+    def new_pairs(left: DataFrame, right: DataFrame, _: Column) -> DataFrame:
+        pairs = join(left.where(is_new).drop(_NEW), right.drop(_NEW))
+        if table.side_table(WAITING).is_empty():
+            return pairs
+        return pairs.unionByName(join(left.where(~is_new).drop(_NEW), right.where(is_new).drop(_NEW)))
+
+    return _waiting_flow(streams, table, flow, new_pairs)
+
+
+def unmatched_flow(streams: StreamPair, table: Table, flow: str) -> FlowResult:
     """Append each left row that no right row matches, once the watermark has passed its time limit.
 
     Spark has no anti join of two streams, and its outer join would form every pair only to throw it
-    away. So undecided left rows, and the right rows that could still match them, wait in the side table
-    "waiting". Left rows that arrive behind the watermark cannot be judged, and go to ``SET_ASIDE``.
+    away. Undecided and late rows are kept as :func:`join_flow` keeps them.
     """
-    waiting, too_late = table.side_table("waiting"), table.side_table(SET_ASIDE)
+    interval = streams.interval
+
+    def overdue(left: DataFrame, right: DataFrame, released: Column) -> DataFrame:
+        return unmatched_left(left.where(released).drop(_NEW), right, interval)
+
+    narrowed = streams._replace(right=streams.right.select(interval.key, interval.right_time))
+    return _waiting_flow(narrowed, table, flow, overdue)
+
+
+def _waiting_flow(
+    streams: StreamPair, table: Table, flow: str, decide: Callable[[DataFrame, DataFrame, Column], DataFrame]
+) -> FlowResult:
+    """Append what ``decide`` makes of the two sides' waiting and timely new rows, told apart by ``_NEW``.
+
+    Its third argument is the condition for the left rows that this run releases.
+    """
+    left, right, interval, _ = streams
+    waiting, too_late = table.side_table(WAITING), table.side_table(SET_ASIDE)
     left_time, right_time = F.col(interval.left_time), F.col(interval.right_time)
+    time = F.coalesce(left_time, right_time)
 
-    def decide(pool: DataFrame, step: Step | None) -> int:
-        before, now = _watermarks(pool, interval, lateness)
-        late = (F.col("_new") & (left_time <= before)).eqNullSafe(True)
-        time = F.coalesce(left_time, right_time)
-        expired = (shifted(time, interval.within) < now).eqNullSafe(True)
+    def settle(pool: DataFrame, step: Step | None) -> int:
+        old_watermark, watermark = _watermarks(pool, streams)
+        late = F.col(_NEW) & (time <= old_watermark).eqNullSafe(True)
+        left_released = (left_time < shifted(watermark, -interval.within)).eqNullSafe(True)
+        right_released = (right_time < watermark).eqNullSafe(True)
 
-        due = pool.where(left_time.isNotNull() & expired & ~late).select(*left.columns)
-        others = pool.where(right_time.isNotNull()).select(interval.key, interval.right_time)
+        timely = pool.where(~late)
+        lefts = timely.where(left_time.isNotNull()).select(*left.columns, _NEW)
+        rights = timely.where(right_time.isNotNull()).select(*right.columns, _NEW)
         written, _ = side_by_side(
             pool.sparkSession,
-            lambda: table.append(unmatched_left(due, others, interval), step),
-            lambda: too_late.append(pool.where(late).select(*left.columns), step),
+            lambda: table.append(decide(lefts, rights, left_released), step),
+            lambda: too_late.append(pool.where(late).drop(_NEW), step),
         )
         # Written last, so that a replay after a crash starts from the same waiting rows.
-        waiting.replace(pool.where(time.isNotNull() & ~expired & ~late).drop("_new"), step)
+        waiting.replace(timely.where(~left_released & ~right_released).drop(_NEW), step)
         return written
 
     def take_in(new: DataFrame, step: Step | None) -> int:
-        pool = new.withColumn("_new", F.lit(True))
-        if waiting.exists():
-            pool = pool.unionByName(waiting.read().withColumn("_new", F.lit(False)))
-        try:
-            return decide(pool.persist(), step)
-        finally:
-            pool.unpersist()
+        if waiting.has_applied(step):
+            return 0
+        # A micro-batch is computed whole at every use. From Parquet, each reads just its side and columns.
+        with staged(new.where(time.isNotNull())) as arrived:
+            pool = arrived.withColumn(_NEW, F.lit(True))
+            if waiting.exists():
+                pool = pool.unionByName(waiting.read().withColumn(_NEW, F.lit(False)))
+            return settle(pool, step)
+
+    return merge_flow(left.unionByName(right, allowMissingColumns=True), table, flow, take_in)
 
-    both = left.unionByName(right.select(interval.key, interval.right_time), allowMissingColumns=True)
-    return merge_flow(both, table, flow, take_in)
 
+def _watermarks(pool: DataFrame, streams: StreamPair) -> list[Column]:
+    """The watermark without and with the new rows; null while a side has had no row.
 
-def _watermarks(pool: DataFrame, interval: Interval, lateness: timedelta) -> list[Column]:
-    """The watermark without and with the new rows. Each side's latest row is always among those waiting."""
+    A side's latest row is never released, so the waiting rows carry the watermark from run to run.
+    """
+    times = [F.unix_micros(streams.interval.left_time), F.unix_micros(streams.interval.right_time)]
     latest = pool.agg(
-        *[
-            F.array(*[F.max(F.when(counts, F.unix_micros(time))) for time in (interval.left_time, interval.right_time)])
-            for counts in (~F.col("_new"), F.lit(True))
-        ]
+        F.array(*[F.max(F.when(~F.col(_NEW), time)) for time in times]), F.array(*[F.max(time) for time in times])
     ).first()
-    marks = [None if None in sides else min(sides) - micros(lateness) for sides in latest]
+    marks = [None if None in sides else min(sides) - micros(streams.lateness) for sides in latest]
     return [F.timestamp_micros(F.lit(mark).cast("bigint")) for mark in marks]

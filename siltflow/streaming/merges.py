@@ -1,4 +1,4 @@
-"""Merging new rows into stored tables, writing only the keys that they touch."""
+"""Merging new rows into stored tables, without reading earlier input again."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltflow.operators.latest import aggregate_by
 from siltflow.storage.tables import Step, Table
 
-_NEW = "_new"
+_STORED = "_stored"
 
 
 def fold_into(
@@ -19,9 +19,14 @@ def fold_into(
     """Aggregate the new rows together with the stored rows of their keys, and upsert the result.
 
     The ``aggregates``, one per column, must be able to take their own output, as sums and maxima can.
+    A batch that rivals the table in size is cheaper to merge by writing the table anew.
     """
-    folded = aggregate_by(_beside_stored(table, rows, keys), keys, {**aggregates, _NEW: F.max(_NEW)})
-    return table.upsert(folded.where(_NEW).drop(_NEW), keys, step)
+    if table.has_applied(step):
+        return 0
+    if table.dwarfs(rows):
+        return table.upsert(aggregate_by(rows.unionByName(table.stored_for(rows, keys)), keys, aggregates), keys, step)
+    everything = rows if table.is_empty() else rows.unionByName(table.stored())
+    return table.replace(aggregate_by(everything, keys, aggregates), step)
 
 
 def append_unseen(table: Table, rows: DataFrame, step: Step | None) -> int:
@@ -30,10 +35,8 @@ def append_unseen(table: Table, rows: DataFrame, step: Step | None) -> int:
     The table is its own memory, so copies are recognised however late they come, and a flood of them is
     collapsed before the shuffle. Streaming ``dropDuplicates`` would send it all to one task.
     """
-    distinct = aggregate_by(_beside_stored(table, rows, rows.columns), rows.columns, {_NEW: F.min(_NEW)})
-    return table.append(distinct.where(_NEW).drop(_NEW), step)
-
-
-def _beside_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    new = rows.withColumn(_NEW, F.lit(True))
-    return new if table.is_empty() else new.unionByName(table.stored_around(rows, keys).withColumn(_NEW, F.lit(False)))
+    candidates = rows.withColumn(_STORED, F.lit(False))
+    if not table.is_empty():
+        candidates = candidates.unionByName(table.stored_around(rows, rows.columns).withColumn(_STORED, F.lit(True)))
+    distinct = aggregate_by(candidates, rows.columns, {_STORED: F.bool_or(_STORED)})
+    return table.append(distinct.where(~F.col(_STORED)).drop(_STORED), step)

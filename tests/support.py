@@ -85,7 +85,7 @@ class Inbox(ParquetSource):
     """An upstream table that a test fills delivery by delivery."""
 
     def send(self, *rows: tuple) -> DataFrame:
-        self.deliver(frame(self.location.spark, self.schema, rows))
+        frame(self.location.spark, self.schema, rows).coalesce(1).write.mode("append").parquet(self.location.path)
         return self.read_stream()
 
 

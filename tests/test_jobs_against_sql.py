@@ -33,6 +33,7 @@ STATEMENTS = {
     refreshes.files_to_daily_gold: refreshes_sql.DAILY_METRICS_FROM_LINES_SQL,
     refreshes.files_to_customer_history: refreshes_sql.CUSTOMER_HISTORY_FROM_LINES_SQL,
     refreshes.stale_vs_fresh_capital: refreshes_sql.STALE_AND_FRESH_CAPITALS_SQL,
+    refreshes.capital_drift: refreshes_sql.DRIFTED_CAPITALS_SQL,
     ingestion.land_json_batches: ingestion_sql.LANDED_RECORD_COUNTS_SQL,
     ingestion.orders_bronze: ingestion_sql.ORDER_RECORDS_SQL,
     ingestion.status_bronze: ingestion_sql.STATUS_RECORDS_SQL,
@@ -55,6 +56,7 @@ STATEMENTS = {
     gold.delivered_orders_gold: gold_sql.DELIVERED_ORDERS_SQL,
     gold.cancelled_orders_gold: gold_sql.CANCELLED_ORDERS_SQL,
     gold.gold_orders_by_date_incremental: gold_sql.RESTATED_DAILY_METRICS_SQL,
+    gold.replay_quarantined_orders: gold_sql.MENDED_DAILY_METRICS_SQL,
     gold.full_order_info_incremental: gold_sql.CHANGED_ORDER_INFO_SQL,
     changes.customers_scd1: changes_sql.CURRENT_CUSTOMERS_SQL,
     changes.customers_scd2: changes_sql.CUSTOMER_HISTORY_SQL,
@@ -68,6 +70,7 @@ STATEMENTS = {
     streams.order_status_events_late_rows: streams_sql.TIMELY_PAIRS_SQL,
     streams.order_status_interval_backfill: streams_sql.FIRST_DAY_PAIRS_SQL,
     streams.stream_unconfirmed_orders: streams_sql.UNCONFIRMED_ORDERS_SQL,
+    streams.stream_closed_days: streams_sql.CLOSED_DAYS_SQL,
     streams.append_flows_timeline: streams_sql.ORDER_TIMELINE_SQL,
     streams.stream_dedup_orders: streams_sql.DISTINCT_ORDERS_SQL,
     streams.stream_latest_status: streams_sql.COUNTED_LATEST_STATUS_SQL,
@@ -79,6 +82,7 @@ STATEMENTS = {
     maintenance.sorted_status_export: maintenance_sql.NUMBERED_STATUSES_SQL,
     audits.layer_reconciliation: audits_sql.LAYER_LOSSES_SQL,
     audits.late_rows_by_batch: audits_sql.LATE_ROW_COUNTS_SQL,
+    audits.lateness_tradeoff: audits_sql.LOSSES_BY_ALLOWANCE_SQL,
     audits.repeated_order_ids: audits_sql.REPEATED_ORDERS_SQL,
     audits.unmatched_references: audits_sql.MISSING_VALUES_SQL,
     audits.interval_join_misses: audits_sql.UNMATCHED_STATUSES_SQL,
