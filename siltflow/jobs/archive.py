@@ -52,11 +52,15 @@ def in_wave(wave: int | None) -> Column:
 
 
 class Archive:
-    """The archived tables, and a fresh landing zone and warehouse in the shared folder to replay them into."""
+    """The archived tables, and a landing zone and a warehouse to replay them into.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Unless a ``landing`` zone is given, both are new and lie in the shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, landing: LandingZone | None = None):
         self.spark = spark
         self._folder = Location(spark, folder)
+        self._landing = landing
 
     def source(self, table: str) -> ParquetSource:
         return ParquetSource(self._folder / f"{table}.parquet", SCHEMAS[table])
@@ -89,7 +93,7 @@ class Archive:
 
     @cached_property
     def landing(self) -> LandingZone:
-        return LandingZone(self.spark, (self.workspace / "landing").path)
+        return self._landing or LandingZone(self.spark, (self.workspace / "landing").path)
 
     @cached_property
     def pipeline(self) -> Pipeline:
@@ -119,7 +123,8 @@ class Archive:
 
     def land_records(self, feeds: Iterable[str] = FEED_FIELDS, wave: int | None = None) -> None:
         """Land the record fields of archived feeds as JSON files."""
-        records = {feed: self.bronze(feed).where(in_wave(wave)).select(*FEED_FIELDS[feed], "batch_no") for feed in feeds}
+        due = in_wave(wave)
+        records = {feed: self.bronze(feed).where(due).select(*FEED_FIELDS[feed], "batch_no") for feed in feeds}
         side_by_side(self.spark, *[partial(self.landing.land_records, *delivery) for delivery in records.items()])
 
     def land_lines(self, feed: str, wave: int | None = None) -> None:

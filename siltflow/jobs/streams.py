@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from siltflow.functions.times import micros_between, shifted
 from siltflow.jobs.archive import WAVES, Archive
+from siltflow.plans.medallion import CORRELATION
 from siltflow.session import side_by_side
 from siltflow.shop import incremental
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
@@ -18,8 +19,6 @@ from siltflow.streaming.flows import merge_flow
 from siltflow.streaming.intervals import StreamPair, unmatched_flow
 from siltflow.streaming.merges import append_unseen
 
-_CORRELATION = "order_status_events_streaming"
-
 
 def _delay_in_micros(pairs: DataFrame) -> DataFrame:
     delay = micros_between("order_timestamp", "status_timestamp")
@@ -32,26 +31,26 @@ def _replayed_statuses(archive: Archive) -> Replay:
 
 def order_status_events_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order stream with the status stream: every status within a day of its order."""
-    return _delay_in_micros(Archive(spark, data_dir).refreshed(_CORRELATION))
+    return _delay_in_micros(Archive(spark, data_dir).refreshed(CORRELATION))
 
 
 def order_status_events_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order-status join over two deliveries. Waiting rows still match; late ones are set aside."""
     archive = Archive(spark, data_dir)
-    correlation = archive.pipeline.only(_CORRELATION)
+    correlation = archive.pipeline.only(CORRELATION)
     orders = archive.replay("orders_silver", archive.orders().select(*FEED_FIELDS[ORDERS], "batch_no"))
     statuses = _replayed_statuses(archive)
     for wave in WAVES:
         orders.release(wave)
         statuses.release(wave)
         correlation.refresh(archive.warehouse)
-    return _delay_in_micros(archive.warehouse.read(_CORRELATION))
+    return _delay_in_micros(archive.warehouse.read(CORRELATION))
 
 
 def order_status_interval_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the order-status pairs from history in one batch, including those a stream loses as late."""
     archive = Archive(spark, data_dir)
-    table = archive.warehouse.table(_CORRELATION)
+    table = archive.warehouse.table(CORRELATION)
     table.replace(first_day_statuses(archive.orders(), archive.statuses()))
     return _delay_in_micros(table.read())
 

@@ -20,6 +20,8 @@ from siltflow.shop.feeds import FEED_FIELDS
 from siltflow.sources.landing import LandingZone
 from siltflow.streaming.changes import merge_current, merge_history
 
+CORRELATION = "order_status_events_streaming"
+
 
 def medallion(landing: LandingZone, strict: bool = False) -> Pipeline:
     """All datasets. The warehouse must hold the lookup table ``ref_countries``.
@@ -83,7 +85,7 @@ def _silver() -> list[Dataset]:
             query=orders.enriched_orders,
         ),
         CorrelatedTable(
-            name="order_status_events_streaming",
+            name=CORRELATION,
             comment="Every status within a day of its order, and how long it took",
             quality="silver",
             streams=("orders_silver", "status_silver"),

@@ -121,9 +121,11 @@ class Table:
         return self._write(rows, step, keep=True, keys=keys, unique=unique)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of failed writes, for a retention job to remove."""
+        """Folders of earlier versions and failed writes, side tables included, for a retention job to remove."""
         in_use = {part["folder"] for part in self._journal.read().get("parts", [])}
-        return [(self.folder / "data" / name).path for name in (self.folder / "data").names() if name not in in_use]
+        unused = [(self.folder / "data" / name).path for name in (self.folder / "data").names() if name not in in_use]
+        side_tables = map(self.side_table, self.folder.names())
+        return unused + [path for table in side_tables if table.exists() for path in table.unused_folders()]
 
     def _state(self, version: int | None = None) -> dict:
         state = self._journal.read(version)

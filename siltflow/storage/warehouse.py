@@ -86,6 +86,16 @@ class Warehouse:
         generations = self._generations.read()
         self._generations.write(generations | {name: generations.get(name, 1) + 1 for name in names})
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier generations, earlier versions and failed writes. Ask between refreshes only."""
+        unused = []
+        for name in (self.root / "datasets").names():
+            current = self._folder(name)
+            generations = [current.parent / generation for generation in current.parent.names()]
+            unused += [generation.path for generation in generations if generation.path != current.path]
+            unused += Table(current).unused_folders()
+        return unused
+
     def overview(self) -> DataFrame:
         """Every recorded dataset that is stored: dataset, quality, kind, comment, row_count."""
         summaries = {
