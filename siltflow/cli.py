@@ -11,16 +11,28 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.jobs import audits, changes, gold, ingestion, maintenance, predictions, refreshes, reports, silver, streams
+from siltflow.jobs import (
+    audits,
+    changes,
+    gold,
+    ingestion,
+    maintenance,
+    predictions,
+    refreshes,
+    reports,
+    silver,
+    streams,
+)
 from siltflow.jobs.archive import WAVES, Archive
 from siltflow.plans.medallion import CORRELATION, medallion
 from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.run_log import newest_events, read_events
 from siltflow.plans.sql_definitions import SHOP_DEFINITIONS, read_definitions, sql_pipeline
-from siltflow.session import build_session
+from siltflow.runtime.session import build_session
 from siltflow.shop.countries import COUNTRIES
+from siltflow.sources.base import CatalogTable
 from siltflow.sources.landing import LandingZone
-from siltflow.storage.warehouse import Warehouse
+from siltflow.storage.warehouse import UnknownDataset, Warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job
@@ -35,8 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except RefreshFailed as failure:
-        print(f"The refresh failed in {failure}", file=sys.stderr)
+    except (RefreshFailed, UnknownDataset, FileNotFoundError) as failure:
+        print(f"siltflow: {failure}", file=sys.stderr)
         return 1
     return 0
 
@@ -57,14 +69,14 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         pipeline = pipeline.altered(CORRELATION, in_state_store=True)
     if options.only:
         pipeline = pipeline.only(*options.only)
-    for name, result in pipeline.refresh(Warehouse(spark, options.warehouse), options.rebuild).items():
+    for name, result in pipeline.refresh(_warehouse(spark, options), options.rebuild, options.skip_unchanged).items():
         violations = [f"{count.failed} broke {count.expectation}" for count in result.expectations if count.failed]
         print(", ".join([f"{name}: {result.rows_written} rows written", *violations]))
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query. Every dataset answers to its name, and the log of all refreshes to event_log."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     _pipeline(spark, options).attach_views(warehouse)
     warehouse.register_views()
     read_events(warehouse).createOrReplaceTempView("event_log")
@@ -73,7 +85,7 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set columns in the rows of a stored table that meet a condition."""
-    assignments = {column.strip(): F.expr(value) for column, _, value in (item.partition("=") for item in options.set)}
+    assignments = {column: F.expr(value) for column, value in options.set}
     Warehouse(spark, options.warehouse).table(options.table).update(F.expr(options.where), assignments)
 
 
@@ -103,6 +115,13 @@ def job(spark: SparkSession, options: argparse.Namespace) -> None:
     _hand_over(JOBS[options.name](spark, options.archive), options)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
+    for name, table in options.attach:
+        warehouse.attach(name, CatalogTable(spark, table))
+    return warehouse
+
+
 def _pipeline(spark: SparkSession, options: argparse.Namespace) -> Pipeline:
     landing = LandingZone(spark, options.landing)
     if options.definitions:
@@ -117,6 +136,13 @@ def _hand_over(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.rows, truncate=100)
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} lacks the '='")
+    return name.strip(), value.strip()
+
+
 def _parser() -> argparse.ArgumentParser:
     archive, landing, warehouse, pipeline, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     archive.add_argument("--archive", required=True, help="the folder of archived Parquet tables")
@@ -124,6 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables and their progress")
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=100, help="how many rows to show (default: 100)")
+    pipeline.add_argument(
+        "--attach",
+        action="append",
+        default=[],
+        type=_name_and_value,
+        metavar="NAME=TABLE",
+        help="read the input NAME from a table of Spark's catalog, such as ref_countries=main.lookups.countries",
+    )
     flavour = pipeline.add_mutually_exclusive_group()
     flavour.add_argument("--strict", action="store_true", help="turn on the fail rule of orders_strict_validation")
     flavour.add_argument(
@@ -152,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument(
         "--rebuild", nargs="+", default=(), metavar="DATASET", help="start these, and all that derive from them, afresh"
     )
+    refreshing.add_argument(
+        "--skip-unchanged", action="store_true", help="leave out the datasets whose inputs have not changed"
+    )
     refreshing.add_argument(
         "--state-store-join", action="store_true", help="keep the join's waiting rows in Spark's state store"
     )
@@ -160,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
     updating = add(update, warehouse)
     updating.add_argument("table")
-    updating.add_argument("--set", action="append", required=True, metavar="COLUMN=EXPRESSION")
+    updating.add_argument("--set", action="append", required=True, type=_name_and_value, metavar="COLUMN=EXPRESSION")
     updating.add_argument("--where", required=True, metavar="CONDITION")
 
     add(datasets, warehouse, result)

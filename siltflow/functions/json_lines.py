@@ -1,21 +1,29 @@
-"""Strict parsing of JSON lines whose fields are not known in advance."""
+"""Strict parsing of JSON lines: a line counts only if it is exactly one valid JSON object.
+
+Spark's reader is more forgiving. It ignores whatever follows the first value, turns a list into several
+records, and keeps what it could read of a broken one.
+"""
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NAMES = "_names"
-VALUES = "_values"
+RECORD = "_record"
+PLAIN_RECORD = "_plain_record"
+PLAIN_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
 
-# Spark's JSON reader accepts these two extensions unless told otherwise.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Needed wherever variants are parsed: a name repeated inside a nested object is valid JSON.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # A field name that no sender can know.
-_SEAL = secrets.token_hex(8)
+_SEAL = f"seal_{secrets.token_hex(6)}"
+_BROKEN = f"{_SEAL}_broken"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
 # The kind of JSON value behind each type that a variant can report.
 _KINDS = {
@@ -28,50 +36,67 @@ _KINDS = {
     "ARRAY": "array",
 }
 
-# Needed wherever variants are parsed: a name repeated inside a nested object is valid JSON.
-VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+def with_record(lines: DataFrame, line: str, names: Mapping[str, str], variants: Collection[str] = ()) -> DataFrame:
+    """Add ``RECORD``, a struct of chosen fields of each line, or null if the line is not one object.
+
+    Args:
+        names: the name in the struct for each JSON field. Fields match exactly; of a repeated one the last counts.
+        variants: the fields that keep their JSON kind. Of all others, strings are decoded and the remaining
+            values give their JSON text.
+    """
+    types = [T.VariantType() if field in variants else T.StringType() for field in (*names, _SEAL)]
+    parsed = _with_only_object(lines, line, _struct([*names, _SEAL], types))
+    return parsed.withColumn(RECORD, F.col(RECORD).cast(_struct([*names.values(), _SEAL], types)))
 
-def with_fields(lines: DataFrame, line: str, value_type: str = "string") -> DataFrame:
-    """Add the top-level fields of each line as the parallel arrays ``NAMES`` and ``VALUES``.
 
-    Both are null unless the line is exactly one valid JSON object. They run from the last field to
-    the first, so that a search finds the last of a repeated name. With ``value_type`` "string",
-    strings are decoded and other values give their JSON text; "variant" keeps each value's kind.
+def with_plain_record(lines: DataFrame, line: str, names: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Add ``PLAIN_RECORD``, a struct of typed fields, for the lines that need no closer look. It is null for others.
+
+    A line is plain if it is flat and every field in it has a value of the one of ``PLAIN_TYPES`` that ``types``
+    expects. Reading it takes half the time that :func:`with_record` and the conversions from text take.
     """
-    # Spark ignores whatever follows the first JSON value. So the line is parsed as the head of a list,
-    # and the seal is only the second element if nothing lies in between.
-    sealed = F.concat(F.lit("["), F.col(line), F.lit(f',{{"{_SEAL}":null}}]'))
-    lines = lines.withColumn("_parsed", F.from_json(sealed, f"array<map<string, {value_type}>>", _STRICT))
-    record = F.when(F.map_contains_key(F.get("_parsed", 1), _SEAL), F.get("_parsed", 0))
-    fields = F.struct(F.reverse(F.map_keys(record)).alias(NAMES), F.reverse(F.map_values(record)).alias(VALUES))
-    # A generator of one row keeps later filters from being pushed down, where they would parse again.
-    return lines.select("*", F.inline(F.array(fields))).drop("_parsed")
+    struct_types = [PLAIN_TYPES[types[field]] for field in names]
+    parsed = F.from_json(line, _struct(names, struct_types), _STRICT).cast(_struct(names.values(), struct_types))
+    was_read = {"double": "(abs({}) < double('inf')) IS TRUE"}
+    tests = [was_read.get(types[field], "{} IS NOT NULL").format(f"_parsed.`{name}`") for field, name in names.items()]
+    values_read = " + ".join(["0", *(f"int({test})" for test in tests)])
+    # Any further field would take a comma, and the object can only have ended at the line's only closing brace.
+    nothing_skipped = f"{values_read} = 1 + octet_length(`{line}`) - octet_length(replace(`{line}`, ','))"
+    nothing_follows = f"octet_length(substring_index(`{line}`, '}}', 1)) = octet_length(`{line}`) - 1"
+    record = F.expr(f"if({nothing_skipped} AND {nothing_follows}, _parsed, NULL)")
+    return lines.withColumn("_parsed", parsed).withColumn(PLAIN_RECORD, record).drop("_parsed")
 
 
-def is_object() -> Column:
-    """Whether the line given to :func:`with_fields` was exactly one valid JSON object."""
-    return F.col(NAMES).isNotNull()
+def _struct(names: Iterable[str], types: Iterable[T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in zip(names, types, strict=True)])
 
 
-def is_blank(line: str) -> Column:
-    """Whether a line is empty or holds only spaces and tabs."""
-    return F.col(line).rlike(r"^[ \t]*\z")
+def with_field_map(lines: DataFrame, line: str) -> DataFrame:
+    """Add ``RECORD``, a map of all top-level fields to variants, or null if the line is not one object.
 
+    A repeated name has an entry for each of its values, in the order of the line.
+    """
+    return _with_only_object(lines, line, T.MapType(T.StringType(), T.VariantType()))
 
-def field(name: str) -> Column:
-    """The value of the field with exactly this name, after :func:`with_fields`."""
-    return F.get(VALUES, F.array_position(NAMES, name).cast("int") - 1)
 
+def _with_only_object(lines: DataFrame, line: str, record_type: T.DataType) -> DataFrame:
+    """Parse each line as the head of a list that ends in the seal. The seal is second only after one whole value."""
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    wrapper = T.StructType().add(_SEAL, T.ArrayType(record_type)).add(_BROKEN, T.StringType())
+    is_whole = f"_parsed.{_BROKEN} IS NULL AND get(_parsed.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
+    # A generator of one row keeps later filters from being pushed down, where they would parse again.
+    record = f"explode_outer(array(if({is_whole}, get(_parsed.{_SEAL}, 0), NULL))) AS {RECORD}"
+    return lines.withColumn("_parsed", F.from_json(wrapped, wrapper, _STRICT)).selectExpr("*", record).drop("_parsed")
 
-def variant_field(line: str, name: str) -> Column:
-    """A field as a variant. Only lines that have a value for it are parsed a second time."""
-    schema = T.StructType([T.StructField(name, T.VariantType())])
-    return F.when(field(name).isNotNull(), F.from_json(line, schema, _STRICT).getField(name))
+
+def is_blank(line: str) -> Column:
+    """Whether a line is empty or holds only spaces and tabs."""
+    return F.col(line).rlike(r"^[ \t]*\z")
 
 
 def kind_of(value: Column) -> Column:
     """The kind of a variant: bigint, double, boolean, string, struct or array; null for JSON null."""
     type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.try_element_at(kinds, type_name)
+    kinds = ", ".join(f"'{variant_type}', '{kind}'" for variant_type, kind in _KINDS.items())
+    return F.try_element_at(F.expr(f"map({kinds})"), type_name)

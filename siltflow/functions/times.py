@@ -24,11 +24,10 @@ def read_time_sql(column: str) -> str:
     read a time without a zone in the session's. The test of the session's zone is folded at planning.
     """
     text = f"CAST({column} AS STRING)"
-    since_1970 = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({text} AS TIMESTAMP_NTZ))"
+    marked_as_utc = f"concat(trim({text}), substr('yyyy-mm-ddT00:00:00', length(trim({text})) + 1), 'Z')"
     return rf"""CASE
-        WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN if(
-            current_timezone() IN ('UTC', 'Etc/UTC'), try_cast({text} AS TIMESTAMP), timestamp_micros({since_1970})
-        )
+        WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z'
+            THEN try_cast(if(current_timezone() IN ('UTC', 'Etc/UTC', 'GMT'), {text}, {marked_as_utc}) AS TIMESTAMP)
         WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_ZONE} *\z'
             THEN try_cast(regexp_replace({text}, r'([T ]\d\d:\d\d)([Z+-])', '$1:00$2') AS TIMESTAMP)
     END"""

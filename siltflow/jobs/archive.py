@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from siltflow.plans.medallion import medallion
 from siltflow.plans.refresh import Pipeline
 from siltflow.plans.run_log import EVENT_SCHEMA
-from siltflow.session import side_by_side
+from siltflow.runtime.files import Location
+from siltflow.runtime.scratch import new_workspace
+from siltflow.runtime.session import side_by_side
 from siltflow.shop.countries import COUNTRIES
 from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, STATUS
 from siltflow.shop.orders import silver_orders
@@ -19,8 +21,6 @@ from siltflow.shop.statuses import silver_statuses
 from siltflow.sources.base import Derived, ParquetSource
 from siltflow.sources.landing import LandingZone
 from siltflow.sources.replay import Replay
-from siltflow.storage.files import Location
-from siltflow.storage.scratch import new_workspace
 from siltflow.storage.tables import Table
 from siltflow.storage.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siltflow.jobs.archive import Archive
 from siltflow.operators.profiles import heavy_hitters, tagged_union
 from siltflow.plans import run_log
-from siltflow.session import side_by_side
+from siltflow.runtime.session import side_by_side
 from siltflow.shop import audits
 from siltflow.shop.feeds import CUSTOMERS, ORDERS, STATUS
 

@@ -18,14 +18,17 @@ SELECT customer_id,
        arg_max(country, sequence) FILTER (country IS NOT NULL) AS country,
        arg_max(email, sequence) FILTER (email IS NOT NULL) AS email
 FROM winners w
-WHERE NOT EXISTS (SELECT 1 FROM winners d WHERE d.customer_id = w.customer_id AND d.deleted AND d.sequence >= w.sequence)
+WHERE NOT EXISTS (
+    SELECT 1 FROM winners d WHERE d.customer_id = w.customer_id AND d.deleted AND d.sequence >= w.sequence
+)
 GROUP BY customer_id
 """
 
 NET_CUSTOMER_CHANGES_SQL = f"""
 WITH {shared.WINNERS}, {_EARLIER}
 SELECT customer_id,
-       CASE WHEN o.sequence IS NULL THEN 'insert' WHEN n.sequence IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN o.sequence IS NULL THEN 'insert' WHEN n.sequence IS NULL THEN 'delete'
+            ELSE 'update' END AS change_type,
        o.name AS old_name, o.country AS old_country, o.email AS old_email,
        n.name AS new_name, n.country AS new_country, n.email AS new_email
 FROM (SELECT * FROM earlier WHERE end_at IS NULL AND NOT deleted) o

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltflow.functions.json_lines import VARIANT_SETTINGS, kind_of
 from siltflow.jobs.archive import WAVES, Archive
 from siltflow.operators.profiles import describe_columns, repeated_groups, tagged_union
-from siltflow.session import default_settings, side_by_side
+from siltflow.runtime.session import default_settings, side_by_side
 from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, STATUS
 from siltflow.sources.schemas import inferred_type, profile_fields, unreadable_lines
 from siltflow.streaming.ingest import schema_of

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltflow.jobs.archive import Archive
 from siltflow.operators.ordering import sorted_and_numbered
-from siltflow.session import WRITE_SETTINGS, default_settings
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings
 from siltflow.shop.countries import apply_capital_updates, repair_capitals, with_capital_in_force, with_country
 from siltflow.shop.customers import erase_deleted
 

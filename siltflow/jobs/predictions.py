@@ -10,8 +10,8 @@ from siltflow.models.absorption import absorption_odds
 from siltflow.models.cancellations import CancellationModel, labelled_orders
 from siltflow.models.delivery import fit_delivery_model, timed_deliveries, with_predicted_hours
 from siltflow.models.segments import FEATURES, customer_features, fit_segments, with_segment
+from siltflow.runtime.scratch import written_out
 from siltflow.shop.statuses import CANCELLED, DELIVERED, status_moves
-from siltflow.storage.scratch import written_out
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = written_out(timed_deliveries(archive.orders(), archive.statuses()))
     model = archive.warehouse.table("delivery_model")
     fit_delivery_model(orders.where(is_history()), model)
-    return with_predicted_hours(orders.where(~is_history()), model).select("order_id", "actual_hours", "predicted_hours")
+    estimated = with_predicted_hours(orders.where(~is_history()), model)
+    return estimated.select("order_id", "actual_hours", "predicted_hours")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def medallion_second_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     for label, wave in deliveries.items():
         if wave is not None:
             archive.land_records(wave=wave)
-        archive.pipeline.refresh(archive.warehouse)
+        archive.pipeline.refresh(archive.warehouse, skip_unchanged=True)
         counts.append(archive.warehouse.overview().select("dataset", F.lit(label).alias("refresh"), "row_count"))
     reported = counts.read().where(F.col("dataset") != "order_status_events_streaming")
     return reported.groupBy("dataset").pivot("refresh", list(deliveries)).sum("row_count")

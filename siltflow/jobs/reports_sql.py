@@ -86,7 +86,8 @@ FROM totals QUALIFY place <= 10
 IDENTITY_CLUSTERS_SQL = """
 WITH RECURSIVE uses AS (
     SELECT DISTINCT customer_id,
-           nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS address
+           nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
+               AS address
     FROM raw_customers_cdc WHERE customer_id IS NOT NULL
 ),
 links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM uses a JOIN uses b USING (address)),
@@ -97,3 +98,25 @@ reach(customer_id, origin) AS (
 SELECT customer_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reach GROUP BY customer_id
 """
+
+EXACT_ACTIVE_CUSTOMERS_SQL = f"""
+WITH {shared.ORDERS},
+days AS (
+    SELECT order_date, count(*) AS total_orders, count(DISTINCT customer_id) AS customers_day FROM reportable GROUP BY 1
+)
+SELECT d.order_date, total_orders, customers_day, count(DISTINCT customer_id) AS customers_week
+FROM days d JOIN reportable o ON o.order_date BETWEEN d.order_date - 6 AND d.order_date
+GROUP BY ALL
+"""
+
+SORTED_DELAYS_SQL = f"""
+WITH {shared.ORDERS}, {shared.STATUSES},
+reached AS (
+    SELECT order_id, status, min(status_timestamp) AS reached_at FROM silver_statuses
+    WHERE status IN ('SHIPPED', 'DELIVERED', 'CANCELLED') GROUP BY ALL
+)
+SELECT country_code, status, list_sort(list((epoch_us(reached_at) - epoch_us(order_timestamp)) / 1e6)) AS seconds
+FROM silver_orders JOIN reached USING (order_id)
+WHERE reached_at >= order_timestamp
+GROUP BY ALL
+"""

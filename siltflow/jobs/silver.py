@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltflow.jobs.archive import Archive
 from siltflow.operators.expectations import Expectation, ExpectationFailed, violations
 from siltflow.operators.profiles import tagged_union
-from siltflow.session import side_by_side
+from siltflow.runtime.session import side_by_side
 from siltflow.shop.feeds import ORDERS, STATUS
 from siltflow.shop.orders import ORDER_RULES, STRICT_RULE
 from siltflow.shop.statuses import STATUS_RULES

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from siltflow.functions.times import micros_between, shifted
 from siltflow.jobs.archive import WAVES, Archive
-from siltflow.plans.medallion import CORRELATION
-from siltflow.session import side_by_side
+from siltflow.plans.medallion import CORRELATION, ORDER_TIMELINE
+from siltflow.plans.refresh import Pipeline
 from siltflow.shop import incremental
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
 from siltflow.shop.orders import reportable_orders
@@ -34,6 +33,13 @@ def order_status_events_streaming(spark: SparkSession, data_dir: str) -> DataFra
     return _delay_in_micros(Archive(spark, data_dir).refreshed(CORRELATION))
 
 
+def order_status_events_state_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-status join as Spark's own watermarked stream-stream join, the choice for frequent, small runs."""
+    archive = Archive(spark, data_dir)
+    archive.pipeline.altered(CORRELATION, in_state_store=True).only(CORRELATION).refresh(archive.warehouse)
+    return _delay_in_micros(archive.warehouse.read(CORRELATION))
+
+
 def order_status_events_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order-status join over two deliveries. Waiting rows still match; late ones are set aside."""
     archive = Archive(spark, data_dir)
@@ -82,14 +88,8 @@ def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_flows_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one order timeline from two flows that run, and keep their progress, independently."""
     warehouse = Archive(spark, data_dir).warehouse
-    timeline = warehouse.streaming_table("order_timeline")
-    timeline.create(StructType.fromDDL(incremental.TIMELINE_SCHEMA))
-    side_by_side(
-        spark,
-        lambda: incremental.order_timeline_flow(warehouse.read_stream("orders_silver"), timeline),
-        lambda: incremental.status_timeline_flow(warehouse.read_stream("status_silver"), timeline),
-    )
-    return timeline.read()
+    Pipeline([ORDER_TIMELINE]).refresh(warehouse)
+    return warehouse.read(ORDER_TIMELINE.name)
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:

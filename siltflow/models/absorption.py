@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltflow.operators.joins import join_lookup
-from siltflow.storage.scratch import written_out
+from siltflow.runtime.scratch import written_out
 
 _TOLERANCE = 1e-12
 

@@ -10,10 +10,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltflow.runtime.files import Journal, Location
+from siltflow.runtime.scratch import written_out
 from siltflow.shop.orders import is_reportable
 from siltflow.shop.statuses import CANCELLED, DELIVERED, current_statuses
-from siltflow.storage.files import Journal, Location
-from siltflow.storage.scratch import written_out
 
 # The commonest country codes get a weight of their own. Rare, null and unseen ones share the baseline.
 _COUNTRY_FEATURES = 64
@@ -78,9 +78,8 @@ class CancellationModel:
 
     def risk(self) -> Column:
         """The probability of a cancellation, strictly between 0 and 1. Works on batches and streams."""
-        weights = F.map_from_arrays(
-            F.lit(list(self.countries)).cast("array<string>"), F.lit(list(self.countries.values())).cast("array<double>")
-        )
+        codes = F.lit(list(self.countries)).cast("array<string>")
+        weights = F.map_from_arrays(codes, F.lit(list(self.countries.values())).cast("array<double>"))
         log_odds = (
             self.intercept
             + self.log_amount * _log_amount()

@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from siltflow.runtime.scratch import written_out
 from siltflow.shop.orders import reportable_orders
-from siltflow.storage.scratch import written_out
 from siltflow.storage.tables import Table
 
 FEATURES = ("recency", "frequency", "value")

@@ -40,17 +40,26 @@ def interval_join(left: DataFrame, right: DataFrame, interval: Interval) -> Data
     """
     start, end = F.col(interval.left_time), F.col(interval.right_time)
     left_period, right_period = period_number(start, interval.within), period_number(end, interval.within)
+    left_hot, right_hot = hot_keys_of_sides(left, right, interval)
     pairs = join_many(
         _computed_once(left, interval.left_time).withColumn(_PERIOD, F.explode(F.array(left_period, left_period + 1))),
         _computed_once(right, interval.right_time).withColumn(_PERIOD, right_period),
         [interval.key, _PERIOD],
         where=end.between(start, shifted(start, interval.within)),
-        left_hot=HotKeys(left, [interval.key], spread_by=left_period),
-        right_hot=HotKeys(right, [interval.key], spread_by=right_period),
+        left_hot=left_hot,
+        right_hot=right_hot,
     )
     return pairs.drop(_PERIOD)
 
 
+def hot_keys_of_sides(left: DataFrame, right: DataFrame, interval: Interval) -> tuple[HotKeys, HotKeys]:
+    """Each side's keys that are hot even within one period."""
+    return (
+        HotKeys(left, [interval.key], spread_by=period_number(interval.left_time, interval.within)),
+        HotKeys(right, [interval.key], spread_by=period_number(interval.right_time, interval.within)),
+    )
+
+
 def _computed_once(rows: DataFrame, time: str) -> DataFrame:
     """Keep the join's null checks from being pushed down, where each would parse the time again."""
     return rows if rows.isStreaming else rows.withColumn(time, F.explode(F.array(time)))

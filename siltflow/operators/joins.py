@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siltflow.operators.sizes import is_small
 from siltflow.operators.skew import HotKeys
-from siltflow.session import side_by_side
+from siltflow.runtime.session import side_by_side
 
 _LEFT_SALT, _RIGHT_SALT = "_left_salt", "_right_salt"
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.operators.skew import HOT_FROM_SAMPLES, summarize_hot_keys, with_hot_summary
-from siltflow.session import shuffle_partitions
-from siltflow.storage.scratch import checkpointed
+from siltflow.runtime.scratch import checkpointed
+from siltflow.runtime.session import shuffle_partitions
 
 NEXT = "_next"
 SLICE = "_slice"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.operators.joins import join_lookup
-from siltflow.storage.scratch import written_out
+from siltflow.runtime.scratch import written_out
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
@@ -34,12 +34,13 @@ def describe_columns(rows: DataFrame) -> DataFrame:
             F.lit(index + 1).alias("ordinal"),
             F.lit(column.dataType.simpleString()).alias("data_type"),
             F.count("*").alias("row_count"),
-            F.count_if(rows[index].isNull()).alias("null_count"),
-            F.count_distinct(rows[index]).alias("distinct_count"),
+            F.count_if(F.col(f"c{index}").isNull()).alias("null_count"),
+            F.count_distinct(f"c{index}").alias("distinct_count"),
         )
         for index, column in enumerate(rows.schema)
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    numbered = rows.toDF(*[f"c{index}" for index in range(len(columns))])
+    return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:

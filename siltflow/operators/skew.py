@@ -8,9 +8,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltflow.operators.sizes import is_small
-from siltflow.session import shuffle_partitions
+from siltflow.runtime.session import shuffle_partitions
 
 # The sample is sized by the number of shuffle partitions, never by the data. So is everything that is
 # derived from it and broadcast.
@@ -73,20 +74,27 @@ class HotKeys:
         cells = summarize_hot_keys(self._rows.withColumn("_spread", self._spread_by), [*self._keys, "_spread"], needed)
         return None if cells is None else cells.groupBy(*self._keys).agg(F.max(_SALTS).alias(_SALTS))
 
+    @property
+    def key_schema(self) -> StructType:
+        return self._rows.select(self._keys).schema
+
     def salted(self, side: DataFrame, other_side: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        """Add the column ``salt`` to both sides, unless no key is hot.
-
-        A hot key's rows in ``side`` get one of its salts, and those in ``other_side`` are repeated for
-        each. So joining on the salt as well gives exactly the rows of the plain join.
-
-        The salt comes from the input partition. That parts even exact copies, and unlike a random salt
-        it comes out the same when a lost task is run again.
-        """
-        if self.salts is None:
-            return side, other_side
-        count = F.coalesce(_SALTS, F.lit(1))
-        one_salt, every_salt = F.pmod(F.spark_partition_id(), count), F.explode(F.sequence(F.lit(0), count - 1))
-        return (
-            with_hot_summary(side, self.salts, self._keys).withColumn(salt, one_salt).drop(_SALTS),
-            with_hot_summary(other_side, self.salts, self._keys).withColumn(salt, every_salt).drop(_SALTS),
-        )
+        """Both sides after :func:`add_salt`, or as they came if no key is hot."""
+        return (side, other_side) if self.salts is None else add_salt(side, other_side, self.salts, salt)
+
+
+def add_salt(side: DataFrame, other_side: DataFrame, salts: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt`` to both sides of a join, given the :attr:`HotKeys.salts` of the first.
+
+    A hot key's rows in ``side`` get one of its salts, and those in ``other_side`` are repeated for
+    each. So joining on the salt as well gives exactly the rows of the plain join.
+
+    The salt comes from the input partition. That parts even exact copies, and unlike a random salt
+    it comes out the same when a lost task is run again.
+    """
+    keys, count = salts.drop(_SALTS).columns, F.coalesce(_SALTS, F.lit(1))
+    one_salt, every_salt = F.pmod(F.spark_partition_id(), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return (
+        with_hot_summary(side, salts, keys).withColumn(salt, one_salt).drop(_SALTS),
+        with_hot_summary(other_side, salts, keys).withColumn(salt, every_salt).drop(_SALTS),
+    )

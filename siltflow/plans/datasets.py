@@ -6,13 +6,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
-from typing import ClassVar
+from functools import partial
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import Expectation
 from siltflow.operators.intervals import Interval
+from siltflow.runtime.session import side_by_side
 from siltflow.sources.landing import LandingZone
 from siltflow.storage.warehouse import Warehouse
 from siltflow.streaming.changes import ChangeMerge, change_flow
@@ -130,6 +133,41 @@ class IngestedTable(AppendedTable):
         return self.query(record_stream(self.landing, self.feed, warehouse.streaming_table(self.name), self.declared))
 
 
+class AppendFlow(NamedTuple):
+    """One named way into a :class:`FanInTable`: the rows that ``query`` makes of the dataset ``stream``."""
+
+    name: str
+    stream: str
+    query: Callable[[DataFrame], DataFrame] = _unchanged
+
+
+@dataclass(frozen=True, kw_only=True)
+class FanInTable(Dataset):
+    """A table that starts empty with the columns of ``schema``, and that several ``flows`` append to.
+
+    Each flow has its own progress, so adding or restarting one replays no other. Columns that a flow
+    leaves out are null in its rows. Tables that stream from this one need a rebuild when a flow is added.
+    """
+
+    kind = STREAMING_TABLE
+
+    schema: str
+    flows: tuple[AppendFlow, ...] = ()
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return tuple(flow.stream for flow in self.flows)
+
+    def update(self, warehouse: Warehouse) -> FlowResult:
+        table = warehouse.streaming_table(self.name)
+        table.create(StructType.fromDDL(self.schema))
+        runs = [
+            partial(append_flow, flow.query(warehouse.read_stream(flow.stream)), table, flow.name)
+            for flow in self.flows
+        ]
+        return FlowResult(sum(result.rows_written for result in side_by_side(warehouse.spark, *runs)))
+
+
 @dataclass(frozen=True, kw_only=True)
 class ChangeTable(_FedByFlow):
     """A current table or a history, kept by ``merge`` from the changes that its query gives."""
@@ -165,5 +203,6 @@ class CorrelatedTable(_FedByFlow):
         if (table if self.in_state_store else streaming_table).exists():
             raise ValueError(f"the waiting rows of {self.name} are kept elsewhere; rebuild the table")
         if self.in_state_store:
-            return state_store_join_flow(streams, streaming_table, self.flow_name, self.query)
+            backlog = tuple(map(warehouse.read, self.streams))
+            return state_store_join_flow(streams, streaming_table, self.flow_name, self.query, backlog)
         return join_flow(streams, table, self.flow_name, self.query)

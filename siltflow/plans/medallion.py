@@ -6,22 +6,36 @@ from functools import partial
 
 from siltflow.plans.datasets import (
     AppendedTable,
+    AppendFlow,
     ChangeTable,
     CorrelatedTable,
     Dataset,
+    FanInTable,
     IngestedTable,
     MaterializedView,
     View,
 )
 from siltflow.plans.refresh import Pipeline
-from siltflow.shop import customers, orders, statuses
+from siltflow.shop import customers, orders, statuses, timeline
 from siltflow.shop.countries import COUNTRIES
-from siltflow.shop.feeds import FEED_FIELDS
+from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
 from siltflow.sources.landing import LandingZone
 from siltflow.streaming.changes import merge_current, merge_history
 
 CORRELATION = "order_status_events_streaming"
 
+# An optional addition to the pipeline.
+ORDER_TIMELINE = FanInTable(
+    name="order_timeline",
+    comment="Every order and every status event, as one sequence of events",
+    quality="silver",
+    schema=timeline.TIMELINE_SCHEMA,
+    flows=(
+        AppendFlow(ORDERS, "orders_silver", timeline.order_events),
+        AppendFlow(STATUS, "status_silver", timeline.status_events),
+    ),
+)
+
 
 def medallion(landing: LandingZone, strict: bool = False) -> Pipeline:
     """All datasets. The warehouse must hold the lookup table ``ref_countries``.

@@ -11,8 +11,9 @@ from graphlib import TopologicalSorter
 from pyspark import inheritable_thread_target
 
 from siltflow.plans.datasets import STREAMING_TABLE, VIEW, Dataset
+from siltflow.plans.freshness import Freshness
 from siltflow.plans.run_log import RunLog
-from siltflow.storage.warehouse import Warehouse
+from siltflow.storage.warehouse import UnknownDataset, Warehouse
 from siltflow.streaming.flows import FlowResult
 
 
@@ -37,11 +38,12 @@ class Pipeline:
 
     def only(self, *names: str) -> Pipeline:
         """The named datasets alone, along with the views, which cost nothing."""
-        views = [dataset for name, dataset in self.datasets.items() if dataset.kind == VIEW and name not in names]
-        return Pipeline([*views, *(self.datasets[name] for name in names)])
+        _check_known(names, self.datasets)
+        return Pipeline(dataset for name, dataset in self.datasets.items() if name in names or dataset.kind == VIEW)
 
     def altered(self, name: str, **changes) -> Pipeline:
         """The same pipeline with some attributes of one dataset changed."""
+        _check_known([name], self.datasets)
         return Pipeline((self.datasets | {name: replace(self.datasets[name], **changes)}).values())
 
     def attach_views(self, warehouse: Warehouse) -> None:
@@ -50,11 +52,17 @@ class Pipeline:
             if dataset.kind == VIEW:
                 dataset.update(warehouse)
 
-    def refresh(self, warehouse: Warehouse, rebuild: Collection[str] = ()) -> dict[str, FlowResult]:
+    def refresh(
+        self, warehouse: Warehouse, rebuild: Collection[str] = (), skip_unchanged: bool = False
+    ) -> dict[str, FlowResult]:
         """Update all stored datasets, independent ones side by side, and log what happens.
 
-        Streaming tables resume where they stopped. Those named in ``rebuild``, and all that derive from
-        them, start again from nothing.
+        Streaming tables resume where they stopped, and materialized views are recomputed.
+
+        Args:
+            rebuild: datasets that start again from nothing, as do all that derive from them.
+            skip_unchanged: leave out the datasets whose inputs were not written to since their last update.
+                A changed definition is not noticed, so refresh once without this after changing one.
 
         Raises:
             RefreshFailed: once everything that does not depend on a failed dataset has been updated.
@@ -67,12 +75,13 @@ class Pipeline:
 
         log = RunLog(warehouse)
         log.add("run_started", f"Rebuild of {', '.join(rebuild)} started" if rebuild else "Refresh started")
+        freshness = Freshness(warehouse, self.datasets) if skip_unchanged and not rebuild else None
         updates: dict[str, Future] = {}
-        with ThreadPoolExecutor(len(self.datasets)) as pool:
+        with ThreadPoolExecutor(max(len(self.datasets), 1)) as pool:
             for name, dataset in self.datasets.items():
                 upstream = [updates[source] for source in dataset.inputs if source in updates]
                 update = inheritable_thread_target(warehouse.spark)(_update)
-                updates[name] = pool.submit(update, dataset, upstream, warehouse, log)
+                updates[name] = pool.submit(update, dataset, upstream, warehouse, log, freshness)
 
         if errors := {name: future.exception() for name, future in updates.items() if future.exception()}:
             log.add("run_failed", f"Refresh failed in {', '.join(errors)}")
@@ -81,7 +90,9 @@ class Pipeline:
         return {name: future.result() for name, future in updates.items() if self.datasets[name].kind != VIEW}
 
 
-def _update(dataset: Dataset, upstream: list[Future], warehouse: Warehouse, log: RunLog) -> FlowResult | None:
+def _update(
+    dataset: Dataset, upstream: list[Future], warehouse: Warehouse, log: RunLog, freshness: Freshness | None
+) -> FlowResult | None:
     """Update one dataset when its inputs are done. Gives None if one of them was not updated."""
     if any(future.exception() or future.result() is None for future in upstream):
         return None
@@ -89,7 +100,7 @@ def _update(dataset: Dataset, upstream: list[Future], warehouse: Warehouse, log:
         return dataset.update(warehouse)
     log.add("flow_started", f"Flow {dataset.name} started", dataset.name)
     try:
-        result = dataset.update(warehouse)
+        result = freshness.update_if_stale(dataset) if freshness else dataset.update(warehouse)
     except Exception:
         log.add("flow_failed", traceback.format_exc(), dataset.name)
         raise
@@ -97,14 +108,18 @@ def _update(dataset: Dataset, upstream: list[Future], warehouse: Warehouse, log:
     return result
 
 
+def _check_known(names: Iterable[str], known: Collection[str]) -> None:
+    if unknown := sorted(set(names) - set(known)):
+        raise UnknownDataset(f"there is no dataset {', '.join(unknown)}")
+
+
 def _catalog_entry(dataset: Dataset) -> dict:
     return {"kind": dataset.kind, "quality": dataset.quality, "comment": dataset.comment, "inputs": [*dataset.inputs]}
 
 
 def _streaming_tables_from(names: Collection[str], catalog: dict[str, dict]) -> list[str]:
     """The streaming tables among ``names`` and their descendants. Other kinds are recomputed anyway."""
-    if unknown := set(names) - set(catalog):
-        raise LookupError(f"there is no dataset {', '.join(sorted(unknown))} to rebuild")
+    _check_known(names, catalog)
     affected = set(names)
     while further := {name for name, entry in catalog.items() if affected & set(entry["inputs"])} - affected:
         affected |= further

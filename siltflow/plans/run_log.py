@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros_between, utc_date
-from siltflow.storage.files import Journal, Location
+from siltflow.runtime.files import Journal, Location
 from siltflow.storage.warehouse import Warehouse
 from siltflow.streaming.flows import FlowResult
 
@@ -55,7 +55,8 @@ def _events_folder(warehouse: Warehouse) -> Location:
 
 def read_events(warehouse: Warehouse) -> DataFrame:
     """The events of all refreshes of a warehouse."""
-    return warehouse.spark.read.json(_events_folder(warehouse).path, EVENT_SCHEMA)
+    spark, folder = warehouse.spark, _events_folder(warehouse)
+    return spark.read.json(folder.path, EVENT_SCHEMA) if folder.exists() else spark.createDataFrame([], EVENT_SCHEMA)
 
 
 def newest_events(events: DataFrame, limit: int = 100) -> DataFrame:

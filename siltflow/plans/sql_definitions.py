@@ -98,13 +98,16 @@ def _dataset(name: str, text: str, landing: LandingZone) -> datasets.Dataset:
     options = _Options(name, text)
     kind = options.take("kind", choices=(datasets.STREAMING_TABLE, *_RECOMPUTED))
     streams, tables = options.take_list("streams", ""), options.take_list("tables", "")
+    inputs = ["landed"] if "feed" in options else [*streams, *tables]
+    if not inputs:
+        raise ValueError(f"{name} needs the option feed, streams or tables")
     common = {
         "name": name,
         "quality": options.take("quality", "") or None,
         "comment": options.take("comment", ""),
         "streams": streams,
         "tables": tables,
-        "query": _bound(text, ["landed"] if "feed" in options else [*streams, *tables]),
+        "query": _bound(text, inputs),
     }
     dataset = _RECOMPUTED[kind](**common) if kind in _RECOMPUTED else _streaming_table(options, landing, common)
     options.check_all_taken()

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltflow.session import WRITE_SETTINGS, default_settings, is_local
-from siltflow.storage.files import Location
+from siltflow.runtime.files import Location
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

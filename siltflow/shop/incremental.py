@@ -20,10 +20,6 @@ from siltflow.storage.tables import Step, Table
 from siltflow.streaming.flows import FlowResult, append_flow, merge_flow
 from siltflow.streaming.merges import fold_into
 
-TIMELINE_SCHEMA = (
-    "flow_name string, order_id bigint, event_name string, event_time timestamp, customer_id bigint, amount double"
-)
-
 
 def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step) -> int:
     """Add reportable orders to the stored metrics of their dates. Earlier orders are not read again."""
@@ -121,27 +117,3 @@ def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Tabl
 
     merge_flow(CUSTOMER_FEED.log(changes, "batch_no"), known, "customers", remember)
     return merge_flow(orders, table, "orders", enrich)
-
-
-def order_timeline_flow(orders: DataFrame, timeline: StreamingTable) -> FlowResult:
-    """Append an ORDERED event per streamed silver order to the timeline."""
-    events = orders.select(
-        F.lit("orders").alias("flow_name"),
-        "order_id",
-        F.lit("ORDERED").alias("event_name"),
-        F.col("order_timestamp").alias("event_time"),
-        "customer_id",
-        "amount",
-    )
-    return append_flow(events, timeline, "orders")
-
-
-def status_timeline_flow(statuses: DataFrame, timeline: StreamingTable) -> FlowResult:
-    """Append an event per streamed silver status to the timeline."""
-    events = statuses.select(
-        F.lit("status").alias("flow_name"),
-        "order_id",
-        F.col("status").alias("event_name"),
-        F.col("status_timestamp").alias("event_time"),
-    )
-    return append_flow(events, timeline, "status")

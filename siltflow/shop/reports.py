@@ -27,8 +27,9 @@ def _outcome_counts() -> list[Column]:
 def outcomes_by_day_and_country(orders: DataFrame, statuses: DataFrame, countries: DataFrame) -> DataFrame:
     """How many orders stand delivered, cancelled or otherwise, and the value delivered."""
     delivered_amount = F.sum(F.when(F.col("status") == DELIVERED, F.col("amount")))
+    placed = orders.select("order_id", "order_date", "country_code", "amount")
     outcomes = (
-        with_latest_status(orders.select("order_id", "order_date", "country_code", "amount"), current_statuses(statuses))
+        with_latest_status(placed, current_statuses(statuses))
         .groupBy("order_date", "country_code")
         .agg(F.count("*").alias("total_orders"), *_outcome_counts(), delivered_amount.alias("delivered_amount"))
     )
@@ -47,8 +48,8 @@ def outcomes_by_day_and_country(orders: DataFrame, statuses: DataFrame, countrie
 
 def fulfilment_times(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """One row per order id: when it first reached each milestone, and its lead times."""
-    placed = orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
-    milestones = placed.agg(F.min("order_timestamp").alias("ordered_at")).join(first_milestones(statuses), "order_id", "left")
+    placed = orders.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("order_timestamp").alias("ordered_at"))
+    milestones = placed.join(first_milestones(statuses), "order_id", "left")
     return milestones.withColumns(
         {
             "to_ship_us": micros_between("ordered_at", "shipped_at"),
@@ -76,7 +77,8 @@ def backlog(orders: DataFrame, statuses: DataFrame) -> DataFrame:
         .agg(F.sum(1 - F.col("is_close")).alias("opened"), F.sum("is_close").alias("closed"))
     )
     # One row per calendar day is all that reaches this unpartitioned window.
-    return daily.withColumn("open_orders", F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("backlog_date")))
+    so_far = Window.orderBy("backlog_date")
+    return daily.withColumn("open_orders", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 
 
 def customer_summary(customers: DataFrame, orders: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -102,10 +104,11 @@ def top_customers(orders: DataFrame, countries: DataFrame, places: int = 10) ->
 
     Spark applies the limit on ``place`` before the shuffle, so a large country is no burden.
     """
+    cents = F.round(F.col("amount") * 100).cast("bigint")
     totals = (
         reportable_orders(orders)
         .groupBy("country_code", "customer_id")
-        .agg(F.count("*").alias("total_orders"), F.sum(F.round(F.col("amount") * 100).cast("bigint")).alias("total_cents"))
+        .agg(F.count("*").alias("total_orders"), F.sum(cents).alias("total_cents"))
     )
     by_value = Window.partitionBy("country_code").orderBy(F.desc("total_cents"), "customer_id")
     ranked = totals.withColumn("place", F.row_number().over(by_value)).where(F.col("place") <= places)
@@ -118,11 +121,12 @@ def active_customers(orders: DataFrame) -> DataFrame:
 
     Orders are read once, into one HyperLogLog sketch per day; weeks are unions of those.
     """
+    week_ahead = F.sequence("order_date", F.date_add("order_date", 6))
     days = (
         reportable_orders(orders)
         .groupBy("order_date")
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _SKETCH_SIZE).alias("sketch"))
-        .select(F.posexplode(F.sequence("order_date", F.date_add("order_date", 6))).alias("age", "day"), "orders", "sketch")
+        .select(F.posexplode(week_ahead).alias("age", "day"), "orders", "sketch")
     )
     same_day = F.col("age") == 0
 

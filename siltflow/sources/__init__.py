@@ -1 +1 @@
-"""Where rows come from: landing folders and archived Parquet tables."""
+"""Where rows come from: landing folders, Parquet files and catalog tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from siltflow.storage.files import Location
+from siltflow.runtime.files import Location
 
 
 class Source(Protocol):
@@ -45,6 +45,22 @@ class ParquetSource:
         return file_stream(self.location.spark).schema(self.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table that Spark's own catalog knows, by a name of one to three parts."""
+
+    spark: SparkSession
+    name: str
+
+    def read(self) -> DataFrame:
+        # Spark remembers a table's files, and would miss what another application has written since.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.read.table(self.name)
+
+    def read_stream(self) -> DataFrame:
+        return file_stream(self.spark).table(self.name)
+
+
 @dataclass(frozen=True)
 class Derived:
     """Another source seen through a row-by-row transformation. Nothing is stored."""

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltflow.session import WRITE_SETTINGS, default_settings
+from siltflow.runtime.files import Location
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings
 from siltflow.sources.base import file_stream
-from siltflow.storage.files import Location
 
 _NESTED = {"recursiveFileLookup": "true"}
 # Without this a carriage return inside a line would split it.
@@ -28,6 +28,11 @@ def _batch_of(path: Column) -> Column:
     return F.nullif(number, F.lit("")).try_cast("int").alias("batch_no")
 
 
+def _decoded(name: Column) -> Column:
+    """Spark gives file names in URI form, with a space as ``%20``."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
 class LandingZone:
     """Reads what senders have landed, and lands data on their behalf."""
 
@@ -100,7 +105,7 @@ class LandingZone:
         return lines.select(
             F.col("value").alias("line_text"),
             _batch_of(F.col("_metadata.file_path")),
-            F.col("_metadata.file_name").alias("source_file"),
+            _decoded(F.col("_metadata.file_name")).alias("source_file"),
         )
 
     def read_records(self, feed: str, schema: StructType | str | None = None) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from siltflow.session import WRITE_SETTINGS, default_settings
+from siltflow.runtime.files import Location
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings
 from siltflow.sources.base import file_stream
-from siltflow.storage.files import Location
 
 
 class Replay:

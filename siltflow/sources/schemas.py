@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions import json_lines
-from siltflow.functions.json_lines import NAMES, VALUES
+from siltflow.functions.json_lines import PLAIN_RECORD, PLAIN_TYPES, RECORD
 from siltflow.functions.numbers import read_as
-from siltflow.storage.files import Journal, Location
+from siltflow.runtime.files import Journal, Location
 
 RESCUED_LINE = "rescued_line"
 # Column metadata: the name of an earlier column that this one continues in a wider type.
 WIDENS = "widens"
 
+# The text of a line that is not plain; null for one that is.
+_IRREGULAR = "_irregular_line"
+
 _RESERVED = ("batch_no", "source_file", "processing_time", "set_aside", "line_text", RESCUED_LINE)
 # A sender that uses ids as field names must not blow up the table. Further fields stay in RESCUED_LINE.
-_MAX_FIELDS = 500
+MAX_FIELDS = 500
 
 # How a JSON value begins if it fits a column of this type.
 _FITTING_VALUE = {
@@ -38,14 +41,16 @@ def profile_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Lines are counted by shape (their names and kinds) first, so that only the few distinct shapes are
     taken apart. Run it under ``json_lines.VARIANT_SETTINGS``.
     """
+    kinds = F.transform(F.map_values(RECORD), json_lines.kind_of)
     shapes = (
-        json_lines.with_fields(lines, "line_text", "variant")
-        .groupBy(*by, NAMES, F.transform(VALUES, json_lines.kind_of).alias("_kinds"))
+        json_lines.with_field_map(lines, "line_text")
+        .groupBy(*by, F.map_keys(RECORD).alias("_names"), kinds.alias("_kinds"))
         .agg(F.count("*").alias("_lines"), F.min("batch_no").alias("batch_no"))
     )
+    last_index_of_name = F.size("_names") - F.array_position(F.reverse("_names"), F.col("field_name"))
     fields = (
-        shapes.select("*", F.posexplode_outer(NAMES).alias("_index", "field_name"))
-        .where(F.array_position(NAMES, F.col("field_name")) == F.col("_index") + 1)
+        shapes.select("*", F.posexplode_outer("_names").alias("_index", "field_name"))
+        .where(F.col("_index") == last_index_of_name)
         .withColumn("_kind", F.get("_kinds", F.col("_index")))
     )
     return fields.groupBy(*by, "field_name").agg(
@@ -66,29 +71,27 @@ def unreadable_lines(lines: DataFrame, declared: Mapping[str, Mapping[str, str]]
 
     Adds ``reason``, and the offending names as ``bad_fields``. Blank lines are nobody's fault.
     """
-    offenders = [
-        F.when((F.col("feed") == feed) & _is_unreadable(name, data_type), name)
+    checks = [
+        (feed, name, data_type)
         for feed, types in declared.items()
         for name, data_type in sorted(types.items())
         if data_type != "string"
     ]
-    bad_fields = F.nullif(F.concat_ws(",", *offenders), F.lit(""))
+    record = F.col(RECORD)
+    offenders = [
+        F.when((F.col("feed") == feed) & record[name].isNotNull() & read_as(record[name], data_type).isNull(), name)
+        for feed, name, data_type in checks
+    ]
+    filled_lines = lines.where(~json_lines.is_blank("line_text"))
     return (
-        json_lines.with_fields(lines.where(~json_lines.is_blank("line_text")), "line_text")
-        .where(~json_lines.is_object() | bad_fields.isNotNull())
-        .select(
-            *lines.columns,
-            F.when(json_lines.is_object(), "bad_value").otherwise("malformed").alias("reason"),
-            bad_fields.alias("bad_fields"),
-        )
+        json_lines.with_record(filled_lines, "line_text", {name: name for _, name, _ in checks})
+        .withColumn("bad_fields", F.nullif(F.concat_ws(",", *offenders), F.lit("")))
+        .where(record.isNull() | F.col("bad_fields").isNotNull())
+        .withColumn("reason", F.when(record.isNull(), "malformed").otherwise("bad_value"))
+        .select(*lines.columns, "reason", "bad_fields")
     )
 
 
-def _is_unreadable(name: str, data_type: str) -> Column:
-    text = json_lines.field(name)
-    return text.isNotNull() & read_as(text, data_type).isNull()
-
-
 class FieldColumn(NamedTuple):
     """The column that holds a JSON field. ``widens`` names the column it takes over from, if any."""
 
@@ -131,9 +134,9 @@ class FeedSchema:
         stored = self._journal.read()
         kinds = dict(stored.get("kinds", {}))
         is_known = F.col("field_name").isin([*kinds, *self._declared])
-        commonest = profile.orderBy(is_known.desc(), F.desc("value_count"), "field_name").limit(_MAX_FIELDS)
+        commonest = profile.orderBy(is_known.desc(), F.desc("value_count"), "field_name").limit(MAX_FIELDS)
         for name, seen in commonest.select("field_name", "kinds").collect():
-            if seen and (name in kinds or len(kinds) < _MAX_FIELDS):
+            if seen and (name in kinds or len(kinds) < MAX_FIELDS):
                 kinds[name] = sorted({*kinds.get(name, ()), *seen})
         types = {name: _column_type(kinds[name]) for name in sorted(kinds) if name not in self._declared}
         document = {"kinds": kinds, "columns": [list(column) for column in _extended(self.columns(), types)]}
@@ -144,31 +147,37 @@ class FeedSchema:
         """Replace ``line_text`` by typed columns, and add the flag ``malformed``.
 
         ``RESCUED_LINE`` keeps the whole line wherever the columns do not tell all of it: for malformed
-        lines, unreadable values, repeated names and unknown fields.
+        lines, unreadable values and unknown fields.
         """
-        current = self._current_columns()
-        typed = json_lines.with_fields(lines, "line_text").select("*", *[_value(column) for column in current])
-        all_stored = F.size(NAMES) == sum((_is_stored(column).cast("int") for column in current), F.lit(0))
-        return typed.select(
-            *[column.name for column in current],
-            F.when(all_stored, None).otherwise(F.col("line_text")).alias(RESCUED_LINE),
-            *lines.drop("line_text").columns,
-            (~json_lines.is_object()).alias(malformed),
+        columns = self._current_columns()
+        names = {column.field: column.name for column in columns}
+        types = {column.field: column.data_type for column in columns if column.data_type in PLAIN_TYPES}
+        parsed = json_lines.with_plain_record(lines, "line_text", {field: names[field] for field in types}, types)
+        parsed = parsed.withColumn(_IRREGULAR, F.when(F.col(PLAIN_RECORD).isNull(), F.col("line_text")))
+        parsed = json_lines.with_record(parsed, _IRREGULAR, names, variants=names.keys() - types.keys())
+        return parsed.select("*", *map(_value, columns)).select(
+            *names.values(),
+            _rescued_line(names).alias(RESCUED_LINE),
+            *[name for name in lines.columns if name != "line_text"],
+            F.expr(f"{PLAIN_RECORD} IS NULL AND {RECORD} IS NULL").alias(malformed),
         )
 
 
 def _value(column: FieldColumn) -> Column:
-    if column.data_type == "variant":
-        value = json_lines.variant_field("line_text", column.field)
+    sent = F.col(f"{RECORD}.{column.name}")
+    if column.data_type in PLAIN_TYPES:
+        value = F.coalesce(f"{PLAIN_RECORD}.{column.name}", read_as(sent, column.data_type))
     else:
-        value = read_as(json_lines.field(column.field), column.data_type)
+        value = F.when(~F.is_variant_null(sent), sent)
     return value.alias(column.name, metadata={WIDENS: column.widens} if column.widens else {})
 
 
-def _is_stored(column: FieldColumn) -> Column:
-    """Whether the line has this field and its column holds the value."""
-    kept = F.col(column.name).isNotNull() | json_lines.field(column.field).isNull()
-    return F.array_contains(NAMES, column.field) & kept
+def _rescued_line(names: Mapping[str, str]) -> Column:
+    """An irregular line that is malformed, has a value that its column lacks, or has a field without a column."""
+    lost_values = [f"(`{name}` IS NULL AND string({RECORD}.`{name}`) IS NOT NULL)" for name in names.values()]
+    unknown_fields = F.array_except(F.json_object_keys(_IRREGULAR), F.lit(list(names)).cast("array<string>"))
+    says_more = F.expr(" OR ".join([f"{RECORD} IS NULL", *lost_values])) | (F.size(unknown_fields) > 0)
+    return F.when(says_more, F.col(_IRREGULAR))
 
 
 def _column_type(kinds: list[str]) -> str:

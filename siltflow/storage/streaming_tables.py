@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from siltflow.operators.sizes import no_rows
+from siltflow.runtime.files import Journal, Location
 from siltflow.sources.base import file_stream
 from siltflow.sources.schemas import WIDENS
-from siltflow.storage.files import Journal, Location
 from siltflow.storage.tables import Table
 
 SET_ASIDE = "set_aside"
@@ -40,6 +40,12 @@ class StreamingTable:
     def exists(self) -> bool:
         return self._journal.edition() > 0
 
+    def version(self) -> int:
+        """A number that rises with every change of layout and every micro-batch that a sink commits."""
+        edition = self._journal.edition()
+        logs = [(self._sink(flow) / "_spark_metadata").names() for flow in self._journal.read(edition).get("flows", [])]
+        return edition + sum(max(int(name.removesuffix(".compact")) + 1 for name in log) for log in logs if log)
+
     def create(self, schema: StructType, flow: str | None = None) -> None:
         """Make the table exist with at least these columns. Stored rows read as null in new ones."""
         with _registration_lock:
@@ -50,7 +56,7 @@ class StreamingTable:
                     raise ValueError(f"column {column.name} of {self.folder.path} has another type; rebuild the table")
             flows = layout.get("flows", [])
             if flow and flow not in flows:
-                (self.folder / "flows" / flow).make_folder()
+                self._sink(flow).make_folder()
                 flows = [*flows, flow]
             revised = {"schema": StructType(list(columns.values())).jsonValue(), "flows": flows}
             if revised != layout:
@@ -59,7 +65,7 @@ class StreamingTable:
     def writer(self, rows: DataFrame, flow: str) -> DataStreamWriter:
         """The sink of a flow. ``rows`` must have the boolean column ``SET_ASIDE``."""
         self.create(rows.drop(SET_ASIDE).schema, flow)
-        return rows.writeStream.format("parquet").partitionBy(SET_ASIDE).option("path", (self.folder / "flows" / flow).path)
+        return rows.writeStream.format("parquet").partitionBy(SET_ASIDE).option("path", self._sink(flow).path)
 
     def read(self) -> DataFrame:
         return self._rows(self.spark.read, set_aside=False)
@@ -71,12 +77,15 @@ class StreamingTable:
         """The side table: malformed lines, late rows, or whatever else the flows kept out."""
         return self._rows(self.spark.read, set_aside=True)
 
+    def _sink(self, flow: str) -> Location:
+        return self.folder / "flows" / flow
+
     def _rows(self, reader: DataFrameReader | DataStreamReader, set_aside: bool) -> DataFrame:
         layout = self._journal.read()
         if not layout:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         schema = StructType.fromJson(layout["schema"]).add(SET_ASIDE, "boolean")
-        sinks = [reader.schema(schema).parquet((self.folder / "flows" / flow).path) for flow in layout["flows"]]
+        sinks = [reader.schema(schema).parquet(self._sink(flow).path) for flow in layout["flows"]]
         rows = reduce(lambda first, second: first.unionByName(second), sinks or [no_rows(self.spark, schema)])
         rows = rows.where(F.col(SET_ASIDE) == set_aside).drop(SET_ASIDE)
         for column in schema:

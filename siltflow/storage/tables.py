@@ -15,8 +15,8 @@ from siltflow.operators.joins import join_lookup
 from siltflow.operators.sizes import estimated_bytes, no_rows
 from siltflow.operators.skew import HotKeys
 from siltflow.operators.updates import update_where
-from siltflow.session import WRITE_SETTINGS, default_settings
-from siltflow.storage.files import Journal, Location
+from siltflow.runtime.files import Journal, Location
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings
 
 # Picking out the stored rows of a batch's keys pays off once the table is this many times the batch's size.
 _NARROW_FROM_RATIO = 4

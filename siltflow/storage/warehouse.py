@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.operators.profiles import tagged_union
+from siltflow.runtime.files import Journal, Location
 from siltflow.sources.base import Source
-from siltflow.storage.files import Journal, Location
 from siltflow.storage.streaming_tables import StreamingTable
 from siltflow.storage.tables import Table
 
+_OVERVIEW_SCHEMA = "dataset string, quality string, kind string, comment string, row_count bigint"
+
+
+class UnknownDataset(LookupError):
+    """A name that neither the pipeline nor the warehouse knows."""
+
 
 class Warehouse:
     """Finds tables by name, and remembers what each is and what it is built from.
@@ -50,7 +57,7 @@ class Warehouse:
     def source(self, name: str) -> Source | Table:
         found = self.find(name)
         if found is None:
-            raise LookupError(f"the warehouse at {self.root.path} has no table {name}")
+            raise UnknownDataset(f"the warehouse at {self.root.path} has no table {name}")
         return found
 
     def read(self, name: str) -> DataFrame:
@@ -62,14 +69,20 @@ class Warehouse:
             raise TypeError(f"{name} changes its rows, so it cannot be read as a stream")
         return source.read_stream()
 
+    def revision(self, name: str) -> str | None:
+        """Text that changes with every write to a stored table. Anything else has none."""
+        table = self.find(name)
+        return f"{table.folder.path}@{table.version()}" if isinstance(table, Table | StreamingTable) else None
+
     def names(self) -> list[str]:
         """Everything that can be read by name."""
         return sorted(name for name in {*(self.root / "datasets").names(), *self._attached} if self.find(name))
 
     def register_views(self) -> None:
-        """Offer everything to ``spark.sql`` under its name, as it stands now."""
+        """Offer everything to ``spark.sql`` under its name, as it stands now; a view once its inputs exist."""
         for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
+            with suppress(UnknownDataset):
+                self.read(name).createOrReplaceTempView(name)
 
     def record(self, entries: Mapping[str, dict]) -> None:
         """Note the kind, quality, comment and inputs of datasets."""
@@ -106,4 +119,4 @@ class Warehouse:
             for name, entry in self.entries().items()
             if isinstance(self.find(name), Table | StreamingTable)
         }
-        return tagged_union(summaries, "dataset")
+        return tagged_union(summaries, "dataset") if summaries else self.spark.createDataFrame([], _OVERVIEW_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from siltflow.operators.changes import DELETED, SEQUENCE, START_AT, ChangeFeed, fill_from_earlier, revised_versions
 from siltflow.operators.latest import greatest_row
-from siltflow.session import side_by_side
+from siltflow.runtime.session import side_by_side
 from siltflow.storage.streaming_tables import SET_ASIDE
 from siltflow.storage.tables import Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow

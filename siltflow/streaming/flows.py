@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
@@ -15,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from siltflow.functions.json_lines import VARIANT_SETTINGS
 from siltflow.operators.expectations import FAIL, Expectation, ExpectationFailed, count_outcomes, enforce
 from siltflow.operators.sizes import no_rows
-from siltflow.session import WRITE_SETTINGS, default_settings, is_local
-from siltflow.storage.files import Location
+from siltflow.runtime.files import Location
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings, is_local, side_by_side
 from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
 from siltflow.storage.tables import Step, Table
 
@@ -80,9 +81,15 @@ def append_flow(
     Raises:
         ExpectationFailed: a row broke a fail rule. Nothing was stored, and the next run meets it again.
     """
-    written = _append(rows, table, flow, rules, settings or {})
     counted = [rule for rule in rules if rule.action != FAIL]
-    return FlowResult(written, _store_counts(rows, table.side_table(RULE_COUNTS), flow, counted) if counted else ())
+    append = partial(_append, rows, table, flow, rules, settings or {})
+    count = partial(_store_counts, rows, table.side_table(RULE_COUNTS), flow, counted)
+    if not counted:
+        return FlowResult(append())
+    if len(counted) < len(rules):
+        # An update that a fail rule refuses is not counted.
+        return FlowResult(append(), count())
+    return FlowResult(*side_by_side(table.spark, append, count))
 
 
 def _append(

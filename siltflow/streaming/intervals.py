@@ -7,17 +7,19 @@ only late rows could match them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import duration_text, micros, shifted
-from siltflow.operators.intervals import Interval, unmatched_left
-from siltflow.session import side_by_side
-from siltflow.storage.scratch import staged
+from siltflow.operators.intervals import Interval, hot_keys_of_sides, unmatched_left
+from siltflow.operators.skew import HotKeys, add_salt
+from siltflow.runtime.scratch import staged
+from siltflow.runtime.session import side_by_side
 from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
 from siltflow.storage.tables import Step, Table
 from siltflow.streaming.flows import FlowResult, append_flow, merge_flow
@@ -45,16 +47,45 @@ class StreamPair(NamedTuple):
     lateness: timedelta
 
 
-def state_store_join_flow(streams: StreamPair, table: StreamingTable, flow: str, join: Join) -> FlowResult:
+def state_store_join_flow(
+    streams: StreamPair, table: StreamingTable, flow: str, join: Join, backlog: tuple[DataFrame, DataFrame]
+) -> FlowResult:
     """Append each pair that ``join`` makes of the two streams once, by Spark's stateful stream-stream join.
 
     It suits frequent, small runs, because it touches only the waiting rows of the keys that arrive. But it
-    drops late rows without a trace, cannot salt a hot key, and puts every row of a backlog into the state.
+    drops late rows without a trace, and puts every row of a backlog into the state.
+
+    State cannot move between tasks. So the keys to salt are chosen once, from what both sides hold when the
+    flow first starts (``backlog``); a key that grows hot later is salted after a rebuild. ``join`` sees a
+    salted key as a struct, and must do nothing with it but compare it and pass it on.
     """
-    delay = duration_text(streams.lateness)
-    left = streams.left.withWatermark(streams.interval.left_time, delay)
-    right = streams.right.withWatermark(streams.interval.right_time, delay)
-    return append_flow(join(left, right), table, flow, settings=STATE_ON_DISK)
+    left, right, interval, lateness = streams
+    left_hot, right_hot = hot_keys_of_sides(*backlog, interval)
+    if (salts := _kept_salts(table.side_table("left_salts"), left_hot)) is not None:
+        left, right = add_salt(left, right, salts, "_left_salt")
+    if (salts := _kept_salts(table.side_table("right_salts"), right_hot)) is not None:
+        right, left = add_salt(right, left, salts, "_right_salt")
+
+    key, salt_names = F.col(interval.key), [name for name in left.columns if name not in streams.left.columns]
+    salted_key = F.when(key.isNotNull(), F.struct(key, *salt_names)) if salt_names else key
+
+    def waiting_side(rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn(interval.key, salted_key).drop(*salt_names).withWatermark(time, duration_text(lateness))
+
+    pairs = join(waiting_side(left, interval.left_time), waiting_side(right, interval.right_time))
+    if salt_names:
+        pairs = pairs.withColumn(interval.key, key[interval.key])
+    return append_flow(pairs, table, flow, settings=STATE_ON_DISK)
+
+
+def _kept_salts(store: Table, hot: HotKeys) -> DataFrame | None:
+    """The salts that the first run chose, or None if it found no hot key."""
+    if not store.exists():
+        if hot.salts is None:
+            store.create(hot.key_schema)
+        else:
+            store.replace(hot.salts)
+    return None if store.is_empty() else store.stored()
 
 
 def join_flow(streams: StreamPair, table: Table, flow: str, join: Join) -> FlowResult:
@@ -96,16 +127,18 @@ def _waiting_flow(
 
     Its third argument is the condition for the left rows that this run releases.
     """
-    left, right, interval, _ = streams
+    left, right, interval, lateness = streams
     waiting, too_late = table.side_table(WAITING), table.side_table(SET_ASIDE)
     left_time, right_time = F.col(interval.left_time), F.col(interval.right_time)
     time = F.coalesce(left_time, right_time)
+    latest_times = F.array(F.max(F.unix_micros(left_time)), F.max(F.unix_micros(right_time))).alias("latest")
 
-    def settle(pool: DataFrame, step: Step | None) -> int:
-        old_watermark, watermark = _watermarks(pool, streams)
+    def settle(pool: DataFrame, old_watermark: Column, watermark: Column, step: Step | None) -> int:
         late = F.col(_NEW) & (time <= old_watermark).eqNullSafe(True)
         left_released = (left_time < shifted(watermark, -interval.within)).eqNullSafe(True)
-        right_released = (right_time < watermark).eqNullSafe(True)
+        # Plain comparisons, so that Parquet skips the files that hold nothing recent.
+        still_waiting = watermark.isNull() | (left_time >= shifted(watermark, -interval.within))
+        still_waiting |= right_time >= watermark
 
         timely = pool.where(~late)
         lefts = timely.where(left_time.isNotNull()).select(*left.columns, _NEW)
@@ -113,33 +146,31 @@ def _waiting_flow(
         written, _ = side_by_side(
             pool.sparkSession,
             lambda: table.append(decide(lefts, rights, left_released), step),
-            lambda: too_late.append(pool.where(late).drop(_NEW), step),
+            partial(too_late.append, pool.where(late).drop(_NEW), step),
         )
         # Written last, so that a replay after a crash starts from the same waiting rows.
-        waiting.replace(timely.where(~left_released & ~right_released).drop(_NEW), step)
+        waiting.replace(timely.where(still_waiting).drop(_NEW), step)
         return written
 
     def take_in(new: DataFrame, step: Step | None) -> int:
         if waiting.has_applied(step):
             return 0
+        seen = Observation()
         # A micro-batch is computed whole at every use. From Parquet, each reads just its side and columns.
-        with staged(new.where(time.isNotNull())) as arrived:
-            pool = arrived.withColumn(_NEW, F.lit(True))
-            if waiting.exists():
+        with staged(new.where(time.isNotNull()).observe(seen, latest_times)) as arrived:
+            pool, reached = arrived.withColumn(_NEW, F.lit(True)), []
+            if not waiting.is_empty():
+                # A side's latest row is never released, so the waiting rows carry the watermark between runs.
+                reached.append(waiting.read().agg(latest_times).first().latest)
                 pool = pool.unionByName(waiting.read().withColumn(_NEW, F.lit(False)))
-            return settle(pool, step)
+            old_watermark = _watermark(reached, lateness)
+            return settle(pool, old_watermark, _watermark([*reached, seen.get["latest"]], lateness), step)
 
     return merge_flow(left.unionByName(right, allowMissingColumns=True), table, flow, take_in)
 
 
-def _watermarks(pool: DataFrame, streams: StreamPair) -> list[Column]:
-    """The watermark without and with the new rows; null while a side has had no row.
-
-    A side's latest row is never released, so the waiting rows carry the watermark from run to run.
-    """
-    times = [F.unix_micros(streams.interval.left_time), F.unix_micros(streams.interval.right_time)]
-    latest = pool.agg(
-        F.array(*[F.max(F.when(~F.col(_NEW), time)) for time in times]), F.array(*[F.max(time) for time in times])
-    ).first()
-    marks = [None if None in sides else min(sides) - micros(streams.lateness) for sides in latest]
-    return [F.timestamp_micros(F.lit(mark).cast("bigint")) for mark in marks]
+def _watermark(reached: Sequence[Sequence[int | None]], lateness: timedelta) -> Column:
+    """The watermark after these pairs of latest left and right times; null while a side has had no row."""
+    sides = [[time for time in side if time is not None] for side in zip(*reached)]
+    mark = min(map(max, sides)) - micros(lateness) if sides and all(sides) else None
+    return F.timestamp_micros(F.lit(mark).cast("bigint"))
