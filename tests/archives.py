@@ -54,6 +54,8 @@ _COLUMNS = {
 _BATCHES = (1, 2, 5, 6, 7, 9, 12)
 _FIRST_ID = 5_000_000_000
 _CODES = ("XA", "XA", "XB", "XC", "xa", "XB ", "", "ZZ", None)
+_UNREADABLE_TIMES = (None, "", "soon", "09/03/2025", "1741400000", "2025-02-30", "2025-03-09T25:00:00", "2025")
+_JUNK_NUMBERS = ("n/a", "", "12,50", True, 3.0, "1e2", 2**70, "NaN", [1])
 _BROKEN_LINES = (
     *("", " \t", "upload resumed", "504", '"ok"', "null", "[]", '[{"order_id":1}]', "{", '{"order_id":1,}'),
     *('{"order_id":1} and more', '{"order_id":1}{"order_id":2}', '{"order_id":1},{"order_id":2}', '{"order_id":1}]'),
@@ -114,8 +116,8 @@ def _time_text(draw: random.Random) -> str | None:
     time = at(12 * draw.randrange(-2, 12), milliseconds=draw.choice([0, 0, 0, 1, -1, 1000]))
     plain = time.isoformat(timespec="milliseconds" if time.microsecond else "seconds")
     elsewhere = time.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=5.5))).isoformat()
-    unreadable = draw.choice([None, "", "soon", "09/03/2025", "1741400000", "2025-02-30", "2025-03-09T25:00:00", "2025"])
-    return draw.choice([plain, plain, f" {plain} ", plain.replace("T", " "), f"{plain}Z", elsewhere, plain[:10], unreadable])
+    readable = [plain, plain, f" {plain} ", plain.replace("T", " "), f"{plain}Z", elsewhere, plain[:10]]
+    return draw.choice([*readable, draw.choice(_UNREADABLE_TIMES)])
 
 
 def _order(draw: random.Random) -> tuple:
@@ -157,17 +159,22 @@ def _line(draw: random.Random, record: dict) -> str:
     fields = {name: value for name, value in record.items() if value is not None or draw.random() < 0.5}
     for name, value in fields.items():
         if isinstance(value, int | float) and draw.random() < 0.2:
-            fields[name] = draw.choice([str(value), str(value), "n/a", "", "12,50", True, 3.0, "1e2", 2**70, "NaN", [1]])
+            fields[name] = draw.choice([str(value), str(value), *_JUNK_NUMBERS])
         elif isinstance(value, str) and draw.random() < 0.03:
             fields[name] = draw.choice([17, 1.5, False, {"b": 1, "a": [2]}])
     fields |= {name: draw.choice(values) for name, values in _ADDED_FIELDS.items() if draw.random() < 0.1}
     shuffled = dict(draw.sample(list(fields.items()), len(fields)))
-    return json.dumps(shuffled, ensure_ascii=draw.random() < 0.5, separators=draw.choice([(",", ":"), (" ,\r ", " : ")]))
+    separators = draw.choice([(",", ":"), (" ,\r ", " : ")])
+    return json.dumps(shuffled, ensure_ascii=draw.random() < 0.5, separators=separators)
 
 
 def _event(draw: random.Random, number: int) -> tuple:
     kind = draw.choice(["run", "flow", "flow", "flow"]) + draw.choice(["_started", "_completed", "_failed"])
-    count = {"expectation": draw.choice(["a", "A", None]), "passed": draw.choice([None, 0, 7]), "failed": draw.choice([None, 0, 2])}
+    count = {
+        "expectation": draw.choice(["a", "A", None]),
+        "passed": draw.choice([None, 0, 7]),
+        "failed": draw.choice([None, 0, 2]),
+    }
     expectations = draw.choice([None, [], [count], [count, None, count]])
     dataset, written = draw.choice(["orders", "status", None]), draw.choice([None, 0, 12])
     return number, draw.randrange(60), at(20 * draw.randrange(9)), "INFO", kind, dataset, None, written, expectations

@@ -5,17 +5,23 @@ from pathlib import Path
 
 import pytest
 
-from siltflow.session import build_session
+from siltflow.runtime.files import Location
+from siltflow.runtime.session import build_session
 from siltflow.sources.landing import LandingZone
-from siltflow.storage.files import Location
 from siltflow.storage.warehouse import Warehouse
 from tests.archives import awkward_tables, write_archive
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, session_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -37,15 +43,13 @@ def empty_archive(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """No table passes a size check, so that small inputs take the sampled, salted and sliced paths."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def away_from_utc(spark):
-    """A session whose clocks change to summer time on 2025-03-09."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with session_settings(spark, AWAY_FROM_UTC):
         yield
 
 

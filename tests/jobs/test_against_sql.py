@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on three very different archives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from siltflow.jobs import (
@@ -22,7 +24,7 @@ from siltflow.jobs import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, assert_matches_sql
 
 STATEMENTS = {
     refreshes.medallion_refresh: refreshes_sql.DATASET_OVERVIEW_SQL,
@@ -67,6 +69,7 @@ STATEMENTS = {
     changes.order_milestones_upsert: changes_sql.LAST_MILESTONES_SQL,
     changes.order_status_history: changes_sql.STATUS_HISTORY_SQL,
     streams.order_status_events_streaming: streams_sql.FIRST_DAY_PAIRS_SQL,
+    streams.order_status_events_state_store: streams_sql.FIRST_DAY_PAIRS_SQL,
     streams.order_status_events_late_rows: streams_sql.TIMELY_PAIRS_SQL,
     streams.order_status_interval_backfill: streams_sql.FIRST_DAY_PAIRS_SQL,
     streams.stream_unconfirmed_orders: streams_sql.UNCONFIRMED_ORDERS_SQL,
@@ -102,17 +105,35 @@ STATEMENTS = {
     reports.customer_identity_clusters: reports_sql.IDENTITY_CLUSTERS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module")
+def trials(spark, data_root, awkward_archive, empty_archive):
+    """The session and the archive of each trial."""
+    demanding = spark.newSession()
+    for key, value in (AS_IF_LARGE | AWAY_FROM_UTC).items():
+        demanding.conf.set(key, value)
+    return {
+        "sample": (spark, str(data_root / "sf0.001")),
+        "awkward": (demanding, awkward_archive),
+        "empty": (spark, empty_archive),
+    }
 
 
-def test_on_the_sample_archive(spark, data_root, job):
-    archive = str(data_root / "sf0.001")
-    assert_matches_sql(job(spark, archive), archive, STATEMENTS[job])
+@pytest.fixture(scope="module")
+def comparisons(request, trials):
+    """The selected comparisons, run a few at a time: on such small tables one job leaves most cores idle."""
 
+    def compare(job, trial):
+        session, archive = trials[trial]
+        assert_matches_sql(job(session, archive), archive, STATEMENTS[job])
 
-def test_on_awkward_rows_by_the_paths_for_large_tables(spark, awkward_archive, as_if_large, away_from_utc, job):
-    assert_matches_sql(job(spark, awkward_archive), awkward_archive, STATEMENTS[job])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["job"], case["trial"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_archive, job):
-    assert_matches_sql(job(spark, empty_archive), empty_archive, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("trial", ["sample", "awkward", "empty"])
+def test_job_returns_what_its_sql_states(comparisons, job, trial):
+    comparisons[job, trial].result()

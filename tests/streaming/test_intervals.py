@@ -1,0 +1,81 @@
+from datetime import timedelta
+from functools import partial
+
+import pytest
+
+from siltflow.operators.intervals import Interval, interval_join
+from siltflow.storage.streaming_tables import SET_ASIDE
+from siltflow.streaming.flows import checkpoint_of
+from siltflow.streaming.intervals import WAITING, StreamPair, join_flow, state_store_join_flow, unmatched_flow
+from tests.support import Inbox, assert_same_rows, at, forget_last_commit
+
+WITHIN_A_DAY = Interval("key", "placed", "seen", timedelta(days=1))
+JOIN = partial(interval_join, interval=WITHIN_A_DAY)
+
+# After the first delivery the watermark stands at hour 100 - 48 = 52.
+FIRST = [(1, 0), (2, 40), (3, 100), (None, 40), (4, None)], [(1, 24), (5, 60), (6, 60), (9, 200), (None, 41)]
+SECOND = [(5, 52), (6, 53)], [(2, 52), (2, 53), (3, 124), (3, 125), (1, 10)]
+PAIRS = [(1, at(0), at(24)), (6, at(53), at(60)), (2, at(40), at(53)), (3, at(100), at(124))]
+
+
+@pytest.fixture
+def inboxes(folder):
+    return Inbox(folder / "left", "key int, placed timestamp"), Inbox(folder / "right", "key int, seen timestamp")
+
+
+def deliver(inboxes, delivery):
+    """Send each side its rows, given as key and hour."""
+    sides = [
+        inbox.send(*[(key, None if hour is None else at(hour)) for key, hour in rows])
+        for inbox, rows in zip(inboxes, delivery)
+    ]
+    return StreamPair(*sides, WITHIN_A_DAY, lateness=timedelta(days=2))
+
+
+def join_in_state_store(inboxes, delivery, table):
+    streams = deliver(inboxes, delivery)
+    state_store_join_flow(streams, table, "flow", JOIN, backlog=[inbox.read() for inbox in inboxes])
+
+
+def test_waiting_rows_match_later_and_late_rows_are_set_aside(inboxes, warehouse):
+    table = warehouse.table("pairs")
+    join_flow(deliver(inboxes, FIRST), table, "flow", JOIN)
+    assert {row.key for row in table.side_table(WAITING).read().collect()} == {2, 3, 5, 6, 9, None}
+
+    forget_last_commit(checkpoint_of(table, "flow"))
+    join_flow(deliver(inboxes, SECOND), table, "flow", JOIN)
+    assert_same_rows(table.read(), PAIRS)
+    assert_same_rows(table.side_table(SET_ASIDE).read(), [(5, at(52), None), (2, None, at(52)), (1, None, at(10))])
+
+
+def test_nothing_is_late_or_released_while_one_side_is_silent(inboxes, warehouse):
+    table = warehouse.table("pairs")
+    for delivery in ([(1, 0), (2, 500)], []), ([(3, 1)], [(1, 1), (3, 2)]):
+        join_flow(deliver(inboxes, delivery), table, "flow", JOIN)
+    assert_same_rows(table.read(), [(1, at(0), at(1)), (3, at(1), at(2))])
+
+
+def test_the_state_store_join_stores_the_same_pairs_and_releases_its_state(spark, inboxes, warehouse):
+    table = warehouse.streaming_table("pairs")
+    join_in_state_store(inboxes, FIRST, table)
+    join_in_state_store(inboxes, SECOND, table)
+    assert_same_rows(table.read(), PAIRS)
+    state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint_of(table, "flow").path)
+    assert {row.key for row in state.select("value.key").collect()} == {2, 3, 6}
+
+
+def test_the_state_store_join_keeps_its_salts_from_run_to_run(as_if_large, inboxes, warehouse):
+    table = warehouse.streaming_table("pairs")
+    join_in_state_store(inboxes, ([(1, 0), (None, 0)], [(1, 1)] * 50 + [(None, 1)] * 50), table)
+    assert table.side_table("right_salts").read().count() == 2
+    join_in_state_store(inboxes, ([(1, 1)], [(1, 2)]), table)
+    expected = [(1, at(placed), at(seen)) for placed in (0, 1) for seen in [1] * 50 + [2]]
+    assert_same_rows(table.read(), expected)
+
+
+def test_a_row_is_reported_unmatched_once_and_only_after_the_watermark_has_passed_its_day(inboxes, warehouse):
+    table = warehouse.table("unmatched")
+    unmatched_flow(deliver(inboxes, ([(1, 27), (2, 28), (3, 40), (4, 100)], [(9, 100)])), table, "flow")
+    assert_same_rows(table.read(), [(1, at(27))])
+    unmatched_flow(deliver(inboxes, ([(5, 150)], [(3, 64), (9, 150)])), table, "flow")
+    assert_same_rows(table.read(), [(1, at(27)), (2, at(28))])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -11,12 +13,19 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siltflow.jobs.archive import SCHEMAS
+from siltflow.runtime.files import Location
 from siltflow.sources.base import ParquetSource
-from siltflow.storage.files import Location
+from siltflow.sources.landing import LandingZone
+
+# No table passes a size check, so that small inputs take the sampled, salted and sliced paths.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# The clocks of this zone change to summer time on 2025-03-09.
+AWAY_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
 def at(hours: float = 0, **more: float) -> datetime:
@@ -48,7 +57,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
     wanted = tuples(expected) if isinstance(expected, DataFrame | pa.Table) else expected
     found, wanted = sorted(tuples(actual), key=_sort_key), sorted(wanted, key=_sort_key)
     if found != wanted:
-        assert found == [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in wanted]
+        assert found == [tuple(map(_nearly, row)) for row in wanted]
+
+
+def _nearly(value: object) -> object:
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
 def run_sql(archive: str, statement: str) -> pa.Table:
@@ -65,6 +78,12 @@ def assert_matches_sql(actual: DataFrame, archive: str, statement: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -89,6 +108,14 @@ class Inbox(ParquetSource):
         return self.read_stream()
 
 
+def land_file(landing: LandingZone, feed: str, batch_no: int, *lines: str | dict, name: str | None = None) -> Path:
+    """Put one file into a batch folder, as a sender would."""
+    path = Path(landing.batch_folder(feed, batch_no).path, name or f"{uuid.uuid4().hex}.json")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines).encode())
+    return path
+
+
 def forget_last_commit(checkpoint: Location) -> None:
     """Leave a flow as if it had crashed after writing its last micro-batch but before noting that."""
     commits = Path(checkpoint.path, "commits")
