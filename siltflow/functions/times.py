@@ -25,8 +25,11 @@ def read_time_sql(column: str) -> str:
     """
     text = f"CAST({column} AS STRING)"
     marked_as_utc = f"concat(trim({text}), substr('yyyy-mm-ddT00:00:00', length(trim({text})) + 1), 'Z')"
+    # What a cast takes of these is exactly yyyy-mm-ddThh:mm:ss. Nearly all text is, and is spared the pattern.
+    usual_form = f"""octet_length({text}) = 19 AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = 'T'
+        AND substr({text}, 17, 1) = ':' AND contains('0123456789', substr({text}, 19))"""
     return rf"""CASE
-        WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z'
+        WHEN {usual_form} OR {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z'
             THEN try_cast(if(current_timezone() IN ('UTC', 'Etc/UTC', 'GMT'), {text}, {marked_as_utc}) AS TIMESTAMP)
         WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_ZONE} *\z'
             THEN try_cast(regexp_replace({text}, r'([T ]\d\d:\d\d)([Z+-])', '$1:00$2') AS TIMESTAMP)

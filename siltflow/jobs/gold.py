@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siltflow.jobs.archive import WAVES, Archive, in_wave
 from siltflow.operators.expectations import violations
+from siltflow.operators.sizes import in_full_files
 from siltflow.shop.feeds import ORDERS
 from siltflow.shop.incremental import (
     daily_metrics_with_orders_before,
@@ -75,7 +76,7 @@ def replay_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     archive.refreshed("gold_orders_by_date")
     metrics, quarantine = archive.warehouse.table("gold_orders_by_date"), archive.warehouse.table("orders_quarantine")
-    quarantine.append(violations(archive.bronze(ORDERS), ORDER_RULES))
+    quarantine.append(in_full_files(violations(archive.bronze(ORDERS), ORDER_RULES)))
     regained = reportable_orders(silver_orders(with_mended_flag(quarantine.read())))
     merge_daily_metrics(metrics, regained, Step("quarantine", quarantine.version()))
     return daily_metrics_with_orders_before(metrics)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siltflow.jobs.archive import Archive
 from siltflow.operators.expectations import Expectation, ExpectationFailed, violations
 from siltflow.operators.profiles import tagged_union
+from siltflow.operators.sizes import in_full_files
 from siltflow.runtime.session import side_by_side
 from siltflow.shop.feeds import ORDERS, STATUS
 from siltflow.shop.orders import ORDER_RULES, STRICT_RULE
@@ -53,7 +54,7 @@ def quarantine_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quarantine(feed: str, rules: tuple[Expectation, ...], checked: str) -> DataFrame:
         table = warehouse.table(f"{feed}_quarantine")
-        table.append(violations(archive.bronze(feed), rules))
+        table.append(in_full_files(violations(archive.bronze(feed), rules)))
         value = F.col(checked).alias("checked_value")
         return table.read().select("order_id", "batch_no", "source_file", value, "violated", "dropped")
 

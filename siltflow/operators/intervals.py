@@ -84,12 +84,13 @@ def _unmatched(
     The window covers the end of one period and the beginning of the next, so the first and the last
     time of each period tell all there is to know about ``others``.
     """
-    spans = others.groupBy(interval.key, period_number(other_time, interval.within).alias(_PERIOD)).agg(
-        F.min(other_time).alias("_first"), F.max(other_time).alias("_last")
+    period = F.col(_PERIOD)
+    spans = (
+        others.groupBy(interval.key, period_number(other_time, interval.within).alias(_PERIOD))
+        .agg(F.min(other_time).alias("_first"), F.max(other_time).alias("_last"))
+        .withColumn(_PERIOD, F.explode(F.array(period - 1, period)))
     )
     overlaps = (F.col("_last") >= start) & (F.col("_first") <= shifted(start, interval.within))
     hot = hot or HotKeys(rows, [interval.key])
-    for ahead in (0, 1):
-        rows = rows.withColumn(_PERIOD, period_number(start, interval.within) + ahead)
-        rows = join_lookup(rows, spans, [interval.key, _PERIOD], "left_anti", where=overlaps, hot=hot)
-    return rows.drop(_PERIOD)
+    windows = rows.withColumn(_PERIOD, period_number(start, interval.within))
+    return join_lookup(windows, spans, [interval.key, _PERIOD], "left_anti", where=overlaps, hot=hot).drop(_PERIOD)

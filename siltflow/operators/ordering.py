@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltflow.operators.skew import HOT_FROM_SAMPLES, summarize_hot_keys, with_hot_summary
+from siltflow.operators.skew import SAMPLES_PER_PART, sample_hot_keys
 from siltflow.runtime.scratch import checkpointed
 from siltflow.runtime.session import shuffle_partitions
 
@@ -29,33 +30,51 @@ def distinct_with_next(rows: DataFrame, keys: Sequence[str], order_by: Sequence[
     Sampled rows of a hot key cut it into slices, told apart by ``SLICE``, that different tasks sort. A
     slice ends just before a cut, so the cut is what follows its last row and no slice needs another.
     """
-    position = F.struct(*order_by)
-    cuts = summarize_hot_keys(rows, keys, F.sort_array(F.collect_list(position)).alias("_cuts"))
-    if cuts is None:
-        sliced, slice_keys, most_copies = rows, [*keys], 0
-    else:
-        counts = cuts.select(F.size("_cuts"), F.size("_cuts") - F.size(F.array_distinct("_cuts"))).collect()
-        most_cuts, most_copies = map(max, zip(*counts))
-        sliced, slice_keys = _sliced(with_hot_summary(rows, cuts, keys), position, most_cuts), [*keys, SLICE]
+    key, position = F.struct(*keys), F.struct(*order_by)
+    point = F.struct(key.alias("key"), position.alias("position"))
+    cuts = _sample_cuts(rows, keys, point)
+    sliced, slice_keys = (_sliced(rows, point, cuts), [*keys, SLICE]) if cuts else (rows, [*keys])
 
     # One shuffle serves the aggregate and the window, unless a mass of copies must be collapsed first.
-    if most_copies < HOT_FROM_SAMPLES:
+    if not (cuts and cuts.some_coincide):
         sliced = sliced.repartition(*slice_keys)
     distinct = sliced.groupBy(*slice_keys, *order_by).agg(F.lit(None).alias(NEXT), *aggregates)
     linked = distinct.withColumn(NEXT, F.lead(position).over(Window.partitionBy(*slice_keys).orderBy(*order_by)))
-    if cuts is None:
+    if not cuts:
         return linked.withColumn(SLICE, F.lit(0))
-    following = F.coalesce(NEXT, F.get("_cuts", F.col(SLICE)))
-    return with_hot_summary(linked, cuts, keys).withColumn(NEXT, following).drop("_cuts")
+    end_of_slice = F.get(cuts.points, F.col(SLICE))
+    return linked.withColumn(NEXT, F.coalesce(NEXT, F.when(end_of_slice["key"] == key, end_of_slice["position"])))
 
 
-def _sliced(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+class _Cuts(NamedTuple):
+    """Rows of the hot keys, as a constant sorted array of ``size`` points, a few per shuffle partition."""
+
+    points: Column
+    size: int
+    some_coincide: bool
+
+
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], point: Column) -> _Cuts | None:
+    evenly_spaced = F.filter(F.sort_array(F.collect_list(point)), lambda _, index: (index + 1) % SAMPLES_PER_PART == 0)
+    hot = sample_hot_keys(rows, keys, evenly_spaced.alias("points"))
+    if hot is None:
+        return None
+    merged = hot.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
+    found = merged.toArrow()
+    points = found["points"][0].values
+    if not len(points):
+        return None
+    constant = rows.sparkSession.createDataFrame(found, merged.schema).scalar()
+    return _Cuts(constant, len(points), any(first == second for first, second in pairwise(points)))
+
+
+def _sliced(rows: DataFrame, point: Column, cuts: _Cuts) -> DataFrame:
     """Count the cuts at or before each row by binary search, one projection per step."""
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        passed = F.get("_cuts", F.col(SLICE) + ((1 << bit) - 1)) <= position
+    rows = rows.withColumns({"_point": point, SLICE: F.lit(0)})
+    for bit in reversed(range(cuts.size.bit_length())):
+        passed = F.get(cuts.points, F.col(SLICE) + ((1 << bit) - 1)) <= F.col("_point")
         rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 1 << bit).otherwise(0))
-    return rows.drop("_cuts")
+    return rows.drop("_point")
 
 
 def sorted_and_numbered(rows: DataFrame, order_by: Sequence[str], number: str) -> DataFrame:

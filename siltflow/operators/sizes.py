@@ -1,4 +1,4 @@
-"""Size checks that decide whether rows may be broadcast or fetched."""
+"""Size checks that decide whether rows may be broadcast or fetched, and the size of written files."""
 
 from __future__ import annotations
 
@@ -27,6 +27,11 @@ def pinned_if_few(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return rows if head.num_rows > max_rows else rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Regroup a thin selection from a large table, which would otherwise be written as a tiny file per task."""
+    return rows if is_small(rows) else rows.hint("rebalance")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema.toNullable()])

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,40 +16,30 @@ from siltflow.runtime.session import shuffle_partitions
 # derived from it and broadcast.
 _SAMPLES_PER_PARTITION = 32
 # A key is hot from half a partition's fair share of the rows, and is split into parts of a quarter.
-HOT_FROM_SAMPLES = _SAMPLES_PER_PARTITION // 2
-_SAMPLES_PER_SALT = _SAMPLES_PER_PARTITION // 4
+_HOT_FROM_SAMPLES = _SAMPLES_PER_PARTITION // 2
+SAMPLES_PER_PART = _SAMPLES_PER_PARTITION // 4
 # Below this share of the broadcast limit, one task is done with a table sooner than it can be sampled.
 _TOO_SMALL_TO_SPLIT = 0.4
 
 _SALTS = "_salts"
 
 
-def summarize_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
-    """One literal row per hot key, with ``summary`` aggregated over its sampled rows.
+def sample_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
+    """One row per hot key, with ``summary`` aggregated over its sampled rows. Null is a key like any other.
 
-    Gives None when there is nothing to split. The sample only steers how rows are spread over
-    tasks; no result depends on it. Null is a key like any other.
+    Gives None for rows that cannot or need not be split. The sample only steers how rows are spread over
+    tasks; no result depends on it.
     """
     if rows.isStreaming or is_small(rows, _TOO_SMALL_TO_SPLIT):
         return None
-    spark = rows.sparkSession
-    sample_size = _SAMPLES_PER_PARTITION * shuffle_partitions(spark)
-    hot = (
+    sample_size = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return (
         rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
         .groupBy(*keys)
         .agg(summary, F.count("*").alias("_samples"))
-        .where(F.col("_samples") >= HOT_FROM_SAMPLES)
+        .where(F.col("_samples") >= _HOT_FROM_SAMPLES)
         .drop("_samples")
     )
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
-
-
-def with_hot_summary(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the column made by :func:`summarize_hot_keys`; it is null for keys that are not hot."""
-    twins = {key: f"_hot_{key}" for key in keys}
-    same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])
-    return rows.join(F.broadcast(hot.withColumnsRenamed(twins)), same_key, "left").drop(*twins.values())
 
 
 class HotKeys:
@@ -68,11 +57,17 @@ class HotKeys:
     @cached_property
     def salts(self) -> DataFrame | None:
         """The hot keys and how many salts each gets, or None if there are none."""
-        needed = F.ceil(F.count("*") / _SAMPLES_PER_SALT).cast("int").alias(_SALTS)
+        needed = F.ceil(F.count("*") / SAMPLES_PER_PART).cast("int").alias(_SALTS)
         if self._spread_by is None:
-            return summarize_hot_keys(self._rows, self._keys, needed)
-        cells = summarize_hot_keys(self._rows.withColumn("_spread", self._spread_by), [*self._keys, "_spread"], needed)
-        return None if cells is None else cells.groupBy(*self._keys).agg(F.max(_SALTS).alias(_SALTS))
+            hot = sample_hot_keys(self._rows, self._keys, needed)
+        else:
+            cells = sample_hot_keys(self._rows.withColumn("_spread", self._spread_by), [*self._keys, "_spread"], needed)
+            hot = None if cells is None else cells.groupBy(*self._keys).agg(F.max(_SALTS).alias(_SALTS))
+        if hot is None:
+            return None
+        # Both sides of a join must see the very same salts, so they become literal rows.
+        found = hot.toArrow()
+        return hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
     @property
     def key_schema(self) -> StructType:
@@ -92,9 +87,13 @@ def add_salt(side: DataFrame, other_side: DataFrame, salts: DataFrame, salt: str
     The salt comes from the input partition. That parts even exact copies, and unlike a random salt
     it comes out the same when a lost task is run again.
     """
-    keys, count = salts.drop(_SALTS).columns, F.coalesce(_SALTS, F.lit(1))
+    twins = {key: f"_hot_{key}" for key in salts.drop(_SALTS).columns}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    count = F.coalesce(_SALTS, F.lit(1))
+
+    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
+        joined = rows.join(F.broadcast(salts.withColumnsRenamed(twins)), same_key, "left")
+        return joined.withColumn(salt, value).drop(_SALTS, *twins.values())
+
     one_salt, every_salt = F.pmod(F.spark_partition_id(), count), F.explode(F.sequence(F.lit(0), count - 1))
-    return (
-        with_hot_summary(side, salts, keys).withColumn(salt, one_salt).drop(_SALTS),
-        with_hot_summary(other_side, salts, keys).withColumn(salt, every_salt).drop(_SALTS),
-    )
+    return with_salt(side, one_salt), with_salt(other_side, every_salt)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from siltflow.operators.changes import DELETED, SEQUENCE, START_AT, ChangeFeed, fill_from_earlier, revised_versions
 from siltflow.operators.latest import greatest_row
+from siltflow.operators.sizes import in_full_files
 from siltflow.runtime.session import side_by_side
 from siltflow.storage.streaming_tables import SET_ASIDE
 from siltflow.storage.tables import Step, Table
@@ -38,7 +39,9 @@ def merge_partial_updates(table: Table, changes: DataFrame, feed: ChangeFeed, st
     """
     winners, slot = table.side_table("winners"), [*feed.keys, SEQUENCE]
     fold_into(winners, feed.log(changes), slot, greatest_row(DELETED, *feed.values(changes)), step)
-    return table.upsert(fill_from_earlier(winners.stored_for(changes, feed.keys), feed.keys), feed.keys, step)
+    if winners.dwarfs(changes):
+        return table.upsert(fill_from_earlier(winners.stored_for(changes, feed.keys), feed.keys), feed.keys, step)
+    return table.replace(fill_from_earlier(winners.stored(), feed.keys), step)
 
 
 def change_flow(changes: DataFrame, table: Table, flow: str, feed: ChangeFeed, merge: ChangeMerge) -> FlowResult:
@@ -52,7 +55,7 @@ def change_flow(changes: DataFrame, table: Table, flow: str, feed: ChangeFeed, m
         written, _ = side_by_side(
             new.sparkSession,
             lambda: merge(table, new, feed, step),
-            lambda: unusable.append(new.where(~feed.usable), step),
+            lambda: unusable.append(in_full_files(new.where(~feed.usable)), step),
         )
         return written
 

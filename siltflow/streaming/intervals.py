@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.times import duration_text, micros, shifted
 from siltflow.operators.intervals import Interval, hot_keys_of_sides, unmatched_left
+from siltflow.operators.sizes import in_full_files
 from siltflow.operators.skew import HotKeys, add_salt
 from siltflow.runtime.scratch import staged
 from siltflow.runtime.session import side_by_side
@@ -146,10 +146,10 @@ def _waiting_flow(
         written, _ = side_by_side(
             pool.sparkSession,
             lambda: table.append(decide(lefts, rights, left_released), step),
-            partial(too_late.append, pool.where(late).drop(_NEW), step),
+            lambda: too_late.append(in_full_files(pool.where(late).drop(_NEW)), step),
         )
         # Written last, so that a replay after a crash starts from the same waiting rows.
-        waiting.replace(timely.where(still_waiting).drop(_NEW), step)
+        waiting.replace(in_full_files(timely.where(still_waiting).drop(_NEW)), step)
         return written
 
     def take_in(new: DataFrame, step: Step | None) -> int:

@@ -1,3 +1,6 @@
+import random
+import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -29,6 +32,25 @@ def test_iso_text_is_read_as_utc_and_all_else_as_null(spark, zone):
         assert dict(tuples(texts.select("text", read_time("text")))) == expected
 
 
+def test_text_close_to_the_usual_form_is_read_only_if_it_is_iso(spark):
+    usual, draw = "2025-03-04T05:06:07", random.Random(0)
+    texts = {" 2025-3-04T05:06:07", "12025-3-04T05:06:07", "          T05:06:07", "2025-03-04T5:6:7:08"}
+    for _ in range(5000):
+        letters = list(usual)
+        del letters[draw.randrange(19)]
+        letters.insert(draw.randrange(19), draw.choice("019 -+:.TZé"))
+        texts.add("".join(letters))
+
+    iso_forms = ["0000-00-00T00:00:00", "0000-00-00 00:00:00", "0000-00-00T00:00+00", "0000-00-00T00:00-00"]
+
+    def strictly_read(text):
+        with suppress(ValueError):
+            return datetime.fromisoformat(text) if re.sub(r"\d", "0", text) in iso_forms else None
+
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    assert dict(tuples(rows.select("text", read_time("text")))) == {text: strictly_read(text) for text in texts}
+
+
 def test_dates_turn_at_utc_midnight_also_before_1970(spark, away_from_utc):
     times = frame(spark, "time timestamp", [(at(microseconds=-1),), (at(),), (datetime(1969, 12, 31, 23),)])
     assert tuples(times.select(utc_date("time"))) == [(date(2025, 3, 7),), (date(2025, 3, 8),), (date(1969, 12, 31),)]
