@@ -92,7 +92,7 @@ def _with_only_object(lines: DataFrame, line: str, record_type: T.DataType) -> D
 
 def is_blank(line: str) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.col(line).rlike(r"^[ \t]*\z")
+    return ~F.col(line).startswith("{") & F.col(line).rlike(r"^[ \t]*\z")
 
 
 def kind_of(value: Column) -> Column:

@@ -19,13 +19,19 @@ _LINE_END = {"lineSep": "\n"}
 _COMMIT_SIZE = {"maxBytesPerTrigger": str(2**40)}
 
 
+def _folder_name(path: Column, levels_up: int) -> Column:
+    """Spark works this out for every line of a file, so it makes do without a pattern."""
+    return F.substring_index(F.substring_index(path, "/", -1 - levels_up), "/", 1)
+
+
 def _feed_of(path: Column) -> Column:
-    return F.nullif(F.regexp_extract(path, "/([^/]+)/batch_-?[0-9]+/[^/]*$", 1), F.lit("")).alias("feed")
+    """The folder above a file's batch folder or, for a file outside any batch, its own folder."""
+    return F.when(_batch_of(path).isNull(), _folder_name(path, 1)).otherwise(_folder_name(path, 2)).alias("feed")
 
 
 def _batch_of(path: Column) -> Column:
-    number = F.regexp_extract(path, "/batch_(-?[0-9]+)/[^/]*$", 1)
-    return F.nullif(number, F.lit("")).try_cast("int").alias("batch_no")
+    folder = _folder_name(path, 1)
+    return F.when(folder.startswith("batch_"), F.substring_index(folder, "_", -1)).try_cast("int").alias("batch_no")
 
 
 def _decoded(name: Column) -> Column:

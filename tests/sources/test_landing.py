@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, frame, land_file
@@ -33,4 +35,5 @@ def test_the_inventory_counts_files_line_feeds_and_bytes(landing):
     land_file(landing, "notes", 1, "x")
     land_file(landing, "notes", 1, "a marker, not data", name="_SUCCESS")
     land_file(landing, "other", 12, "yz")
-    assert_same_rows(landing.inventory(), [("notes", 1, 2, 4, 10), ("other", 12, 1, 1, 3)])
+    Path(landing.root.path, "other", "outside any batch.json").write_text("{}\n")
+    assert_same_rows(landing.inventory(), [("notes", 1, 2, 4, 10), ("other", 12, 1, 1, 3), ("other", None, 1, 1, 3)])
