@@ -24,6 +24,7 @@ from siltflow.jobs import (
     streams,
 )
 from siltflow.jobs.archive import WAVES, Archive
+from siltflow.plans.addons import ADDONS
 from siltflow.plans.medallion import CORRELATION, medallion
 from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.run_log import newest_events, read_events
@@ -32,6 +33,7 @@ from siltflow.runtime.session import build_session
 from siltflow.shop.countries import COUNTRIES
 from siltflow.sources.base import CatalogTable
 from siltflow.sources.landing import LandingZone
+from siltflow.storage.tables import Table
 from siltflow.storage.warehouse import UnknownDataset, Warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -86,7 +88,12 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set columns in the rows of a stored table that meet a condition."""
     assignments = {column: F.expr(value) for column, value in options.set}
-    Warehouse(spark, options.warehouse).table(options.table).update(F.expr(options.where), assignments)
+    _rewritable_table(spark, options).update(F.expr(options.where), assignments)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table that many small merges have built, so that it is quicker to read."""
+    _rewritable_table(spark, options).compact()
 
 
 def datasets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,11 +129,20 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _rewritable_table(spark: SparkSession, options: argparse.Namespace) -> Table:
+    table = Warehouse(spark, options.warehouse).source(options.table)
+    if not isinstance(table, Table):
+        raise SystemExit(f"siltflow: {options.table} is only ever appended to; rebuild it instead")
+    return table
+
+
 def _pipeline(spark: SparkSession, options: argparse.Namespace) -> Pipeline:
     landing = LandingZone(spark, options.landing)
     if options.definitions:
-        return sql_pipeline(read_definitions(options.definitions), landing)
-    return medallion(landing, options.strict)
+        pipeline = sql_pipeline(read_definitions(options.definitions), landing)
+    else:
+        pipeline = medallion(landing, options.strict)
+    return pipeline.extended(*(dataset for group in options.add for dataset in ADDONS[group]))
 
 
 def _hand_over(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -158,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=TABLE",
         help="read the input NAME from a table of Spark's catalog, such as ref_countries=main.lookups.countries",
     )
+    pipeline.add_argument("--add", action="append", default=[], choices=ADDONS, help="include these optional datasets")
     flavour = pipeline.add_mutually_exclusive_group()
     flavour.add_argument("--strict", action="store_true", help="turn on the fail rule of orders_strict_validation")
     flavour.add_argument(
@@ -200,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     updating.add_argument("--set", action="append", required=True, type=_name_and_value, metavar="COLUMN=EXPRESSION")
     updating.add_argument("--where", required=True, metavar="CONDITION")
 
+    add(compact, warehouse).add_argument("table")
     add(datasets, warehouse, result)
     add(log, warehouse, result)
     add(files, landing, result)

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltflow.plans.addons import LIVE_TABLES, QUARANTINES
 from siltflow.plans.medallion import medallion
 from siltflow.plans.refresh import Pipeline
 from siltflow.plans.run_log import EVENT_SCHEMA
@@ -54,7 +55,8 @@ def in_wave(wave: int | None) -> Column:
 class Archive:
     """The archived tables, and a landing zone and a warehouse to replay them into.
 
-    Unless a ``landing`` zone is given, both are new and lie in the shared folder.
+    The warehouse is new and lies in the shared folder, where it stays for results to be read from. So does
+    the landing zone unless one is given; using the archive in a ``with`` block removes it at the end.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing: LandingZone | None = None):
@@ -62,6 +64,12 @@ class Archive:
         self._folder = Location(spark, folder)
         self._landing = landing
 
+    def __enter__(self) -> Archive:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._copies.discard()
+
     def source(self, table: str) -> ParquetSource:
         return ParquetSource(self._folder / f"{table}.parquet", SCHEMAS[table])
 
@@ -91,9 +99,14 @@ class Archive:
     def workspace(self) -> Location:
         return new_workspace(self.spark)
 
+    @property
+    def _copies(self) -> Location:
+        """Where this object puts the copies of archived rows that it replays."""
+        return self.workspace / "copies"
+
     @cached_property
     def landing(self) -> LandingZone:
-        return self._landing or LandingZone(self.spark, (self.workspace / "landing").path)
+        return self._landing or LandingZone(self.spark, (self._copies / "landing").path)
 
     @cached_property
     def pipeline(self) -> Pipeline:
@@ -110,11 +123,25 @@ class Archive:
         warehouse.attach(COUNTRIES, self.source(COUNTRIES))
         return warehouse
 
+    def alter(self, dataset: str, **changes) -> None:
+        """Change the definition of one of the pipeline's datasets."""
+        self.pipeline = self.pipeline.altered(dataset, **changes)
+
     def refreshed(self, *datasets: str) -> DataFrame:
-        """Refresh these datasets of the pipeline, and read the last of them back from storage."""
-        self.pipeline.only(*datasets).refresh(self.warehouse)
+        """Refresh these datasets of the pipeline or its add-ons, and read the last of them back from storage."""
+        self.pipeline.extended(*LIVE_TABLES, *QUARANTINES).only(*datasets).refresh(self.warehouse)
         return self.warehouse.read(datasets[-1])
 
+    def refreshed_in_waves(self, dataset: str, **upstream: DataFrame) -> DataFrame:
+        """Let the rows of the named upstream tables arrive in ``WAVES``, and refresh a dataset after each."""
+        with self:
+            replays = [self.replay(name, rows) for name, rows in upstream.items()]
+            for wave in WAVES:
+                for replay in replays:
+                    replay.release(wave)
+                result = self.refreshed(dataset)
+        return result
+
     def store_countries(self) -> Table:
         """Save the lookup as a table of the warehouse, replacing any earlier one."""
         table = self.warehouse.table(COUNTRIES)
@@ -135,6 +162,6 @@ class Archive:
         """Let ``rows`` stand in for the upstream table ``name`` as they are released, by default in ``WAVES``."""
         if delivery is None:
             delivery = F.when(is_history(), HISTORY).otherwise(NEW_ARRIVALS)
-        replay = Replay(self.workspace / "replays" / name, rows, delivery)
+        replay = Replay(self._copies / name, rows, delivery)
         self.warehouse.attach(name, replay)
         return replay

@@ -8,32 +8,27 @@ from siltflow.jobs.archive import WAVES, Archive, in_wave, is_history
 from siltflow.operators.changes import column_history, net_changes, version_changes
 from siltflow.shop.customers import CUSTOMER_FEED
 from siltflow.shop.feeds import STATUS
-from siltflow.shop.statuses import MILESTONES, status_history, typed_statuses
-from siltflow.streaming.changes import change_flow, merge_current, merge_history, merge_partial_updates
-
-
-def _customers_in_waves(archive: Archive, dataset: str, **changed_definition) -> DataFrame:
-    pipeline = archive.pipeline.altered(dataset, **changed_definition).only(dataset)
-    changes = archive.replay("customers_cdc_bronze", archive.changes())
-    for wave in WAVES:
-        changes.release(wave)
-        pipeline.refresh(archive.warehouse)
-    return archive.warehouse.read(dataset)
+from siltflow.shop.statuses import status_history, typed_statuses
+from siltflow.streaming.changes import merge_history, merge_partial_updates
 
 
 def customers_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream two deliveries of customer changes into the table of current customers."""
-    return _customers_in_waves(Archive(spark, data_dir), "customers_scd1")
+    archive = Archive(spark, data_dir)
+    return archive.refreshed_in_waves("customers_scd1", customers_cdc_bronze=archive.changes())
 
 
 def customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream two deliveries of customer changes into the history, where late changes split stored versions."""
-    return _customers_in_waves(Archive(spark, data_dir), "customers_scd2")
+    archive = Archive(spark, data_dir)
+    return archive.refreshed_in_waves("customers_scd2", customers_cdc_bronze=archive.changes())
 
 
 def customers_scd1_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep current customers from a feed in which a null field means "unchanged"."""
-    return _customers_in_waves(Archive(spark, data_dir), "customers_scd1", merge=merge_partial_updates)
+    archive = Archive(spark, data_dir)
+    archive.alter("customers_scd1", merge=merge_partial_updates)
+    return archive.refreshed_in_waves("customers_scd1", customers_cdc_bronze=archive.changes())
 
 
 def customers_scd1_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +53,7 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_milestones_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert two deliveries of status events by order and status, keeping the latest report of each."""
     archive = Archive(spark, data_dir)
-    reports = archive.replay("status_reports", typed_statuses(archive.bronze(STATUS)))
-    table = archive.warehouse.table("order_milestones")
-    for wave in WAVES:
-        reports.release(wave)
-        change_flow(reports.read_stream(), table, "milestones", MILESTONES, merge_current)
-    return table.read()
+    return archive.refreshed_in_waves("order_milestones", status_bronze=typed_statuses(archive.bronze(STATUS)))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

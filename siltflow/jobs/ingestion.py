@@ -41,12 +41,11 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingested_in_waves(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    archive = Archive(spark, data_dir)
-    bronze = archive.pipeline.only(f"{feed}_bronze")
-    for wave in WAVES:
-        archive.land_lines(feed, wave)
-        bronze.refresh(archive.warehouse)
-    return archive.warehouse.read(f"{feed}_bronze")
+    with Archive(spark, data_dir) as archive:
+        for wave in WAVES:
+            archive.land_lines(feed, wave)
+            bronze = archive.refreshed(f"{feed}_bronze")
+    return bronze
 
 
 def orders_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +28,18 @@ from siltflow.streaming.changes import merge_history
 _log = logging.getLogger(__name__)
 
 
-def _with_everything_landed(spark: SparkSession, data_dir: str) -> Archive:
-    archive = Archive(spark, data_dir)
-    archive.store_countries()
-    archive.land_records()
-    return archive
+@contextmanager
+def _everything_landed(spark: SparkSession, data_dir: str) -> Iterator[Archive]:
+    with Archive(spark, data_dir) as archive:
+        archive.store_countries()
+        archive.land_records()
+        yield archive
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all three feeds and refresh once. Gives each stored dataset's layer, kind and row count."""
-    archive = _with_everything_landed(spark, data_dir)
-    archive.pipeline.refresh(archive.warehouse)
+    with _everything_landed(spark, data_dir) as archive:
+        archive.pipeline.refresh(archive.warehouse)
     return archive.warehouse.overview().drop("comment")
 
 
@@ -45,15 +48,15 @@ def medallion_second_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The order-status join is maintained but not reported, as its count depends on which rows were late.
     """
-    archive = Archive(spark, data_dir)
-    archive.store_countries()
-    counts = archive.warehouse.table("row_counts")
     deliveries = {"rows_first": HISTORY, "rows_second": NEW_ARRIVALS, "rows_idle": None}
-    for label, wave in deliveries.items():
-        if wave is not None:
-            archive.land_records(wave=wave)
-        archive.pipeline.refresh(archive.warehouse, skip_unchanged=True)
-        counts.append(archive.warehouse.overview().select("dataset", F.lit(label).alias("refresh"), "row_count"))
+    with Archive(spark, data_dir) as archive:
+        archive.store_countries()
+        counts = archive.warehouse.table("row_counts")
+        for label, wave in deliveries.items():
+            if wave is not None:
+                archive.land_records(wave=wave)
+            archive.pipeline.refresh(archive.warehouse, skip_unchanged=True)
+            counts.append(archive.warehouse.overview().select("dataset", F.lit(label).alias("refresh"), "row_count"))
     reported = counts.read().where(F.col("dataset") != "order_status_events_streaming")
     return reported.groupBy("dataset").pivot("refresh", list(deliveries)).sum("row_count")
 
@@ -63,23 +66,23 @@ def medallion_sql_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only orders are landed. The silver statuses and the customer changes are taken as existing tables.
     """
-    archive = Archive(spark, data_dir)
-    archive.land_records([ORDERS])
-    left_out = ("status_bronze", "status_silver", "customers_cdc_bronze", "orders_strict_validation")
-    definitions = {name: text for name, text in read_definitions().items() if name not in left_out}
-    sql_pipeline(definitions, archive.landing).refresh(archive.warehouse)
+    with Archive(spark, data_dir) as archive:
+        archive.land_records([ORDERS])
+        left_out = ("status_bronze", "status_silver", "customers_cdc_bronze", "orders_strict_validation")
+        definitions = {name: text for name, text in read_definitions().items() if name not in left_out}
+        sql_pipeline(definitions, archive.landing).refresh(archive.warehouse)
     return archive.warehouse.overview().select("dataset", "row_count")
 
 
 def medallion_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load orders, correct the lookup, and rebuild from the files. Gives the stored values per country."""
-    archive = Archive(spark, data_dir)
-    countries = archive.store_countries()
-    archive.land_records([ORDERS])
-    order_tables = archive.pipeline.only("orders_bronze", "orders_silver", "orders_enriched_silver")
-    order_tables.refresh(archive.warehouse)
-    apply_capital_updates(countries, archive.read("country_updates"))
-    order_tables.refresh(archive.warehouse, rebuild=["orders_bronze"])
+    with Archive(spark, data_dir) as archive:
+        countries = archive.store_countries()
+        archive.land_records([ORDERS])
+        order_tables = archive.pipeline.only("orders_bronze", "orders_silver", "orders_enriched_silver")
+        order_tables.refresh(archive.warehouse)
+        apply_capital_updates(countries, archive.read("country_updates"))
+        order_tables.refresh(archive.warehouse, rebuild=["orders_bronze"])
     enriched = archive.warehouse.read("orders_enriched_silver")
     return enriched.groupBy("country_code", "country_name", "capital").agg(F.count("*").alias("row_count"))
 
@@ -103,12 +106,12 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The silver orders fail with some of their files written. The customer history stops after its merge,
     before its flow has noted that. Appended tables are counted per landing batch, the others whole.
     """
-    archive = _with_everything_landed(spark, data_dir)
-    warehouse = archive.warehouse
-    tripwire = Expectation("recovery_drill", f"batch_no <= {LAST_BATCH_OF_HISTORY}", FAIL)
-    doomed = archive.pipeline.altered("orders_silver", rules=(*ORDER_RULES, tripwire))
-    _attempt(doomed.altered("customers_scd2", merge=_merge_and_stop), archive)
-    archive.pipeline.refresh(warehouse)
+    with _everything_landed(spark, data_dir) as archive:
+        warehouse = archive.warehouse
+        tripwire = Expectation("recovery_drill", f"batch_no <= {LAST_BATCH_OF_HISTORY}", FAIL)
+        doomed = archive.pipeline.altered("orders_silver", rules=(*ORDER_RULES, tripwire))
+        _attempt(doomed.altered("customers_scd2", merge=_merge_and_stop), archive)
+        archive.pipeline.refresh(warehouse)
 
     appended = [
         *("orders_bronze", "status_bronze", "customers_cdc_bronze"),
@@ -123,27 +126,26 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh with the strict rule on, then load its table without. Gives the log's newest 100 events."""
-    archive = _with_everything_landed(spark, data_dir)
-    _attempt(medallion(archive.landing, strict=True), archive)
-    archive.refreshed("orders_strict_validation")
+    with _everything_landed(spark, data_dir) as archive:
+        _attempt(medallion(archive.landing, strict=True), archive)
+        archive.refreshed("orders_strict_validation")
     return newest_events(read_events(archive.warehouse)).withColumn("expectations", F.to_json("expectations"))
 
 
 def files_to_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take dirty order files through bronze and silver to the stored daily metrics."""
-    archive = Archive(spark, data_dir)
-    archive.land_lines(ORDERS)
-    return archive.refreshed("orders_bronze", "orders_silver", "gold_orders_by_date")
+    with Archive(spark, data_dir) as archive:
+        archive.land_lines(ORDERS)
+        return archive.refreshed("orders_bronze", "orders_silver", "gold_orders_by_date")
 
 
 def files_to_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take two deliveries of dirty change files to both customer dimensions. Gives the history."""
-    archive = Archive(spark, data_dir)
-    customer_tables = archive.pipeline.only("customers_cdc_bronze", "customers_scd1", "customers_scd2")
-    for wave in WAVES:
-        archive.land_lines(CUSTOMERS, wave)
-        customer_tables.refresh(archive.warehouse)
-    return archive.warehouse.read("customers_scd2")
+    with Archive(spark, data_dir) as archive:
+        for wave in WAVES:
+            archive.land_lines(CUSTOMERS, wave)
+            history = archive.refreshed("customers_cdc_bronze", "customers_scd1", "customers_scd2")
+    return history
 
 
 def _capitals_around_an_update(archive: Archive) -> dict[str, DataFrame]:
@@ -169,8 +171,8 @@ def stale_vs_fresh_capital(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The streaming table keeps the capital that an order arrived with; the materialized view has the new one.
     """
-    archive = Archive(spark, data_dir)
-    both = tagged_union(_capitals_around_an_update(archive), "dataset")
+    with Archive(spark, data_dir) as archive:
+        both = tagged_union(_capitals_around_an_update(archive), "dataset")
     updated = archive.read("country_updates").select("country_code")
     return join_lookup(both, updated, ["country_code"], "left_semi").orderBy("order_id", "dataset")
 
@@ -180,5 +182,6 @@ def capital_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It tells how far the streaming table has drifted, and so whether a repair or a rebuild is due.
     """
-    views = _capitals_around_an_update(Archive(spark, data_dir))
+    with Archive(spark, data_dir) as archive:
+        views = _capitals_around_an_update(archive)
     return differing_rows({f"{kind.lower()}_rows": rows.drop("order_id") for kind, rows in views.items()})

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.jobs.archive import Archive
-from siltflow.operators.expectations import Expectation, ExpectationFailed, violations
+from siltflow.operators.expectations import ExpectationFailed
 from siltflow.operators.profiles import tagged_union
-from siltflow.operators.sizes import in_full_files
-from siltflow.runtime.session import side_by_side
-from siltflow.shop.feeds import ORDERS, STATUS
-from siltflow.shop.orders import ORDER_RULES, STRICT_RULE
-from siltflow.shop.statuses import STATUS_RULES
+from siltflow.shop.feeds import ORDERS
+from siltflow.shop.orders import STRICT_RULE
+from siltflow.sources.replay import Replay
+from siltflow.storage.streaming_tables import StreamingTable
 from siltflow.streaming.flows import RULE_COUNTS, append_flow
 
 _log = logging.getLogger(__name__)
@@ -50,40 +49,39 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every order and status that breaks a rule, whole, in a quarantine table, with the rules it broke."""
     archive = Archive(spark, data_dir)
-    warehouse = archive.warehouse
-
-    def quarantine(feed: str, rules: tuple[Expectation, ...], checked: str) -> DataFrame:
-        table = warehouse.table(f"{feed}_quarantine")
-        table.append(in_full_files(violations(archive.bronze(feed), rules)))
-        value = F.col(checked).alias("checked_value")
-        return table.read().select("order_id", "batch_no", "source_file", value, "violated", "dropped")
-
-    orders, statuses = side_by_side(
-        spark,
-        lambda: quarantine(ORDERS, ORDER_RULES, "notifications"),
-        lambda: quarantine(STATUS, STATUS_RULES, "status"),
-    )
+    archive.refreshed("orders_quarantine", "status_quarantine")
+
+    def listed(quarantine: str, checked: str) -> DataFrame:
+        rows = archive.warehouse.read(quarantine).withColumnRenamed(checked, "checked_value")
+        return rows.select("order_id", "batch_no", "source_file", "checked_value", "violated", "dropped")
+
+    orders, statuses = listed("orders_quarantine", "notifications"), listed("status_quarantine", "status")
     return tagged_union({"orders_silver": orders, "status_silver": statuses}, "dataset")
 
 
 def orders_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy bronze orders batch by batch until one holds a bad flag. Gives each batch's counts and outcome."""
-    archive = Archive(spark, data_dir)
-    bronze, table = archive.bronze(ORDERS), archive.warehouse.streaming_table("orders_strict_validation")
-    table.create(bronze.schema)
-    batch, outcome = F.col("batch_no"), F.lit("stored")
-    batches = archive.replay("orders_bronze", bronze, delivery=batch)
-    for batch_no in batches.pending():
-        batches.release(batch_no)
-        try:
-            append_flow(batches.read_stream(), table, "orders", [STRICT_RULE])
-        except ExpectationFailed as failure:
-            _log.warning("Batch %s was refused. %s", batch_no, failure)
-            outcome = F.when(batch == batch_no, "failed").when(batch > batch_no, "not_run").otherwise(outcome)
-            break
+    with Archive(spark, data_dir) as archive:
+        bronze, table = archive.bronze(ORDERS), archive.warehouse.streaming_table("orders_strict_validation")
+        table.create(bronze.schema)
+        batch = F.col("batch_no")
+        refused = _load_until_refused(archive.replay("orders_bronze", bronze, delivery=batch), table)
 
+    outcome = F.when(batch == refused, "failed").when(batch > refused, "not_run").otherwise("stored")
     sent = bronze.groupBy("batch_no").agg(
         F.count("*").alias("input_rows"), F.count_if(STRICT_RULE.violated).alias("violations")
     )
     stored = table.read().groupBy("batch_no").agg(F.count("*").alias("stored_rows"))
     return sent.withColumn("outcome", outcome).join(stored, "batch_no", "left").fillna(0, ["stored_rows"])
+
+
+def _load_until_refused(batches: Replay, table: StreamingTable) -> int | None:
+    """Run one update per batch. Gives the first batch that the strict rule refuses, if any."""
+    for batch_no in batches.pending():
+        batches.release(batch_no)
+        try:
+            append_flow(batches.read_stream(), table, "orders", [STRICT_RULE])
+        except ExpectationFailed as failure:
+            _log.warning("Batch %s was refused. %s", batch_no, failure)
+            return batch_no
+    return None

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from siltflow.functions.times import micros_between, shifted
-from siltflow.jobs.archive import WAVES, Archive
-from siltflow.plans.medallion import CORRELATION, ORDER_TIMELINE
-from siltflow.plans.refresh import Pipeline
-from siltflow.shop import incremental
+from siltflow.functions.times import micros_between
+from siltflow.jobs.archive import Archive
+from siltflow.plans.medallion import CORRELATION
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
-from siltflow.shop.orders import reportable_orders
-from siltflow.shop.statuses import FIRST_DAY, LATENESS, first_day_statuses
-from siltflow.sources.replay import Replay
-from siltflow.streaming.flows import merge_flow
-from siltflow.streaming.intervals import StreamPair, unmatched_flow
-from siltflow.streaming.merges import append_unseen
+from siltflow.shop.statuses import first_day_statuses
 
 
 def _delay_in_micros(pairs: DataFrame) -> DataFrame:
@@ -24,8 +16,8 @@ def _delay_in_micros(pairs: DataFrame) -> DataFrame:
     return pairs.drop("status_delay").withColumn("status_delay_us", delay)
 
 
-def _replayed_statuses(archive: Archive) -> Replay:
-    return archive.replay("status_silver", archive.statuses().select(*FEED_FIELDS[STATUS], "batch_no"))
+def _records(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.select(*FEED_FIELDS[feed], "batch_no")
 
 
 def order_status_events_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,21 +28,15 @@ def order_status_events_streaming(spark: SparkSession, data_dir: str) -> DataFra
 def order_status_events_state_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-status join as Spark's own watermarked stream-stream join, the choice for frequent, small runs."""
     archive = Archive(spark, data_dir)
-    archive.pipeline.altered(CORRELATION, in_state_store=True).only(CORRELATION).refresh(archive.warehouse)
-    return _delay_in_micros(archive.warehouse.read(CORRELATION))
+    archive.alter(CORRELATION, in_state_store=True)
+    return _delay_in_micros(archive.refreshed(CORRELATION))
 
 
 def order_status_events_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order-status join over two deliveries. Waiting rows still match; late ones are set aside."""
     archive = Archive(spark, data_dir)
-    correlation = archive.pipeline.only(CORRELATION)
-    orders = archive.replay("orders_silver", archive.orders().select(*FEED_FIELDS[ORDERS], "batch_no"))
-    statuses = _replayed_statuses(archive)
-    for wave in WAVES:
-        orders.release(wave)
-        statuses.release(wave)
-        correlation.refresh(archive.warehouse)
-    return _delay_in_micros(archive.warehouse.read(CORRELATION))
+    orders, statuses = _records(archive.orders(), ORDERS), _records(archive.statuses(), STATUS)
+    return _delay_in_micros(archive.refreshed_in_waves(CORRELATION, orders_silver=orders, status_silver=statuses))
 
 
 def order_status_interval_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,73 +49,37 @@ def order_status_interval_backfill(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_unconfirmed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each order without a status in its first day, once the watermark has passed that day."""
-    warehouse = Archive(spark, data_dir).warehouse
-    orders = warehouse.read_stream("orders_silver").select(
-        "order_id",
-        "order_timestamp",
-        shifted(F.col("order_timestamp"), FIRST_DAY.within).alias("deadline"),
-        "customer_id",
-        "amount",
-    )
-    streams = StreamPair(orders, warehouse.read_stream("status_silver"), FIRST_DAY, LATENESS)
-    alerts = warehouse.table("unconfirmed_orders")
-    unmatched_flow(streams, alerts, "unconfirmed")
-    return alerts.read()
+    return Archive(spark, data_dir).refreshed("unconfirmed_orders")
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's order metrics once, when the two-day watermark has passed it, for books that must not move."""
-    warehouse = Archive(spark, data_dir).warehouse
-    table = warehouse.streaming_table("closed_days")
-    incremental.closed_days_flow(reportable_orders(warehouse.read_stream("orders_silver")), table)
-    return table.read()
+    return Archive(spark, data_dir).refreshed("closed_days")
 
 
 def append_flows_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one order timeline from two flows that run, and keep their progress, independently."""
-    warehouse = Archive(spark, data_dir).warehouse
-    Pipeline([ORDER_TIMELINE]).refresh(warehouse)
-    return warehouse.read(ORDER_TIMELINE.name)
+    return Archive(spark, data_dir).refreshed("order_timeline")
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream two deliveries of orders into a table that takes each distinct record once."""
     archive = Archive(spark, data_dir)
-    table = archive.warehouse.table("orders_deduplicated")
-    orders = archive.replay("orders_bronze", archive.bronze(ORDERS).select(*FEED_FIELDS[ORDERS], "batch_no"))
-    for wave in WAVES:
-        orders.release(wave)
-        records = orders.read_stream().drop("batch_no")
-        merge_flow(records, table, "orders", lambda new, step: append_unseen(table, new, step))
-    return table.read()
+    return archive.refreshed_in_waves("orders_deduplicated", orders_bronze=_records(archive.bronze(ORDERS), ORDERS))
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's latest status and event count current over two deliveries of status events."""
     archive = Archive(spark, data_dir)
-    table = archive.warehouse.table("latest_status_live")
-    statuses = _replayed_statuses(archive)
-    for wave in WAVES:
-        statuses.release(wave)
-        incremental.latest_status_flow(statuses.read_stream(), table)
-    return table.read()
+    return archive.refreshed_in_waves("latest_status_live", status_silver=_records(archive.statuses(), STATUS))
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of status events current over two deliveries, correcting hours that late events hit."""
     archive = Archive(spark, data_dir)
-    table = archive.warehouse.table("hourly_status_counts")
-    statuses = _replayed_statuses(archive)
-    for wave in WAVES:
-        statuses.release(wave)
-        incremental.hourly_counts_flow(statuses.read_stream(), table)
-    return table.read()
+    return archive.refreshed_in_waves("hourly_status_counts", status_silver=_records(archive.statuses(), STATUS))
 
 
 def stream_orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream orders into a table that freezes each one's customer as known in the order's own batch."""
-    warehouse = Archive(spark, data_dir).warehouse
-    orders = warehouse.read_stream("orders_silver").select("order_id", "customer_id", "batch_no", "amount")
-    table = warehouse.table("orders_with_customer")
-    incremental.orders_with_customer_flow(orders, warehouse.read_stream("customers_cdc_bronze"), table)
-    return table.read().drop("name")
+    return Archive(spark, data_dir).refreshed("orders_with_customer").drop("name")

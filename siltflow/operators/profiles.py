@@ -13,9 +13,9 @@ from siltflow.runtime.scratch import written_out
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """All rows of several tables with the same columns, each led by its table's name in column ``tag``."""
+    """All rows of several tables, each led by its table's name in ``tag``. Columns that one lacks are null."""
     tagged = [rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()]
-    return reduce(lambda first, second: first.unionByName(second), tagged)
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
 
 
 def differing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -54,8 +54,11 @@ class Dataset(ABC):
     def inputs(self) -> tuple[str, ...]:
         return (*self.streams, *self.tables)
 
+    def read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
+        return [*map(warehouse.read_stream, self.streams), *map(warehouse.read, self.tables)]
+
     def rows(self, warehouse: Warehouse) -> DataFrame:
-        return self.query(*map(warehouse.read_stream, self.streams), *map(warehouse.read, self.tables))
+        return self.query(*self.read_inputs(warehouse))
 
     @abstractmethod
     def update(self, warehouse: Warehouse) -> FlowResult:
@@ -206,3 +209,15 @@ class CorrelatedTable(_FedByFlow):
             backlog = tuple(map(warehouse.read, self.streams))
             return state_store_join_flow(streams, streaming_table, self.flow_name, self.query, backlog)
         return join_flow(streams, table, self.flow_name, self.query)
+
+
+@dataclass(frozen=True, kw_only=True)
+class CustomTable(Dataset):
+    """A table with a flow of its own: ``maintain`` takes the inputs, as a query would, and then the table."""
+
+    kind = STREAMING_TABLE
+
+    maintain: Callable[..., FlowResult]
+
+    def update(self, warehouse: Warehouse) -> FlowResult:
+        return self.maintain(*self.read_inputs(warehouse), warehouse.table(self.name))

@@ -41,6 +41,10 @@ class Pipeline:
         _check_known(names, self.datasets)
         return Pipeline(dataset for name, dataset in self.datasets.items() if name in names or dataset.kind == VIEW)
 
+    def extended(self, *datasets: Dataset) -> Pipeline:
+        """The same pipeline with further datasets."""
+        return Pipeline([*self.datasets.values(), *datasets])
+
     def altered(self, name: str, **changes) -> Pipeline:
         """The same pipeline with some attributes of one dataset changed."""
         _check_known([name], self.datasets)

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import duration_text, utc_date
+from siltflow.functions.times import duration_text, shifted, utc_date
 from siltflow.operators.changes import DELETED, SEQUENCE
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.latest import greatest_row
+from siltflow.operators.profiles import tagged_union
 from siltflow.operators.skew import HotKeys
 from siltflow.shop.countries import with_country
-from siltflow.shop.customers import CUSTOMER_FEED, CUSTOMER_VALUES, with_customer_as_known
-from siltflow.shop.feeds import FEED_FIELDS, STATUS
-from siltflow.shop.orders import ORDER_WITH_COUNTRY, as_daily_metrics, daily_aggregates, with_latest_status
-from siltflow.shop.statuses import EVENT_ORDER, LATENESS, hourly_counts
-from siltflow.storage.streaming_tables import StreamingTable
+from siltflow.shop.customers import CUSTOMER_FEED, CUSTOMER_VALUES, customer_changes, with_customer_as_known
+from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
+from siltflow.shop.orders import (
+    ORDER_WITH_COUNTRY,
+    as_daily_metrics,
+    daily_aggregates,
+    reportable_orders,
+    with_latest_status,
+)
+from siltflow.shop.statuses import EVENT_ORDER, FIRST_DAY, LATENESS, hourly_counts
 from siltflow.storage.tables import Step, Table
-from siltflow.streaming.flows import FlowResult, append_flow, merge_flow
-from siltflow.streaming.merges import fold_into
+from siltflow.streaming.flows import FlowResult, merge_flow
+from siltflow.streaming.intervals import StreamPair, unmatched_flow
+from siltflow.streaming.merges import append_unseen, fold_into
 
 
-def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step) -> int:
+def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step | None) -> int:
     """Add reportable orders to the stored metrics of their dates. Earlier orders are not read again."""
     return fold_into(table, as_daily_metrics(new_orders), ["order_date"], daily_aggregates(), step)
 
 
+def daily_metrics_flow(orders: DataFrame, table: Table) -> FlowResult:
+    """Keep the daily metrics current from the silver order stream."""
+    return merge_flow(reportable_orders(orders), table, "orders", partial(merge_daily_metrics, table))
+
+
 def daily_metrics_with_orders_before(table: Table) -> DataFrame:
     """The stored metrics, with each date's count before the last merge as ``orders_before``; 0 if it is new."""
     before = table.read(table.version() - 1).select("order_date", F.col("total_orders").alias("orders_before"))
@@ -33,7 +47,7 @@ def daily_metrics_with_orders_before(table: Table) -> DataFrame:
 
 
 def merge_order_info(
-    table: Table, new_orders: DataFrame, new_statuses: DataFrame, countries: DataFrame, step: Step
+    table: Table, new_orders: DataFrame, new_statuses: DataFrame, countries: DataFrame, step: Step | None
 ) -> int:
     """Merge new silver orders and statuses into the stored order picture.
 
@@ -46,17 +60,28 @@ def merge_order_info(
     fold_into(statuses, new_statuses.select(*FEED_FIELDS[STATUS]), ["order_id"], greatest_row(*EVENT_ORDER), step)
 
     # Rows are keyed by the step that brought them as well, so an order that comes again displaces nothing.
-    arrived = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY, F.lit(step.number).alias("_step"))
+    arrival = F.lit(step.number if step else 0).alias("_step")
+    arrived = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY, arrival)
     rows = with_latest_status(arrived, statuses.read(), HotKeys(new_orders, ["order_id"]))
     rows = rows.withColumn("_before", F.lit(None).cast("struct<status: string, status_timestamp: timestamp>"))
     if not table.is_empty():
         status = F.struct("status", "status_timestamp")
-        stored = table.stored().select(*arrived.columns, status.alias("_before"))
+        stored = table.stored_around(new_statuses, ["order_id"]).select(*arrived.columns, status.alias("_before"))
         differs = ~F.col("_before").eqNullSafe(status)
         rows = rows.unionByName(join_lookup(stored, statuses.last_written(), ["order_id"], "inner", where=differs))
     return table.upsert(rows, ["order_id", "_step"], step, unique=False)
 
 
+def order_info_flow(orders: DataFrame, statuses: DataFrame, countries: DataFrame, table: Table) -> FlowResult:
+    """Keep the order picture current from the two silver streams."""
+
+    def merge(new: DataFrame, step: Step | None) -> int:
+        new_orders, new_statuses = (new.where(F.col("feed") == feed) for feed in (ORDERS, STATUS))
+        return merge_order_info(table, new_orders.select(orders.columns), new_statuses, countries, step)
+
+    return merge_flow(tagged_union({ORDERS: orders, STATUS: statuses}, "feed"), table, "silver", merge)
+
+
 def order_info_changes(table: Table) -> DataFrame:
     """The rows that the last :func:`merge_order_info` inserted or updated, with their ``previous_status``."""
     before = F.col("_before")
@@ -65,6 +90,18 @@ def order_info_changes(table: Table) -> DataFrame:
     return changed.drop("_step", "_before")
 
 
+def distinct_orders_flow(bronze_orders: DataFrame, table: Table) -> FlowResult:
+    """Append each distinct order record once, whichever files its copies come in."""
+    return merge_flow(bronze_orders.select(*FEED_FIELDS[ORDERS]), table, "orders", partial(append_unseen, table))
+
+
+def unconfirmed_orders_flow(orders: DataFrame, statuses: DataFrame, table: Table) -> FlowResult:
+    """Append each silver order that had no status by its ``deadline``, once the watermark has passed that."""
+    deadline = shifted(F.col("order_timestamp"), FIRST_DAY.within).alias("deadline")
+    placed = orders.select("order_id", "order_timestamp", deadline, "customer_id", "amount")
+    return unmatched_flow(StreamPair(placed, statuses, FIRST_DAY, LATENESS), table, "unconfirmed")
+
+
 def latest_status_flow(statuses: DataFrame, table: Table) -> FlowResult:
     """Keep each order's latest status and ``event_count`` current from the silver status stream."""
     events = statuses.select(*FEED_FIELDS[STATUS], F.lit(1).cast("bigint").alias("event_count"))
@@ -83,14 +120,15 @@ def hourly_counts_flow(statuses: DataFrame, table: Table) -> FlowResult:
     )
 
 
-def closed_days_flow(orders: DataFrame, table: StreamingTable) -> FlowResult:
-    """Append the metrics of each UTC day of streamed reportable orders, once the watermark has passed its end.
+def closed_days(orders: DataFrame) -> DataFrame:
+    """A stream of the metrics of each UTC day of reportable orders, once the watermark has passed its end.
 
     Open days wait in Spark's state, one row each. Orders for a closed day are dropped, so unlike the
     gold metrics a stored day is never restated.
     """
     days = (
-        orders.withWatermark("order_timestamp", duration_text(LATENESS))
+        reportable_orders(orders)
+        .withWatermark("order_timestamp", duration_text(LATENESS))
         .groupBy(F.window("order_timestamp", "1 day"))
         .agg(
             F.count("*").alias("total_orders"),
@@ -98,7 +136,7 @@ def closed_days_flow(orders: DataFrame, table: StreamingTable) -> FlowResult:
             F.max("amount").alias("max_order_amount"),
         )
     )
-    return append_flow(days.select(utc_date("window.start").alias("order_date"), "*").drop("window"), table, "orders")
+    return days.select(utc_date("window.start").alias("order_date"), "*").drop("window")
 
 
 def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Table) -> FlowResult:
@@ -115,5 +153,5 @@ def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Tabl
     def enrich(new: DataFrame, step: Step | None) -> int:
         return table.append(with_customer_as_known(new, known.stored_around(new, ["customer_id"])), step)
 
-    merge_flow(CUSTOMER_FEED.log(changes, "batch_no"), known, "customers", remember)
-    return merge_flow(orders, table, "orders", enrich)
+    merge_flow(CUSTOMER_FEED.log(customer_changes(changes), "batch_no"), known, "customers", remember)
+    return merge_flow(orders.select("order_id", "customer_id", "batch_no", "amount"), table, "orders", enrich)

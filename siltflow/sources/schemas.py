@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +15,13 @@ from siltflow.functions.numbers import read_as
 from siltflow.runtime.files import Journal, Location
 
 RESCUED_LINE = "rescued_line"
-# Column metadata: the name of an earlier column that this one continues in a wider type.
-WIDENS = "widens"
+# A sender that uses ids as field names must not blow up the table. Further fields stay in RESCUED_LINE.
+MAX_FIELDS = 500
 
+_RESERVED = ("batch_no", "source_file", "processing_time", "set_aside", "line_text", RESCUED_LINE)
 # The text of a line that is not plain; null for one that is.
 _IRREGULAR = "_irregular_line"
 
-_RESERVED = ("batch_no", "source_file", "processing_time", "set_aside", "line_text", RESCUED_LINE)
-# A sender that uses ids as field names must not blow up the table. Further fields stay in RESCUED_LINE.
-MAX_FIELDS = 500
-
 # How a JSON value begins if it fits a column of this type.
 _FITTING_VALUE = {
     "bigint": r"-?\d{1,18}\s*[,}]",
@@ -93,12 +90,11 @@ def unreadable_lines(lines: DataFrame, declared: Mapping[str, Mapping[str, str]]
 
 
 class FieldColumn(NamedTuple):
-    """The column that holds a JSON field. ``widens`` names the column it takes over from, if any."""
+    """The column that holds a JSON field."""
 
     field: str
     name: str
     data_type: str
-    widens: str | None = None
 
 
 class FeedSchema:
@@ -106,7 +102,7 @@ class FeedSchema:
 
     Types are inferred from all lines seen so far; nested fields and fields of mixed kinds become
     variants. ``declared`` pins the types that later tables rely on, so that junk cannot turn an id into
-    text. Columns are only ever added: a field that outgrows its type continues in a wider column.
+    text. Columns are only ever added, and their types only widen.
     """
 
     def __init__(self, folder: Location, declared: Mapping[str, str]):
@@ -114,17 +110,14 @@ class FeedSchema:
         self._declared = dict(declared)
 
     def columns(self) -> list[FieldColumn]:
-        """All columns in the order they were added, including those that were widened since."""
-        return _extended(self._journal.read().get("columns", []), self._declared)
-
-    def _current_columns(self) -> list[FieldColumn]:
-        return list({column.field: column for column in self.columns()}.values())
+        """All columns, in the order they were added."""
+        return _with_types(self._journal.read().get("columns", []), self._declared)
 
     def may_widen(self) -> Column:
         """A cheap test that spares most lines the profiling: false only if all fields fit their columns."""
         fitting = [
             rf'{field}"' if field in self._declared else rf'{field}"\s*:\s*(?:null|{_FITTING_VALUE[data_type]})'
-            for field, _, data_type, _ in self._current_columns()
+            for field, _, data_type in self.columns()
             if re.fullmatch(r"\w+", field)
         ]
         return F.col("line_text").rlike(rf'[{{,]\s*+"(?!{"|".join(fitting)})') if fitting else F.lit(True)
@@ -139,7 +132,7 @@ class FeedSchema:
             if seen and (name in kinds or len(kinds) < MAX_FIELDS):
                 kinds[name] = sorted({*kinds.get(name, ()), *seen})
         types = {name: _column_type(kinds[name]) for name in sorted(kinds) if name not in self._declared}
-        document = {"kinds": kinds, "columns": [list(column) for column in _extended(self.columns(), types)]}
+        document = {"kinds": kinds, "columns": [list(column) for column in _with_types(self.columns(), types)]}
         if document != stored:
             self._journal.write(document)
 
@@ -149,7 +142,7 @@ class FeedSchema:
         ``RESCUED_LINE`` keeps the whole line wherever the columns do not tell all of it: for malformed
         lines, unreadable values and unknown fields.
         """
-        columns = self._current_columns()
+        columns = self.columns()
         names = {column.field: column.name for column in columns}
         types = {column.field: column.data_type for column in columns if column.data_type in PLAIN_TYPES}
         parsed = json_lines.with_plain_record(lines, "line_text", {field: names[field] for field in types}, types)
@@ -169,7 +162,7 @@ def _value(column: FieldColumn) -> Column:
         value = F.coalesce(f"{PLAIN_RECORD}.{column.name}", read_as(sent, column.data_type))
     else:
         value = F.when(~F.is_variant_null(sent), sent)
-    return value.alias(column.name, metadata={WIDENS: column.widens} if column.widens else {})
+    return value.alias(column.name)
 
 
 def _rescued_line(names: Mapping[str, str]) -> Column:
@@ -186,19 +179,16 @@ def _column_type(kinds: list[str]) -> str:
     return kinds[0] if len(kinds) == 1 and kinds[0] not in ("struct", "array") else "variant"
 
 
-def _extended(stored: Sequence[Sequence], types: Mapping[str, str]) -> list[FieldColumn]:
-    """Add a column for every field that has none of its type yet."""
-    columns = [FieldColumn(*column) for column in stored]
+def _with_types(stored: Sequence[Sequence[str]], types: Mapping[str, str]) -> list[FieldColumn]:
+    """Give these fields their types, adding a column for each that has none."""
+    columns = {field: FieldColumn(field, name, data_type) for field, name, data_type in stored}
     for field, data_type in types.items():
-        earlier = [column for column in columns if column.field == field]
-        if not earlier:
-            columns.append(FieldColumn(field, _free_name(field, columns), data_type))
-        elif earlier[-1].data_type != data_type:
-            columns.append(FieldColumn(field, _free_name(f"{field}_{data_type}", columns), data_type, earlier[0].name))
-    return columns
+        name = columns[field].name if field in columns else _free_name(field, columns.values())
+        columns[field] = FieldColumn(field, name, data_type)
+    return list(columns.values())
 
 
-def _free_name(field: str, columns: list[FieldColumn]) -> str:
+def _free_name(field: str, columns: Iterable[FieldColumn]) -> str:
     """A plain column name. JSON names may hold anything and differ by case alone; Spark's may not."""
     taken = {*_RESERVED, *(column.name.lower() for column in columns)}
     name = re.sub(r"\W", "_", field).lstrip("_") or "field"

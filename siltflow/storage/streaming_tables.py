@@ -8,16 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType, VariantType
 
 from siltflow.operators.sizes import no_rows
 from siltflow.runtime.files import Journal, Location
 from siltflow.sources.base import file_stream
-from siltflow.sources.schemas import WIDENS
 from siltflow.storage.tables import Table
 
 SET_ASIDE = "set_aside"
 
+# Column metadata: the name of an earlier column that this one continues in a wider type.
+_WIDENS = "widens"
+
 _registration_lock = threading.Lock()
 
 
@@ -26,46 +28,38 @@ class StreamingTable:
 
     Spark's file sink stores every micro-batch exactly once and hides unfinished files. Rows that a flow
     marks as ``SET_ASIDE`` go to a folder of their own in the same commit, and form a side table.
+
+    Stored files are never rewritten. They read as null in a column that was added later, and a column that
+    outgrows its type continues in a wider one, which readers see merged with it.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
-        self._journal = Journal(folder / "layout")
+        self._layouts = Journal(folder / "layout")
 
     def side_table(self, name: str) -> Table:
         """A table that belongs to this one and is reset with it."""
         return Table(self.folder / name)
 
     def exists(self) -> bool:
-        return self._journal.edition() > 0
+        return self._layouts.edition() > 0
 
     def version(self) -> int:
         """A number that rises with every change of layout and every micro-batch that a sink commits."""
-        edition = self._journal.edition()
-        logs = [(self._sink(flow) / "_spark_metadata").names() for flow in self._journal.read(edition).get("flows", [])]
+        edition = self._layouts.edition()
+        logs = [(self._sink(flow) / "_spark_metadata").names() for flow in self._layouts.read(edition).get("flows", [])]
         return edition + sum(max(int(name.removesuffix(".compact")) + 1 for name in log) for log in logs if log)
 
-    def create(self, schema: StructType, flow: str | None = None) -> None:
-        """Make the table exist with at least these columns. Stored rows read as null in new ones."""
-        with _registration_lock:
-            layout = self._journal.read()
-            columns = {column.name: column for column in (StructType.fromJson(layout["schema"]) if layout else ())}
-            for column in schema.toNullable():
-                if columns.setdefault(column.name, column).dataType != column.dataType:
-                    raise ValueError(f"column {column.name} of {self.folder.path} has another type; rebuild the table")
-            flows = layout.get("flows", [])
-            if flow and flow not in flows:
-                self._sink(flow).make_folder()
-                flows = [*flows, flow]
-            revised = {"schema": StructType(list(columns.values())).jsonValue(), "flows": flows}
-            if revised != layout:
-                self._journal.write(revised)
+    def create(self, schema: StructType) -> None:
+        """Make the table exist with at least these columns."""
+        self._register(schema, flow=None)
 
     def writer(self, rows: DataFrame, flow: str) -> DataStreamWriter:
         """The sink of a flow. ``rows`` must have the boolean column ``SET_ASIDE``."""
-        self.create(rows.drop(SET_ASIDE).schema, flow)
-        return rows.writeStream.format("parquet").partitionBy(SET_ASIDE).option("path", self._sink(flow).path)
+        stored_names = self._register(rows.drop(SET_ASIDE).schema, flow)
+        writer = rows.withColumnsRenamed(stored_names).writeStream.format("parquet")
+        return writer.partitionBy(SET_ASIDE).option("path", self._sink(flow).path)
 
     def read(self) -> DataFrame:
         return self._rows(self.spark.read, set_aside=False)
@@ -74,14 +68,41 @@ class StreamingTable:
         return self._rows(file_stream(self.spark), set_aside=False)
 
     def read_set_aside(self) -> DataFrame:
-        """The side table: malformed lines, late rows, or whatever else the flows kept out."""
+        """The side table: malformed lines, or whatever else the flows kept out."""
         return self._rows(self.spark.read, set_aside=True)
 
     def _sink(self, flow: str) -> Location:
         return self.folder / "flows" / flow
 
+    def _register(self, schema: StructType, flow: str | None) -> dict[str, str]:
+        """Add what the layout lacks of these columns and this flow. Gives the name that each is stored under."""
+        with _registration_lock:
+            layout = self._layouts.read()
+            stored = StructType.fromJson(layout["schema"]) if layout else StructType()
+            stored_names = {column.name: self._place(column, stored) for column in schema.toNullable()}
+            flows = layout.get("flows", [])
+            if flow and flow not in flows:
+                self._sink(flow).make_folder()
+                flows = [*flows, flow]
+            revised = {"schema": stored.jsonValue(), "flows": flows}
+            if revised != layout:
+                self._layouts.write(revised)
+        return stored_names
+
+    def _place(self, column: StructField, stored: StructType) -> str:
+        """Find the stored column that takes this one's values, adding it to ``stored`` if need be."""
+        earlier = [other for other in stored if column.name in (other.name, other.metadata.get(_WIDENS))]
+        if not earlier:
+            return stored.add(column.name, column.dataType).names[-1]
+        if earlier[-1].dataType == column.dataType:
+            return earlier[-1].name
+        if not _is_wider(column.dataType, earlier[-1].dataType):
+            raise ValueError(f"column {column.name} of {self.folder.path} has another type; rebuild the table")
+        name = f"_{column.dataType.simpleString()}_{column.name}"
+        return stored.add(name, column.dataType, metadata={_WIDENS: column.name}).names[-1]
+
     def _rows(self, reader: DataFrameReader | DataStreamReader, set_aside: bool) -> DataFrame:
-        layout = self._journal.read()
+        layout = self._layouts.read()
         if not layout:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         schema = StructType.fromJson(layout["schema"]).add(SET_ASIDE, "boolean")
@@ -89,7 +110,11 @@ class StreamingTable:
         rows = reduce(lambda first, second: first.unionByName(second), sinks or [no_rows(self.spark, schema)])
         rows = rows.where(F.col(SET_ASIDE) == set_aside).drop(SET_ASIDE)
         for column in schema:
-            if narrower := column.metadata.get(WIDENS):
+            if narrower := column.metadata.get(_WIDENS):
                 widened = F.coalesce(column.name, F.col(narrower).cast(column.dataType))
                 rows = rows.withColumn(narrower, widened).drop(column.name)
         return rows
+
+
+def _is_wider(new: DataType, old: DataType) -> bool:
+    return new == VariantType() or (old, new) == (LongType(), DoubleType())

@@ -1,9 +1,15 @@
-"""Parquet tables that are replaced, appended to or upserted in atomic steps."""
+"""Parquet tables that are replaced, appended to or upserted in atomic steps.
+
+Spark can neither overwrite a Parquet folder atomically nor merge into one. So every write goes to a new
+folder, and a small pointer file then names the folders that make up the table.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,7 +25,10 @@ from siltflow.runtime.files import Journal, Location
 from siltflow.runtime.session import WRITE_SETTINGS, default_settings
 
 # Picking out the stored rows of a batch's keys pays off once the table is this many times the batch's size.
-_NARROW_FROM_RATIO = 4
+_MUCH_LARGER = 4
+
+# Folder names with their row counts, oldest first.
+Parts = Mapping[str, int]
 
 
 class Step(NamedTuple):
@@ -29,12 +38,35 @@ class Step(NamedTuple):
     number: int
 
 
+@dataclass(frozen=True)
+class _Pointer:
+    """One version of a table.
+
+    Attributes:
+        schema: the columns, in Spark's JSON form.
+        parts: the folders that hold its rows.
+        written: the folder that this version added, unless it had no rows.
+        keys: if there are any, a row hides the rows of its key in earlier parts.
+        unique: whether a key has only one row.
+        steps: the last step that each flow has applied.
+    """
+
+    schema: dict = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
+    written: Parts = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    unique: bool = True
+    steps: Mapping[str, int] = field(default_factory=dict)
+
+    def has_applied(self, step: Step | None) -> bool:
+        return step is not None and step.number <= self.steps.get(step.flow, -1)
+
+
 class Table:
-    """A list of Parquet folders, kept in a journal.
+    """A table that readers see in its old state or its new one, never in between.
 
-    Every write goes to a new folder and then publishes a new list. So readers see the old table or the
-    new one, a job can read the table it replaces, and a write that dies leaves no trace in it. A table
-    takes one writer at a time. Nothing is ever deleted; see :meth:`unused_folders`.
+    A job can read the table that it replaces, and a write that dies leaves no trace in it. A table takes
+    one writer at a time. Nothing is ever deleted; see :meth:`unused_folders`.
 
     Writing methods return the number of rows written.
     """
@@ -42,7 +74,8 @@ class Table:
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
-        self._journal = Journal(folder / "versions")
+        self._versions = Journal(folder / "versions")
+        self._data = folder / "data"
 
     def side_table(self, name: str) -> Table:
         """A table that belongs to this one and is reset with it."""
@@ -50,16 +83,22 @@ class Table:
 
     def version(self) -> int:
         """The number of the current version; 0 before the table exists."""
-        return self._journal.edition()
+        return self._versions.edition()
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def is_empty(self) -> bool:
-        return not self._journal.read().get("parts")
+        return not self._pointer().parts
 
     def has_applied(self, step: Step | None) -> bool:
-        return step is not None and step.number <= self._journal.read().get("steps", {}).get(step.flow, -1)
+        return self._pointer().has_applied(step)
+
+    def is_much_larger_than(self, rows: DataFrame) -> bool:
+        """Whether it pays to touch only the keys of ``rows``, rather than the whole table."""
+        pointer = self._pointer()
+        size = estimated_bytes(self._scan(pointer, pointer.parts)) if pointer.parts else 0
+        return size > _MUCH_LARGER * estimated_bytes(rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as consumers see it: no delete markers, and no columns that begin with ``_``."""
@@ -70,35 +109,35 @@ class Table:
 
     def stored(self, version: int | None = None) -> DataFrame:
         """The table with its delete markers and bookkeeping columns."""
-        state = self._state(version)
-        return self._overlay(state, state["parts"])
-
-    def stored_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The part of :meth:`stored` that shares its ``keys`` with one of ``rows``."""
-        state = self._state()
-        hot = HotKeys(self._scan(state, state["parts"]), keys)
-        wanted = rows.select(*keys).distinct()
-        return join_lookup(self._overlay(state, state["parts"]), wanted, keys, "left_semi", nulls_match=True, hot=hot)
-
-    def dwarfs(self, rows: DataFrame) -> bool:
-        """Whether the table is so much larger than ``rows`` that it pays to touch their keys alone."""
-        state = self._journal.read()
-        size = estimated_bytes(self._scan(state, state["parts"])) if state else 0
-        return size > _NARROW_FROM_RATIO * estimated_bytes(rows)
+        pointer = self._pointer(version)
+        return self._newest_rows(pointer, list(pointer.parts))
+
+    def stored_for(self, wanted: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+        """The part of :meth:`stored` that matches ``wanted``, which has one row per key, on ``keys`` and ``where``.
+
+        Each folder is narrowed down as it is read. So for a few keys the table is scanned, but not shuffled.
+        """
+        pointer = self._pointer()
+        hot = HotKeys(self._scan(pointer, pointer.parts), keys)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, wanted, keys, "left_semi", where=where, nulls_match=True, hot=hot)
+
+        return self._newest_rows(pointer, list(pointer.parts), matching)
 
     def stored_around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least :meth:`stored_for`. If ``rows`` are a good part of the table, it skips the join and gives all."""
-        return self.stored_for(rows, keys) if self.dwarfs(rows) else self.stored()
+        """At least the stored rows that share their keys with ``rows``; all, if a join would not pay."""
+        return self.stored_for(rows.select(*keys).distinct(), keys) if self.is_much_larger_than(rows) else self.stored()
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write, with their bookkeeping columns."""
-        state = self._state()
-        return self._scan(state, state["written"])
+        pointer = self._pointer()
+        return self._scan(pointer, pointer.written)
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, empty, unless it does."""
         if not self.exists():
-            self._publish({"schema": schema.toNullable().jsonValue(), "parts": [], "written": [], "keys": []}, after=0)
+            self._versions.write(asdict(_Pointer(schema.toNullable().jsonValue())), after=0)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> int:
         """Make ``rows`` the whole table."""
@@ -115,84 +154,83 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None, unique: bool = True) -> int:
         """Let ``rows`` take the place of all stored rows with their keys; null is a key too.
 
-        Only ``rows`` are written. Readers leave out the older rows of those keys. Where a key may have
-        many rows, say so with ``unique``, and they will look out for hot keys.
+        Only ``rows`` are written, and readers leave out the older rows of those keys by an anti join. Where a
+        key may have many rows, say so with ``unique``, and they will look out for hot keys.
         """
-        return self._write(rows, step, keep=True, keys=keys, unique=unique)
+        return self._write(rows, step, keep=True, keys=list(keys), unique=unique)
+
+    def compact(self) -> int:
+        """Rewrite the table as one folder of full files, which is quickest to read."""
+        return self.replace(self.stored().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, side tables included, for a retention job to remove."""
-        in_use = {part["folder"] for part in self._journal.read().get("parts", [])}
-        unused = [(self.folder / "data" / name).path for name in (self.folder / "data").names() if name not in in_use]
+        in_use = self._pointer().parts
+        unused = [(self._data / name).path for name in self._data.names() if name not in in_use]
         side_tables = map(self.side_table, self.folder.names())
         return unused + [path for table in side_tables if table.exists() for path in table.unused_folders()]
 
-    def _state(self, version: int | None = None) -> dict:
-        state = self._journal.read(version)
-        if not state:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return state
+    def _pointer(self, version: int | None = None) -> _Pointer:
+        return _Pointer(**self._versions.read(version))
 
-    def _scan(self, state: dict, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        paths = [(self.folder / "data" / part["folder"]).path for part in parts]
+    def _scan(self, pointer: _Pointer, parts: Sequence[str] | Parts) -> DataFrame:
+        if not pointer.schema:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        schema, paths = StructType.fromJson(pointer.schema), [(self._data / name).path for name in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _overlay(self, state: dict, parts: list[dict]) -> DataFrame:
-        """The rows of ``parts``, without those whose key a later part holds."""
-        if not state["keys"]:
-            return self._scan(state, parts)
-        rows = self._scan(state, parts[-1:])
+    def _newest_rows(
+        self, pointer: _Pointer, parts: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that ``narrow`` leaves of ``parts``, without those whose key a later part holds."""
+        if not pointer.keys:
+            return narrow(self._scan(pointer, parts))
+        keys, kept = pointer.keys, [narrow(self._scan(pointer, parts[-1:]))]
         for index, part in enumerate(parts[:-1]):
-            older, keys = self._scan(state, [part]), state["keys"]
-            superseded = self._scan(state, parts[index + 1 :]).select(*keys)
-            if state["unique"]:
-                kept = older.join(superseded, [older[key].eqNullSafe(superseded[key]) for key in keys], "left_anti")
+            older, newer = narrow(self._scan(pointer, [part])), self._scan(pointer, parts[index + 1 :]).select(*keys)
+            if pointer.unique:
+                kept.append(older.join(newer, [older[key].eqNullSafe(newer[key]) for key in keys], "left_anti"))
             else:
-                kept = join_lookup(older, superseded.distinct(), keys, "left_anti", nulls_match=True)
-            rows = rows.unionByName(kept)
-        return rows
-
-    def _compacted(self, state: dict) -> list[dict]:
-        """Merge the newest upserts until each part outweighs all later ones, which keeps parts few."""
-        parts = state["parts"]
-        for index, part in enumerate(parts):
-            if part["rows"] <= sum(later["rows"] for later in parts[index + 1 :]):
-                return parts[:index] + self._write_part(self._overlay(state, parts[index:]))
-        return parts
+                kept.append(join_lookup(older, newer.distinct(), keys, "left_anti", nulls_match=True))
+        return reduce(lambda first, second: first.unionByName(second), kept)
 
     def _write(
         self, rows: DataFrame, step: Step | None, keep: bool, keys: Sequence[str] = (), unique: bool = True
     ) -> int:
         version = self.version()
-        if self.has_applied(step):
+        before, schema = self._pointer(version), rows.schema.toNullable()
+        if before.has_applied(step):
             return 0
-        state = self._journal.read(version)
-        schema = rows.schema.toNullable()
-        kept = state.get("parts", []) if keep else []
+        kept = before.parts if keep else {}
         if kept:
-            self._check_fit(state, schema, keys)
-            kept = self._compacted(state) if keys else kept
+            self._check_fit(before, schema, keys)
+            kept = self._with_small_parts_merged(before) if keys else kept
         written = self._write_part(rows)
-        steps = state.get("steps", {}) | ({step.flow: step.number} if step else {})
-        layout = {"schema": schema.jsonValue(), "keys": list(keys), "unique": unique}
-        self._publish(layout | {"parts": kept + written, "written": written, "steps": steps}, after=version)
-        return sum(part["rows"] for part in written)
-
-    def _check_fit(self, state: dict, schema: StructType, keys: Sequence[str]) -> None:
-        stored_schema = StructType.fromJson(state["schema"]).simpleString()
-        if schema.simpleString() != stored_schema:
-            raise ValueError(f"{self.folder.path} holds {stored_schema}, not {schema.simpleString()}")
-        if list(keys) != state["keys"] and len(state["parts"]) > 1:
-            raise ValueError(f"{self.folder.path} is keyed by {state['keys']}, not {list(keys)}")
-
-    def _write_part(self, rows: DataFrame) -> list[dict]:
-        """Write a new folder. Gives its entry for the journal, or none if it has no rows."""
+        steps = {**before.steps, step.flow: step.number} if step else before.steps
+        after = _Pointer(schema.jsonValue(), {**kept, **written}, written, keys, unique, steps)
+        self._versions.write(asdict(after), after=version)
+        return sum(written.values())
+
+    def _check_fit(self, pointer: _Pointer, schema: StructType, keys: Sequence[str]) -> None:
+        """New rows may add columns, in which the stored rows read as null, but not drop or change any."""
+        stored = StructType.fromJson(pointer.schema)
+        if not {column.simpleString() for column in stored} <= {column.simpleString() for column in schema}:
+            raise ValueError(f"{self.folder.path} holds {stored.simpleString()}, not {schema.simpleString()}")
+        if list(keys) != pointer.keys and len(pointer.parts) > 1:
+            raise ValueError(f"{self.folder.path} is keyed by {pointer.keys}, not {list(keys)}; compact it first")
+
+    def _with_small_parts_merged(self, pointer: _Pointer) -> Parts:
+        """Merge the newest upserts until each part outweighs all later ones, which keeps readers' joins few."""
+        names, sizes = list(pointer.parts), list(pointer.parts.values())
+        for index, size in enumerate(sizes):
+            if size <= sum(sizes[index + 1 :]):
+                return dict(zip(names[:index], sizes)) | self._write_part(self._newest_rows(pointer, names[index:]))
+        return pointer.parts
+
+    def _write_part(self, rows: DataFrame) -> dict[str, int]:
+        """Write a new folder. Gives its name and row count, or nothing if it has no rows."""
         name, seen = uuid.uuid4().hex, Observation()
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet((self.folder / "data" / name).path)
+            rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet((self._data / name).path)
         count = seen.get["rows"]
-        return [{"folder": name, "rows": count}] if count else []
-
-    def _publish(self, state: dict, after: int) -> None:
-        self._journal.write(state, after)
+        return {name: count} if count else {}

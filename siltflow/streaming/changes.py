@@ -5,8 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-
-from siltflow.operators.changes import DELETED, SEQUENCE, START_AT, ChangeFeed, fill_from_earlier, revised_versions
+from pyspark.sql import functions as F
+
+from siltflow.operators.changes import (
+    DELETED,
+    END_AT,
+    SEQUENCE,
+    START_AT,
+    ChangeFeed,
+    fill_from_earlier,
+    revised_versions,
+)
 from siltflow.operators.latest import greatest_row
 from siltflow.operators.sizes import in_full_files
 from siltflow.runtime.session import side_by_side
@@ -27,7 +36,12 @@ def merge_history(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step
     """Type 2: one row per version. Only versions that are added, closed, split or withdrawn are written."""
     if table.has_applied(step):
         return 0
-    stored = None if table.is_empty() else table.stored_around(changes, feed.keys)
+    if table.is_much_larger_than(changes):
+        # Versions that ended before a key's earliest new change stay as they are, however many it has.
+        earliest = changes.groupBy(*feed.keys).agg(F.min(feed.sequence_by).alias("_earliest"))
+        stored = table.stored_for(earliest, feed.keys, where=F.expr(f"{END_AT} IS NULL OR {END_AT} > _earliest"))
+    else:
+        stored = None if table.is_empty() else table.stored()
     return table.upsert(revised_versions(stored, changes, feed), [*feed.keys, START_AT], step)
 
 
@@ -39,8 +53,9 @@ def merge_partial_updates(table: Table, changes: DataFrame, feed: ChangeFeed, st
     """
     winners, slot = table.side_table("winners"), [*feed.keys, SEQUENCE]
     fold_into(winners, feed.log(changes), slot, greatest_row(DELETED, *feed.values(changes)), step)
-    if winners.dwarfs(changes):
-        return table.upsert(fill_from_earlier(winners.stored_for(changes, feed.keys), feed.keys), feed.keys, step)
+    if winners.is_much_larger_than(changes):
+        touched = winners.stored_for(changes.select(*feed.keys).distinct(), feed.keys)
+        return table.upsert(fill_from_earlier(touched, feed.keys), feed.keys, step)
     return table.replace(fill_from_earlier(winners.stored(), feed.keys), step)
 
 

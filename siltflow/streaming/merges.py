@@ -23,8 +23,9 @@ def fold_into(
     """
     if table.has_applied(step):
         return 0
-    if table.dwarfs(rows):
-        return table.upsert(aggregate_by(rows.unionByName(table.stored_for(rows, keys)), keys, aggregates), keys, step)
+    if table.is_much_larger_than(rows):
+        touched = table.stored_for(rows.select(*keys).distinct(), keys)
+        return table.upsert(aggregate_by(rows.unionByName(touched), keys, aggregates), keys, step)
     everything = rows if table.is_empty() else rows.unionByName(table.stored())
     return table.replace(aggregate_by(everything, keys, aggregates), step)
 

@@ -45,7 +45,9 @@ def test_text_close_to_the_usual_form_is_read_only_if_it_is_iso(spark):
 
     def strictly_read(text):
         with suppress(ValueError):
-            return datetime.fromisoformat(text) if re.sub(r"\d", "0", text) in iso_forms else None
+            time = datetime.fromisoformat(text)
+            in_utc = time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
+            return in_utc if re.sub(r"\d", "0", text) in iso_forms else None
 
     rows = frame(spark, "text string", [(text,) for text in texts])
     assert dict(tuples(rows.select("text", read_time("text")))) == {text: strictly_read(text) for text in texts}

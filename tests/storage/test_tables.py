@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from siltflow.storage.tables import Step, Table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of, session_settings
 
 SCHEMA = "key int, value string"
 
@@ -70,6 +71,24 @@ def test_an_upsert_can_replace_all_rows_of_a_key(spark, as_if_large, table):
     assert_same_rows(table.read(), [(1, "new")] * 2 + [(2, "old")] * 40)
 
 
+def test_the_rows_of_a_few_keys_are_found_without_shuffling_the_rest(spark, table):
+    table.replace(frame(spark, SCHEMA, [(key, "old") for key in range(100)]))
+    table.upsert(frame(spark, SCHEMA, [(1, "new"), (3, "new")]), ["key"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        found = table.stored_for(frame(spark, "key int", [(1,), (2,)]), ["key"], where=F.col("value") == "old")
+        assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .* LeftSemi", plan_of(found))
+        assert_same_rows(found, [(2, "old")])
+
+
+def test_compacting_keeps_rows_and_applied_steps(spark, table):
+    table.append(spark.range(2), Step("flow", 0))
+    table.append(spark.range(1).withColumn("added", F.lit("new")), Step("flow", 1))
+    table.compact()
+    assert len(folders_of(table.read())) == 1
+    assert table.has_applied(Step("flow", 1))
+    assert_same_rows(table.read(), [(0, None), (1, None), (0, "new")])
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a")]))
     with pytest.raises(ValueError, match="holds struct<key:int,value:string>"):

@@ -39,3 +39,15 @@ def test_a_few_changes_to_a_large_table_write_only_their_own_keys(spark, warehou
     written = [merge(table, frame(spark, SCHEMA, changes), FEED, None) for changes in deliveries]
     assert max(written[1:]) <= 4
     assert_same_rows(table.read(), OUTCOMES[merge](sum(deliveries, [])))
+
+
+def test_late_and_rival_changes_reach_every_version_they_affect_in_a_large_history(spark, warehouse):
+    table = warehouse.table("history")
+    bulk = [(key, 1, "INSERT", f"colour {key}", key) for key in range(100, 20_000)]
+    changes = change_feeds.random_changes(seed=4)
+    merge_history(table, frame(spark, SCHEMA, bulk + changes[:250]), FEED)
+    for start in range(250, 400, 50):
+        delivery = frame(spark, SCHEMA, changes[start : start + 50])
+        assert table.is_much_larger_than(delivery)
+        merge_history(table, delivery, FEED)
+    assert_same_rows(table.read(), change_feeds.history(bulk + changes))

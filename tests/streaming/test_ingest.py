@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltflow.sources import schemas
 from siltflow.sources.schemas import RESCUED_LINE
-from siltflow.streaming.flows import checkpoint_of
+from siltflow.streaming.flows import append_flow, checkpoint_of
 from siltflow.streaming.ingest import ingest_json
 from tests.support import assert_same_rows, forget_last_commit, land_file
 
@@ -39,15 +39,21 @@ def test_types_are_inferred_from_all_lines(landing, bronze):
     assert bronze.read().dtypes[:5] == list(inferred.items())
 
 
-def test_new_fields_and_wider_types_change_no_stored_value(landing, bronze):
-    for batch_no, line in enumerate([{"size": 1}, {"size": 2.5, "colour": "red"}], start=1):
-        land_file(landing, "feed", batch_no, line)
-        assert ingest_json(landing, "feed", bronze).rows_written == 1
-    assert_same_rows(bronze.read().select("size", "colour"), [(1.0, None), (2.5, "red")])
+def test_new_fields_and_wider_types_change_no_stored_value_here_or_downstream(landing, bronze, warehouse):
+    copy = warehouse.streaming_table("copy")
 
-    land_file(landing, "feed", 3, {"size": "XL"})
-    ingest_json(landing, "feed", bronze)
-    assert_same_rows(bronze.read().select(F.to_json("size")), [("1.0",), ("2.5",), ('"XL"',)])
+    def deliver(line):
+        land_file(landing, "feed", 1, line)
+        assert ingest_json(landing, "feed", bronze).rows_written == 1
+        append_flow(bronze.read_stream(), copy, "everything")
+
+    deliver({"size": 1})
+    deliver({"size": 2.5, "colour": "red"})
+    for table in (bronze, copy):
+        assert_same_rows(table.read().select("size", "colour"), [(1.0, None), (2.5, "red")])
+    deliver({"size": "XL"})
+    for table in (bronze, copy):
+        assert_same_rows(table.read().select(F.to_json("size")), [("1.0",), ("2.5",), ('"XL"',)])
 
 
 def test_junk_nulls_one_value_and_a_malformed_line_is_set_aside(landing, bronze):
