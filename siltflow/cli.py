@@ -25,6 +25,7 @@ from siltflow.jobs import (
 )
 from siltflow.jobs.archive import WAVES, Archive
 from siltflow.plans.addons import ADDONS
+from siltflow.plans.datasets import IngestedTable
 from siltflow.plans.medallion import CORRELATION, medallion
 from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.run_log import newest_events, read_events
@@ -69,6 +70,9 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     pipeline = _pipeline(spark, options)
     if options.state_store_join:
         pipeline = pipeline.altered(CORRELATION, in_state_store=True)
+    if options.fixed_schemas:
+        for name in [name for name, dataset in pipeline.datasets.items() if isinstance(dataset, IngestedTable)]:
+            pipeline = pipeline.altered(name, widen=False)
     if options.only:
         pipeline = pipeline.only(*options.only)
     for name, result in pipeline.refresh(_warehouse(spark, options), options.rebuild, options.skip_unchanged).items():
@@ -206,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument(
         "--skip-unchanged", action="store_true", help="leave out the datasets whose inputs have not changed"
     )
+    refreshing.add_argument(
+        "--fixed-schemas", action="store_true", help="save a pass over the new files by not looking for new fields"
+    )
     refreshing.add_argument(
         "--state-store-join", action="store_true", help="keep the join's waiting rows in Spark's state store"
     )

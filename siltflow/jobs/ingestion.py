@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltflow.functions.json_lines import VARIANT_SETTINGS, kind_of
 from siltflow.jobs.archive import WAVES, Archive
 from siltflow.operators.profiles import describe_columns, repeated_groups, tagged_union
-from siltflow.operators.sizes import in_full_files
+from siltflow.operators.sizes import in_full_files, over_all_cores
 from siltflow.runtime.session import default_settings, side_by_side
 from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, STATUS
 from siltflow.sources.schemas import inferred_type, profile_fields, unreadable_lines
@@ -92,7 +92,7 @@ def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     stored = archive.warehouse.table("feed_fields")
     with default_settings(spark, VARIANT_SETTINGS):
-        stored.replace(profile_fields(archive.read("landed_lines"), by=["feed"]))
+        stored.replace(profile_fields(over_all_cores(archive.read("landed_lines")), by=["feed"]))
     profile = stored.read()
     for feed, declared in FEED_FIELDS.items():
         bronze = archive.warehouse.streaming_table(f"{feed}_bronze")
@@ -105,7 +105,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that are malformed or hold unreadable numbers, whole and with the reason."""
     archive = Archive(spark, data_dir)
     quarantine = archive.warehouse.table("rejected_lines")
-    quarantine.append(in_full_files(unreadable_lines(archive.read("landed_lines"), FEED_FIELDS)))
+    quarantine.append(in_full_files(unreadable_lines(over_all_cores(archive.read("landed_lines")), FEED_FIELDS)))
     return quarantine.read().select("file_name", "line_no", "feed", "batch_no", "reason", "bad_fields", "line_text")
 
 

@@ -10,14 +10,29 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltflow.operators.joins import join_lookup
-from siltflow.runtime.scratch import Iteration
+from siltflow.runtime.scratch import Iteration, written_out
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Every ``node`` that is linked to another, with the smallest node of its ``component``."""
     ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
+    links = written_out(edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
+
+    # Most nodes hang on a single, smaller one. They connect nothing, so they sit the steps out and follow it.
+    degrees = links.select(F.explode(F.array("high", "low")).alias("high")).groupBy("high").count()
+    bridging = degrees.where(F.col("count") > 1).drop("count")
+    stars = _contracted(join_lookup(links, bridging, ["high"], "left_semi"))
+    leaves = join_lookup(links, bridging, ["high"], "left_anti")
+    followers = join_lookup(leaves, stars.toDF("low", "centre"), ["low"]).select("high", F.coalesce("centre", "low"))
+
+    members = stars.union(followers).select(F.explode(F.array("high", "low")), "low")
+    return written_out(members.toDF("node", "component").distinct())
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Rewire the links until every node is tied to the smallest of its component, and to no other."""
     iteration = Iteration()
-    links = iteration.advance(edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
+    links = iteration.advance(links)
     step, next_step, quiet_steps = _large_star, _small_star, 0
     while quiet_steps < 2:
         seen = Observation()
@@ -25,7 +40,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         links = iteration.advance(merged.observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
         quiet_steps = 0 if seen.get["moved"] else quiet_steps + 1
         step, next_step = next_step, step
-    return links.union(links.select("low", "low").distinct()).toDF("node", "component")
+    return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -93,6 +93,7 @@ def sorted_and_numbered(rows: DataFrame, order_by: Sequence[str], number: str) -
         .drop("_origin")
     ).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
 
+    # One row per range is all that is fetched and broadcast.
     sizes = dict(ranges.groupBy("_range").count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(partitions - 1)), initial=1))
     first_of_range = spark.createDataFrame(pa.table({"_range": range(partitions), "_first": firsts}))

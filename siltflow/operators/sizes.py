@@ -1,4 +1,4 @@
-"""Size checks that decide whether rows may be broadcast or fetched, and the size of written files."""
+"""Size checks that decide whether rows are broadcast, fetched or regrouped."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The size up to which a table counts as small. By default it is Spark's own broadcast limit.
+SMALL_TABLE_SETTING = "spark.siltflow.smallTableBytes"
+# Where automatic broadcasts are switched off, a lookup of this size is still not worth a shuffle.
+_TINY_TABLE_BYTES = 64 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It runs no job, and takes no credit for filters."""
@@ -13,9 +18,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether ``rows`` stay within this share of ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
+    """Whether ``rows`` stay within this share of the size of a small table. A stream never does."""
+    spark = rows.sparkSession
+    by_default = max(spark._jconf.autoBroadcastJoinThreshold(), _TINY_TABLE_BYTES)
+    limit = int(spark.conf.get(SMALL_TABLE_SETTING, str(by_default)))
+    return not rows.isStreaming and estimated_bytes(rows) <= share * limit
 
 
 def pinned_if_few(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
@@ -27,6 +34,12 @@ def pinned_if_few(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return rows if head.num_rows > max_rows else rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out before costly work on each, if their table is too small to be read by every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows, share=cores) else rows
+
+
 def in_full_files(rows: DataFrame) -> DataFrame:
     """Regroup a thin selection from a large table, which would otherwise be written as a tiny file per task."""
     return rows if is_small(rows) else rows.hint("rebalance")

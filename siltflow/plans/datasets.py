@@ -32,23 +32,30 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class Dataset(ABC):
-    """A named query over other datasets.
-
-    Attributes:
-        streams: the inputs that are read incrementally.
-        tables: the inputs that are read whole, anew at each refresh.
-        query: takes the ``streams`` and then the ``tables``, as DataFrames.
-        quality: the layer, such as bronze, silver or gold.
-    """
+    """Something that a refresh keeps up to date. ``quality`` is its layer, such as bronze, silver or gold."""
 
     kind: ClassVar[str]
 
     name: str
     comment: str = ""
     quality: str | None = None
+
+    @property
+    @abstractmethod
+    def inputs(self) -> tuple[str, ...]:
+        """The names of the datasets that this one is built from."""
+
+    @abstractmethod
+    def update(self, warehouse: Warehouse) -> FlowResult:
+        """Bring the dataset up to date with its inputs."""
+
+
+@dataclass(frozen=True, kw_only=True)
+class _WithInputs(Dataset):
+    """``streams`` are the inputs that are read incrementally; ``tables`` are read whole, anew at each refresh."""
+
     streams: tuple[str, ...] = ()
     tables: tuple[str, ...] = ()
-    query: Callable[..., DataFrame] = _unchanged
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -57,16 +64,19 @@ class Dataset(ABC):
     def read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
         return [*map(warehouse.read_stream, self.streams), *map(warehouse.read, self.tables)]
 
+
+@dataclass(frozen=True, kw_only=True)
+class _WithQuery(_WithInputs):
+    """``query`` takes the ``streams`` and then the ``tables``, as DataFrames."""
+
+    query: Callable[..., DataFrame] = _unchanged
+
     def rows(self, warehouse: Warehouse) -> DataFrame:
         return self.query(*self.read_inputs(warehouse))
 
-    @abstractmethod
-    def update(self, warehouse: Warehouse) -> FlowResult:
-        """Bring the dataset up to date with its inputs."""
-
 
 @dataclass(frozen=True, kw_only=True)
-class View(Dataset):
+class View(_WithQuery):
     """A name for a query. Nothing is stored."""
 
     kind = VIEW
@@ -89,7 +99,7 @@ class _ViewSource:
 
 
 @dataclass(frozen=True, kw_only=True)
-class MaterializedView(Dataset):
+class MaterializedView(_WithQuery):
     """A table that every refresh replaces with its query's result over the current inputs."""
 
     kind = MATERIALIZED_VIEW
@@ -99,7 +109,7 @@ class MaterializedView(Dataset):
 
 
 @dataclass(frozen=True, kw_only=True)
-class _FedByFlow(Dataset):
+class _FedByFlow(_WithQuery):
     """A table that sees each input row once. ``flow`` names its progress; by default it has the table's name."""
 
     kind = STREAMING_TABLE
@@ -125,15 +135,23 @@ class AppendedTable(_FedByFlow):
 
 @dataclass(frozen=True, kw_only=True)
 class IngestedTable(AppendedTable):
-    """A table of a feed's landed JSON records. Types are inferred, except for the ``declared`` ones."""
+    """A table of a feed's landed JSON records.
+
+    Attributes:
+        declared: the fields whose types are fixed. Those of all others are inferred.
+        widen: whether to look for new fields and types, which takes a further pass over the new files.
+            Without it, a line that does not fit the stored schema is kept whole in ``rescued_line``.
+    """
 
     landing: LandingZone
     feed: str
     declared: Mapping[str, str] = field(default_factory=dict)
+    widen: bool = True
     query: Callable[..., DataFrame] = with_processing_time
 
     def rows(self, warehouse: Warehouse) -> DataFrame:
-        return self.query(record_stream(self.landing, self.feed, warehouse.streaming_table(self.name), self.declared))
+        table = warehouse.streaming_table(self.name)
+        return self.query(record_stream(self.landing, self.feed, table, self.declared, self.widen))
 
 
 class AppendFlow(NamedTuple):
@@ -212,7 +230,7 @@ class CorrelatedTable(_FedByFlow):
 
 
 @dataclass(frozen=True, kw_only=True)
-class CustomTable(Dataset):
+class CustomTable(_WithInputs):
     """A table with a flow of its own: ``maintain`` takes the inputs, as a query would, and then the table."""
 
     kind = STREAMING_TABLE

@@ -19,17 +19,20 @@ def schema_of(table: StreamingTable, declared: Mapping[str, str]) -> FeedSchema:
     return FeedSchema(table.folder / "feed_schema", declared)
 
 
-def record_stream(landing: LandingZone, feed: str, table: StreamingTable, declared: Mapping[str, str]) -> DataFrame:
+def record_stream(
+    landing: LandingZone, feed: str, table: StreamingTable, declared: Mapping[str, str], widen: bool = True
+) -> DataFrame:
     """The feed's records, typed, with ``batch_no`` and ``source_file``; malformed lines are ``SET_ASIDE``.
 
-    A stream's columns are fixed when it starts. So the files that are new since the last run are first
-    scanned for fields and types that the table's stored schema lacks.
+    A stream's columns are fixed when it starts. So to ``widen`` the table's stored schema, the files that
+    are new since the last such run are first scanned for fields and types that it lacks.
     """
     lines = landing.line_stream(feed).where(~is_blank("line_text"))
     schema = schema_of(table, declared)
-    unfamiliar = lines.where(schema.may_widen()).drop("source_file")
-    scan = unfamiliar.writeStream.foreachBatch(lambda new, _: schema.learn(profile_fields(new)))
-    catch_up(scan, checkpoint_of(table, f"{feed}_schema"), {})
+    if widen:
+        unfamiliar = lines.where(schema.may_widen()).drop("source_file")
+        scan = unfamiliar.writeStream.foreachBatch(lambda new, _: schema.learn(profile_fields(new)))
+        catch_up(scan, checkpoint_of(table, f"{feed}_schema"), {})
     return schema.parse(lines, malformed=SET_ASIDE)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from siltflow.jobs.archive import Archive
 from siltflow.operators.changes import scd1, scd2
+from siltflow.operators.sizes import SMALL_TABLE_SETTING
 from siltflow.plans.run_log import newest_events
 from siltflow.shop import orders, reports, statuses
 from siltflow.shop.customers import CUSTOMER_FEED
@@ -16,7 +17,7 @@ from tests.support import plan_of, session_settings
 @pytest.fixture
 def archive(spark, data_root):
     """The sample archive, in a session where only the lookup tables count as small."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8kb"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_TABLE_SETTING: "8192"}):
         yield Archive(spark, str(data_root / "sf0.01"))
 
 

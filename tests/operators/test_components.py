@@ -9,5 +9,7 @@ def test_long_chains_stars_and_rings_each_become_one_component(spark):
     nodes = random.Random(0).sample(range(-500, 500), 420)
     chain, star, ring = nodes[:200], nodes[200:400], nodes[400:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring + ring), (None, 1), (777, 777)]
+    pair, fork = [600, 601], [700, 702, 701]
+    edges += [*pairwise(pair), *pairwise(fork)]
     components = connected_components(frame(spark, "one bigint, other bigint", edges), "one", "other")
-    assert_same_rows(components, [(node, min(group)) for group in (chain, star, ring) for node in group])
+    assert_same_rows(components, [(node, min(group)) for group in (chain, star, ring, pair, fork) for node in group])

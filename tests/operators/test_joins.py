@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from siltflow.operators.joins import join_lookup, join_many
 from siltflow.operators.sizes import is_small, pinned_if_few
 from siltflow.operators.skew import HotKeys
-from tests.support import assert_same_rows, largest_partition_share, plan_of
+from tests.support import assert_same_rows, largest_partition_share, plan_of, session_settings
 
 
 @pytest.fixture
@@ -39,6 +39,13 @@ def test_only_a_lookup_that_passes_the_size_check_is_broadcast(spark, lookup):
     assert "Broadcast" not in plan_of(join_lookup(rows, huge, ["key"]))
 
 
+def test_a_tiny_lookup_is_broadcast_even_where_automatic_broadcasts_are_off(spark, skewed):
+    tiny, modest = (spark.range(size).selectExpr("id AS key", "id AS value") for size in (100, 100_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "SortMergeJoin" not in plan_of(join_lookup(skewed, tiny, ["key"]))
+        assert "SortMergeJoin" in plan_of(join_lookup(skewed, modest, ["key"]))
+
+
 def test_evenly_spread_keys_are_not_salted(as_if_large, lookup):
     assert HotKeys(lookup, ["key"]).salts is None
 

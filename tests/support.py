@@ -18,12 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siltflow.jobs.archive import SCHEMAS
+from siltflow.operators.sizes import SMALL_TABLE_SETTING
 from siltflow.runtime.files import Location
 from siltflow.sources.base import ParquetSource
 from siltflow.sources.landing import LandingZone
 
 # No table passes a size check, so that small inputs take the sampled, salted and sliced paths.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    SMALL_TABLE_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 # The clocks of this zone change to summer time on 2025-03-09.
 AWAY_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 

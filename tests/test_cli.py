@@ -2,7 +2,7 @@ import pytest
 
 from siltflow.cli import JOBS, main
 from siltflow.jobs import audits_sql, gold_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, land_file
 
 
 @pytest.fixture
@@ -45,6 +45,25 @@ def test_a_failed_refresh_names_the_rule_and_exits_with_an_error(run, places, aw
     assert "notifications_must_be_valid" in capsys.readouterr().err
 
 
+def test_with_fixed_schemas_a_new_field_is_rescued_instead_of_added(run, places, landing, warehouse):
+    line = '{"order_id":1,"carrier":"bicycle"}'
+    land_file(landing, "status", 1, line)
+    run("refresh", *places, "--fixed-schemas", "--only", "status_bronze")
+    assert "carrier" not in warehouse.read("status_bronze").columns
+    assert_same_rows(warehouse.read("status_bronze").select("order_id", "rescued_line"), [(1, line)])
+
+
+def test_a_merged_table_is_compacted_and_an_appended_one_is_not(run, places, landing, warehouse):
+    for order_id in (1, 2):
+        land_file(landing, "orders", 1, {"order_id": 1}, {"order_id": order_id})
+        run("refresh", *places, "--add", "live", "--only", "orders_bronze", "orders_deduplicated")
+    run("compact", "orders_deduplicated", *places[2:])
+    assert len(warehouse.read("orders_deduplicated").inputFiles()) == 1
+    assert_same_rows(warehouse.read("orders_deduplicated").select("order_id"), [(1,), (2,)])
+    with pytest.raises(SystemExit, match="only ever appended to"):
+        main(["compact", "orders_bronze", *places[2:]])
+
+
 def test_a_catalog_table_is_attached_under_another_name(spark, run, places):
     spark.sql("SELECT 'Aville' AS capital").write.saveAsTable("attached_countries")
     attached = ["--attach", "ref_countries=spark_catalog.default.attached_countries"]
