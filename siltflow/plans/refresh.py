@@ -64,7 +64,8 @@ class Pipeline:
         Streaming tables resume where they stopped, and materialized views are recomputed.
 
         Args:
-            rebuild: datasets that start again from nothing, as do all that derive from them.
+            rebuild: datasets that start again from nothing, as do all that derive from them. Naming an
+                input from outside, such as a lookup, rebuilds only what derives from it.
             skip_unchanged: leave out the datasets whose inputs were not written to since their last update.
                 A changed definition is not noticed, so refresh once without this after changing one.
 
@@ -123,8 +124,8 @@ def _catalog_entry(dataset: Dataset) -> dict:
 
 def _streaming_tables_from(names: Collection[str], catalog: dict[str, dict]) -> list[str]:
     """The streaming tables among ``names`` and their descendants. Other kinds are recomputed anyway."""
-    _check_known(names, catalog)
+    _check_known(names, {*catalog, *(source for entry in catalog.values() for source in entry["inputs"])})
     affected = set(names)
     while further := {name for name, entry in catalog.items() if affected & set(entry["inputs"])} - affected:
         affected |= further
-    return [name for name in affected if catalog[name]["kind"] == STREAMING_TABLE]
+    return [name for name, entry in catalog.items() if name in affected and entry["kind"] == STREAMING_TABLE]

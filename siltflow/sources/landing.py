@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,12 @@ from siltflow.sources.base import file_stream
 _NESTED = {"recursiveFileLookup": "true"}
 # Without this a carriage return inside a line would split it.
 _LINE_END = {"lineSep": "\n"}
-# A large backlog is taken in several commits, so that a failure does not cost all the work done.
-_COMMIT_SIZE = {"maxBytesPerTrigger": str(2**40)}
+_STREAM_OPTIONS = {
+    # A large backlog is taken in several commits, so that a failure does not cost all the work done.
+    "maxBytesPerTrigger": str(2**40),
+    # A file that its sender took back before it was stored must not block the stream for good.
+    "ignoreMissingFiles": "true",
+}
 
 
 def _folder_name(path: Column, levels_up: int) -> Column:
@@ -35,10 +40,15 @@ def _batch_of(path: Column) -> Column:
 
 
 def _decoded(name: Column) -> Column:
-    """Spark gives file names in URI form, with a space as ``%20``."""
+    """Spark gives the names of files it reads in URI form, with a space as ``%20``."""
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
+def _partition_value(folder: str) -> str:
+    """The value in a folder name such as ``batch_no=7``. A slash stays escaped, so that it leads nowhere else."""
+    return unquote(folder.partition("=")[2]).replace("/", "%2F")
+
+
 class LandingZone:
     """Reads what senders have landed, and lands data on their behalf."""
 
@@ -48,6 +58,8 @@ class LandingZone:
         self._own_files: set[str] = set()
 
     def batch_folder(self, feed: str, batch_no: int) -> Location:
+        if feed.startswith((".", "_")):
+            raise ValueError(f"Spark would not read a feed named {feed!r}")
         return self.root / feed / f"batch_{batch_no:03d}"
 
     def land_records(self, feed: str, records: DataFrame, overwrite: bool = False) -> None:
@@ -70,7 +82,7 @@ class LandingZone:
             with default_settings(self.spark, WRITE_SETTINGS):
                 writer.partitionBy("feed", "batch_no").options(**_LINE_END).save(incoming.path)
             moves = [
-                (incoming / feed / batch, self.batch_folder(feed.partition("=")[2], int(batch.partition("=")[2])))
+                (incoming / feed / batch, self.batch_folder(_partition_value(feed), int(_partition_value(batch))))
                 for feed in incoming.names()
                 for batch in (incoming / feed).names()
             ]
@@ -107,8 +119,8 @@ class LandingZone:
 
     def line_stream(self, feed: str) -> DataFrame:
         """The feed's lines as a stream that reads each file once: line_text, batch_no, source_file."""
-        lines = file_stream(self.spark).options(**_NESTED, **_LINE_END, **_COMMIT_SIZE).text(self._feed_folder(feed))
-        return lines.select(
+        reader = file_stream(self.spark).options(**_NESTED, **_LINE_END, **_STREAM_OPTIONS)
+        return reader.text(self._feed_folder(feed)).select(
             F.col("value").alias("line_text"),
             _batch_of(F.col("_metadata.file_path")),
             _decoded(F.col("_metadata.file_name")).alias("source_file"),
@@ -139,7 +151,7 @@ class LandingZone:
             .text(self.root.path)
             .groupBy(F.col("_metadata.file_path").alias("file"))
             .agg(F.count("*").alias("line_count"))
-            .select(_feed_of(F.col("file")), _batch_of(F.col("file")), "line_count")
+            .select(_feed_of(_decoded(F.col("file"))), _batch_of(F.col("file")), "line_count")
         )
         return (
             files.unionByName(lines, allowMissingColumns=True)

@@ -120,10 +120,9 @@ def _store_counts(rows: DataFrame, counts: Table, flow: str, rules: Sequence[Exp
 
     def count(new: DataFrame, step: Step | None) -> int:
         written = counts.append(count_outcomes(new, on_verdicts, by), step)
-        # One row per rule and landing batch.
-        for outcome in counts.last_written().collect():
-            passed[outcome.expectation] += outcome.passed
-            failed[outcome.expectation] += outcome.failed
+        for name, met, broke in counts.last_written().groupBy("expectation").sum("passed", "failed").collect():
+            passed[name] += met
+            failed[name] += broke
         return written
 
     merge_flow(verdicts, counts, flow, count)

@@ -65,6 +65,12 @@ def test_a_rebuild_resets_what_derives_from_a_dataset_even_outside_this_refresh(
     assert_same_rows(warehouse.read("total"), [(-42,)])
 
 
+def test_naming_an_outside_input_rebuilds_what_derives_from_it(inbox, warehouse):
+    copy = PIPELINE.only("copy")
+    copy.refresh(warehouse)
+    assert written(copy.refresh(warehouse, rebuild=["inbox"])) == {"copy": 2}
+
+
 def test_datasets_are_skipped_only_while_neither_they_nor_their_inputs_change(spark, inbox, warehouse):
     PIPELINE.refresh(warehouse, skip_unchanged=True)
     assert written(PIPELINE.refresh(warehouse, skip_unchanged=True)) == {}

@@ -37,3 +37,11 @@ def test_the_inventory_counts_files_line_feeds_and_bytes(landing):
     land_file(landing, "other", 12, "yz")
     Path(landing.root.path, "other", "outside any batch.json").write_text("{}\n")
     assert_same_rows(landing.inventory(), [("notes", 1, 2, 4, 10), ("other", 12, 1, 1, 3), ("other", None, 1, 1, 3)])
+
+
+def test_any_readable_feed_name_gets_one_folder_inside_the_zone(spark, landing):
+    schema = "feed string, batch_no int, line_text string"
+    landing.land_lines(frame(spark, schema, [("Rücknahme #1 (50%)", -1, "x"), ("a/../../b", 0, "x")]))
+    assert_same_rows(landing.inventory(), [("Rücknahme #1 (50%)", -1, 1, 1, 2), ("a%2F..%2F..%2Fb", 0, 1, 1, 2)])
+    with pytest.raises(ValueError, match="would not read"):
+        landing.land_lines(frame(spark, schema, [("..", 1, "x")]))

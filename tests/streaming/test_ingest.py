@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from siltflow.operators.expectations import FAIL, Expectation, ExpectationFailed
 from siltflow.sources import schemas
 from siltflow.sources.schemas import RESCUED_LINE
 from siltflow.streaming.flows import append_flow, checkpoint_of
-from siltflow.streaming.ingest import ingest_json
+from siltflow.streaming.ingest import ingest_json, record_stream
 from tests.support import assert_same_rows, forget_last_commit, land_file
 
 
@@ -31,6 +32,20 @@ def test_each_file_is_read_once_however_old_it_is_and_whatever_became_of_others(
     assert_same_rows(stored, [(1, 1, "first.json"), (1, 1, "sent again+5%.json"), (2, 2, "second.json")])
 
 
+def test_a_refused_file_that_its_sender_replaces_does_not_block_the_feed(landing, bronze):
+    def ingest():
+        records = record_stream(landing, "feed", bronze, declared={})
+        return append_flow(records, bronze, "feed", [Expectation("positive", "id > 0", FAIL)])
+
+    refused = land_file(landing, "feed", 1, {"id": -1})
+    with pytest.raises(ExpectationFailed):
+        ingest()
+    refused.unlink()
+    land_file(landing, "feed", 1, {"id": 1})
+    ingest()
+    assert_same_rows(bronze.read().select("id"), [(1,)])
+
+
 def test_types_are_inferred_from_all_lines(landing, bronze):
     lines = [{"id": 1, "price": 2, "gift": True, "note": "5"}, {"price": 2.5, "tags": ["a"], "unset": None}]
     land_file(landing, "feed", 1, *lines)
