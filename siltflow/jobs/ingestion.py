@@ -40,8 +40,8 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.landing.inventory()
 
 
-def _ingested_in_waves(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    with Archive(spark, data_dir) as archive:
+def _ingested_in_waves(archive: Archive, feed: str) -> DataFrame:
+    with archive:
         for wave in WAVES:
             archive.land_lines(feed, wave)
             bronze = archive.refreshed(f"{feed}_bronze")
@@ -50,17 +50,17 @@ def _ingested_in_waves(spark: SparkSession, data_dir: str, feed: str) -> DataFra
 
 def orders_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest two deliveries of dirty order files. Gives the stored records with their batch."""
-    return _ingested_in_waves(spark, data_dir, ORDERS).select(*FEED_FIELDS[ORDERS], "batch_no")
+    return _ingested_in_waves(Archive(spark, data_dir), ORDERS).select(*FEED_FIELDS[ORDERS], "batch_no")
 
 
 def status_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest two deliveries of dirty status files. Gives the stored records with their batch."""
-    return _ingested_in_waves(spark, data_dir, STATUS).select(*FEED_FIELDS[STATUS], "batch_no")
+    return _ingested_in_waves(Archive(spark, data_dir), STATUS).select(*FEED_FIELDS[STATUS], "batch_no")
 
 
 def customers_cdc_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest two deliveries of dirty customer-change files. Gives the stored records with their batch."""
-    return _ingested_in_waves(spark, data_dir, CUSTOMERS).select(*FEED_FIELDS[CUSTOMERS], "batch_no")
+    return _ingested_in_waves(Archive(spark, data_dir), CUSTOMERS).select(*FEED_FIELDS[CUSTOMERS], "batch_no")
 
 
 def orders_bronze_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +68,9 @@ def orders_bronze_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ingest finds the fields by itself. A value is null where it is missing or of an unexpected kind.
     """
-    bronze = _ingested_in_waves(spark, data_dir, ORDERS)
-
-    def added(name: str) -> Column:
-        return (F.col(name) if name in bronze.columns else F.lit(None)).cast("variant")
+    archive = Archive(spark, data_dir)
+    bronze = _ingested_in_waves(archive, ORDERS)
+    added = schema_of(archive.warehouse.streaming_table("orders_bronze"), FEED_FIELDS[ORDERS]).value_of
 
     def expect(value: Column, data_type: str, *kinds: str) -> Column:
         return F.when(kind_of(value).isin(*kinds), value.try_cast(data_type))

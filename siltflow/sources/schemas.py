@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from siltflow.functions import json_lines
 from siltflow.functions.json_lines import PLAIN_RECORD, PLAIN_TYPES, RECORD
@@ -136,6 +137,11 @@ class FeedSchema:
         if document != stored:
             self._journal.write(document)
 
+    def value_of(self, field: str) -> Column:
+        """A JSON field of parsed rows as a variant, from whichever column holds it, or else the rescued line."""
+        stored = [F.col(column.name).cast("variant") for column in self.columns() if column.field == field]
+        return F.coalesce(*stored, F.from_json(RESCUED_LINE, StructType().add(field, VariantType())).getField(field))
+
     def parse(self, lines: DataFrame, malformed: str) -> DataFrame:
         """Replace ``line_text`` by typed columns, and add the flag ``malformed``.
 
