@@ -21,7 +21,8 @@ from siltflow.storage.warehouse import Warehouse
 from siltflow.streaming.changes import ChangeMerge, change_flow
 from siltflow.streaming.flows import FlowResult, append_flow
 from siltflow.streaming.ingest import record_stream, with_processing_time
-from siltflow.streaming.intervals import STATE_ON_DISK, StreamPair, join_flow, state_store_join_flow
+from siltflow.streaming.stateful import STATE_ON_DISK, state_store_join_flow
+from siltflow.streaming.waiting import StreamPair, join_flow
 
 STREAMING_TABLE, MATERIALIZED_VIEW, VIEW = "streaming_table", "materialized_view", "view"
 

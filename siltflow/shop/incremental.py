@@ -26,8 +26,8 @@ from siltflow.shop.orders import (
 from siltflow.shop.statuses import EVENT_ORDER, FIRST_DAY, LATENESS, hourly_counts
 from siltflow.storage.tables import Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
-from siltflow.streaming.intervals import StreamPair, unmatched_flow
 from siltflow.streaming.merges import append_unseen, fold_into
+from siltflow.streaming.waiting import StreamPair, unmatched_flow
 
 
 def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step | None) -> int:

@@ -1,12 +1,16 @@
 from datetime import timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from siltflow.operators.intervals import Interval, interval_join
 from siltflow.storage.streaming_tables import SET_ASIDE
+from siltflow.storage.tables import Table
 from siltflow.streaming.flows import checkpoint_of
-from siltflow.streaming.intervals import WAITING, StreamPair, join_flow, state_store_join_flow, unmatched_flow
+from siltflow.streaming.stateful import state_store_join_flow
+from siltflow.streaming.waiting import WAITING, StreamPair, join_flow, unmatched_flow
 from tests.support import Inbox, assert_same_rows, at, forget_last_commit
 
 WITHIN_A_DAY = Interval("key", "placed", "seen", timedelta(days=1))
@@ -48,6 +52,18 @@ def test_waiting_rows_match_later_and_late_rows_are_set_aside(inboxes, warehouse
     assert_same_rows(table.side_table(SET_ASIDE).read(), [(5, at(52), None), (2, None, at(52)), (1, None, at(10))])
 
 
+def test_a_crash_between_storing_pairs_and_waiting_rows_doubles_nothing(inboxes, warehouse, monkeypatch):
+    table = warehouse.table("pairs")
+    join_flow(deliver(inboxes, FIRST), table, "flow", JOIN)
+    streams = deliver(inboxes, SECOND)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="crashed"):
+        broken.setattr(Table, "replace", Mock(side_effect=InterruptedError("crashed")))
+        join_flow(streams, table, "flow", JOIN)
+    join_flow(streams, table, "flow", JOIN)
+    assert_same_rows(table.read(), PAIRS)
+    assert table.side_table(SET_ASIDE).read().count() == 3
+
+
 def test_nothing_is_late_or_released_while_one_side_is_silent(inboxes, warehouse):
     table = warehouse.table("pairs")
     for delivery in ([(1, 0), (2, 500)], []), ([(3, 1)], [(1, 1), (3, 2)]):
