@@ -1,101 +1,120 @@
-"""Work that depends on row order, without sorting a whole key or table in one task."""
+"""Work that depends on row order, without sorting a whole key or table in one task.
+
+Sampled rows serve as cuts that divide the order into slices, and each slice is sorted by one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltflow.operators.skew import SAMPLES_PER_PART, sample_hot_keys
-from siltflow.runtime.scratch import checkpointed
+from siltflow.operators.skew import SAMPLES_PER_PART, sample_hot_keys, sample_of
 from siltflow.runtime.session import shuffle_partitions
 
 NEXT = "_next"
 SLICE = "_slice"
 
 # Spark numbers output files with five digits, so more would no longer sort by name.
-_MAX_ORDERED_FILES = 100_000
-# monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
+_MAX_ORDERED_FILES = 50_000
+_SAMPLES_PER_FILE = 100
+
+
+class _Cuts:
+    """A constant sorted array of points, a few per shuffle partition, fetched from a one-cell table."""
+
+    def __init__(self, cell: DataFrame):
+        fetched = cell.toArrow()
+        values = fetched[0][0].values
+        self.points = cell.sparkSession.createDataFrame(fetched, cell.schema).scalar()
+        self.count = len(values)
+        self.some_coincide = any(first == second for first, second in pairwise(values))
+
+    def with_slice(self, rows: DataFrame, point: Column) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before each row's point: a binary search, one projection per step."""
+        rows = rows.withColumns({"_point": point, SLICE: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            passed = F.get(self.points, F.col(SLICE) + ((1 << bit) - 1)) <= F.col("_point")
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 1 << bit).otherwise(0))
+        return rows.drop("_point")
+
+
+def _evenly_spaced(point: Column, spacing: int) -> Column:
+    """An aggregate of every ``spacing``-th of a sample's points, in order."""
+    return F.filter(F.sort_array(F.collect_list(point)), lambda _, index: (index + 1) % spacing == 0).alias("points")
 
 
 def distinct_with_next(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per distinct ``keys`` and ``order_by``, with ``aggregates`` over its copies, and ``NEXT``.
 
     ``NEXT`` is a struct of the key's following ``order_by`` values, or null: ``lead`` for keys of any size.
-    Sampled rows of a hot key cut it into slices, told apart by ``SLICE``, that different tasks sort. A
-    slice ends just before a cut, so the cut is what follows its last row and no slice needs another.
+    A hot key is cut into slices, told apart by ``SLICE``. A slice ends just before a cut, so the cut is what
+    follows its last row and no slice needs another.
     """
     key, position = F.struct(*keys), F.struct(*order_by)
     point = F.struct(key.alias("key"), position.alias("position"))
-    cuts = _sample_cuts(rows, keys, point)
-    sliced, slice_keys = (_sliced(rows, point, cuts), [*keys, SLICE]) if cuts else (rows, [*keys])
-
-    # One shuffle serves the aggregate and the window, unless a mass of copies must be collapsed first.
-    if not (cuts and cuts.some_coincide):
-        sliced = sliced.repartition(*slice_keys)
-    distinct = sliced.groupBy(*slice_keys, *order_by).agg(F.lit(None).alias(NEXT), *aggregates)
-    linked = distinct.withColumn(NEXT, F.lead(position).over(Window.partitionBy(*slice_keys).orderBy(*order_by)))
-    if not cuts:
-        return linked.withColumn(SLICE, F.lit(0))
+    cuts = _cuts_of_hot_keys(rows, keys, point)
+    if cuts is None:
+        return _linked(rows, keys, order_by, aggregates, many_copies=False).withColumn(SLICE, F.lit(0))
+    linked = _linked(cuts.with_slice(rows, point), [*keys, SLICE], order_by, aggregates, cuts.some_coincide)
     end_of_slice = F.get(cuts.points, F.col(SLICE))
     return linked.withColumn(NEXT, F.coalesce(NEXT, F.when(end_of_slice["key"] == key, end_of_slice["position"])))
 
 
-class _Cuts(NamedTuple):
-    """Rows of the hot keys, as a constant sorted array of ``size`` points, a few per shuffle partition."""
-
-    points: Column
-    size: int
-    some_coincide: bool
-
-
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], point: Column) -> _Cuts | None:
-    evenly_spaced = F.filter(F.sort_array(F.collect_list(point)), lambda _, index: (index + 1) % SAMPLES_PER_PART == 0)
-    hot = sample_hot_keys(rows, keys, evenly_spaced.alias("points"))
+def _cuts_of_hot_keys(rows: DataFrame, keys: Sequence[str], point: Column) -> _Cuts | None:
+    hot = sample_hot_keys(rows, keys, _evenly_spaced(point, SAMPLES_PER_PART))
     if hot is None:
         return None
-    merged = hot.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
-    found = merged.toArrow()
-    points = found["points"][0].values
-    if not len(points):
-        return None
-    constant = rows.sparkSession.createDataFrame(found, merged.schema).scalar()
-    return _Cuts(constant, len(points), any(first == second for first, second in pairwise(points)))
+    cuts = _Cuts(hot.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points")))
+    return cuts if cuts.count else None
+
 
+def _linked(
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[str], aggregates: Sequence[Column], many_copies: bool
+) -> DataFrame:
+    """:func:`distinct_with_next` inside groups that one task can sort.
 
-def _sliced(rows: DataFrame, point: Column, cuts: _Cuts) -> DataFrame:
-    """Count the cuts at or before each row by binary search, one projection per step."""
-    rows = rows.withColumns({"_point": point, SLICE: F.lit(0)})
-    for bit in reversed(range(cuts.size.bit_length())):
-        passed = F.get(cuts.points, F.col(SLICE) + ((1 << bit) - 1)) <= F.col("_point")
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 1 << bit).otherwise(0))
-    return rows.drop("_point")
+    It takes one shuffle, or two if ``many_copies`` of a row must be collapsed before they meet.
+    """
+    position = F.struct(*order_by)
+    following = F.lead(position).over(Window.partitionBy(*group).orderBy(*order_by))
+    if aggregates:
+        placed = rows if many_copies else rows.repartition(*group)
+        return placed.groupBy(*group, *order_by).agg(*aggregates).withColumn(NEXT, following)
+    points = rows.select(*group, *order_by)
+    linked = (points.distinct() if many_copies else points).withColumn(NEXT, following)
+    return linked.where(~F.col(NEXT).eqNullSafe(position))
 
 
 def sorted_and_numbered(rows: DataFrame, order_by: Sequence[str], number: str) -> DataFrame:
     """Sort the whole table, nulls first, and put each row's place in front as ``number``, from 1.
 
-    The partitions of the result follow each other, so writing it gives files that sort by name.
+    The partitions of the result follow each other, so writing it gives files that sort by name. Spark's own
+    range partitioning samples new bounds at every run. With fixed cuts the slices can be counted in a pass of
+    their own, so that the sorted rows need not be stored in between.
     """
     spark = rows.sparkSession
-    partitions = min(shuffle_partitions(spark), _MAX_ORDERED_FILES)
-    # The input partition breaks ties, which lets a mass of equal rows span several ranges. Range
-    # bounds are sampled anew at every run, so the rows are pinned before they are counted.
-    ranges = checkpointed(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(partitions, *order_by, "_origin")
+    # The input partition breaks ties, which lets a mass of equal rows span several slices.
+    point = F.struct(*order_by, F.spark_partition_id().alias("_origin"))
+    sample = sample_of(rows, _SAMPLES_PER_FILE * min(shuffle_partitions(spark), _MAX_ORDERED_FILES))
+    cuts = _Cuts(sample.select(point.alias("_point")).agg(_evenly_spaced(F.col("_point"), _SAMPLES_PER_FILE)))
+    sliced = cuts.with_slice(rows, point)
+
+    # One row per slice is all that is fetched.
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    firsts = list(accumulate((sizes.get(index, 0) for index in range(cuts.count + 1)), initial=1))
+    first_places = spark.createDataFrame(pa.table({"firsts": [firsts]})).scalar()
+
+    # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
+    place = F.get(first_places, F.col(SLICE)) + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    as_counted = F.col(number) < F.get(first_places, F.col(SLICE) + 1)
+    return (
+        sliced.repartitionById(cuts.count + 1, SLICE)
         .sortWithinPartitions(*order_by)
-        .drop("_origin")
-    ).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-
-    # One row per range is all that is fetched and broadcast.
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    firsts = list(accumulate((sizes.get(index, 0) for index in range(partitions - 1)), initial=1))
-    first_of_range = spark.createDataFrame(pa.table({"_range": range(partitions), "_first": firsts}))
-    place = F.col("_first") + F.col("_id").bitwiseAND(_ROW_IN_PARTITION)
-    return ranges.join(F.broadcast(first_of_range), "_range", "left").select(place.alias(number), *rows.columns)
+        .withColumn(number, place)
+        .where(F.assert_true(as_counted, "the rows changed between counting and sorting them").isNull())
+        .select(number, *rows.columns)
+    )

@@ -24,6 +24,11 @@ _TOO_SMALL_TO_SPLIT = 0.4
 _SALTS = "_salts"
 
 
+def sample_of(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows, drawn evenly."""
+    return rows.sample(size / max(rows.count(), size), seed=0)
+
+
 def sample_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
     """One row per hot key, with ``summary`` aggregated over its sampled rows. Null is a key like any other.
 
@@ -32,9 +37,8 @@ def sample_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> Da
     """
     if rows.isStreaming or is_small(rows, _TOO_SMALL_TO_SPLIT):
         return None
-    sample_size = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return (
-        rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
+        sample_of(rows, _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         .groupBy(*keys)
         .agg(summary, F.count("*").alias("_samples"))
         .where(F.col("_samples") >= _HOT_FROM_SAMPLES)

@@ -30,9 +30,8 @@ def shared_folder(spark: SparkSession) -> Location:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         own_folder = tempfile.mkdtemp(prefix="siltflow-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        path = own_folder
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(own_folder)
+        path = context.getCheckpointDir()
     return Location(spark, path)
 
 
@@ -41,12 +40,6 @@ def new_workspace(spark: SparkSession, label: str = "job") -> Location:
     return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them, partition by partition, in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def written_out(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Cut lineage through a Parquet table, by default in the shared folder. Spark then knows its true size."""
     spark = rows.sparkSession

@@ -76,10 +76,12 @@ def first_day_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def status_history(silver: DataFrame) -> DataFrame:
     """Which status each order had from when to when: a type 2 history sequenced by event time."""
-    time = F.col("status_timestamp")
-    moments = distinct_with_next(silver, ["order_id"], ["status_timestamp"], F.max("status").alias("status"))
-    return moments.where(time.isNotNull()).select(
-        "order_id", "status", time.alias("valid_from"), F.col(NEXT)["status_timestamp"].alias("valid_to")
+    time, next_time = F.col("status_timestamp"), F.col(NEXT)["status_timestamp"]
+    # Of the events that share a time, the last in order has the greatest status.
+    return (
+        distinct_with_next(silver, ["order_id"], EVENT_ORDER)
+        .where(time.isNotNull() & ~next_time.eqNullSafe(time))
+        .select("order_id", "status", time.alias("valid_from"), next_time.alias("valid_to"))
     )
 
 
