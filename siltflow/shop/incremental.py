@@ -62,7 +62,8 @@ def merge_order_info(
     # Rows are keyed by the step that brought them as well, so an order that comes again displaces nothing.
     arrival = F.lit(step.number if step else 0).alias("_step")
     arrived = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY, arrival)
-    rows = with_latest_status(arrived, statuses.read(), HotKeys(new_orders, ["order_id"]))
+    their_statuses = statuses.stored_around(new_orders, ["order_id"])
+    rows = with_latest_status(arrived, their_statuses, HotKeys(new_orders, ["order_id"]))
     rows = rows.withColumn("_before", F.lit(None).cast("struct<status: string, status_timestamp: timestamp>"))
     if not table.is_empty():
         status = F.struct("status", "status_timestamp")

@@ -18,6 +18,7 @@ from siltflow.operators.changes import (
 )
 from siltflow.operators.latest import greatest_row
 from siltflow.operators.sizes import in_full_files
+from siltflow.runtime.scratch import staged
 from siltflow.runtime.session import side_by_side
 from siltflow.storage.streaming_tables import SET_ASIDE
 from siltflow.storage.tables import Step, Table
@@ -36,13 +37,17 @@ def merge_history(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step
     """Type 2: one row per version. Only versions that are added, closed, split or withdrawn are written."""
     if table.has_applied(step):
         return 0
-    if table.is_much_larger_than(changes):
-        # Versions that ended before a key's earliest new change stay as they are, however many it has.
-        earliest = changes.groupBy(*feed.keys).agg(F.min(feed.sequence_by).alias("_earliest"))
-        stored = table.stored_for(earliest, feed.keys, where=F.expr(f"{END_AT} IS NULL OR {END_AT} > _earliest"))
-    else:
-        stored = None if table.is_empty() else table.stored()
-    return table.upsert(revised_versions(stored, changes, feed), [*feed.keys, START_AT], step)
+
+    def merge_with(stored: DataFrame | None) -> int:
+        return table.upsert(revised_versions(stored, changes, feed), [*feed.keys, START_AT], step)
+
+    if not table.is_much_larger_than(changes):
+        return merge_with(None if table.is_empty() else table.stored())
+    # Versions that ended before a key's earliest new change stay as they are, however many it has. The others
+    # are written out, so that looking for hot keys among them does not scan the table again.
+    earliest = changes.groupBy(*feed.keys).agg(F.min(feed.sequence_by).alias("_earliest"))
+    with staged(table.stored_for(earliest, feed.keys, F.expr(f"{END_AT} IS NULL OR {END_AT} > _earliest"))) as affected:
+        return merge_with(affected)
 
 
 def merge_partial_updates(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None = None) -> int:

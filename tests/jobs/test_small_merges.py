@@ -1,0 +1,25 @@
+"""The jobs merge two deliveries of like size. Here they are made to take the path for a few new rows instead."""
+
+import pytest
+
+from siltflow.jobs import changes, gold, streams
+from siltflow.storage.tables import Table
+from tests.jobs.test_against_sql import STATEMENTS
+from tests.support import assert_matches_sql
+
+MERGING_JOBS = [
+    changes.customers_scd1_partial_updates,
+    changes.customers_scd2_late_repair,
+    changes.order_milestones_upsert,
+    gold.gold_orders_by_date_incremental,
+    gold.full_order_info_incremental,
+    streams.stream_dedup_orders,
+    streams.stream_latest_status,
+    streams.stream_orders_with_customer,
+]
+
+
+@pytest.mark.parametrize("job", MERGING_JOBS, ids=lambda job: job.__name__)
+def test_touching_only_the_new_keys_gives_the_same_result(spark, as_if_large, awkward_archive, monkeypatch, job):
+    monkeypatch.setattr(Table, "is_much_larger_than", lambda table, _: not table.is_empty())
+    assert_matches_sql(job(spark, awkward_archive), awkward_archive, STATEMENTS[job])

@@ -1,8 +1,19 @@
+import re
+
 import pytest
 
+from siltflow.operators.latest import latest_per_key
 from siltflow.plans.medallion import medallion
 from siltflow.plans.sql_definitions import read_definitions, sql_pipeline
-from tests.support import assert_same_rows, at, land_file
+from tests.support import assert_same_rows, at, land_file, plan_of, session_settings
+
+# Spark's thresholds for splitting a skewed join, scaled down to a few thousand rows.
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "100",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 TIMED_FEED = """
 -- kind: streaming_table
@@ -31,6 +42,26 @@ def test_the_shops_sql_and_python_definitions_describe_the_same_datasets(landing
     assert described(sql_pipeline(read_definitions(), landing)) == described(medallion(landing))
 
 
+@pytest.mark.parametrize("name", ["full_order_info_gold", "order_status_events_streaming"])
+def test_spark_can_split_a_hot_order_in_the_shops_sql_joins(spark, landing, name):
+    def rows(order_id, *columns):
+        return spark.range(6000, numPartitions=16).selectExpr(f"{order_id} AS order_id", *columns)
+
+    fields = [f"id AS {field}" for field in ("order_date", "customer_id", "country_code", "amount", "notifications")]
+    statuses = rows("id", "id AS status", "timestamp_seconds(id) AS status_timestamp")
+    inputs = {
+        "orders_silver": rows("if(id % 2 = 0, 0, id)", "timestamp_seconds(id) AS order_timestamp", *fields),
+        "status_silver": statuses,
+        "latest_status": latest_per_key(statuses, ["order_id"], ["status_timestamp"]),
+        "ref_countries": spark.sql("SELECT 0L AS country_code, 'Aland' AS country_name, 'Aville' AS capital"),
+    }
+    dataset = sql_pipeline(read_definitions(), landing).datasets[name]
+    with session_settings(spark, EAGER_TO_SPLIT):
+        joined = dataset.query(*[inputs[source] for source in dataset.inputs])
+        joined.collect()
+        assert re.search(r"SortMergeJoin\(skew=true\) \[\S*order_id", plan_of(joined))
+
+
 def test_feeds_rules_and_watermark_clauses_work_in_definitions_of_ones_own(landing, warehouse):
     land_file(landing, "asked", 1, {"id": 1, "time": "2025-03-08"}, {"time": "2025-03-08"})
     land_file(landing, "answered", 1, {"id": 1, "time": "2025-03-08T02:00"}, {"id": 1, "time": "2025-03-08T03:00"})
