@@ -20,7 +20,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that arrive behind the join's watermark, to judge whether two days are enough."""
+    """Count the rows that arrive behind the join's watermark, to tell whether two days are enough."""
     archive = Archive(spark, data_dir)
     return audits.lateness_by_batch(archive.orders(), archive.statuses())
 
