@@ -66,12 +66,12 @@ class Location:
         finally:
             stream.close()
 
-    def write_new(self, text: str) -> None:
+    def write_new(self, content: str | bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
         stream = draft._file_system.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self)
