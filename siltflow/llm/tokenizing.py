@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -11,44 +12,109 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from siltflow.llm.viterbi import Segmenter
-from siltflow.llm.workers import map_texts, ship_library
+from siltflow.llm.viterbi import SPACE_MARK, Segmenter
+from siltflow.llm.workers import decoded, map_batches
 from siltflow.operators.sizes import over_all_cores
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-# A worker process keeps its segmenter, and the words that it has searched, from task to task.
-_segmenter = lru_cache(maxsize=1)(Segmenter)
+# How much of a batch is worked on at a time, which bounds the memory that this takes.
+_ENCODED_BYTES, _DECODED_TEXTS = 8 << 20, 256
+# UTF-8 never holds this byte.
+_CUT = b"\xff"
+_REMEMBERED_BYTES = 64 << 20
 
 
-class PieceModel:
-    """A SentencePiece model file, by default from the folder ``TOKENIZER_DIR``. Executors need no copy of the file."""
+class _WordIds:
+    """The ids of words. Those of the words seen so far are kept in Arrow arrays, until these are full."""
 
-    def __init__(self, path: str | None = None):
-        self._serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes()
-        self._ready: Segmenter | None = None
+    def __init__(self, serialized_model: bytes):
+        self.segmenter = Segmenter(serialized_model)
+        self._nothing = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._known = self._nothing
 
-    def __getstate__(self) -> dict:
-        return vars(self) | {"_ready": None}
+    def of(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        words, ids = self._known
+        wanted_at = pc.index_in(words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct.take(new))]
+        places[new] = len(words) + np.arange(len(new))
 
-    @property
-    def segmenter(self) -> Segmenter:
-        self._ready = self._ready or _segmenter(self._serialized)
-        return self._ready
+        found, offsets = self.segmenter.encode_each(distinct.take(new).cast(pa.string()).to_numpy(False))
+        found = pa.ListArray.from_arrays(np.frombuffer(offsets, np.int32), np.frombuffer(found, np.int32))
+        words, ids = pa.concat_arrays([words, distinct.take(new)]), pa.concat_arrays([ids, found])
+        self._known = (words, ids) if words.nbytes + ids.nbytes < _REMEMBERED_BYTES else self._nothing
+        return ids.take(places)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.segmenter.encode(text), np.int32)
 
-    def decode_all(self, sequences: pa.ListArray) -> pa.Array:
-        surfaces, added = pa.array(self.segmenter.surfaces), " " * self.segmenter.adds_space
+# A worker process keeps what it knows from task to task.
+_word_ids = lru_cache(maxsize=1)(_WordIds)
 
-        def text_of(ids: pa.Array) -> str:
-            pieces = surfaces.take(ids.filter(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(surfaces)))))
-            [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"").to_pylist()
-            return joined.decode(errors="replace").removeprefix(added)
 
-        return pa.array([text_of(ids.values) if ids.is_valid else None for ids in sequences], pa.string())
+class PieceModel:
+    """A SentencePiece model file, by default from the folder ``TOKENIZER_DIR``. Executors need no copy of the file."""
+
+    def __init__(self, path: str | None = None):
+        self._serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes()
+        model, kinds = ModelProto.FromString(self._serialized), ModelProto.SentencePiece
+        surface_of = {
+            kinds.NORMAL: lambda piece: piece.replace(SPACE_MARK, " ").encode(),
+            kinds.BYTE: lambda piece: bytes([int(piece[1:-1], 16)]),
+            kinds.UNKNOWN: lambda _: model.trainer_spec.unk_surface.encode(),
+            kinds.CONTROL: lambda _: b"",
+        }
+        if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+            raise ValueError("only unigram and BPE models can be searched")
+        if model.trainer_spec.treat_whitespace_as_suffix or any(piece.type not in surface_of for piece in model.pieces):
+            raise ValueError("models with trailing spaces, user-defined or unused pieces are not supported")
+        self._surfaces = pa.array([surface_of[piece.type](piece.piece) for piece in model.pieces])
+        spec = model.normalizer_spec
+        self._added = " " * spec.add_dummy_prefix
+        rewrites = spec.precompiled_charsmap or spec.remove_extra_whitespaces
+        self._normalizer = SentencePieceProcessor(model_proto=self._serialized) if rewrites else None
+
+    def encode_all(self, texts: pa.BinaryArray) -> pa.ListArray:
+        return pa.concat_arrays([self._encode(some) for some in self._normalized(texts)])
+
+    def decode_all(self, sequences: pa.ListArray) -> pa.StringArray:
+        starts = range(0, max(len(sequences), 1), _DECODED_TEXTS)
+        return pa.concat_arrays([self._decode(sequences.slice(start, _DECODED_TEXTS)) for start in starts])
+
+    def _normalized(self, texts: pa.BinaryArray) -> Iterator[list[bytes]]:
+        some, size = [], 0
+        for text in map(decoded, texts):
+            if self._normalizer is not None:
+                text = self._normalizer.normalize(text).replace(SPACE_MARK, " ")
+            elif text:
+                text = self._added + text
+            some.append(text.encode())
+            if (size := size + len(some[-1])) >= _ENCODED_BYTES:
+                yield some
+                some, size = [], 0
+        yield some
+
+    def _encode(self, texts: list[bytes]) -> pa.ListArray:
+        """All paths meet where a word begins, unless pieces span words. So each distinct word is searched once."""
+        word_ids = _word_ids(self._serialized)
+        if not word_ids.segmenter.pieces_span_words:
+            texts = [text.replace(b" ", _CUT + b" ").replace(b" " + _CUT, b" ") for text in texts]
+        words = pc.split_pattern(pa.array(texts, pa.binary()), _CUT)
+        distinct = words.values.dictionary_encode()
+        of_words = word_ids.of(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(of_words.offsets.take(words.offsets), of_words.values)
+
+    def _decode(self, sequences: pa.ListArray) -> pa.StringArray:
+        ids = sequences.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._surfaces))), ids, None)
+        offsets = np.append(0, np.cumsum(sequences.value_lengths().fill_null(0)))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(known).fill_null(b"")), b"")
+        texts = pa.array([decoded(text).removeprefix(self._added) for text in joined], pa.string())
+        return pc.if_else(sequences.is_valid(), texts, None)
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -58,7 +124,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     are ordinary text. Unlike in the SentencePiece library, so is the character U+2581 that stands for a space in the
     model: with byte fallback and no normalisation, every text survives the round trip.
     """
-    ids = map_texts(docs.sparkSession, model.encode, "array<int>", F.col("text"))
+    ids = map_batches(docs.sparkSession, model.encode_all, "array<int>", F.col("text").cast("binary"))
     return over_all_cores(docs).withColumn("ids", ids)
 
 
@@ -67,10 +133,4 @@ def decode_ids(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFr
 
     Control ids, null ids and ids beyond the vocabulary give no text. Bytes that are not UTF-8 give U+FFFD.
     """
-    ship_library(rows.sparkSession)
-
-    @F.arrow_udf("string")
-    def texts_of(sequences: pa.Array) -> pa.Array:
-        return model.decode_all(sequences)
-
-    return rows.withColumn(into, texts_of("ids"))
+    return rows.withColumn(into, map_batches(rows.sparkSession, model.decode_all, "string", F.col("ids")))

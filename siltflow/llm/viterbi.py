@@ -12,118 +12,97 @@ the SentencePiece library.
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from operator import add
+from operator import add, itemgetter
 
-from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-_SPACE_MARK = "▁"
+SPACE_MARK = "▁"
+
 _UNKNOWN_PENALTY = 10.0
-# A segmenter forgets the words and the pairs of pieces that it has seen when they become this many.
-_REMEMBERED_WORDS, _REMEMBERED_PAIRS = 600_000, 1_000_000
-_LONGEST_REMEMBERED_WORD = 32
-_WORD = re.compile(" *[^ ]+| +")
+_REMEMBERED_PAIRS = 1_000_000
+
+# For each boundary since the last commit: the last piece of the best path to it, the score of that path, and the
+# longest text before it that a piece begins with.
+_Window = list[tuple[str, float, str]]
+_START = "", 0.0, ""
 
 
 class Segmenter:
     """A model, made ready for searching. Pieces are kept with real spaces in place of the model's mark for them."""
 
     def __init__(self, serialized_model: bytes):
-        model = ModelProto.FromString(serialized_model)
-        kinds = ModelProto.SentencePiece
-        choosers = {TrainerSpec.UNIGRAM: self._likeliest, TrainerSpec.BPE: self._mergeable}
-        if model.trainer_spec.model_type not in choosers:
-            raise ValueError("only unigram and BPE models can be searched")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
-        self._choose = choosers[model.trainer_spec.model_type]
-        self._library = SentencePieceProcessor(model_proto=serialized_model)
-
-        texts = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
+        model, kinds = ModelProto.FromString(serialized_model), ModelProto.SentencePiece
+        self._choose = self._mergeable if model.trainer_spec.model_type == TrainerSpec.BPE else self._likeliest
+        texts = [piece.piece.replace(SPACE_MARK, " ") for piece in model.pieces]
         self._ids = {texts[id_]: id_ for id_, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL}
-        self._scores = {text: model.pieces[id_].score for text, id_ in self._ids.items()}
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._byte_ids = {int(texts[id_][1:-1], 16): id_ for id_, p in enumerate(model.pieces) if p.type == kinds.BYTE}
+        self._scores = {text: model.pieces[id_].score for text, id_ in self._ids.items()}
+        self._unknown_id, self._unknown_score = model.trainer_spec.unk_id, min(self._scores.values()) - _UNKNOWN_PENALTY
 
         # For everything that a piece begins with, the pieces that it ends with, longest first.
-        beginnings = {text[:length] for text in self._ids for length in range(len(text) + 1)}
         self._endings = {
             beginning: [texts[self._ids[end]] for cut in range(len(beginning)) if (end := beginning[cut:]) in self._ids]
-            for beginning in beginnings
+            for beginning in {text[:length] for text in self._ids for length in range(len(text) + 1)}
         }
-        self.longest_piece = max(map(len, self._ids))
-        self._pieces_span_words = any(" " in text.lstrip(" ") for text in self._ids)
-        self._known_words: dict[str, bytes] = {}
+        self.window_size = 2 * max(map(len, self._ids))
+        self.pieces_span_words = any(" " in text.lstrip(" ") for text in self._ids)
         self._may_follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self._known_pairs = 0
 
-        spec = model.normalizer_spec
-        self.adds_space = spec.add_dummy_prefix
-        self._rewrites = bool(spec.precompiled_charsmap) or spec.remove_extra_whitespaces
-        surfaces = {id_: text.encode() for text, id_ in self._ids.items()}
-        surfaces |= {id_: bytes([byte]) for byte, id_ in self._byte_ids.items()}
-        surfaces[self._library.unk_id()] = model.trainer_spec.unk_surface.encode()
-        self.surfaces = [surfaces.get(id_, b"") for id_ in range(len(texts))]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers. All paths meet where a word begins, so a word is searched once."""
-        if self._rewrites:
-            text = self._library.normalize(text).replace(_SPACE_MARK, " ")
-        elif text and self.adds_space:
-            text = f" {text}"
-        known = self._known_words.get
-        words = [text] if self._pieces_span_words else _WORD.findall(text)
-        return b"".join([known(word) or self._encode_new(word) for word in words])
-
-    def _encode_new(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self.pieces(word):
-            if (id_ := self._ids.get(piece)) is not None:
-                ids.append(id_)
-            elif self._byte_ids:
-                ids.extend([self._byte_ids[byte] for byte in piece.encode()])
-            elif not ids or ids[-1] != self._library.unk_id():
-                ids.append(self._library.unk_id())
-        if len(self._known_words) >= _REMEMBERED_WORDS:
-            self._known_words.clear()
-        encoded = ids.tobytes()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._known_words[word] = encoded
-        return encoded
-
-    def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The best path through a stream of characters. A character without a piece stands for itself."""
-        endings, choose = self._endings, self._choose
-        # The window: for each boundary since the last commit, the last piece and the score of the best path to it.
-        last, scores = [""], [0.0]
-        open_text, look_at = "", 2 * self.longest_piece
+    def pieces(self, characters: Iterable[str], window: _Window | None = None) -> Iterator[str]:
+        """The best path through a stream of characters. A character without a piece stands for itself.
+
+        Whenever the window is full, all before the point where the paths meet is committed. It outgrows
+        ``window_size`` only while rival paths stay apart for longer than that.
+        """
+        endings, choose, window = self._endings, self._choose, window or [_START]
+        open_text, full_at = window[-1][2], self.window_size
         for character in characters:
             open_text += character
             while (choices := endings.get(open_text)) is None:
                 open_text = open_text[1:]
-            piece, score = choose(choices, character, last, scores)
-            last.append(piece)
-            scores.append(score)
-            if len(last) > look_at:
-                meeting = _meeting_point(last, len(open_text))
-                yield from _path(last, meeting)
-                del last[:meeting], scores[:meeting]
-                look_at = 2 * max(len(last), self.longest_piece)
-        yield from _path(last, len(last) - 1)
-
-    def _likeliest(self, choices: list[str], character: str, _: list[str], scores: list[float]) -> tuple[str, float]:
-        paths = [(piece, scores[-len(piece)] + self._scores[piece]) for piece in choices]
+            piece, score = choose(choices, character, window)
+            window.append((piece, score, open_text))
+            if len(window) > full_at:
+                meeting = _meeting_point(window)
+                yield from _path(window, meeting)
+                del window[:meeting]
+                full_at = max(2 * len(window), self.window_size)
+        yield from _path(window, len(window) - 1)
+
+    def encode_each(self, texts: Iterable[str]) -> tuple[array, array]:
+        """The ids of all texts end to end, and the offsets between them.
+
+        The search of a text carries on from the beginning that it shares with the one before, so sort them.
+        """
+        ids, offsets, window, shared = array("i"), array("i", [0]), [_START], ""
+        for text in texts:
+            while not text.startswith(shared):
+                shared = shared[:-1]
+            window[0], window[len(shared) + 1 :] = _START, ()
+            for piece in self.pieces(text[len(shared) :], window):
+                if (id_ := self._ids.get(piece)) is not None:
+                    ids.append(id_)
+                elif self._byte_ids:
+                    ids.extend([self._byte_ids[byte] for byte in piece.encode()])
+                elif len(ids) == offsets[-1] or ids[-1] != self._unknown_id:
+                    ids.append(self._unknown_id)
+            offsets.append(len(ids))
+            shared = text if len(text) < self.window_size else ""
+        return ids, offsets
+
+    def _likeliest(self, choices: list[str], character: str, window: _Window) -> tuple[str, float]:
+        paths = [(piece, window[-len(piece)][1] + self._scores[piece]) for piece in choices]
         if character not in self._scores:
-            paths.append((character, scores[-1] + self._unknown_score))
-        return max(paths, key=lambda path: path[1])
+            paths.append((character, window[-1][1] + self._unknown_score))
+        return max(paths, key=itemgetter(1))
 
-    def _mergeable(self, choices: list[str], character: str, last: list[str], _: list[float]) -> tuple[str, float]:
+    def _mergeable(self, choices: list[str], character: str, window: _Window) -> tuple[str, float]:
         for piece in choices:
-            before = last[-len(piece)]
+            before = window[-len(piece)][0]
             fits = self._may_follow[piece].get(before)
             if fits or fits is None and self._stay_apart(before, piece):
                 return piece, 0.0
@@ -145,18 +124,18 @@ class Segmenter:
         return self._may_follow[right].setdefault(left, symbols == ([left, right] if left else [right]))
 
 
-def _meeting_point(last: list[str], reach: int) -> int:
-    """The latest boundary on the best paths to the newest one and to the ``reach`` boundaries before it."""
-    ends = set(range(len(last) - 1 - reach, len(last)))
+def _meeting_point(window: _Window) -> int:
+    """The latest boundary on all surviving paths: those to the newest boundary, and to where an open piece began."""
+    ends = set(range(len(window) - 1 - len(window[-1][2]), len(window)))
     while len(ends) > 1:
         ends.remove(latest := max(ends))
-        ends.add(latest - len(last[latest]))
+        ends.add(latest - len(window[latest][0]))
     return ends.pop()
 
 
-def _path(last: list[str], end: int) -> list[str]:
+def _path(window: _Window, end: int) -> list[str]:
     pieces = []
     while end:
-        pieces.append(last[end])
-        end -= len(last[end])
+        pieces.append(piece := window[end][0])
+        end -= len(piece)
     return pieces[::-1]

@@ -44,14 +44,23 @@ def decoded(text: pa.Scalar) -> str:
     return (text.as_py() or b"").decode(errors="replace")
 
 
-def map_texts(spark: SparkSession, function: Callable[[str], object], returns: str, text: Column) -> Column:
-    """``function`` of every :func:`decoded` text, as the Spark type ``returns``. Texts travel in Arrow batches."""
+def map_batches(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, column: Column) -> Column:
+    """``function`` of every Arrow batch of a column, as the Spark type ``returns``."""
     ship_library(spark)
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
-    def mapped(texts: pa.Array) -> pa.Array:
-        return pa.array([function(decoded(text)) for text in texts], arrow_type)
+    def mapped(values: pa.Array) -> pa.Array:
+        return function(values)
 
     # The function is deterministic, but Catalyst would then call it a second time for a filter on its result.
-    return mapped.asNondeterministic()(text.cast("binary"))
+    return mapped.asNondeterministic()(column)
+
+
+def map_texts(spark: SparkSession, function: Callable[[str], object], returns: str, text: Column) -> Column:
+    """:func:`map_batches` for a function of one :func:`decoded` text."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def of_each(texts: pa.Array) -> pa.Array:
+        return pa.array([function(decoded(text)) for text in texts], arrow_type)
+
+    return map_batches(spark, of_each, returns, text.cast("binary"))
