@@ -21,6 +21,7 @@ from siltflow.operators.sizes import over_all_cores
 
 _LEVEL = 3
 _FOLDS = 4
+_FEATURES = 5
 # The trainer wants many short samples, and tries segments of this many bytes as entries.
 _CHUNK_BYTES, _SEGMENT_BYTES = 2048, 256
 
@@ -30,13 +31,15 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
-    def savings(self, text: bytes) -> tuple[float, float]:
+    def features(self, text: bytes) -> tuple[float, ...]:
         """The bytes that the good dictionary saves against the bad, per compressed byte and per byte of the text.
 
-        Text that repeats itself shrinks to little under any dictionary; only the second measure shows that.
+        Text that repeats itself shrinks to little under any dictionary; only the second measure shows that. Gains and
+        losses differ much in scale, so each gets a slope of its own.
         """
         bad, good = (len(_compressor(content).compress(text)) for content in (self.bad, self.good))
-        return (bad - good) / max(bad, good), (bad - good) / max(len(text), bad, good)
+        savings = (bad - good) / max(bad, good), (bad - good) / max(len(text), bad, good)
+        return 1.0, *(side(saving, 0.0) for saving in savings for side in (min, max))
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class CompressionModel:
     weights: np.ndarray
 
     def score(self, text: str) -> float:
-        return float(sigmoid(self.weights @ (1.0, *self.dictionaries.savings(text.encode()))))
+        return float(sigmoid(self.weights @ self.dictionaries.features(text.encode())))
 
 
 def fit_compression_model(
@@ -68,7 +71,7 @@ def fit_compression_model(
         return Dictionaries(*(_dictionary(texts, dictionary_bytes) for texts in classes))
 
     blind = [dictionaries(fold) for fold in range(_FOLDS)]
-    features = np.array([(1.0, *blind[draw % _FOLDS].savings(text)) for _, draw, text in sample]).reshape(-1, 3)
+    features = np.array([blind[draw % _FOLDS].features(text) for _, draw, text in sample]).reshape(-1, _FEATURES)
     labels = np.array([label for label, _, _ in sample], int)
     shares = np.array([sizes[label] / sum(sizes.values()) for label in labels.tolist()])
     counts = shares * len(labels) / np.bincount(labels, minlength=2)[labels]

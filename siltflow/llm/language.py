@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.llm.columns import ROW, packed, unpacked
-from siltflow.llm.training import balanced_sample, fit_logistic, sigmoid, smoothed_targets
+from siltflow.llm.training import balanced_sample, fit_logistic, smoothed_targets
 from siltflow.llm.workers import map_texts
 from siltflow.operators.sizes import over_all_cores
 
