@@ -17,7 +17,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.llm.columns import ROW, packed, unpacked
 from siltflow.llm.pii_labelers import KINDS
 from siltflow.llm.training import fit_logistic, sigmoid
 from siltflow.llm.workers import map_texts
@@ -32,8 +31,8 @@ _EM_STEPS = 200
 _DIGIT = re.compile("[0-9]")
 _CHARACTER_CLASSES = [re.compile(pattern) for pattern in ("[0-9]", "[A-Z]", "[a-z]", r"\W")]
 _LENGTH_CLASSES = 4
-# Each kind has its own weights: for the kind itself, each vote of each labeler, the shape, the length and the lead.
-_OFFSETS = np.array([0, *accumulate([1, 3, 3, 3, 1 << len(_CHARACTER_CLASSES), _LENGTH_CLASSES, 2])])
+# Each kind has its own weights: for whether any vote is in favour, each labeler's vote, the shape, length and lead.
+_OFFSETS = np.array([0, *accumulate([2, 3, 3, 3, 1 << len(_CHARACTER_CLASSES), _LENGTH_CLASSES, 2])])
 
 
 class Evidence(NamedTuple):
@@ -49,7 +48,8 @@ class Evidence(NamedTuple):
 
     def features(self) -> np.ndarray:
         """The places of the classifier's features that are 1."""
-        values = 0, self.regex + 1, self.gazetteer + 1, self.context + 1, self.shape, self.length, self.after_sign
+        votes = self.regex, self.gazetteer, self.context
+        values = 1 in votes, *(vote + 1 for vote in votes), self.shape, self.length, self.after_sign
         return self.kind * _OFFSETS[-1] + _OFFSETS[:-1] + values
 
 
@@ -118,8 +118,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """``docs`` with a placeholder in ``text`` for each span. Overlapping spans share one, and null stays null."""
     redacted = map_texts(docs.sparkSession, model.redact, "string", F.col("text"))
-    rows = packed(over_all_cores(docs), redacted=redacted)
-    return unpacked(rows.withColumn(ROW, F.col(ROW).withField("text", F.coalesce("redacted", F.col(ROW)["text"]))))
+    return over_all_cores(docs).withColumn("text", F.coalesce(redacted, "text"))
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int, Evidence]]:

@@ -17,6 +17,7 @@ GIVEN_NAMES = frozenset(
     James Jane Jean Jennifer John José Juan Julia Karl Laura Linda Luis Maria María Marie Mary Michael Mohammed Olga
     Patricia Paul Peter Pierre Priya Richard Robert Sarah Sofia Sophie Susan Thomas Ursula Wei William""".split()
 )
+TITLES = ("Dear", "Dr", "Frau", "Herr", "Madame", "Monsieur", "Mr", "Mrs", "Ms", "Señor", "Señora")
 NOT_NAMES = frozenset("Avenue Church College Hospital Inc License Ltd Road School Street University".split())
 STREET_WORDS = frozenset("Avenue Boulevard Drive Lane Road Street".split())
 MAIL_DOMAINS = frozenset("com de edu es eu fr gov info io net org uk".split())
@@ -193,8 +194,8 @@ KINDS = (
     ),
     Kind(
         "name",
-        _matches(rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}\b"),
-        "dear dr frau herr madame monsieur mr mrs ms name señor señora signed",
+        _matches(rf"{_CAPITALISED}{''.join(f'(?<!{title})' for title in TITLES)}(?: {_CAPITALISED}){{1,2}}\b"),
+        " ".join([*TITLES, "name", "signed"]).lower(),
         gazetteer=_known_name,
         needs_digit=False,
     ),
