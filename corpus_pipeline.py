@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(packed(docs, text=F.col("text"), lang=F.col("lang")), model)
     known = judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return unpacked(known, "lang").to(docs.schema.toNullable())
+    return unpacked(known, "lang")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

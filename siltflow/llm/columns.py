@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW = "row"
+from siltflow.functions.json_types import quoted
+
+_PUT_AWAY = "given:"
 
 
 def words_of(text: Column) -> Column:
@@ -15,14 +17,15 @@ def words_of(text: Column) -> Column:
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put the caller's columns away in the struct ``ROW``, so that no ``working`` column can clash with them."""
-    return rows.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in working.items()))
+    """Add ``working`` columns, and put the caller's away under names that no working column can clash with."""
+    return rows.select("*", *working.values()).toDF(*(_PUT_AWAY + name for name in rows.columns), *working)
 
 
 def unpacked(rows: DataFrame, *results: str) -> DataFrame:
-    """The columns that :func:`packed` put away, then ``results``, which replace any of the same name."""
-    kept = [name for name in rows.schema[ROW].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col(ROW)[name].alias(name) for name in kept), *results)
+    """The columns that :func:`packed` put away, and ``results``, which take the place of any of the same name."""
+    own = {name: name.removeprefix(_PUT_AWAY) for name in rows.columns if name.startswith(_PUT_AWAY)}
+    kept = [name.lower() if name.lower() in results else F.col(quoted(now)).alias(name) for now, name in own.items()]
+    return rows.select(*kept, *(name for name in results if name not in map(str.lower, own.values())))
 
 
 def computed_once(rows: DataFrame, **values: Column) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from siltflow.llm.columns import ROW, packed, unpacked
+from siltflow.functions.json_types import quoted
+from siltflow.llm.columns import packed, unpacked
 from siltflow.llm.neighbourhoods import all_links, spanning_links
 from siltflow.llm.partenum import PartEnum
 from siltflow.llm.workers import decoded, map_texts
@@ -141,12 +142,14 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group that :class:`JaccardJoin` links.
 
-    Rows that are linked with nothing stay. Of rows that agree in id and text one stays, chosen by a hash of the rest.
+    Rows that are linked with nothing stay. Of rows that agree in id and text the first by its other columns stays.
     """
     components = JaccardJoin(docs, shingle_words=shingle_words, threshold=threshold).components()
     followers = written_out(components.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
-    rows = packed(docs, doc_id=F.col("doc_id"), digest=F.md5("text"))
-    repeats = Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64(F.col(ROW).dropFields("text").cast("string")))
+    others = docs.drop("doc_id", "text").columns
+    rest = {f"rest_{place}": F.col(quoted(name)).cast("string") for place, name in enumerate(others)}
+    rows = packed(docs, doc_id=F.col("doc_id"), digest=F.md5("text"), **rest)
+    repeats = Window.partitionBy("doc_id", "digest").orderBy("doc_id", *rest)
     leaders = join_lookup(rows, followers, ["doc_id"], "left_anti").withColumn("place", F.row_number().over(repeats))
     return unpacked(leaders.where(F.col("place") == 1))
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.llm.columns import ROW, packed, unpacked
+from siltflow.llm.columns import packed, unpacked
 from siltflow.llm.training import balanced_sample, fit_logistic, smoothed_targets
 from siltflow.llm.workers import map_texts
 from siltflow.operators.sizes import over_all_cores
@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first name in the alphabet.
     """
     guess = map_texts(docs.sparkSession, model.predict, "lang_pred string, lang_score double", F.col("text"))
-    return unpacked(packed(over_all_cores(docs), guess=guess).select(ROW, "guess.*"), "lang_pred", "lang_score")
+    return unpacked(packed(over_all_cores(docs), guess=guess).select("*", "guess.*"), "lang_pred", "lang_score")
 
 
 def _training_profiles(text: str) -> list[bytes]:
