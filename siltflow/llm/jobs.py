@@ -15,7 +15,7 @@ from siltflow.llm.pii import find_pii, fit_pii_model
 from siltflow.llm.pii_labelers import KINDS
 from siltflow.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from siltflow.llm.sharding import assign_shards, shard_of
-from siltflow.llm.tokenizing import PieceModel, decode_ids, encode_texts
+from siltflow.llm.tokenizing import PieceModel, encode_and_verify
 from siltflow.runtime.scratch import written_out
 
 SHARDS = 40
@@ -115,14 +115,8 @@ def compression_quality(spark: SparkSession, corpus: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel()
-    encoded = encode_texts(read_table(spark, corpus, "documents").select("doc_id", "text"), model)
-    return decode_ids(encoded, model, into="decoded").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_and_verify(read_table(spark, corpus, "documents"), PieceModel())
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def with_domain(docs: DataFrame) -> DataFrame:

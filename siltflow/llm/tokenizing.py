@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from siltflow.llm.columns import packed, unpacked
 from siltflow.llm.viterbi import SPACE_MARK, Segmenter
 from siltflow.llm.workers import decoded, map_batches
 from siltflow.operators.sizes import over_all_cores
@@ -22,10 +23,10 @@ from siltflow.operators.sizes import over_all_cores
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 # How much of a batch is worked on at a time, which bounds the memory that this takes.
-_ENCODED_BYTES, _DECODED_TEXTS = 8 << 20, 256
+_ENCODED_BYTES, _DECODED_TEXTS = 4 << 20, 256
 # UTF-8 never holds this byte.
 _CUT = b"\xff"
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 
 class _WordIds:
@@ -78,12 +79,20 @@ class PieceModel:
         rewrites = spec.precompiled_charsmap or spec.remove_extra_whitespaces
         self._normalizer = SentencePieceProcessor(model_proto=self._serialized) if rewrites else None
 
-    def encode_all(self, texts: pa.BinaryArray) -> pa.ListArray:
-        return pa.concat_arrays([self._encode(some) for some in self._normalized(texts)])
+    def encode(self, texts: pa.BinaryArray) -> Iterator[pa.ListArray]:
+        return map(self._encode, self._normalized(texts))
 
-    def decode_all(self, sequences: pa.ListArray) -> pa.StringArray:
-        starts = range(0, max(len(sequences), 1), _DECODED_TEXTS)
-        return pa.concat_arrays([self._decode(sequences.slice(start, _DECODED_TEXTS)) for start in starts])
+    def decode(self, sequences: pa.ListArray) -> Iterator[pa.StringArray]:
+        for start in range(0, len(sequences), _DECODED_TEXTS):
+            yield self._decode(sequences.slice(start, _DECODED_TEXTS))
+
+    def encode_and_verify(self, texts: pa.BinaryArray) -> Iterator[pa.StructArray]:
+        done = 0
+        for ids in self.encode(texts):
+            again = pa.concat_arrays(list(self.decode(ids))).cast(pa.binary())
+            same = pc.equal(again, texts.slice(done, len(ids)).fill_null(b""))
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+            done += len(ids)
 
     def _normalized(self, texts: pa.BinaryArray) -> Iterator[list[bytes]]:
         some, size = [], 0
@@ -96,7 +105,8 @@ class PieceModel:
             if (size := size + len(some[-1])) >= _ENCODED_BYTES:
                 yield some
                 some, size = [], 0
-        yield some
+        if some:
+            yield some
 
     def _encode(self, texts: list[bytes]) -> pa.ListArray:
         """All paths meet where a word begins, unless pieces span words. So each distinct word is searched once."""
@@ -124,13 +134,20 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     are ordinary text. Unlike in the SentencePiece library, so is the character U+2581 that stands for a space in the
     model: with byte fallback and no normalisation, every text survives the round trip.
     """
-    ids = map_batches(docs.sparkSession, model.encode_all, "array<int>", F.col("text").cast("binary"))
+    ids = map_batches(docs.sparkSession, model.encode, "array<int>", F.col("text").cast("binary"))
     return over_all_cores(docs).withColumn("ids", ids)
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_texts`, with ``round_trip``: whether decoding the ids, in the same task, gives the text back."""
+    returns, text = "ids array<int>, round_trip boolean", F.col("text").cast("binary")
+    rows = packed(over_all_cores(docs), both=map_batches(docs.sparkSession, model.encode_and_verify, returns, text))
+    return unpacked(rows.select("*", "both.*"), "ids", "round_trip")
+
+
 def decode_ids(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
     """``rows`` with the text that their ``ids`` stand for, null if these are null.
 
     Control ids, null ids and ids beyond the vocabulary give no text. Bytes that are not UTF-8 give U+FFFD.
     """
-    return rows.withColumn(into, map_batches(rows.sparkSession, model.decode_all, "string", F.col("ids")))
+    return rows.withColumn(into, map_batches(rows.sparkSession, model.decode, "string", F.col("ids")))

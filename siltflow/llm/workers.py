@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -44,13 +45,16 @@ def decoded(text: pa.Scalar) -> str:
     return (text.as_py() or b"").decode(errors="replace")
 
 
-def map_batches(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, column: Column) -> Column:
-    """``function`` of every Arrow batch of a column, as the Spark type ``returns``."""
+def map_batches(
+    spark: SparkSession, function: Callable[[pa.Array], Iterator[pa.Array]], returns: str, column: Column
+) -> Column:
+    """``function`` of every Arrow batch of a column, as the Spark type ``returns``. It may answer in several parts."""
     ship_library(spark)
 
     @F.arrow_udf(returns)
-    def mapped(values: pa.Array) -> pa.Array:
-        return function(values)
+    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from function(batch)
 
     # The function is deterministic, but Catalyst would then call it a second time for a filter on its result.
     return mapped.asNondeterministic()(column)
@@ -60,7 +64,7 @@ def map_texts(spark: SparkSession, function: Callable[[str], object], returns: s
     """:func:`map_batches` for a function of one :func:`decoded` text."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def of_each(texts: pa.Array) -> pa.Array:
-        return pa.array([function(decoded(text)) for text in texts], arrow_type)
+    def of_each(texts: pa.Array) -> Iterator[pa.Array]:
+        yield pa.array([function(decoded(text)) for text in texts], arrow_type)
 
     return map_batches(spark, of_each, returns, text.cast("binary"))
