@@ -18,6 +18,7 @@ from siltflow.plans.datasets import (
     View,
 )
 from siltflow.plans.medallion import medallion
+from siltflow.plans.purging import purge
 from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.sql_definitions import read_definitions, sql_pipeline
 from siltflow.sources.base import CatalogTable
@@ -25,7 +26,7 @@ from siltflow.sources.landing import LandingZone
 from siltflow.storage.warehouse import Warehouse
 from siltflow.streaming.changes import merge_current, merge_history, merge_partial_updates
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "AppendFlow",
@@ -54,6 +55,7 @@ __all__ = [
     "merge_current",
     "merge_history",
     "merge_partial_updates",
+    "purge",
     "read_definitions",
     "scd1",
     "scd2",

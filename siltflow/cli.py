@@ -24,17 +24,19 @@ from siltflow.jobs import (
     streams,
 )
 from siltflow.jobs.archive import WAVES, Archive
+from siltflow.models.stored import MODELS
 from siltflow.plans.addons import ADDONS
 from siltflow.plans.datasets import IngestedTable
 from siltflow.plans.medallion import CORRELATION, medallion
+from siltflow.plans.purging import purge as purge_ids
 from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.run_log import newest_events, read_events
 from siltflow.plans.sql_definitions import SHOP_DEFINITIONS, read_definitions, sql_pipeline
 from siltflow.runtime.session import build_session
-from siltflow.shop.countries import COUNTRIES
+from siltflow.shop.countries import COUNTRIES, repair_capitals
+from siltflow.shop.customers import deleted_customers, erase_deleted
 from siltflow.sources.base import CatalogTable
 from siltflow.sources.landing import LandingZone
-from siltflow.storage.tables import Table
 from siltflow.storage.warehouse import UnknownDataset, Warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -59,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def seed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land an archive's feeds as JSON files, and store its country lookup unless there is one."""
     archive = Archive(spark, options.archive, landing=LandingZone(spark, options.landing))
-    archive.land_records(wave=options.wave)
+    archive.land_records(wave=options.wave, overwrite=options.overwrite)
     countries = Warehouse(spark, options.warehouse).table(COUNTRIES)
     if not countries.exists():
         countries.replace(archive.countries())
@@ -70,14 +72,17 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     pipeline = _pipeline(spark, options)
     if options.state_store_join:
         pipeline = pipeline.altered(CORRELATION, in_state_store=True)
-    if options.fixed_schemas:
-        for name in [name for name, dataset in pipeline.datasets.items() if isinstance(dataset, IngestedTable)]:
-            pipeline = pipeline.altered(name, widen=False)
+    for name in [name for name, dataset in pipeline.datasets.items() if isinstance(dataset, IngestedTable)]:
+        pipeline = pipeline.altered(name, widen=not options.fixed_schemas, skip_missing=options.skip_missing_files)
     if options.only:
         pipeline = pipeline.only(*options.only)
-    for name, result in pipeline.refresh(_warehouse(spark, options), options.rebuild, options.skip_unchanged).items():
+    warehouse = _warehouse(spark, options)
+    if options.publish:
+        warehouse.publish_to(options.publish)
+    for name, result in pipeline.refresh(warehouse, options.rebuild, options.skip_unchanged).items():
         violations = [f"{count.failed} broke {count.expectation}" for count in result.expectations if count.failed]
-        print(", ".join([f"{name}: {result.rows_written} rows written", *violations]))
+        skipped = [f"skipped the missing {path}" for path in result.missing_files]
+        print(", ".join([f"{name}: {result.rows_written} rows written", *violations, *skipped]))
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,12 +97,43 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set columns in the rows of a stored table that meet a condition."""
     assignments = {column: F.expr(value) for column, value in options.set}
-    _rewritable_table(spark, options).update(F.expr(options.where), assignments)
+    Warehouse(spark, options.warehouse).table(options.table).update(F.expr(options.where), assignments)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a table that many small merges have built, so that it is quicker to read."""
-    _rewritable_table(spark, options).compact()
+    """Rewrite a table that many small appends have built, so that it is quicker to read."""
+    Warehouse(spark, options.warehouse).table(options.table).compact()
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the stored orders of orders_enriched_silver the capitals that the lookup has now."""
+    warehouse = _warehouse(spark, options)
+    repaired = repair_capitals(warehouse.table("orders_enriched_silver"), warehouse.read(COUNTRIES))
+    print(f"orders_enriched_silver: {repaired.count()} rows repaired")
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Blank the customer id in one table's rows of customers who stand deleted."""
+    warehouse = Warehouse(spark, options.warehouse)
+    erase_deleted(warehouse.table(options.table), warehouse.read("customers_cdc_bronze"))
+
+
+def purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the customers who stand deleted from every table, and keep them out of all later refreshes."""
+    warehouse = _warehouse(spark, options)
+    purge_ids(_pipeline(spark, options), warehouse, deleted_customers(warehouse.read("customers_cdc_bronze")))
+
+
+def train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train a model on the silver tables, and store it in the warehouse under its name."""
+    warehouse, model = Warehouse(spark, options.warehouse), MODELS[options.model]
+    print(model.train(warehouse, model.examples(warehouse).where(options.where)))
+
+
+def score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score orders or customers with a stored model."""
+    warehouse, model = Warehouse(spark, options.warehouse), MODELS[options.model]
+    _hand_over(model.score(warehouse, model.examples(warehouse).where(options.where)), options)
 
 
 def datasets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,13 +169,6 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
-def _rewritable_table(spark: SparkSession, options: argparse.Namespace) -> Table:
-    table = Warehouse(spark, options.warehouse).source(options.table)
-    if not isinstance(table, Table):
-        raise SystemExit(f"siltflow: {options.table} is only ever appended to; rebuild it instead")
-    return table
-
-
 def _pipeline(spark: SparkSession, options: argparse.Namespace) -> Pipeline:
     landing = LandingZone(spark, options.landing)
     if options.definitions:
@@ -164,13 +193,16 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    archive, landing, warehouse, pipeline, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    parents = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    archive, landing, warehouse, inputs, pipeline, model, result = parents
     archive.add_argument("--archive", required=True, help="the folder of archived Parquet tables")
     landing.add_argument("--landing", required=True, help="the folder that holds <feed>/batch_NNN")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables and their progress")
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=100, help="how many rows to show (default: 100)")
-    pipeline.add_argument(
+    model.add_argument("model", choices=MODELS)
+    model.add_argument("--where", default="true", metavar="CONDITION", help="take only these rows: 'batch_no > 6'")
+    inputs.add_argument(
         "--attach",
         action="append",
         default=[],
@@ -201,8 +233,9 @@ def _parser() -> argparse.ArgumentParser:
 
     seeding = add(seed, archive, landing, warehouse)
     seeding.add_argument("--wave", type=int, choices=WAVES, help="land only the history (1) or what followed it (2)")
+    seeding.add_argument("--overwrite", action="store_true", help="supersede the files that the batch folders hold")
 
-    refreshing = add(refresh, landing, warehouse, pipeline)
+    refreshing = add(refresh, landing, warehouse, inputs, pipeline)
     refreshing.add_argument("--only", nargs="+", metavar="DATASET", help="update these datasets alone")
     refreshing.add_argument(
         "--rebuild", nargs="+", default=(), metavar="DATASET", help="start these, and all that derive from them, afresh"
@@ -210,14 +243,16 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument(
         "--skip-unchanged", action="store_true", help="leave out the datasets whose inputs have not changed"
     )
+    refreshing.add_argument("--fixed-schemas", action="store_true", help="give new fields no columns in bronze")
     refreshing.add_argument(
-        "--fixed-schemas", action="store_true", help="save a pass over the new files by not looking for new fields"
+        "--skip-missing-files", action="store_true", help="log listed files that have vanished, instead of failing"
     )
+    refreshing.add_argument("--publish", metavar="SCHEMA", help="show all tables in this schema of Spark's catalog")
     refreshing.add_argument(
         "--state-store-join", action="store_true", help="keep the join's waiting rows in Spark's state store"
     )
 
-    add(sql, landing, warehouse, pipeline, result).add_argument("query")
+    add(sql, landing, warehouse, inputs, pipeline, result).add_argument("query")
 
     updating = add(update, warehouse)
     updating.add_argument("table")
@@ -225,6 +260,11 @@ def _parser() -> argparse.ArgumentParser:
     updating.add_argument("--where", required=True, metavar="CONDITION")
 
     add(compact, warehouse).add_argument("table")
+    add(repair, warehouse, inputs)
+    add(erase, warehouse).add_argument("table")
+    add(purge, landing, warehouse, inputs, pipeline)
+    add(train, warehouse, model)
+    add(score, warehouse, model, result)
     add(datasets, warehouse, result)
     add(log, warehouse, result)
     add(files, landing, result)

@@ -1,21 +1,25 @@
 """Strict parsing of JSON lines: a line counts only if it is exactly one valid JSON object.
 
 Spark's reader is more forgiving. It ignores whatever follows the first value, turns a list into several
-records, and keeps what it could read of a broken one.
+records, and keeps what it could read of a broken one. Like it, these functions refuse nesting 1,000 deep.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siltflow.functions.json_types import quoted, text_sql
+
 RECORD = "_record"
 PLAIN_RECORD = "_plain_record"
 PLAIN_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
+# A double holds every integer up to this one.
+EXACT_INTEGERS = 2**53
 
 # Needed wherever variants are parsed: a name repeated inside a nested object is valid JSON.
 VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -25,6 +29,9 @@ _SEAL = f"seal_{secrets.token_hex(6)}"
 _BROKEN = f"{_SEAL}_broken"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+
 # The kind of JSON value behind each type that a variant can report.
 _KINDS = {
     "STRING": "string",
@@ -37,15 +44,12 @@ _KINDS = {
 }
 
 
-def with_record(lines: DataFrame, line: str, names: Mapping[str, str], variants: Collection[str] = ()) -> DataFrame:
-    """Add ``RECORD``, a struct of chosen fields of each line, or null if the line is not one object.
+def with_record(lines: DataFrame, line: str, names: Mapping[str, str]) -> DataFrame:
+    """Add ``RECORD``, a struct of chosen fields of each line as text, or null if the line is not one object.
 
-    Args:
-        names: the name in the struct for each JSON field. Fields match exactly; of a repeated one the last counts.
-        variants: the fields that keep their JSON kind. Of all others, strings are decoded and the remaining
-            values give their JSON text.
+    ``names`` has the name in the struct for each JSON field. Fields match exactly; of a repeated one the last counts.
     """
-    types = [T.VariantType() if field in variants else T.StringType() for field in (*names, _SEAL)]
+    types = [T.StringType()] * (len(names) + 1)
     parsed = _with_only_object(lines, line, _struct([*names, _SEAL], types))
     return parsed.withColumn(RECORD, F.col(RECORD).cast(_struct([*names.values(), _SEAL], types)))
 
@@ -58,9 +62,9 @@ def with_plain_record(lines: DataFrame, line: str, names: Mapping[str, str], typ
     """
     struct_types = [PLAIN_TYPES[types[field]] for field in names]
     parsed = F.from_json(line, _struct(names, struct_types), _STRICT).cast(_struct(names.values(), struct_types))
-    was_read = {"double": "(abs({}) < double('inf')) IS TRUE"}
+    was_read = {"double": f"(abs({{}}) < {EXACT_INTEGERS}) IS TRUE"}
     tests = [was_read.get(types[field], "{} IS NOT NULL").format(f"_parsed.`{name}`") for field, name in names.items()]
-    values_read = " + ".join(["0", *(f"int({test})" for test in tests)])
+    values_read = _sum_sql(["0", *(f"int({test})" for test in tests)])
     # Any further field would take a comma, and the object can only have ended at the line's only closing brace.
     nothing_skipped = f"{values_read} = 1 + octet_length(`{line}`) - octet_length(replace(`{line}`, ','))"
     nothing_follows = f"octet_length(substring_index(`{line}`, '}}', 1)) = octet_length(`{line}`) - 1"
@@ -68,6 +72,12 @@ def with_plain_record(lines: DataFrame, line: str, names: Mapping[str, str], typ
     return lines.withColumn("_parsed", parsed).withColumn(PLAIN_RECORD, record).drop("_parsed")
 
 
+def _sum_sql(terms: Sequence[str]) -> str:
+    """A balanced sum. Spark walks a chain of thousands of terms recursively, and runs out of stack."""
+    half = len(terms) // 2
+    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
+
+
 def _struct(names: Iterable[str], types: Iterable[T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in zip(names, types, strict=True)])
 
@@ -90,6 +100,16 @@ def _with_only_object(lines: DataFrame, line: str, record_type: T.DataType) -> D
     return lines.withColumn("_parsed", F.from_json(wrapped, wrapper, _STRICT)).selectExpr("*", record).drop("_parsed")
 
 
+def text_as_sent_sql(line: str, field: str) -> str:
+    """The JSON text of a field of a valid line, with every number spelt as it was sent.
+
+    Spark would pass fractions through a double. So numbers are first made strings, marked by the seal.
+    """
+    marked = f"""regexp_replace({line}, r'{_NEXT_NUMBER}', '$1"{_SEAL}$2{_SEAL}"')"""
+    text = f"from_json({marked}, {text_sql(f'{quoted(field)} STRING')})[{text_sql(field)}]"
+    return f"""regexp_replace({text}, '"?{_SEAL}(.*?){_SEAL}"?', '$1')"""
+
+
 def is_blank(line: str) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
     return ~F.col(line).startswith("{") & F.col(line).rlike(r"^[ \t]*\z")
@@ -97,6 +117,11 @@ def is_blank(line: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a variant: bigint, double, boolean, string, struct or array; null for JSON null."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return kind_of_type(F.schema_of_variant(value))
+
+
+def kind_of_type(variant_schema: Column) -> Column:
+    """:func:`kind_of` a value, given what ``schema_of_variant`` says of it."""
+    type_name = F.substring_index(F.substring_index(variant_schema, "<", 1), "(", 1)
     kinds = ", ".join(f"'{variant_type}', '{kind}'" for variant_type, kind in _KINDS.items())
     return F.try_element_at(F.expr(f"map({kinds})"), type_name)

@@ -9,21 +9,20 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
-def read_integer(text: Column) -> Column:
-    """A 64-bit integer written without point or exponent."""
-    return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
-
+def read_as_sql(text: str, data_type: str) -> str:
+    """The SQL text of :func:`read_as`."""
+    if data_type == "bigint":
+        return f"try_cast(if({text} RLIKE r'{_INTEGER}', {text}, NULL) AS BIGINT)"
+    if data_type == "double":
+        number = f"try_cast({text} AS DOUBLE)"
+        return f"if({text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
+    return f"try_cast({text} AS {data_type})"
 
-def read_number(text: Column) -> Column:
-    """Any finite decimal number. Unlike a cast, this refuses ``NaN``, ``1e999`` and ``5d``."""
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
 
+def read_as(text: str, data_type: str) -> Column:
+    """The SQL expression ``text`` as any type that Spark can cast it to.
 
-def read_as(text: Column, data_type: str) -> Column:
-    """Text as ``bigint``, ``double`` or any other type that Spark can cast it to."""
-    if data_type == "bigint":
-        return read_integer(text)
-    if data_type == "double":
-        return read_number(text)
-    return text.try_cast(data_type)
+    A ``bigint`` must be written without point or exponent. A ``double`` is any finite decimal number: unlike a
+    cast, this refuses ``NaN``, ``1e999`` and ``5d``.
+    """
+    return F.expr(read_as_sql(text, data_type))

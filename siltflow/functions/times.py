@@ -66,7 +66,8 @@ def interval_between(start: Column | str, end: Column | str) -> Column:
 
 def shifted(time: Column, span: timedelta) -> Column:
     """``time`` moved by exactly ``span``, also across a change to or from summer time."""
-    return time + F.make_interval(secs=F.lit(span.total_seconds()))
+    hours, rest = divmod(span, timedelta(hours=1))
+    return time + F.make_interval(hours=F.lit(hours), secs=F.lit(rest.total_seconds()))
 
 
 def period_number(time: Column | str, length: timedelta) -> Column:

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.plans.addons import LIVE_TABLES, QUARANTINES
+from siltflow.plans.addons import LIVE_TABLES, MENDED_ORDERS, QUARANTINES
 from siltflow.plans.medallion import medallion
 from siltflow.plans.refresh import Pipeline
 from siltflow.plans.run_log import EVENT_SCHEMA
@@ -129,7 +129,7 @@ class Archive:
 
     def refreshed(self, *datasets: str) -> DataFrame:
         """Refresh these datasets of the pipeline or its add-ons, and read the last of them back from storage."""
-        self.pipeline.extended(*LIVE_TABLES, *QUARANTINES).only(*datasets).refresh(self.warehouse)
+        self.pipeline.extended(*LIVE_TABLES, *QUARANTINES, MENDED_ORDERS).only(*datasets).refresh(self.warehouse)
         return self.warehouse.read(datasets[-1])
 
     def refreshed_in_waves(self, dataset: str, **upstream: DataFrame) -> DataFrame:
@@ -148,11 +148,14 @@ class Archive:
         table.replace(self.countries())
         return table
 
-    def land_records(self, feeds: Iterable[str] = FEED_FIELDS, wave: int | None = None) -> None:
+    def land_records(
+        self, feeds: Iterable[str] = FEED_FIELDS, wave: int | None = None, overwrite: bool = False
+    ) -> None:
         """Land the record fields of archived feeds as JSON files."""
         due = in_wave(wave)
         records = {feed: self.bronze(feed).where(due).select(*FEED_FIELDS[feed], "batch_no") for feed in feeds}
-        side_by_side(self.spark, *[partial(self.landing.land_records, *delivery) for delivery in records.items()])
+        land = partial(self.landing.land_records, overwrite=overwrite)
+        side_by_side(self.spark, *[partial(land, *delivery) for delivery in records.items()])
 
     def land_lines(self, feed: str, wave: int | None = None) -> None:
         """Land a feed's archived text lines exactly as they were sent."""

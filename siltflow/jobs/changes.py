@@ -10,6 +10,7 @@ from siltflow.shop.customers import CUSTOMER_FEED
 from siltflow.shop.feeds import STATUS
 from siltflow.shop.statuses import status_history, typed_statuses
 from siltflow.streaming.changes import merge_history, merge_partial_updates
+from siltflow.streaming.merges import KeyedTable
 
 
 def customers_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def customers_scd2_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     history = archive.warehouse.table("customers_scd2")
     for wave in WAVES:
         merge_history(history, archive.changes().where(in_wave(wave)), CUSTOMER_FEED)
-    return version_changes(history.last_written(), CUSTOMER_FEED.keys)
+    return version_changes(KeyedTable(history, CUSTOMER_FEED.keys).touched(), CUSTOMER_FEED.keys)
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:

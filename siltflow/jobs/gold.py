@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.jobs.archive import WAVES, Archive, in_wave
-from siltflow.operators.expectations import violations
-from siltflow.operators.sizes import in_full_files
-from siltflow.shop.feeds import ORDERS
 from siltflow.shop.incremental import (
     daily_metrics_with_orders_before,
     merge_daily_metrics,
     merge_order_info,
     order_info_changes,
 )
-from siltflow.shop.orders import ORDER_RULES, reportable_orders, silver_orders, with_mended_flag
+from siltflow.shop.orders import reportable_orders
 from siltflow.storage.tables import Step
 
 
@@ -69,17 +66,15 @@ def gold_orders_by_date_incremental(spark: SparkSession, data_dir: str) -> DataF
 
 
 def replay_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend the flags of quarantined orders, and merge those that then pass into the stored daily metrics.
+    """Mend the flags of quarantined orders, and count those that then pass in the daily metrics from now on.
 
-    Gives all days, each with the number of orders that it had before.
+    The quarantine is streamed into a table that gold reads, so each order is regained once however often this or a
+    refresh runs. Gives all days, each with the number of orders that it had before.
     """
     archive = Archive(spark, data_dir)
-    archive.refreshed("gold_orders_by_date")
-    metrics, quarantine = archive.warehouse.table("gold_orders_by_date"), archive.warehouse.table("orders_quarantine")
-    quarantine.append(in_full_files(violations(archive.bronze(ORDERS), ORDER_RULES)))
-    regained = reportable_orders(silver_orders(with_mended_flag(quarantine.read())))
-    merge_daily_metrics(metrics, regained, Step("quarantine", quarantine.version()))
-    return daily_metrics_with_orders_before(metrics)
+    archive.refreshed("orders_quarantine", "gold_orders_by_date")
+    archive.refreshed("orders_mended", "gold_orders_by_date")
+    return daily_metrics_with_orders_before(archive.warehouse.table("gold_orders_by_date"))
 
 
 def full_order_info_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.functions.json_lines import VARIANT_SETTINGS, kind_of
+from siltflow.functions.json_lines import VARIANT_SETTINGS, kind_of, with_field_map
 from siltflow.jobs.archive import WAVES, Archive
-from siltflow.operators.profiles import describe_columns, repeated_groups, tagged_union
+from siltflow.operators.profiles import describe_columns, describe_leaves, repeated_groups, tagged_union
 from siltflow.operators.sizes import in_full_files, over_all_cores
 from siltflow.runtime.session import default_settings, side_by_side
-from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, STATUS
-from siltflow.sources.schemas import inferred_type, profile_fields, unreadable_lines
-from siltflow.streaming.ingest import schema_of
+from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS, PROVENANCE, STATUS
+from siltflow.sources.schemas import RESCUED_LINE, field_summary, profile_fields, unreadable_lines
+from siltflow.streaming.ingest import ingest_json, schema_of
 
 
 def land_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def orders_bronze_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     bronze = _ingested_in_waves(archive, ORDERS)
-    added = schema_of(archive.warehouse.streaming_table("orders_bronze"), FEED_FIELDS[ORDERS]).value_of
+    added = schema_of(archive.warehouse.table("orders_bronze"), ORDERS, FEED_FIELDS[ORDERS]).value_of
 
     def expect(value: Column, data_type: str, *kinds: str) -> Column:
         return F.when(kind_of(value).isin(*kinds), value.try_cast(data_type))
@@ -90,14 +92,24 @@ def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer every feed's fields and types from all its lines, and store the schemas for later ingests."""
     archive = Archive(spark, data_dir)
     stored = archive.warehouse.table("feed_fields")
+    parsed = with_field_map(over_all_cores(archive.read("landed_lines")), "line_text")
     with default_settings(spark, VARIANT_SETTINGS):
-        stored.replace(profile_fields(over_all_cores(archive.read("landed_lines")), by=["feed"]))
+        stored.replace(profile_fields(parsed, by=["feed"]))
     profile = stored.read()
     for feed, declared in FEED_FIELDS.items():
-        bronze = archive.warehouse.streaming_table(f"{feed}_bronze")
-        schema_of(bronze, declared).learn(profile.where(F.col("feed") == feed))
-    data_type = inferred_type(F.col("kinds")).alias("inferred_type")
-    return profile.select("feed", "field_name", data_type, "value_count", "first_batch_no")
+        schema_of(archive.warehouse.table(f"{feed}_bronze"), feed, declared).learn(profile.where(F.col("feed") == feed))
+    return field_summary(profile, by=["feed"])
+
+
+def ingest_undeclared_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the three feeds and the run log from their folders alone. Gives each stored field's type and counts."""
+    with Archive(spark, data_dir) as archive:
+        run_log = archive.read("refresh_events").withColumn("batch_no", F.lit(1))
+        side_by_side(spark, archive.land_records, partial(archive.landing.land_records, "run_log", run_log))
+        tables = {feed: archive.warehouse.table(f"{feed}_bronze") for feed in (*FEED_FIELDS, "run_log")}
+        side_by_side(spark, *(partial(ingest_json, archive.landing, feed, table) for feed, table in tables.items()))
+    fields = {feed: describe_leaves(table.read().drop(*PROVENANCE, RESCUED_LINE)) for feed, table in tables.items()}
+    return tagged_union(fields, "feed")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,32 @@ SELECT feed, field_name,
 FROM fields GROUP BY feed, field_name
 """
 
+# The rows in which each scalar field of the landed feeds lies, by feed, and the fields by type.
+_LANDED_FIELDS = [
+    ("orders", "raw_orders", "bigint", "order_id customer_id"),
+    ("orders", "raw_orders", "string", "order_timestamp country_code notifications"),
+    ("orders", "raw_orders WHERE isfinite(amount)", "double", "amount"),
+    ("status", "raw_status", "bigint", "order_id"),
+    ("status", "raw_status", "string", "status status_timestamp"),
+    ("customers_cdc", "raw_customers_cdc", "bigint", "customer_id sequence"),
+    ("customers_cdc", "raw_customers_cdc", "string", "name country email operation"),
+    ("run_log", "refresh_events", "bigint", "event_id run_id rows_written"),
+    ("run_log", "refresh_events", "string", "logged_at severity event_type dataset message"),
+    ("run_log", "elements", "bigint", "expectations.passed expectations.failed"),
+    ("run_log", "elements", "string", "expectations.expectation"),
+]
+_FIELD_COUNTS = " UNION ALL ".join(
+    f"SELECT '{feed}', '{field}', '{data_type}', count({field}), count(DISTINCT {field}) FROM {rows}"
+    for feed, rows, data_type, fields in _LANDED_FIELDS
+    for field in fields.split()
+)
+
+STORED_FIELD_COUNTS_SQL = f"""
+WITH elements AS (SELECT unnest(expectations) AS expectations FROM refresh_events),
+fields(feed, field_name, data_type, value_count, distinct_count) AS ({_FIELD_COUNTS})
+SELECT * FROM fields WHERE value_count > 0
+"""
+
 
 def _unreadable(field: str, value: str, feeds: str) -> str:
     return f"if(feed IN ({feeds}) AND (line_text ->> '$.{field}') IS NOT NULL AND {value} IS NULL, '{field}', NULL)"

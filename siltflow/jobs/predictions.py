@@ -1,18 +1,21 @@
-"""Jobs that learn from the order history."""
+"""Jobs that learn from the order history. The commands ``train`` and ``score`` do the same on a live warehouse."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.jobs.archive import Archive, is_history
 from siltflow.models.absorption import absorption_odds
-from siltflow.models.cancellations import CancellationModel, labelled_orders
-from siltflow.models.delivery import fit_delivery_model, timed_deliveries, with_predicted_hours
-from siltflow.models.segments import FEATURES, customer_features, fit_segments, with_segment
+from siltflow.models.segments import FEATURES
+from siltflow.models.stored import CANCELLATIONS, DELIVERIES, SEGMENTS, Model
 from siltflow.runtime.scratch import written_out
 from siltflow.shop.statuses import CANCELLED, DELIVERED, status_moves
 
+_log = logging.getLogger(__name__)
+
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the observed status moves, the chance that an order in each status ends delivered or cancelled."""
@@ -22,28 +25,26 @@ def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.withColumnRenamed("state", "status")
 
 
+def _later_orders_scored(archive: Archive, model: Model) -> DataFrame:
+    orders = written_out(model.examples(archive.warehouse))
+    _log.info("The model is stored in %s", model.train(archive.warehouse, orders.where(is_history())))
+    return model.score(archive.warehouse, orders.where(~is_history()))
+
+
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a cancellation model on the history, and score the later orders with it."""
-    archive = Archive(spark, data_dir)
-    orders, folder = written_out(labelled_orders(archive.orders(), archive.statuses())), archive.workspace / "model"
-    CancellationModel.fit(orders.where(is_history())).save(folder)
-    risk = CancellationModel.load(folder).risk().alias("risk")
-    return orders.where(~is_history()).select("order_id", "cancelled", risk)
+    return _later_orders_scored(Archive(spark, data_dir), CANCELLATIONS).select("order_id", "cancelled", "risk")
 
 
 def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of delivery times on the history, and estimate those of the later orders."""
-    archive = Archive(spark, data_dir)
-    orders = written_out(timed_deliveries(archive.orders(), archive.statuses()))
-    model = archive.warehouse.table("delivery_model")
-    fit_delivery_model(orders.where(is_history()), model)
-    estimated = with_predicted_hours(orders.where(~is_history()), model)
+    estimated = _later_orders_scored(Archive(spark, data_dir), DELIVERIES)
     return estimated.select("order_id", "actual_hours", "predicted_hours")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort customers into four segments by recency, frequency and value, and store the segments' means."""
-    archive = Archive(spark, data_dir)
-    customers, means = customer_features(archive.orders()), archive.warehouse.table("segment_means")
-    fit_segments(customers, means)
-    return with_segment(customers, means).drop(*FEATURES)
+    warehouse = Archive(spark, data_dir).warehouse
+    customers = SEGMENTS.examples(warehouse)
+    _log.info("The model is stored in %s", SEGMENTS.train(warehouse, customers))
+    return SEGMENTS.score(warehouse, customers).drop(*FEATURES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,15 +15,20 @@ from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import FAIL, Expectation
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.profiles import differing_rows, tagged_union
-from siltflow.plans.medallion import medallion
+from siltflow.plans.medallion import CORRELATION, medallion
+from siltflow.plans.purging import purge
 from siltflow.plans.refresh import Pipeline, RefreshFailed
 from siltflow.plans.run_log import newest_events, read_events
 from siltflow.plans.sql_definitions import read_definitions, sql_pipeline
-from siltflow.shop.countries import apply_capital_updates
-from siltflow.shop.feeds import CUSTOMERS, ORDERS
-from siltflow.shop.orders import ORDER_RULES
-from siltflow.sources.base import Derived
+from siltflow.runtime.scratch import written_out
+from siltflow.shop.countries import COUNTRIES, apply_capital_updates, updated_countries, with_country
+from siltflow.shop.customers import deleted_customers
+from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, ORDERS
+from siltflow.shop.orders import ORDER_RULES, STRICT_RULE
+from siltflow.sources.base import CatalogTable, Derived
+from siltflow.sources.landing import LandingZone
 from siltflow.storage.tables import Step, Table
+from siltflow.storage.warehouse import Warehouse
 from siltflow.streaming.changes import merge_history
 
 _log = logging.getLogger(__name__)
@@ -51,14 +57,72 @@ def medallion_second_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = {"rows_first": HISTORY, "rows_second": NEW_ARRIVALS, "rows_idle": None}
     with Archive(spark, data_dir) as archive:
         archive.store_countries()
-        counts = archive.warehouse.table("row_counts")
+        sizes = {}
         for label, wave in deliveries.items():
             if wave is not None:
                 archive.land_records(wave=wave)
             archive.pipeline.refresh(archive.warehouse, skip_unchanged=True)
-            counts.append(archive.warehouse.overview().select("dataset", F.lit(label).alias("refresh"), "row_count"))
-    reported = counts.read().where(F.col("dataset") != "order_status_events_streaming")
-    return reported.groupBy("dataset").pivot("refresh", list(deliveries)).sum("row_count")
+            sizes[label] = _sizes(archive.warehouse)
+    return _compared(sizes)
+
+
+def _sizes(warehouse: Warehouse) -> DataFrame:
+    return written_out(warehouse.overview().select("dataset", "row_count"))
+
+
+def _compared(sizes: dict[str, DataFrame]) -> DataFrame:
+    """One column for each table of ``dataset`` and ``row_count``, without the order-status join."""
+    reported = tagged_union(sizes, "moment").where(F.col("dataset") != CORRELATION)
+    return reported.groupBy("dataset").pivot("moment", list(sizes)).sum("row_count")
+
+
+def medallion_purge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, purge the customers who stand deleted from every table, and refresh again. Gives the row counts."""
+    with Archive(spark, data_dir) as archive:
+        pipeline, warehouse = archive.pipeline, archive.warehouse
+        archive.store_countries()
+        archive.land_records(wave=HISTORY)
+        pipeline.refresh(warehouse)
+        before = _sizes(warehouse)
+
+        purge(pipeline, warehouse, deleted_customers(warehouse.read("customers_cdc_bronze")))
+        after_purge = _sizes(warehouse)
+
+        archive.land_records(wave=NEW_ARRIVALS)
+        pipeline.refresh(warehouse)
+    return _compared({"rows_before": before, "rows_after_purge": after_purge, "rows_final": _sizes(warehouse)})
+
+
+def medallion_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh twice with the lookup in Spark's catalog, and publish there. Gives counts as SQL sees them by name.
+
+    The lookup's owner updates it in between. ``new_capital_rows`` counts the rows that show an updated capital.
+    """
+    home = f"{spark.catalog.currentCatalog()}.siltflow_{uuid.uuid4().hex}"
+    lookup, schema = f"{home}_lookups.{COUNTRIES}", f"{home}_shop"
+    with Archive(spark, data_dir) as archive:
+        warehouse, countries = archive.warehouse, archive.countries()
+        spark.sql(f"CREATE SCHEMA {home}_lookups LOCATION '{(archive.workspace / 'lookups').path}'")
+        warehouse.attach(COUNTRIES, CatalogTable(spark, lookup))
+        warehouse.publish_to(schema)
+
+        def counts(tables: dict[str, DataFrame]) -> DataFrame:
+            sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+            return written_out(tagged_union(sizes, "dataset"))
+
+        def published_after(wave: int, current_countries: DataFrame) -> dict[str, DataFrame]:
+            current_countries.write.saveAsTable(lookup, mode="overwrite")
+            archive.land_records(wave=wave)
+            return {name: spark.table(f"{schema}.{name}") for name in archive.pipeline.refresh(warehouse)}
+
+        first = counts(published_after(HISTORY, countries))
+        final = published_after(NEW_ARRIVALS, updated_countries(countries, archive.read("country_updates")))
+
+    originals = countries.select("country_code", F.col("capital").alias("original"))
+    with_capitals = {name: rows for name, rows in final.items() if "capital" in rows.columns}
+    differs = ~F.col("capital").eqNullSafe(F.col("original"))
+    renewed = {name: with_country(rows, originals).where(differs) for name, rows in with_capitals.items()}
+    return _compared({"rows_first": first, "rows_second": counts(final), "new_capital_rows": counts(renewed)})
 
 
 def medallion_sql_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +156,7 @@ def _attempt(pipeline: Pipeline, archive: Archive) -> None:
     try:
         pipeline.refresh(archive.warehouse)
     except RefreshFailed as failure:
-        _log.warning("The refresh stopped in %s", ", ".join(failure.errors))
+        _log.warning("The refresh stopped in %s", failure)
 
 
 def _merge_and_stop(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None) -> int:
@@ -124,6 +188,32 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union(counts, "dataset")
 
 
+def recover_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the strict rule stop a load, overwrite the bad batch folders, and rebuild. Gives counts per batch."""
+    datasets, fields = ("orders_bronze", "orders_strict_validation"), [*FEED_FIELDS[ORDERS], "batch_no"]
+    archive = Archive(spark, data_dir)
+    archive.land_records([ORDERS])
+    _attempt(medallion(archive.landing, strict=True).only(*datasets), archive)
+
+    # The repair knows nothing of the failed run but where its files are.
+    landing, warehouse = LandingZone(spark, archive.landing.root.path), Warehouse(spark, archive.warehouse.root.path)
+    bronze = warehouse.read("orders_bronze").select(fields)
+    bad_batches = [batch for (batch,) in bronze.where(STRICT_RULE.violated).select("batch_no").distinct().collect()]
+    replaced = F.col("batch_no").isin(bad_batches)
+    landing.take_back(landing.batch_folder(ORDERS, batch) for batch in bad_batches)
+    landing.land_records(ORDERS, bronze.where(replaced & ~STRICT_RULE.violated))
+    medallion(landing, strict=True).only(*datasets).refresh(warehouse, rebuild=["orders_bronze"])
+
+    places = {
+        "bronze_rows_before": bronze,
+        "landed_rows": landing.read_records(ORDERS, bronze.drop("batch_no").schema),
+        "strict_rows": warehouse.read("orders_strict_validation"),
+    }
+    rows = tagged_union({place: table.select("batch_no") for place, table in places.items()}, "place")
+    counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
+    return rows.groupBy("batch_no", replaced.alias("replaced")).agg(*counts)
+
+
 def refresh_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh with the strict rule on, then load its table without. Gives the log's newest 100 events."""
     with _everything_landed(spark, data_dir) as archive:

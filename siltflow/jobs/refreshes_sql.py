@@ -42,6 +42,39 @@ FROM early JOIN whole USING (dataset)
 WHERE dataset <> 'order_status_events_streaming'
 """
 
+PUBLISHED_SIZES_SQL = f"""
+WITH {shared.ORDER_INFO}, {shared.UPDATED_COUNTRIES},
+changed AS (
+    SELECT country_code FROM updated_countries u JOIN ref_countries c USING (country_code)
+    WHERE u.capital IS DISTINCT FROM c.capital
+),
+gold AS (SELECT status FROM order_info JOIN changed USING (country_code)),
+renewed(dataset, new_capital_rows) AS (
+    SELECT 'orders_enriched_silver', count(*) FROM silver_orders JOIN changed USING (country_code) WHERE batch_no > 6
+    UNION ALL SELECT 'full_order_info_gold', count(*) FROM gold
+    UNION ALL SELECT 'delivered_orders_gold', count(*) FROM gold WHERE status = 'DELIVERED'
+    UNION ALL SELECT 'cancelled_orders_gold', count(*) FROM gold WHERE status = 'CANCELLED'
+)
+SELECT * EXCLUDE (rows_idle) FROM ({SIZES_BY_WAVE_SQL}) LEFT JOIN renewed USING (dataset)
+"""
+
+SIZES_AROUND_PURGE_SQL = f"""
+WITH {shared.winners_from("raw_customers_cdc", "known", "batch_no <= 6")},
+purged AS (SELECT customer_id FROM known WHERE deleted AND end_at IS NULL),
+kept_orders AS (SELECT * FROM raw_orders ANTI JOIN purged USING (customer_id)),
+kept_status AS (SELECT * FROM raw_status),
+kept_customers_cdc AS (SELECT * FROM raw_customers_cdc ANTI JOIN purged USING (customer_id))
+SELECT dataset, everyone.rows_first AS rows_before, kept.rows_first AS rows_after_purge, kept.rows_second AS rows_final
+FROM ({SIZES_BY_WAVE_SQL}) everyone JOIN ({SIZES_BY_WAVE_SQL.replace("raw_", "kept_")}) kept USING (dataset)
+"""
+
+RECOVERED_BATCHES_SQL = """
+SELECT batch_no, bool_or(NOT valid) AS replaced, count(*) AS bronze_rows_before,
+       count(*) FILTER (valid) AS landed_rows, count(*) FILTER (valid) AS strict_rows
+FROM (SELECT batch_no, coalesce(notifications IN ('Y', 'N'), false) AS valid FROM raw_orders)
+GROUP BY batch_no
+"""
+
 SIZES_BY_BATCH_SQL = f"""
 WITH {_DATASET_SIZES}
 SELECT dataset, NULL::INT AS batch_no, row_count FROM sizes

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siltflow.jobs.archive import Archive
 from siltflow.operators.changes import scd1
 from siltflow.shop import reports
-from siltflow.shop.customers import CUSTOMER_FEED, identity_clusters, with_current_customer
+from siltflow.shop.customers import CUSTOMER_FEED, identity_clusters, with_current_customer, with_customer_in_force
 from siltflow.shop.statuses import transition_summary
 
 
@@ -18,6 +18,13 @@ def orders_with_current_customer(spark: SparkSession, data_dir: str) -> DataFram
     return with_current_customer(orders, archive.changes()).drop("customer_sequence")
 
 
+def orders_point_in_time_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the version of its customer that was in force when it was placed."""
+    archive = Archive(spark, data_dir)
+    orders = archive.orders().select("order_id", "order_timestamp", "customer_id", "amount")
+    return with_customer_in_force(orders, archive.changes())
+
+
 def country_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and country, how many orders stand delivered, cancelled or otherwise."""
     archive = Archive(spark, data_dir)

@@ -10,6 +10,30 @@ SELECT order_id, customer_id, country_code, amount,
 FROM silver_orders LEFT JOIN (SELECT * FROM winners WHERE end_at IS NULL) USING (customer_id)
 """
 
+ORDERS_WITH_CUSTOMER_IN_FORCE_SQL = f"""
+WITH {shared.ORDERS}, {shared.WINNERS},
+timed AS (
+    SELECT * FROM winners JOIN (
+        SELECT customer_id, sequence, min(processing_time) AT TIME ZONE 'UTC' AS changed_at
+        FROM raw_customers_cdc GROUP BY ALL
+    ) USING (customer_id, sequence)
+),
+moments AS (
+    SELECT DISTINCT customer_id, changed_at AS since,
+           max(sequence) OVER (PARTITION BY customer_id ORDER BY changed_at) AS sequence
+    FROM timed
+),
+in_force AS (
+    SELECT o.*, if(order_timestamp IS NULL, NULL, m.sequence) AS sequence FROM silver_orders o
+    ASOF LEFT JOIN moments m ON o.customer_id = m.customer_id AND o.order_timestamp >= m.since
+)
+SELECT order_id, order_timestamp, o.customer_id, amount,
+       CASE WHEN o.sequence IS NULL THEN 'unknown' WHEN t.sequence IS NULL THEN 'deleted' ELSE 'active' END
+           AS customer_state,
+       t.sequence AS start_at, changed_at, name, country, email
+FROM in_force o LEFT JOIN timed t ON o.customer_id = t.customer_id AND o.sequence = t.sequence AND NOT t.deleted
+"""
+
 DAILY_OUTCOMES_SQL = f"""
 WITH {shared.ORDER_INFO}
 SELECT order_date, country_code, country_name, count(*) AS total_orders,

@@ -13,8 +13,8 @@ from siltflow.operators.profiles import tagged_union
 from siltflow.shop.feeds import ORDERS
 from siltflow.shop.orders import STRICT_RULE
 from siltflow.sources.replay import Replay
-from siltflow.storage.streaming_tables import StreamingTable
-from siltflow.streaming.flows import RULE_COUNTS, append_flow
+from siltflow.storage.tables import Table
+from siltflow.streaming.flows import append_flow, rule_counts
 
 _log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both silver tables. Gives the passed and failed counts that were stored per rule and batch."""
     archive, datasets = Archive(spark, data_dir), ("orders_silver", "status_silver")
     archive.refreshed(*datasets)
-    counts = {name: archive.warehouse.streaming_table(name).side_table(RULE_COUNTS).read() for name in datasets}
+    counts = {name: rule_counts(archive.warehouse.table(name)) for name in datasets}
     return (
         tagged_union(counts, "dataset")
         .groupBy("dataset", "expectation", "batch_no", "rule_action")
@@ -62,7 +62,7 @@ def quarantine_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy bronze orders batch by batch until one holds a bad flag. Gives each batch's counts and outcome."""
     with Archive(spark, data_dir) as archive:
-        bronze, table = archive.bronze(ORDERS), archive.warehouse.streaming_table("orders_strict_validation")
+        bronze, table = archive.bronze(ORDERS), archive.warehouse.table("orders_strict_validation")
         table.create(bronze.schema)
         batch = F.col("batch_no")
         refused = _load_until_refused(archive.replay("orders_bronze", bronze, delivery=batch), table)
@@ -75,7 +75,7 @@ def orders_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.withColumn("outcome", outcome).join(stored, "batch_no", "left").fillna(0, ["stored_rows"])
 
 
-def _load_until_refused(batches: Replay, table: StreamingTable) -> int | None:
+def _load_until_refused(batches: Replay, table: Table) -> int | None:
     """Run one update per batch. Gives the first batch that the strict rule refuses, if any."""
     for batch_no in batches.pending():
         batches.release(batch_no)

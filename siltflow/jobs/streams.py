@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros_between
-from siltflow.jobs.archive import Archive
+from siltflow.jobs.archive import WAVES, Archive
+from siltflow.operators.joins import join_lookup
 from siltflow.plans.medallion import CORRELATION
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
 from siltflow.shop.statuses import first_day_statuses
@@ -39,6 +41,24 @@ def order_status_events_late_rows(spark: SparkSession, data_dir: str) -> DataFra
     return _delay_in_micros(archive.refreshed_in_waves(CORRELATION, orders_silver=orders, status_silver=statuses))
 
 
+def stream_join_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the join's stored pairs on into delay figures over two deliveries. Gives those, and the first counts."""
+    with Archive(spark, data_dir) as archive:
+        orders = archive.replay("orders_silver", _records(archive.orders(), ORDERS))
+        statuses = archive.replay("status_silver", _records(archive.statuses(), STATUS))
+
+        def figures_after(wave: int) -> DataFrame:
+            orders.release(wave)
+            statuses.release(wave)
+            return archive.refreshed(CORRELATION, "status_delays_gold")
+
+        first, final = map(figures_after, WAVES)
+    keys = ["order_date", "country_code", "status"]
+    earlier = first.select(*keys, F.col("pair_count").alias("first_run_pairs"))
+    compared = join_lookup(final, earlier, keys, nulls_match=True).fillna(0, ["first_run_pairs"])
+    return compared.select(*keys, "country_name", "pair_count", "first_run_pairs", "avg_delay_us", "max_delay_us")
+
+
 def order_status_interval_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the order-status pairs from history in one batch, including those a stream loses as late."""
     archive = Archive(spark, data_dir)

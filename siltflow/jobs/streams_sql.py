@@ -22,6 +22,15 @@ WHERE (order_batch > 6 AND order_timestamp <= {_watermark("batch_no <= 6")}) IS
   AND (status_batch > 6 AND status_timestamp <= {_watermark("batch_no <= 6")}) IS NOT TRUE
 """
 
+STATUS_DELAYS_SQL = f"""
+SELECT order_timestamp::DATE AS order_date, country_code, status, country_name, count(*) AS pair_count,
+       count(*) FILTER (order_batch <= 6 AND status_batch <= 6) AS first_run_pairs,
+       avg(status_delay_us) AS avg_delay_us, max(status_delay_us) AS max_delay_us
+FROM ({TIMELY_PAIRS_SQL.replace("EXCLUDE (order_batch, status_batch)", "")})
+LEFT JOIN ref_countries USING (country_code)
+GROUP BY ALL
+"""
+
 UNCONFIRMED_ORDERS_SQL = f"""
 WITH {shared.ORDERS}, {shared.STATUSES},
 due AS (
@@ -39,8 +48,10 @@ CLOSED_DAYS_SQL = f"""
 WITH {shared.ORDERS}
 SELECT order_date, count(*) AS total_orders, sum(amount) AS total_amount, max(amount) AS max_order_amount
 FROM reportable
-WHERE order_date >= '1970-01-01'
-  AND order_date + INTERVAL 1 DAY <= (SELECT max(order_timestamp) - INTERVAL 48 HOURS FROM reportable)
+WHERE order_date + INTERVAL 1 DAY <= (
+    SELECT max(order_timestamp) - INTERVAL 48 HOURS FROM reportable
+    WHERE order_timestamp <= (processing_time AT TIME ZONE 'UTC') + INTERVAL 14 HOURS
+)
 GROUP BY order_date
 """
 

@@ -1,97 +1,90 @@
-"""Where a random walk over observed moves comes to rest: an absorbing Markov chain."""
+"""Where a random walk over observed moves comes to rest: an absorbing Markov chain, solved by eliminating states.
+
+Eliminating a state joins the moves into it with the moves out of it. That is exact, however long walks circle, and
+states that are not neighbours can go in the same join. States are free text, so there may be any number of rare
+ones. They go on the cluster, and the few that remain as one small matrix. The odds are then filled in backwards.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.operators.joins import join_lookup
-from siltflow.runtime.scratch import written_out
-
-_TOLERANCE = 1e-12
+from siltflow.runtime.scratch import Iteration, staged, written_out
 
 
-def absorption_odds(moves: DataFrame, ends: Mapping[str, str], core_size: int = 500) -> DataFrame:
+def absorption_odds(moves: DataFrame, ends: Mapping[str, str], matrix_size: int = 1000) -> DataFrame:
     """For each state, the chance that a walk from it stops at each of ``ends``.
 
-    The ``core_size`` busiest states, where walks circle longest, are solved exactly as one small linear
-    system. States are free text, so there may be any number of others. Those stay on the cluster, and
-    the two parts are solved in turn until they agree.
-
     Args:
         moves: one row per observed move, as ``source`` and ``target``. A null target only says that the
             state exists. A walk that reaches a state without moves is lost.
         ends: the name of the result column for each state at which walks stop.
+        matrix_size: how many states may be fetched. It has no effect on the result.
 
     Returns:
         state, moves (the number observed from it), and a probability per end.
     """
-    odds = list(ends.values())
     counts = written_out(moves.groupBy("source", "target").agg(F.count("target").alias("weight")))
     states = counts.groupBy(F.col("source").alias("state")).agg(F.sum("weight").alias("moves"))
-    # Staying in a state only delays the walk.
-    exits = counts.where((F.col("source") != F.col("target")) & ~F.col("source").isin(*ends))
-    busiest = states.where(~F.col("state").isin(*ends)).orderBy(F.desc("moves"), "state").limit(core_size + 1)
-    ranked = [row.state for row in busiest.collect()]
-    core = _Core(exits, list(ends), ranked[:core_size], odds)
-
-    values = core.solve(None)
-    if len(ranked) > core_size:
-        outer_exits = written_out(exits.where(~F.col("source").isin(core.states)))
-        change = 1.0
-        while change > _TOLERANCE:
-            outer, change = _step_outer(outer_exits, values, odds)
-            values = core.solve(outer).unionByName(outer)
-    return join_lookup(states, values.withColumnRenamed("target", "state"), ["state"]).fillna(0.0, odds)
-
-
-def _step_outer(exits: DataFrame, values: DataFrame, odds: list[str]) -> tuple[DataFrame, float]:
-    """Give each outer state the mean odds of where it leads. Also gives the greatest change."""
-    means = [(F.sum(F.col("weight") * F.col(name)) / F.sum("weight")).alias(name) for name in odds]
-    stepped = join_lookup(exits, values, ["target"]).fillna(0.0, odds).groupBy("source").agg(*means)
-    # Odds only ever rise from one step to the next, so their sum shows any change.
-    total = sum(F.col(name) for name in odds)
-    before = values.select("target", total.alias("before"))
-    compared = stepped.withColumnRenamed("source", "target").join(before, "target", "left")
-    seen = Observation()
-    change = F.max(total - F.coalesce("before", F.lit(0.0))).alias("change")
-    return written_out(compared.observe(seen, change).drop("before")), seen.get["change"] or 0.0
-
-
-class _Core:
-    """The linear system of the end states and the busiest states."""
-
-    def __init__(self, exits: DataFrame, ends: list[str], busiest: list[str], odds: list[str]):
-        self.states = ends + busiest
-        self._odds = odds
-        self._index = {state: index for index, state in enumerate(self.states)}
-        self._exits = exits.where(F.col("source").isin(self.states))
-
-        # The last column adds up the moves that leave the core.
-        weights = np.zeros((len(self.states), len(self.states) + 1))
-        core_target = F.when(F.col("target").isin(self.states), F.col("target"))
-        for source, target, weight in self._exits.groupBy("source", core_target).sum("weight").collect():
-            weights[self._index[source], self._index.get(target, -1)] = weight
-        inner = weights[:, :-1]
-
-        # States that only lead to each other would make the system singular. Their odds are zero.
-        gets_out = (weights[:, -1] > 0) | (np.arange(len(self.states)) < len(ends))
-        while (wider := gets_out | (inner @ gets_out > 0)).sum() > gets_out.sum():
-            gets_out = wider
-        self._system = np.diag(np.maximum(weights.sum(axis=1), 1)) - inner * gets_out[:, None]
-
-    def solve(self, outer: DataFrame | None) -> DataFrame:
-        """The core's odds, by ``target``, given those of the outer states."""
-        inflow = np.eye(len(self.states), len(self._odds))
-        if outer is not None:
-            gains = [F.sum(F.col("weight") * F.col(name)) for name in self._odds]
-            leaving = join_lookup(self._exits, outer, ["target"], "inner").groupBy("source").agg(*gains)
-            for source, *gain in leaving.collect():
-                inflow[self._index[source]] = gain
-        solution = np.linalg.solve(self._system, inflow).clip(0, 1)
-        table = pa.table({"target": self.states, **dict(zip(self._odds, solution.T))})
-        return self._exits.sparkSession.createDataFrame(table)
+    with ExitStack() as steps:
+        exits, eliminated = steps.enter_context(staged(_as_chances(counts.where(~F.col("source").isin(*ends))))), []
+        while exits.select("source").distinct().count() > matrix_size:
+            going = _cheapest_apart(exits, seed=len(eliminated))
+            eliminated.append(steps.enter_context(staged(join_lookup(exits, going, ["source"], "left_semi"))))
+            exits = steps.enter_context(staged(_bypassing(exits, eliminated[-1])))
+
+        odds, filling = _solve(exits, ends), Iteration()
+        for their_exits in reversed(eliminated):
+            means = [F.sum(F.col("weight") * F.col(name)) for name in ends.values()]
+            theirs = join_lookup(their_exits, odds, ["target"], "inner").groupBy("source").agg(*means)
+            odds = filling.advance(odds.union(theirs))
+    return join_lookup(states, odds.withColumnRenamed("target", "state"), ["state"]).fillna(0.0, list(ends.values()))
+
+
+def _as_chances(moves: DataFrame) -> DataFrame:
+    """Scale each state's weights to add up to 1, leaving out moves to itself: they only delay the walk."""
+    exits = moves.where("source != target").groupBy("source", "target").agg(F.sum("weight").alias("sum"))
+    totals = exits.groupBy("source").agg(F.sum("sum").alias("total"))
+    return exits.join(totals, "source").select("source", "target", (F.col("sum") / F.col("total")).alias("weight"))
+
+
+def _cheapest_apart(exits: DataFrame, seed: int) -> DataFrame:
+    """The ``source`` states whose elimination makes fewer new moves than any neighbour's. A hash breaks ties."""
+    sides = exits.selectExpr("source", "1 AS out").union(exits.selectExpr("target", "0"))
+    new_moves = F.sum("out") * F.sum(1 - F.col("out"))
+    rank = F.struct(F.floor(F.log2(1 + new_moves)), F.xxhash64("source", F.lit(seed)), "source")
+    ranks = sides.groupBy("source").agg(rank.alias("rank"), F.max("out").alias("out")).where("out = 1").drop("out")
+    ranked = exits.join(ranks, "source").join(ranks.toDF("target", "rival"), "target")
+    return ranks.select("source").subtract(ranked.select(F.greatest("rank", "rival")["source"]))
+
+
+def _bypassing(exits: DataFrame, eliminated: DataFrame) -> DataFrame:
+    """The exits of the other states, with every move into an eliminated one carried on through its exits."""
+    staying = join_lookup(exits, eliminated.select("source").distinct(), ["source"], "left_anti")
+    through = staying.join(eliminated.toDF("target", "onward", "share"), "target", "left")
+    return _as_chances(
+        through.selectExpr("source", "coalesce(onward, target) AS target", "weight * coalesce(share, 1) AS weight")
+    )
+
+
+def _solve(exits: DataFrame, ends: Mapping[str, str]) -> DataFrame:
+    """The odds of the ends and of the states that have ``exits``, by ``target``."""
+    states = [*ends, *(state for (state,) in exits.select("source").distinct().collect())]
+    index = {state: number for number, state in enumerate(states)}
+    steps = np.zeros((len(states), len(states)))
+    for source, target, weight in exits.where(F.col("target").isin(states)).collect():
+        steps[index[source], index[target]] = weight
+
+    # States that lead to no end would make the system singular. Their odds are zero.
+    arrives = np.arange(len(states)) < len(ends)
+    while (wider := arrives | (steps @ arrives > 0)).sum() > arrives.sum():
+        arrives = wider
+    odds = np.linalg.solve(np.eye(len(states)) - steps * arrives[:, None], np.eye(len(states), len(ends))).clip(0, 1)
+    return exits.sparkSession.createDataFrame(pa.table({"target": states, **dict(zip(ends.values(), odds.T))}))

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltflow.runtime.files import Journal, Location
-from siltflow.runtime.scratch import written_out
+from siltflow.operators.joins import join_lookup
+from siltflow.operators.skew import HotKeys
+from siltflow.runtime.scratch import Iteration, staged
 from siltflow.shop.orders import is_reportable
 from siltflow.shop.statuses import CANCELLED, DELIVERED, current_statuses
+from siltflow.storage.tables import Table
 
-# The commonest country codes get a weight of their own. Rare, null and unseen ones share the baseline.
-_COUNTRY_FEATURES = 64
-# Amounts within 5% of each other train as one weighted example.
-_LOG_AMOUNT_STEP = 0.05
+# The features that all countries share, as SQL. An infinite amount counts as the largest finite one.
+_FEATURES = ("1D", "ln(least(greatest(amount, 1e-300), 1e300))", "double(notifications <=> 'Y')")
 # The ridge penalty, as the precision of a normal prior on each weight.
 _PRIOR_PRECISION = 4.0
+_TOLERANCE = 1e-3
 _MAX_LOG_ODDS = 20.0
 
 
@@ -33,65 +33,60 @@ def labelled_orders(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     return described.select("order_id", "first.*").join(outcomes, "order_id", "left")
 
 
-def _log_amount() -> Column:
-    return F.log(F.least(F.greatest("amount", F.lit(0.01)), F.lit(1e12)))
-
-
-@dataclass(frozen=True)
-class CancellationModel:
-    """The log odds of a cancellation, as a sum of these weights."""
-
-    intercept: float
-    log_amount: float
-    notified: float
-    countries: dict[str, float]
-
-    @classmethod
-    def fit(cls, labelled: DataFrame) -> CancellationModel:
-        """Train on the decided orders. They are counted by feature values first, and read only once."""
-        examples = written_out(
-            labelled.where(F.col("cancelled").isNotNull())
-            .groupBy(
-                "country_code",
-                (F.rint(_log_amount() / _LOG_AMOUNT_STEP) * _LOG_AMOUNT_STEP).alias("log_amount"),
-                F.col("notifications").eqNullSafe("Y").alias("notified"),
-                F.col("cancelled").cast("double").alias("label"),
-            )
-            .agg(F.count("*").alias("orders"))
-        )
-        total, cancelled = (value or 0 for value in examples.selectExpr("sum(orders)", "sum(orders * label)").first())
-        if cancelled in (0, total):
-            return cls(math.log((cancelled + 1) / (total - cancelled + 1)), 0.0, 0.0, {})
-
-        by_country = examples.dropna(subset="country_code").groupBy("country_code").agg(F.sum("orders").alias("orders"))
-        commonest = by_country.orderBy(F.desc("orders"), "country_code").limit(_COUNTRY_FEATURES)
-        codes = [row.country_code for row in commonest.collect()]
-        flags = {f"country_{index}": F.col("country_code").eqNullSafe(code) for index, code in enumerate(codes)}
-        assembler = VectorAssembler(inputCols=["log_amount", "notified", *flags], outputCol="features")
-        # Spark scales the penalty by the sum of its working weights, which is about this.
-        information = cancelled * (1 - cancelled / total)
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="orders", regParam=_PRIOR_PRECISION / information, tol=1e-3
-        ).fit(assembler.transform(examples.withColumns(flags)))
-        log_amount, notified, *country_weights = regression.coefficients.toArray().tolist()
-        return cls(regression.intercept, log_amount, notified, dict(zip(codes, country_weights)))
-
-    def risk(self) -> Column:
-        """The probability of a cancellation, strictly between 0 and 1. Works on batches and streams."""
-        codes = F.lit(list(self.countries)).cast("array<string>")
-        weights = F.map_from_arrays(codes, F.lit(list(self.countries.values())).cast("array<double>"))
-        log_odds = (
-            self.intercept
-            + self.log_amount * _log_amount()
-            + F.when(F.col("notifications") == "Y", self.notified).otherwise(0.0)
-            + F.coalesce(F.try_element_at(weights, F.col("country_code")), F.lit(0.0))
-        )
-        return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))))
-
-    def save(self, folder: Location) -> None:
-        Journal(folder).write(asdict(self))
-
-    @classmethod
-    def load(cls, folder: Location) -> CancellationModel:
-        """The model that was saved last."""
-        return cls(**Journal(folder).read())
+def fit_cancellation_model(labelled: DataFrame, model: Table) -> None:
+    """Train on all decided orders by Newton's method, and store a ``country_weight`` for every country code.
+
+    Countries are tied to each other only through the few shared weights. So each step eliminates their weights where
+    they are, in one row per country, and only the small system that remains is fetched.
+    """
+    decided = labelled.dropna(subset="cancelled").select("country_code", "amount", "notifications", "cancelled")
+    seen = Observation()
+    with staged(decided.observe(seen, F.expr("(count_if(cancelled) + 1) / (count(*) + 2) AS rate"))) as examples:
+        start = np.zeros(len(_FEATURES))
+        start[0] = math.log(seen.get["rate"] / (1 - seen.get["rate"]))
+        shared, countries = start, examples.select("country_code", F.lit(0.0).alias("country_weight")).limit(0)
+        hot, steps, change = HotKeys(examples, ["country_code"]), Iteration(), math.inf
+        while change > _TOLERANCE:
+            scored = join_lookup(examples, countries, ["country_code"], hot=hot).withColumn("risk", _risk(shared))
+            step, countries, change = _newton_step(scored, shared - start, steps)
+            shared = shared - step
+        model.replace(countries, notes=lambda: {"shared_weights": shared.tolist()})
+
+
+def with_risk(orders: DataFrame, model: Table) -> DataFrame:
+    """Add ``risk``, strictly between 0 and 1, to a batch or a stream. Null and unseen countries weigh nothing."""
+    joined = join_lookup(orders, model.read(), ["country_code"])
+    return joined.withColumn("risk", _risk(model.notes()["shared_weights"])).drop("country_weight")
+
+
+def _risk(shared: Sequence[float]) -> Column:
+    terms = ["coalesce(country_weight, 0D)", *(f"{float(w)!r}D * {x}" for w, x in zip(shared, _FEATURES))]
+    return F.expr(f"1 / (1 + exp(-least(greatest({' + '.join(terms)}, -{_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)))")
+
+
+def _newton_step(scored: DataFrame, moved: np.ndarray, steps: Iteration) -> tuple[np.ndarray, DataFrame, float]:
+    """What to take from the shared weights, the countries' next weights, and a bound on the change of any weight."""
+    places = range(len(_FEATURES))
+    pairs = [(j, k) for j in places for k in places]
+    sums = [f"sum((risk - double(cancelled)) * {x}) AS slope_{j}" for j, x in enumerate(_FEATURES)]
+    sums += [f"sum(risk * (1 - risk) * {_FEATURES[j]} * {_FEATURES[k]}) AS bend_{j}_{k}" for j, k in pairs]
+    by_country = (
+        scored.groupBy("country_code")
+        .agg(F.expr("coalesce(max(country_weight), 0D) AS weight"), *map(F.expr, sums))
+        .withColumn("give", F.expr(f"double(country_code IS NOT NULL) / (bend_0_0 + {_PRIOR_PRECISION}D)"))
+        .withColumn("pull", F.expr(f"give * (slope_0 + {_PRIOR_PRECISION}D * weight)"))
+    )
+    slopes = [f"sum(slope_{j} - bend_0_{j} * pull)" for j in places]
+    bends = [f"sum(bend_{j}_{k} - bend_0_{j} * bend_0_{k} * give)" for j, k in pairs]
+    totals, seen = ", ".join(["max(abs(pull))", *slopes, *bends]), Observation()
+    by_country = steps.advance(by_country.observe(seen, F.expr(f"array({totals}) AS totals")))
+
+    pull, *system = (total or 0.0 for total in seen.get["totals"])
+    bend = np.reshape(system[len(places) :], (len(places), -1)) + _PRIOR_PRECISION * np.eye(len(places))
+    step = np.linalg.solve(bend, system[: len(places)] + _PRIOR_PRECISION * moved)
+    change = pull + np.abs(step).sum()
+    # Far from the optimum a full step can overshoot. This damping is Bach's (2010) for the logistic loss.
+    damping = math.log1p(change) / change if change else 1.0
+    own_step = F.col("pull") - F.col("give") * sum(F.col(f"bend_0_{j}") * float(step[j]) for j in places)
+    weights = by_country.select("country_code", (F.col("weight") - damping * own_step).alias("country_weight"))
+    return damping * step, weights.dropna(), change

@@ -15,8 +15,8 @@ from siltflow.shop.statuses import DELIVERED, first_milestones
 from siltflow.storage.tables import Table
 
 _MICROS_PER_HOUR = 3_600_000_000
-# A weekday needs this many deliveries before it gets a correction.
-_MIN_WEEKDAY_ORDERS = 30
+# A weekday with this many deliveries gets half of its correction, and nearly all of it with many more.
+_HALF_TRUST_ORDERS = 30
 
 
 def timed_deliveries(orders: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -50,9 +50,8 @@ def fit_delivery_model(deliveries: DataFrame, model: Table) -> None:
         join_lookup(known, medians.read(), ["country_code"], "inner")
         .groupBy("weekday")
         .agg(_median(F.col("actual_hours") - F.col("typical")).alias("hours"), F.count("*").alias("orders"))
-        .where(F.col("orders") >= _MIN_WEEKDAY_ORDERS)
     )
-    corrections = dict(excess.select("weekday", "hours").collect())
+    corrections = {day: hours * orders / (orders + _HALF_TRUST_ORDERS) for day, hours, orders in excess.collect()}
     hours = [F.greatest(F.col("typical") + corrections.get(weekday, 0.0), F.lit(0.0)) for weekday in range(7)]
     model.replace(medians.read().select("country_code", F.array(*hours).alias("hours")))
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltflow.functions.json_types import quoted
 from siltflow.functions.numbers import read_as
 from siltflow.functions.times import read_time
 
@@ -28,7 +29,7 @@ def _typed(name: str, current: str, wanted: str, strict: bool) -> Column:
     if wanted == "timestamp":
         value = read_time(name)
     else:
-        value = read_as(original, wanted) if current == "string" else original.try_cast(wanted)
+        value = read_as(quoted(name), wanted) if current == "string" else original.try_cast(wanted)
     if not strict:
         return value
     complaint = F.concat(F.lit(f"{name} is not a valid {wanted}: "), original.cast("string"))

@@ -55,6 +55,8 @@ class ChangeFeed:
 
     def log(self, changes: DataFrame, *also: Column | str) -> DataFrame:
         """The usable changes as keys, ``SEQUENCE``, ``DELETED`` and values, followed by ``also``."""
+        if taken := {SEQUENCE, DELETED, BEFORE}.intersection([*self.keys, *self.values(changes)]):
+            raise ValueError(f"the target needs the name {min(taken)} for itself; rename or except that column")
         sequence, deleted = F.col(self.sequence_by).alias(SEQUENCE), self.is_delete.alias(DELETED)
         return changes.where(self.usable).select(*self.keys, sequence, deleted, *self.values(changes), *also)
 
@@ -86,8 +88,8 @@ def _chain(log: DataFrame, keys: Sequence[str], values: Sequence[str], **also: C
     return winners.select(*keys, "_winner.*", START_AT, F.col(NEXT)[START_AT].alias(END_AT), SLICE, *also)
 
 
-def revised_versions(stored: DataFrame | None, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The versions that new changes add to a history or alter in it.
+def merged_versions(stored: DataFrame | None, changes: DataFrame, feed: ChangeFeed, revised: str) -> DataFrame:
+    """Stored versions and new changes as one history. The flag ``revised`` marks what was added or altered.
 
     ``stored`` holds earlier results for the changed keys. Deletes stay in it as rows marked
     ``DELETED``, since a late change must still end at them. ``BEFORE`` is what a version was, or null.
@@ -99,11 +101,12 @@ def revised_versions(stored: DataFrame | None, changes: DataFrame, feed: ChangeF
     if stored is not None:
         log = log.unionByName(stored.drop(BEFORE).withColumn("_stored", F.lit(True)))
     versions = _chain(log, feed.keys, values, **{BEFORE: F.max(F.when(F.col("_stored"), state))})
-    return versions.where(~F.col(BEFORE).eqNullSafe(state)).drop(SLICE)
+    differs = ~F.col(BEFORE).eqNullSafe(state)
+    return versions.withColumns({revised: differs, BEFORE: F.when(differs, F.col(BEFORE))}).drop(SLICE)
 
 
 def version_changes(revised: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Describe :func:`revised_versions` as added, changed or removed, with each one's end before and after."""
+    """Describe revised :func:`merged_versions` as added, changed or removed, with their ends before and after."""
     was_version, is_version = F.col(BEFORE)[DELETED].eqNullSafe(False), ~F.col(DELETED)
     return revised.where(was_version | is_version).select(
         *keys,

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 WARN, DROP, FAIL = "warn", "drop", "fail"
+OUTCOME_SCHEMA = "struct<batch_no: int, expectation: string, rule_action: string, passed: bigint, failed: bigint>"
+
+_NO_BATCH = 2**62
+_BATCH_ROOM = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -55,21 +60,45 @@ def enforce(rows: DataFrame, rules: Sequence[Expectation], exempt: Column | None
     return rows.where(keep if exempt is None else F.when(exempt, True).otherwise(keep))
 
 
-def count_outcomes(rows: DataFrame, rules: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
-    """Passed and failed rows per rule and group of ``by``, in one pass. Every rule sees every row."""
-    totals = rows.groupBy(*by).agg(
-        F.count("*").alias("_rows"), F.array(*[F.count_if(rule.violated) for rule in rules]).alias("_failed")
-    )
-    outcomes = [
-        F.struct(
-            F.lit(rule.name).alias("expectation"),
-            F.lit(rule.action).alias("rule_action"),
-            (F.col("_rows") - F.col("_failed")[index]).alias("passed"),
-            F.col("_failed")[index].alias("failed"),
-        )
-        for index, rule in enumerate(rules)
-    ]
-    return totals.select(*by, F.inline(F.array(*outcomes)))
+class RuleTally:
+    """Counts passed and failed rows per rule and ``batch_no``, in whatever job first computes the watched rows.
+
+    Observed metrics cannot be grouped. So the batch numbers are counted by Spark's frequent-items aggregate, which is
+    exact while it has room for all of them; :meth:`outcomes` raises an error rather than give an estimate.
+    """
+
+    def __init__(self, rules: Sequence[Expectation]):
+        self._rules = rules
+        self._seen = Observation()
+
+    def watching(self, rows: DataFrame) -> DataFrame:
+        """``rows`` unchanged. Every rule sees every row."""
+        if not self._rules:
+            return rows
+        batch = F.expr(f"coalesce(bigint({'batch_no' if 'batch_no' in rows.columns else 'NULL'}), {_NO_BATCH})")
+        counted = [batch, *(F.when(rule.violated, batch) for rule in self._rules)]
+        tallies = [F.call_function("approx_top_k", item, F.lit(_BATCH_ROOM), F.lit(_BATCH_ROOM)) for item in counted]
+        return rows.observe(self._seen, F.to_json(F.array(*tallies)).alias("tallies"))
+
+    def outcomes(self) -> list[dict]:
+        """The counts, with the fields of ``OUTCOME_SCHEMA``."""
+        if not self._rules:
+            return []
+        tallies = json.loads(self._seen.get["tallies"])
+        sizes, *failures = [{entry.get("item"): entry["count"] for entry in tally} for tally in tallies]
+        if len(sizes) >= _BATCH_ROOM:
+            raise ValueError(f"rules cannot be counted for {_BATCH_ROOM} values of batch_no in one step")
+        return [
+            {
+                "batch_no": None if batch == _NO_BATCH else batch,
+                "expectation": rule.name,
+                "rule_action": rule.action,
+                "passed": size - failed.get(batch, 0),
+                "failed": failed.get(batch, 0),
+            }
+            for rule, failed in zip(self._rules, failures)
+            for batch, size in sizes.items()
+        ]
 
 
 def violations(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:

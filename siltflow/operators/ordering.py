@@ -64,6 +64,39 @@ def distinct_with_next(rows: DataFrame, keys: Sequence[str], order_by: Sequence[
     return linked.withColumn(NEXT, F.coalesce(NEXT, F.when(end_of_slice["key"] == key, end_of_slice["position"])))
 
 
+def with_greatest_so_far(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_time: str, fact_time: str, value: str
+) -> DataFrame:
+    """An as-of join: add to each row the greatest ``value`` among its key's facts at or before its time.
+
+    Rows and facts are sorted together, so no pairs are formed. A hot key is cut into slices, and the greatest
+    value of the slices before is handed to each. A row without a time gets null.
+    """
+    timed_facts = facts.dropna(subset=[*keys, fact_time]).select(*keys, F.col(fact_time).alias("_time"), value)
+    both = rows.withColumn("_time", F.col(row_time)).unionByName(timed_facts.dropna(subset=value), True)
+    key, is_row = F.struct(*keys), F.col(value).isNull().alias("is_row")
+    # The hash lets a mass of rows with one time span several slices.
+    position = F.struct("_time", is_row, F.hash(*rows.columns).alias("hash"))
+    point = F.struct(key.alias("key"), position.alias("position"))
+    cuts = _cuts_of_hot_keys(both, keys, point)
+    sliced = both.withColumn(SLICE, F.lit(0)) if cuts is None else cuts.with_slice(both, point)
+
+    so_far = Window.partitionBy(*keys, SLICE).orderBy("_time", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    found = sliced.withColumn("_found", F.max(value).over(so_far)).where(F.col(value).isNull())
+    if cuts is None:
+        return found.select(*rows.columns, F.col("_found").alias(value))
+
+    # Only the key of a cut goes on into the next slice, so there is one row to hand over for each cut.
+    all_cuts = rows.sparkSession.range(1).select(cuts.points.alias("cuts"))
+    ends = all_cuts.select(F.posexplode("cuts.key")).toDF(SLICE, "_key")
+    own = sliced.dropna(subset=value).select(SLICE, key.alias("_key"), value).join(F.broadcast(ends), [SLICE, "_key"])
+    greatest = own.unionByName(ends, True).groupBy(SLICE, "_key").agg(F.max(value).alias(value))
+    carried = F.max(value).over(Window.partitionBy("_key").orderBy(SLICE))
+    handed = greatest.select((F.col(SLICE) + 1).alias("_into"), "_key", carried.alias("_handed"))
+    joined = found.join(F.broadcast(handed), (F.col(SLICE) == F.col("_into")) & (key == F.col("_key")), "left")
+    return joined.select(*rows.columns, F.greatest("_found", "_handed").alias(value))
+
+
 def _cuts_of_hot_keys(rows: DataFrame, keys: Sequence[str], point: Column) -> _Cuts | None:
     hot = sample_hot_keys(rows, keys, _evenly_spaced(point, SAMPLES_PER_PART))
     if hot is None:

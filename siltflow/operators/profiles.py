@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StructType
 
 from siltflow.operators.joins import join_lookup
 from siltflow.runtime.scratch import written_out
@@ -43,6 +44,35 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def describe_leaves(rows: DataFrame) -> DataFrame:
+    """A row for each scalar field that holds any value: field_name, data_type, value_count, distinct_count.
+
+    A field within structs and lists has a dotted name, and counts once for each element.
+    """
+    cells = F.array(*_leaf_cells(F.array(F.struct("*")), rows.schema, ())) if rows.columns else F.array()
+    cell_type = "struct<field_name: string, data_type: string, value: string>"
+    return (
+        rows.select(F.inline(F.flatten(cells.cast(f"array<array<{cell_type}>>"))))
+        .groupBy("field_name", "data_type")
+        .agg(F.count("*").alias("value_count"), F.count_distinct("value").alias("distinct_count"))
+    )
+
+
+def _leaf_cells(values: Column, data_type: DataType, path: tuple[str, ...]) -> Iterator[Column]:
+    """For each scalar within an array of ``values``, an array of its name, its type and its values as text."""
+    values = F.array_compact(values)
+    if isinstance(data_type, ArrayType):
+        yield from _leaf_cells(F.flatten(values), data_type.elementType, path)
+    elif isinstance(data_type, StructType):
+        for member in data_type:
+            yield from _leaf_cells(values[member.name], member.dataType, (*path, member.name))
+    else:
+        # Adding zero turns -0.0 into 0.0, which is the same number.
+        values = F.transform(values, lambda value: value + 0) if isinstance(data_type, FractionalType) else values
+        label = F.lit(".".join(path)), F.lit(data_type.simpleString())
+        yield F.transform(values, lambda value: F.struct(*label, value.cast("string")))
+
+
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that hold at least ``share`` of a column's non-null rows: value, rows, total_rows.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +48,20 @@ def in_full_files(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else rows.hint("rebalance")
 
 
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several jobs in the block will read, unless they are small. Lost parts are computed again."""
+    if is_small(rows, share=0.1):
+        yield rows
+        return
+    # A DataFrame that has been planned does not look into the cache again, so a new one stands in.
+    cached = rows.select("*").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema.toNullable()])

@@ -82,22 +82,25 @@ class HotKeys:
         return (side, other_side) if self.salts is None else add_salt(side, other_side, self.salts, salt)
 
 
-def add_salt(side: DataFrame, other_side: DataFrame, salts: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+def add_salt(
+    side: DataFrame, other_side: DataFrame, salts: DataFrame | None, salt: str, least: int = 1, *varying: str
+) -> tuple[DataFrame, DataFrame]:
     """Add the column ``salt`` to both sides of a join, given the :attr:`HotKeys.salts` of the first.
 
-    A hot key's rows in ``side`` get one of its salts, and those in ``other_side`` are repeated for
-    each. So joining on the salt as well gives exactly the rows of the plain join.
+    A key's rows in ``side`` get one of its salts, of which it has at ``least`` so many, and those in ``other_side``
+    are repeated for each. So joining on the salt as well gives exactly the rows of the plain join.
 
-    The salt comes from the input partition. That parts even exact copies, and unlike a random salt
-    it comes out the same when a lost task is run again.
+    The salt comes from the input partition and any ``varying`` columns. That parts even exact copies, and unlike a
+    random salt it comes out the same when a lost task is run again.
     """
-    twins = {key: f"_hot_{key}" for key in salts.drop(_SALTS).columns}
+    twins = {} if salts is None else {key: f"_hot_{key}" for key in salts.drop(_SALTS).columns}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    count = F.coalesce(_SALTS, F.lit(1))
+    count = F.lit(least) if salts is None else F.greatest(_SALTS, F.lit(least))
 
     def with_salt(rows: DataFrame, value: Column) -> DataFrame:
-        joined = rows.join(F.broadcast(salts.withColumnsRenamed(twins)), same_key, "left")
+        joined = rows if salts is None else rows.join(F.broadcast(salts.withColumnsRenamed(twins)), same_key, "left")
         return joined.withColumn(salt, value).drop(_SALTS, *twins.values())
 
-    one_salt, every_salt = F.pmod(F.spark_partition_id(), count), F.explode(F.sequence(F.lit(0), count - 1))
+    origin = F.hash(F.spark_partition_id(), *varying) if varying else F.spark_partition_id()
+    one_salt, every_salt = F.pmod(origin, count), F.explode(F.sequence(F.lit(0), count - 1))
     return with_salt(side, one_salt), with_salt(other_side, every_salt)

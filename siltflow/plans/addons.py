@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from siltflow.operators.expectations import violations
 from siltflow.plans.datasets import AppendedTable, AppendFlow, ChangeTable, CustomTable, FanInTable, MaterializedView
+from siltflow.plans.medallion import CORRELATION
 from siltflow.shop import audits, customers, incremental, orders, reports, statuses, timeline
 from siltflow.shop.countries import COUNTRIES
 from siltflow.shop.feeds import ORDERS, STATUS
@@ -79,12 +80,20 @@ LIVE_TABLES = (
         streams=("orders_silver",),
         maintain=incremental.daily_metrics_flow,
     ),
-    AppendedTable(
+    CustomTable(
+        name="status_delays_gold",
+        comment="How long statuses took, per order date, country and status, merged from the join's new pairs",
+        quality="gold",
+        streams=(CORRELATION,),
+        tables=(COUNTRIES,),
+        maintain=incremental.status_delays_flow,
+    ),
+    CustomTable(
         name="closed_days",
         comment="Each day's order metrics, stored once the watermark has passed it and never restated",
         quality="gold",
         streams=("orders_silver",),
-        query=incremental.closed_days,
+        maintain=incremental.closed_days_flow,
     ),
     CustomTable(
         name="order_info_live",
@@ -106,6 +115,15 @@ QUARANTINES = tuple(
     for feed, rules in {ORDERS: orders.ORDER_RULES, STATUS: statuses.STATUS_RULES}.items()
 )
 
+# Once this table exists, orders_gold_input takes it in at every refresh.
+MENDED_ORDERS = AppendedTable(
+    name="orders_mended",
+    comment="Quarantined orders that count in reports now that their notifications flag is mended",
+    quality="silver",
+    streams=("orders_quarantine",),
+    query=orders.mended_orders,
+)
+
 
 def _recomputed(name: str, query: Callable[..., DataFrame], *tables: str) -> MaterializedView:
     summary = (query.__doc__ or "").partition("\n")[0]
@@ -134,4 +152,10 @@ AUDITS = (
     _recomputed("cdc_feed_audit", audits.change_feed_health, "customers_cdc_bronze"),
 )
 
-ADDONS = {"live": LIVE_TABLES, "quarantines": QUARANTINES, "reports": REPORTS, "audits": AUDITS}
+ADDONS = {
+    "live": LIVE_TABLES,
+    "quarantines": QUARANTINES,
+    "mended": (MENDED_ORDERS,),
+    "reports": REPORTS,
+    "audits": AUDITS,
+}

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,14 +14,14 @@ from pyspark.sql.types import StructType
 from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import Expectation
 from siltflow.operators.intervals import Interval
-from siltflow.runtime.session import side_by_side
+from siltflow.runtime.files import Location
 from siltflow.sources.landing import LandingZone
-from siltflow.storage.warehouse import Warehouse
+from siltflow.storage.warehouse import Query, Warehouse
 from siltflow.streaming.changes import ChangeMerge, change_flow
-from siltflow.streaming.flows import FlowResult, append_flow
-from siltflow.streaming.ingest import record_stream, with_processing_time
-from siltflow.streaming.stateful import STATE_ON_DISK, state_store_join_flow
-from siltflow.streaming.waiting import StreamPair, join_flow
+from siltflow.streaming.flows import FlowResult, append_flow, checkpoint_of
+from siltflow.streaming.ingest import ingest_json, with_processing_time
+from siltflow.streaming.stateful import RIGHT_SALTS, STATE_ON_DISK, state_store_join_flow
+from siltflow.streaming.waiting import WAITING, StreamPair, join_flow
 
 STREAMING_TABLE, MATERIALIZED_VIEW, VIEW = "streaming_table", "materialized_view", "view"
 
@@ -50,27 +49,40 @@ class Dataset(ABC):
     def update(self, warehouse: Warehouse) -> FlowResult:
         """Bring the dataset up to date with its inputs."""
 
+    def _reader(self, warehouse: Warehouse, flow: str) -> Location:
+        """Where one of this dataset's flows notes the versions at which it began to stream from its inputs."""
+        return checkpoint_of(warehouse.table(self.name), flow) / "starts"
+
 
 @dataclass(frozen=True, kw_only=True)
-class _WithInputs(Dataset):
-    """``streams`` are the inputs that are read incrementally; ``tables`` are read whole, anew at each refresh."""
+class _WithQuery(Dataset):
+    """``query`` takes these inputs as DataFrames, in this order.
+
+    Attributes:
+        streams: the inputs that are read incrementally.
+        tables: those that are read whole, anew at each refresh.
+        optional: further tables, which are left out while they do not exist.
+    """
 
+    query: Callable[..., DataFrame] = _unchanged
     streams: tuple[str, ...] = ()
     tables: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def inputs(self) -> tuple[str, ...]:
-        return (*self.streams, *self.tables)
-
-    def read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
-        return [*map(warehouse.read_stream, self.streams), *map(warehouse.read, self.tables)]
+        return (*self.streams, *self.tables, *self.optional)
 
+    @property
+    def flow_name(self) -> str:
+        return self.name
 
-@dataclass(frozen=True, kw_only=True)
-class _WithQuery(_WithInputs):
-    """``query`` takes the ``streams`` and then the ``tables``, as DataFrames."""
+    @property
+    def _definition(self) -> Query:
+        return Query(self.query, self.streams, self.tables, self.optional)
 
-    query: Callable[..., DataFrame] = _unchanged
+    def read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
+        return warehouse.inputs_of(self._definition, self._reader(warehouse, self.flow_name))
 
     def rows(self, warehouse: Warehouse) -> DataFrame:
         return self.query(*self.read_inputs(warehouse))
@@ -83,22 +95,10 @@ class View(_WithQuery):
     kind = VIEW
 
     def update(self, warehouse: Warehouse) -> FlowResult:
-        warehouse.attach(self.name, _ViewSource(self, warehouse))
+        warehouse.attach(self.name, self._definition)
         return FlowResult(0)
 
 
-@dataclass(frozen=True)
-class _ViewSource:
-    view: View
-    warehouse: Warehouse
-
-    def read(self) -> DataFrame:
-        return self.view.query(*map(self.warehouse.read, self.view.inputs))
-
-    def read_stream(self) -> DataFrame:
-        return self.view.rows(self.warehouse)
-
-
 @dataclass(frozen=True, kw_only=True)
 class MaterializedView(_WithQuery):
     """A table that every refresh replaces with its query's result over the current inputs."""
@@ -124,35 +124,32 @@ class _FedByFlow(_WithQuery):
 
 @dataclass(frozen=True, kw_only=True)
 class AppendedTable(_FedByFlow):
-    """A table that grows by its query's new rows, under ``rules``. Stored rows never change."""
+    """A table that grows by its query's new rows, under ``rules``. No refresh changes a stored row."""
 
     rules: tuple[Expectation, ...] = ()
 
     def update(self, warehouse: Warehouse) -> FlowResult:
         settings = STATE_ON_DISK if len(self.streams) > 1 else {}
-        table = warehouse.streaming_table(self.name)
-        return append_flow(self.rows(warehouse), table, self.flow_name, self.rules, settings)
+        return append_flow(self.rows(warehouse), warehouse.table(self.name), self.flow_name, self.rules, settings)
 
 
 @dataclass(frozen=True, kw_only=True)
 class IngestedTable(AppendedTable):
-    """A table of a feed's landed JSON records.
-
-    Attributes:
-        declared: the fields whose types are fixed. Those of all others are inferred.
-        widen: whether to look for new fields and types, which takes a further pass over the new files.
-            Without it, a line that does not fit the stored schema is kept whole in ``rescued_line``.
-    """
+    """A table of a feed's landed JSON records. :func:`ingest_json` explains the attributes."""
 
     landing: LandingZone
     feed: str
     declared: Mapping[str, str] = field(default_factory=dict)
     widen: bool = True
+    skip_missing: bool = False
     query: Callable[..., DataFrame] = with_processing_time
 
-    def rows(self, warehouse: Warehouse) -> DataFrame:
-        table = warehouse.streaming_table(self.name)
-        return self.query(record_stream(self.landing, self.feed, table, self.declared, self.widen))
+    def update(self, warehouse: Warehouse) -> FlowResult:
+        def query(records: DataFrame) -> DataFrame:
+            return warehouse.without_purged(self.query(records))
+
+        options = {"query": query, "rules": self.rules, "widen": self.widen, "skip_missing": self.skip_missing}
+        return ingest_json(self.landing, self.feed, warehouse.table(self.name), self.declared, **options)
 
 
 class AppendFlow(NamedTuple):
@@ -168,7 +165,7 @@ class FanInTable(Dataset):
     """A table that starts empty with the columns of ``schema``, and that several ``flows`` append to.
 
     Each flow has its own progress, so adding or restarting one replays no other. Columns that a flow
-    leaves out are null in its rows. Tables that stream from this one need a rebuild when a flow is added.
+    leaves out are null in its rows.
     """
 
     kind = STREAMING_TABLE
@@ -181,13 +178,14 @@ class FanInTable(Dataset):
         return tuple(flow.stream for flow in self.flows)
 
     def update(self, warehouse: Warehouse) -> FlowResult:
-        table = warehouse.streaming_table(self.name)
+        table = warehouse.table(self.name)
         table.create(StructType.fromDDL(self.schema))
-        runs = [
-            partial(append_flow, flow.query(warehouse.read_stream(flow.stream)), table, flow.name)
-            for flow in self.flows
-        ]
-        return FlowResult(sum(result.rows_written for result in side_by_side(warehouse.spark, *runs)))
+
+        def run(flow: AppendFlow) -> FlowResult:
+            stream = warehouse.read_stream(flow.stream, self._reader(warehouse, flow.name))
+            return append_flow(flow.query(stream), table, flow.name)
+
+        return FlowResult(sum(result.rows_written for result in map(run, self.flows)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -218,20 +216,19 @@ class CorrelatedTable(_FedByFlow):
     in_state_store: bool = False
 
     def update(self, warehouse: Warehouse) -> FlowResult:
-        sides = map(warehouse.read_stream, self.streams)
+        sides = self.read_inputs(warehouse)
         left, right = (side.select(*[name for name in self.columns if name in side.columns]) for side in sides)
-        streams = StreamPair(left, right, self.interval, self.lateness)
-        table, streaming_table = warehouse.table(self.name), warehouse.streaming_table(self.name)
-        if (table if self.in_state_store else streaming_table).exists():
+        streams, table = StreamPair(left, right, self.interval, self.lateness), warehouse.table(self.name)
+        if table.side_table(WAITING if self.in_state_store else RIGHT_SALTS).exists():
             raise ValueError(f"the waiting rows of {self.name} are kept elsewhere; rebuild the table")
         if self.in_state_store:
             backlog = tuple(map(warehouse.read, self.streams))
-            return state_store_join_flow(streams, streaming_table, self.flow_name, self.query, backlog)
+            return state_store_join_flow(streams, table, self.flow_name, self.query, backlog)
         return join_flow(streams, table, self.flow_name, self.query)
 
 
 @dataclass(frozen=True, kw_only=True)
-class CustomTable(_WithInputs):
+class CustomTable(_WithQuery):
     """A table with a flow of its own: ``maintain`` takes the inputs, as a query would, and then the table."""
 
     kind = STREAMING_TABLE

@@ -116,7 +116,8 @@ def _gold() -> list[Dataset]:
             name="orders_gold_input",
             comment="The orders that count in reports",
             tables=("orders_silver",),
-            query=orders.reportable_orders,
+            optional=("orders_mended",),
+            query=orders.gold_input,
         ),
         View(
             name="latest_status",

@@ -109,7 +109,8 @@ def _update(
     except Exception:
         log.add("flow_failed", traceback.format_exc(), dataset.name)
         raise
-    log.add("flow_completed", f"Flow {dataset.name} completed", dataset.name, result)
+    skipped = "".join(f"\nSkipped the missing file {path}" for path in result.missing_files)
+    log.add("flow_completed", f"Flow {dataset.name} completed{skipped}", dataset.name, result)
     return result
 
 

@@ -44,7 +44,7 @@ class RunLog:
         if result:
             event["rows_written"] = result.rows_written
             event["expectations"] = [rule._asdict() for rule in result.expectations] or None
-            if any(rule.failed for rule in result.expectations):
+            if result.missing_files or any(rule.failed for rule in result.expectations):
                 event["severity"] = "WARN"
         (self._folder / f"{event['event_id']}.json").write_new(json.dumps(event))
 

@@ -82,22 +82,29 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
+        self._seen = 0
+        self._last_read = 0, "{}"
 
     def _file(self, edition: int) -> Location:
         return self._folder / f"{edition:010d}.json"
 
     def edition(self) -> int:
         """The number of the newest edition, 0 if there is none. Probes instead of listing them all."""
-        missing = 1
-        while self._file(missing).exists():
-            missing *= 2
-        unknown = range(missing // 2 + 1, missing)
-        return missing // 2 + bisect_left(unknown, True, key=lambda edition: not self._file(edition).exists())
+        newest, stride = self._seen, 1
+        while self._file(newest + stride).exists():
+            newest, stride = newest + stride, 2 * stride
+        unknown = range(newest + 1, newest + stride)
+        self._seen = newest = newest + bisect_left(unknown, True, key=lambda edition: not self._file(edition).exists())
+        return newest
 
     def read(self, edition: int | None = None) -> dict:
         """One edition, by default the newest; empty before the first."""
         edition = self.edition() if edition is None else edition
-        return json.loads(self._file(edition).read_text()) if edition else {}
+        number, text = self._last_read
+        if number != edition:
+            text = self._file(edition).read_text() if edition else "{}"
+            self._last_read = edition, text
+        return json.loads(text)
 
     def write(self, document: dict, after: int | None = None) -> int:
         """Add an edition and return its number. Fails if another writer has followed ``after``."""

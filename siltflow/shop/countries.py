@@ -22,11 +22,16 @@ def _in_update_order() -> Column:
     return F.struct("batch_no", "update_id", "capital")
 
 
-def apply_capital_updates(countries: Table, updates: DataFrame) -> None:
-    """Give each stored country the capital of its last update, in one atomic step."""
+def updated_countries(countries: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each country with the capital of its last update."""
     last = updates.groupBy("country_code").agg(F.max(_in_update_order()).alias("_update"))
-    joined, update = with_country(countries.read(), last), F.col("_update")
-    countries.replace(update_where(joined, update.isNotNull(), {"capital": update["capital"]}).drop("_update"))
+    joined, update = with_country(countries, last), F.col("_update")
+    return update_where(joined, update.isNotNull(), {"capital": update["capital"]}).drop("_update")
+
+
+def apply_capital_updates(countries: Table, updates: DataFrame) -> None:
+    """Store the :func:`updated_countries`, in one atomic step."""
+    countries.replace(updated_countries(countries.read(), updates))
 
 
 def with_capital_in_force(orders: DataFrame, countries: DataFrame, updates: DataFrame) -> DataFrame:
@@ -42,7 +47,11 @@ def repair_capitals(enriched: Table, countries: DataFrame) -> DataFrame:
     """Correct stored orders whose capital is not the lookup's. Gives them, with their ``stale_capital``."""
     current = countries.select("country_code", F.col("capital").alias("_current"))
     stale = ~F.col("capital").eqNullSafe(F.col("_current"))
-    joined = with_country(enriched.read(), current).withColumn("_replaced", F.when(stale, F.struct("capital")))
-    enriched.replace(update_where(joined, stale, {"capital": F.col("_current")}).drop("_current"))
-    repaired = enriched.last_written().where(F.col("_replaced").isNotNull())
+
+    def repair(stored: DataFrame) -> DataFrame:
+        joined = with_country(stored, current).withColumn("_replaced", F.when(stale, F.struct("capital")))
+        return update_where(joined, stale, {"capital": F.col("_current")}).drop("_current")
+
+    enriched.rewrite(repair, hidden=["_replaced"])
+    repaired = enriched.stored().where(F.col("_replaced").isNotNull())
     return repaired.withColumn("stale_capital", F.col("_replaced.capital")).drop("_replaced")

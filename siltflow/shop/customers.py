@@ -7,10 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.operators.changes import DELETED, SEQUENCE, ChangeFeed, last_changes
+from siltflow.operators.changes import DELETED, SEQUENCE, START_AT, ChangeFeed, last_changes
 from siltflow.operators.components import connected_components
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.latest import with_greatest_as_of
+from siltflow.operators.ordering import with_greatest_so_far
 from siltflow.operators.updates import update_where
 from siltflow.shop.feeds import CUSTOMERS, FEED_FIELDS, PROVENANCE
 from siltflow.storage.tables import Table
@@ -56,16 +57,45 @@ def with_customer_as_known(orders: DataFrame, log: DataFrame) -> DataFrame:
     return _with_customer_state(joined, "_change")
 
 
+def with_customer_in_force(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the version of the customer that was in force at each ``order_timestamp``.
+
+    A change takes effect when its first copy or rival was received, and of those in effect the highest sequence
+    counts. Adds ``customer_state`` (active, deleted or unknown) and, if active, ``start_at``, ``changed_at`` and the
+    customer's values.
+    """
+    winners = (
+        CUSTOMER_FEED.log(customer_changes(changes), "processing_time")
+        .groupBy("customer_id", F.col(SEQUENCE).alias(START_AT))
+        .agg(F.min("processing_time").alias("changed_at"), F.max(F.struct(DELETED, *CUSTOMER_VALUES)).alias("winner"))
+        .select("customer_id", "changed_at", F.struct(START_AT, "changed_at", "winner.*").alias("_version"))
+    )
+    joined = with_greatest_so_far(orders, winners, ["customer_id"], "order_timestamp", "changed_at", "_version")
+    version = F.col("_version")
+    state = F.when(version.isNull(), "unknown").when(version[DELETED], "deleted").otherwise("active")
+    values = {name: F.when(~version[DELETED], version[name]) for name in (START_AT, "changed_at", *CUSTOMER_VALUES)}
+    return joined.withColumns({"customer_state": state, **values}).drop("_version")
+
+
+def deleted_customers(changes: DataFrame) -> DataFrame:
+    """The ``customer_id`` of everyone whose deciding change is a delete."""
+    deciding = last_changes(changes.select("customer_id", "sequence", "operation"), CUSTOMER_FEED)
+    return deciding.where(F.col(DELETED)).select("customer_id")
+
+
 def erase_deleted(orders: Table, changes: DataFrame) -> None:
-    """Blank ``customer_id`` on the stored orders of deleted customers, and mark those as ``erased``."""
-    deletes = changes.select("customer_id", "sequence", "operation")
-    deleted = last_changes(deletes, CUSTOMER_FEED).where(F.col(DELETED)).select("customer_id", DELETED)
-    stored = orders.read()
-    if "erased" not in stored.columns:
-        stored = stored.withColumn("erased", F.lit(False))
-    joined = join_lookup(stored, deleted, ["customer_id"])
-    blanked = update_where(joined, F.col(DELETED), {"customer_id": F.lit(None), "erased": F.lit(True)})
-    orders.replace(blanked.drop(DELETED))
+    """Blank ``customer_id`` on the stored orders of deleted customers, and mark those as ``erased``.
+
+    Orders that are appended later have null there until the next erasure.
+    """
+    deleted = deleted_customers(changes).withColumn("_gone", F.lit(True))
+
+    def erase(stored: DataFrame) -> DataFrame:
+        erased = F.col("erased").eqNullSafe(True) if "erased" in stored.columns else F.lit(False)
+        joined = join_lookup(stored.withColumn("erased", erased), deleted, ["customer_id"])
+        return update_where(joined, F.col("_gone"), {"customer_id": F.lit(None), "erased": F.lit(True)}).drop("_gone")
+
+    orders.rewrite(erase)
 
 
 def identity_clusters(changes: DataFrame) -> DataFrame:

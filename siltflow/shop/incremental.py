@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import duration_text, shifted, utc_date
+from siltflow.functions.times import DAY, micros, micros_between, shifted, utc_date
 from siltflow.operators.changes import DELETED, SEQUENCE
 from siltflow.operators.joins import join_lookup
-from siltflow.operators.latest import greatest_row
+from siltflow.operators.latest import aggregate_by, greatest_row
 from siltflow.operators.profiles import tagged_union
+from siltflow.operators.sizes import in_full_files, reused
 from siltflow.operators.skew import HotKeys
+from siltflow.runtime.scratch import staged
 from siltflow.shop.countries import with_country
 from siltflow.shop.customers import CUSTOMER_FEED, CUSTOMER_VALUES, customer_changes, with_customer_as_known
 from siltflow.shop.feeds import FEED_FIELDS, ORDERS, STATUS
@@ -20,19 +23,23 @@ from siltflow.shop.orders import (
     ORDER_WITH_COUNTRY,
     as_daily_metrics,
     daily_aggregates,
+    is_reportable,
     reportable_orders,
     with_latest_status,
 )
 from siltflow.shop.statuses import EVENT_ORDER, FIRST_DAY, LATENESS, hourly_counts
-from siltflow.storage.tables import Step, Table
+from siltflow.storage.tables import SET_ASIDE, Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
-from siltflow.streaming.merges import append_unseen, fold_into
+from siltflow.streaming.merges import TOUCHED, KeyedTable, newest
 from siltflow.streaming.waiting import StreamPair, unmatched_flow
 
+# An order dated further ahead of its arrival than any time zone can explain has a wrong clock.
+_CLOCK_TOLERANCE = timedelta(hours=14)
+
 
 def merge_daily_metrics(table: Table, new_orders: DataFrame, step: Step | None) -> int:
     """Add reportable orders to the stored metrics of their dates. Earlier orders are not read again."""
-    return fold_into(table, as_daily_metrics(new_orders), ["order_date"], daily_aggregates(), step)
+    return KeyedTable(table, ["order_date"]).fold(as_daily_metrics(new_orders), daily_aggregates(), step)
 
 
 def daily_metrics_flow(orders: DataFrame, table: Table) -> FlowResult:
@@ -41,7 +48,7 @@ def daily_metrics_flow(orders: DataFrame, table: Table) -> FlowResult:
 
 
 def daily_metrics_with_orders_before(table: Table) -> DataFrame:
-    """The stored metrics, with each date's count before the last merge as ``orders_before``; 0 if it is new."""
+    """The stored metrics, with each date's count before the last write as ``orders_before``; 0 if it is new."""
     before = table.read(table.version() - 1).select("order_date", F.col("total_orders").alias("orders_before"))
     return join_lookup(table.read(), before, ["order_date"], nulls_match=True).fillna(0, ["orders_before"])
 
@@ -56,29 +63,35 @@ def merge_order_info(
     """
     if table.has_applied(step):
         return 0
-    statuses = table.side_table("latest_status")
-    fold_into(statuses, new_statuses.select(*FEED_FIELDS[STATUS]), ["order_id"], greatest_row(*EVENT_ORDER), step)
-
-    # Rows are keyed by the step that brought them as well, so an order that comes again displaces nothing.
-    arrival = F.lit(step.number if step else 0).alias("_step")
-    arrived = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY, arrival)
-    their_statuses = statuses.stored_around(new_orders, ["order_id"])
-    rows = with_latest_status(arrived, their_statuses, HotKeys(new_orders, ["order_id"]))
-    rows = rows.withColumn("_before", F.lit(None).cast("struct<status: string, status_timestamp: timestamp>"))
-    if not table.is_empty():
-        status = F.struct("status", "status_timestamp")
-        stored = table.stored_around(new_statuses, ["order_id"]).select(*arrived.columns, status.alias("_before"))
-        differs = ~F.col("_before").eqNullSafe(status)
-        rows = rows.unionByName(join_lookup(stored, statuses.last_written(), ["order_id"], "inner", where=differs))
-    return table.upsert(rows, ["order_id", "_step"], step, unique=False)
+    statuses = KeyedTable(table.side_table("latest_status"), ["order_id"])
+    statuses.fold(new_statuses.select(*FEED_FIELDS[STATUS]), greatest_row(*EVENT_ORDER), step)
+    touched, status = statuses.touched(), F.struct("status", "status_timestamp")
+
+    def derive(stored: DataFrame | None) -> DataFrame:
+        arrived = with_country(new_orders, countries).select(*ORDER_WITH_COUNTRY)
+        inserted = with_latest_status(arrived, statuses.stored_around(new_orders), HotKeys(new_orders, ["order_id"]))
+        inserted = inserted.withColumns({"_before": F.when(F.lit(False), status), TOUCHED: F.lit(True)})
+        if stored is None:
+            return inserted
+        joined = join_lookup(stored, touched.select("order_id", status.alias("_now")), ["order_id"])
+        restated = joined.select(*ORDER_WITH_COUNTRY, F.coalesce("_now", status).alias("_now"), status.alias("_before"))
+        differs = (F.col("_now") != F.col("_before")).alias(TOUCHED)
+        return inserted.unionByName(restated.select(*ORDER_WITH_COUNTRY, "_now.*", "_before", differs))
+
+    return _order_info(table).revise(new_orders, touched.select("order_id"), derive, step)
+
+
+def _order_info(table: Table) -> KeyedTable:
+    return KeyedTable(table, ["order_id"], hidden=["_before"])
 
 
 def order_info_flow(orders: DataFrame, statuses: DataFrame, countries: DataFrame, table: Table) -> FlowResult:
     """Keep the order picture current from the two silver streams."""
 
     def merge(new: DataFrame, step: Step | None) -> int:
-        new_orders, new_statuses = (new.where(F.col("feed") == feed) for feed in (ORDERS, STATUS))
-        return merge_order_info(table, new_orders.select(orders.columns), new_statuses, countries, step)
+        with reused(new) as new:
+            new_orders, new_statuses = (new.where(F.col("feed") == feed) for feed in (ORDERS, STATUS))
+            return merge_order_info(table, new_orders.select(orders.columns), new_statuses, countries, step)
 
     return merge_flow(tagged_union({ORDERS: orders, STATUS: statuses}, "feed"), table, "silver", merge)
 
@@ -87,13 +100,14 @@ def order_info_changes(table: Table) -> DataFrame:
     """The rows that the last :func:`merge_order_info` inserted or updated, with their ``previous_status``."""
     before = F.col("_before")
     change_type = F.when(before.isNull(), "inserted").otherwise("updated")
-    changed = table.last_written().withColumns({"previous_status": before["status"], "change_type": change_type})
-    return changed.drop("_step", "_before")
+    changed = _order_info(table).touched()
+    return changed.withColumns({"previous_status": before["status"], "change_type": change_type}).drop("_before")
 
 
 def distinct_orders_flow(bronze_orders: DataFrame, table: Table) -> FlowResult:
     """Append each distinct order record once, whichever files its copies come in."""
-    return merge_flow(bronze_orders.select(*FEED_FIELDS[ORDERS]), table, "orders", partial(append_unseen, table))
+    records = bronze_orders.select(*FEED_FIELDS[ORDERS])
+    return merge_flow(records, table, "orders", KeyedTable(table, records.columns).append_unseen)
 
 
 def unconfirmed_orders_flow(orders: DataFrame, statuses: DataFrame, table: Table) -> FlowResult:
@@ -107,7 +121,8 @@ def latest_status_flow(statuses: DataFrame, table: Table) -> FlowResult:
     """Keep each order's latest status and ``event_count`` current from the silver status stream."""
     events = statuses.select(*FEED_FIELDS[STATUS], F.lit(1).cast("bigint").alias("event_count"))
     summary = {**greatest_row(*EVENT_ORDER), "event_count": F.sum("event_count")}
-    return merge_flow(events, table, "statuses", lambda new, step: fold_into(table, new, ["order_id"], summary, step))
+    latest = KeyedTable(table, ["order_id"])
+    return merge_flow(events, table, "statuses", lambda new, step: latest.fold(new, summary, step))
 
 
 def hourly_counts_flow(statuses: DataFrame, table: Table) -> FlowResult:
@@ -115,29 +130,60 @@ def hourly_counts_flow(statuses: DataFrame, table: Table) -> FlowResult:
 
     Spark's state, five counters an hour, emits whole totals. Upserting one twice does no harm.
     """
-    keys = ["hour_start", "status_group"]
-    return merge_flow(
-        hourly_counts(statuses), table, "hourly_counts", lambda changed, _: table.upsert(changed, keys), mode="update"
-    )
-
-
-def closed_days(orders: DataFrame) -> DataFrame:
-    """A stream of the metrics of each UTC day of reportable orders, once the watermark has passed its end.
-
-    Open days wait in Spark's state, one row each. Orders for a closed day are dropped, so unlike the
-    gold metrics a stored day is never restated.
+    hours = KeyedTable(table, ["hour_start", "status_group"])
+    return merge_flow(hourly_counts(statuses), table, "hourly_counts", lambda new, _: hours.upsert(new), mode="update")
+
+
+def status_delays_flow(pairs: DataFrame, countries: DataFrame, table: Table) -> FlowResult:
+    """Keep the count, mean and longest delay per order date, country and status current from the join's new pairs."""
+    delay = micros_between("order_timestamp", "status_timestamp")
+    keys = {"order_date": utc_date("order_timestamp"), "country_code": F.col("country_code"), "status": F.col("status")}
+    count, total = F.sum("pair_count"), F.sum("_total_delay_us")
+    # Each figure for a single pair, and how it adds up.
+    figures = {
+        "country_name": (F.col("country_name"), newest("country_name")),
+        "pair_count": (F.lit(1).cast("bigint"), count),
+        "avg_delay_us": (delay.cast("double"), total.cast("double") / count),
+        "max_delay_us": (delay, F.max("max_delay_us")),
+        "_total_delay_us": (delay.cast("decimal(38, 0)"), total),
+    }
+    single = keys | {name: alone for name, (alone, _) in figures.items()}
+    rows = with_country(pairs, countries).select(*(value.alias(name) for name, value in single.items()))
+    stored = KeyedTable(table, list(keys), hidden=["_total_delay_us"])
+    sums = {name: added_up for name, (_, added_up) in figures.items()}
+    return merge_flow(rows, table, "pairs", lambda new, step: stored.fold(new, sums, step))
+
+
+def closed_days_flow(orders: DataFrame, table: Table) -> FlowResult:
+    """Append the metrics of each UTC day of reportable orders once, when the watermark has passed its end.
+
+    A stored day is never restated. Orders for one, and orders without a time, go to the side table ``SET_ASIDE``.
+    Open days wait in the side table ``open_days``, one row each. An order dated ahead of its own arrival waits
+    there like any other, but does not move the watermark.
     """
-    days = (
-        reportable_orders(orders)
-        .withWatermark("order_timestamp", duration_text(LATENESS))
-        .groupBy(F.window("order_timestamp", "1 day"))
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("amount").alias("total_amount"),
-            F.max("amount").alias("max_order_amount"),
-        )
-    )
-    return days.select(utc_date("window.start").alias("order_date"), "*").drop("window")
+    open_days, time = table.side_table("open_days"), F.col("order_timestamp")
+    trusted_time = F.when(time <= shifted(F.col("processing_time"), _CLOCK_TOLERANCE), F.unix_micros(time))
+
+    def is_open(latest: int | None) -> Column:
+        first_open_day = -(2**31) if latest is None else (latest - micros(LATENESS)) // micros(DAY)
+        return (F.unix_date("order_date") >= first_open_day).eqNullSafe(True)
+
+    def close(new: DataFrame, step: Step | None) -> int:
+        if open_days.has_applied(step):
+            return 0
+        before, seen = open_days.notes().get("latest"), Observation()
+        table.side_table(SET_ASIDE).append(in_full_files(new.where(~is_open(before))), step)
+        days = as_daily_metrics(new.where(is_open(before)), trusted_time.alias("latest"))
+        days = days if open_days.is_empty() else days.unionByName(open_days.read())
+        days = aggregate_by(days, ["order_date"], daily_aggregates() | {"latest": F.max("latest")})
+        with staged(days.observe(seen, F.max("latest").alias("latest"))) as days:
+            latest = seen.get["latest"]
+            written = table.append(days.where(~is_open(latest)).drop("avg_order_amount", "latest"), step)
+            # Written last, so that a replay after a crash starts from the same open days.
+            open_days.replace(days.where(is_open(latest)), step, notes=lambda: {"latest": latest})
+        return written
+
+    return merge_flow(orders.where(is_reportable()), table, "orders", close)
 
 
 def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Table) -> FlowResult:
@@ -146,13 +192,13 @@ def orders_with_customer_flow(orders: DataFrame, changes: DataFrame, table: Tabl
     A batch's customer changes must have arrived no later than its orders. A side table keeps each
     customer's deciding change per batch, so catching up on many batches at once gives the same rows.
     """
-    known, slot = table.side_table("customers_by_batch"), ["customer_id", "batch_no"]
+    known = KeyedTable(table.side_table("customers_by_batch"), ["customer_id"])
 
     def remember(log: DataFrame, step: Step | None) -> int:
-        return fold_into(known, log, slot, greatest_row(SEQUENCE, DELETED, *CUSTOMER_VALUES), step)
+        return known.fold(log, greatest_row(SEQUENCE, DELETED, *CUSTOMER_VALUES), step)
 
     def enrich(new: DataFrame, step: Step | None) -> int:
-        return table.append(with_customer_as_known(new, known.stored_around(new, ["customer_id"])), step)
+        return table.append(with_customer_as_known(new, known.stored_around(new)), step)
 
-    merge_flow(CUSTOMER_FEED.log(customer_changes(changes), "batch_no"), known, "customers", remember)
+    merge_flow(CUSTOMER_FEED.log(customer_changes(changes), "batch_no"), known.table, "customers", remember)
     return merge_flow(orders.select("order_id", "customer_id", "batch_no", "amount"), table, "orders", enrich)

@@ -71,15 +71,25 @@ def with_mended_flag(orders: DataFrame) -> DataFrame:
     return orders.withColumn("notifications", mended.otherwise(F.col("notifications")))
 
 
+def mended_orders(quarantined: DataFrame) -> DataFrame:
+    """The quarantined orders that count in reports once their flag is mended. None of them did before."""
+    return reportable_orders(silver_orders(with_mended_flag(quarantined.where(VALID_NOTIFICATIONS.violated))))
+
+
+def gold_input(silver: DataFrame, mended: DataFrame | None = None) -> DataFrame:
+    """The :func:`reportable_orders`, and the :func:`mended_orders` if there is such a table."""
+    return reportable_orders(silver) if mended is None else reportable_orders(silver).unionByName(mended)
+
+
 def daily_metrics(orders: DataFrame) -> DataFrame:
     """Count, total, mean and largest amount per order date."""
     return aggregate_by(as_daily_metrics(orders), ["order_date"], daily_aggregates())
 
 
-def as_daily_metrics(orders: DataFrame) -> DataFrame:
-    """Each order as the metrics of a day on which it was the only one."""
+def as_daily_metrics(orders: DataFrame, *also: Column) -> DataFrame:
+    """Each order as the metrics of a day on which it was the only one, followed by ``also``."""
     amounts = [F.col("amount").alias(name) for name in ("total_amount", "avg_order_amount", "max_order_amount")]
-    return orders.select("order_date", F.lit(1).cast("bigint").alias("total_orders"), *amounts)
+    return orders.select("order_date", F.lit(1).cast("bigint").alias("total_orders"), *amounts, *also)
 
 
 def daily_aggregates() -> dict[str, Column]:

@@ -106,7 +106,7 @@ def top_customers(orders: DataFrame, countries: DataFrame, places: int = 10) ->
     """
     cents = F.round(F.col("amount") * 100).cast("bigint")
     totals = (
-        reportable_orders(orders)
+        join_lookup(reportable_orders(orders), countries.select("country_code"), ["country_code"], "left_semi")
         .groupBy("country_code", "customer_id")
         .agg(F.count("*").alias("total_orders"), F.sum(cents).alias("total_cents"))
     )

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Iterable
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltflow.runtime.files import Location
+from siltflow.runtime.files import Journal, Location
 from siltflow.runtime.session import WRITE_SETTINGS, default_settings
 from siltflow.sources.base import file_stream
 
 _NESTED = {"recursiveFileLookup": "true"}
 # Without this a carriage return inside a line would split it.
 _LINE_END = {"lineSep": "\n"}
-_STREAM_OPTIONS = {
-    # A large backlog is taken in several commits, so that a failure does not cost all the work done.
-    "maxBytesPerTrigger": str(2**40),
-    # A file that its sender took back before it was stored must not block the stream for good.
-    "ignoreMissingFiles": "true",
-}
+_ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A large backlog is taken in several commits, so that a failure does not cost all the work done.
+_BYTES_PER_COMMIT = 2**40
 
 
 def _folder_name(path: Column, levels_up: int) -> Column:
@@ -49,12 +49,22 @@ def _partition_value(folder: str) -> str:
     return unquote(folder.partition("=")[2]).replace("/", "%2F")
 
 
+def _last_three_names(path: str) -> str:
+    """Feed, batch and file: what tells a landed file from all others, however the root is spelt."""
+    return "/".join(path.split("/")[-3:])
+
+
 class LandingZone:
-    """Reads what senders have landed, and lands data on their behalf."""
+    """Reads what senders have landed, and lands data on their behalf.
+
+    Files of other runs are never deleted. To take them back they are noted as *superseded*, and all readers here
+    then pass over their paths.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._superseded = Journal(self.root / "_superseded")
         self._own_files: set[str] = set()
 
     def batch_folder(self, feed: str, batch_no: int) -> Location:
@@ -63,15 +73,16 @@ class LandingZone:
         return self.root / feed / f"batch_{batch_no:03d}"
 
     def land_records(self, feed: str, records: DataFrame, overwrite: bool = False) -> None:
-        """Land each row as one JSON line, without its null fields. Otherwise like :meth:`land_lines`."""
-        writer = records.withColumn("feed", F.lit(feed)).write.format("json").option("ignoreNullFields", True)
-        self._land(writer, overwrite)
+        """Land each row as one JSON line, like :meth:`land_lines`. Nulls and numbers that JSON lacks are left out."""
+        doubles = [name for name, data_type in records.dtypes if data_type == "double"]
+        finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles}
+        writer = records.withColumns({**finite, "feed": F.lit(feed)}).write.format("json")
+        self._land(writer.options(ignoreNullFields=True, timeZone="UTC", timestampFormat=_ISO_TIME), overwrite)
 
     def land_lines(self, lines: DataFrame, overwrite: bool = False) -> None:
         """Land ``line_text`` under new file names in the folder of each row's ``feed`` and ``batch_no``.
 
-        Folders that get no rows are not touched. ``overwrite`` takes back what this object landed earlier
-        in the folders that do; it refuses a folder that holds anyone else's files.
+        Folders that get no rows are not touched. ``overwrite`` does :meth:`take_back` those that do.
         """
         self._land(lines.select("feed", "batch_no", "line_text").write.format("text"), overwrite)
 
@@ -87,18 +98,38 @@ class LandingZone:
                 for batch in (incoming / feed).names()
             ]
             if overwrite:
-                self._take_back([target / name for _, target in moves for name in target.names()])
+                self.take_back(target for _, target in moves)
             for staged, target in moves:
                 self._move_in(staged, target)
         finally:
             incoming.discard()
 
-    def _take_back(self, files: list[Location]) -> None:
-        for file in files:
-            if file.path not in self._own_files:
-                raise FileExistsError(f"{file.path} was not landed in this run, so it is not overwritten")
+    def take_back(self, folders: Iterable[Location]) -> None:
+        """Empty these batch folders for all later readers, in one step. Bronze tables keep what they have stored."""
+        files = [folder / name for folder in folders for name in folder.names()]
+        if files:
+            paths = {*self._superseded_paths(), *(_last_three_names(file.path) for file in files)}
+            self._superseded.write({"paths": sorted(paths)})
         for file in files:
-            file.discard()
+            if file.path in self._own_files:
+                file.discard()
+
+    def missing(self, paths: Iterable[str]) -> list[str]:
+        """Those of these files that are gone without having been taken back."""
+        names_in = cache(lambda folder: set(Location(self.spark, folder).names()))
+        superseded = set(self._superseded_paths())
+        gone = [path for path in paths if path.rpartition("/")[2] not in names_in(path.rpartition("/")[0])]
+        return [path for path in gone if _last_three_names(path) not in superseded]
+
+    def _superseded_paths(self) -> list[str]:
+        return self._superseded.read().get("paths", [])
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Leave out the superseded files. Spark applies a filter on file metadata before it opens them."""
+        superseded = self._superseded_paths()
+        if not superseded:
+            return rows
+        return rows.where(~_decoded(F.substring_index("_metadata.file_path", "/", -3)).isin(superseded))
 
     def _move_in(self, staged: Location, target: Location) -> None:
         names = staged.names()
@@ -117,10 +148,10 @@ class LandingZone:
             folder.make_folder()
         return folder.path
 
-    def line_stream(self, feed: str) -> DataFrame:
+    def line_stream(self, feed: str, skip_missing: bool = False) -> DataFrame:
         """The feed's lines as a stream that reads each file once: line_text, batch_no, source_file."""
-        reader = file_stream(self.spark).options(**_NESTED, **_LINE_END, **_STREAM_OPTIONS)
-        return reader.text(self._feed_folder(feed)).select(
+        reader = file_stream(self.spark).options(maxBytesPerTrigger=_BYTES_PER_COMMIT, ignoreMissingFiles=skip_missing)
+        return self._current(reader.options(**_NESTED, **_LINE_END).text(self._feed_folder(feed))).select(
             F.col("value").alias("line_text"),
             _batch_of(F.col("_metadata.file_path")),
             _decoded(F.col("_metadata.file_name")).alias("source_file"),
@@ -129,13 +160,13 @@ class LandingZone:
     def read_records(self, feed: str, schema: StructType | str | None = None) -> DataFrame:
         """The feed's records as Spark's JSON reader sees them now, with their ``batch_no``."""
         records = self.spark.read.options(**_NESTED, **_LINE_END).json(self._feed_folder(feed), schema)
-        return records.select("*", _batch_of(F.col("_metadata.file_path")))
+        return self._current(records).select("*", _batch_of(F.col("_metadata.file_path")))
 
     def files(self) -> DataFrame:
         """Every non-empty data file: feed, batch_no, path, byte_count, modified_at. None is opened."""
         self.root.make_folder()
         listing = self.spark.read.format("binaryFile").options(**_NESTED).load(self.root.path)
-        return listing.select(
+        return self._current(listing).select(
             _feed_of(F.col("path")),
             _batch_of(F.col("path")),
             "path",
@@ -147,8 +178,7 @@ class LandingZone:
         """Files, lines and bytes per feed and batch."""
         files = self.files()
         lines = (
-            self.spark.read.options(**_NESTED, **_LINE_END)
-            .text(self.root.path)
+            self._current(self.spark.read.options(**_NESTED, **_LINE_END).text(self.root.path))
             .groupBy(F.col("_metadata.file_path").alias("file"))
             .agg(F.count("*").alias("line_count"))
             .select(_feed_of(_decoded(F.col("file"))), _batch_of(F.col("file")), "line_count")

@@ -3,62 +3,64 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import DataType, DoubleType, StructField, VariantType
 
 from siltflow.functions import json_lines
-from siltflow.functions.json_lines import PLAIN_RECORD, PLAIN_TYPES, RECORD
+from siltflow.functions.json_lines import EXACT_INTEGERS, PLAIN_TYPES, RECORD
+from siltflow.functions.json_types import as_variant_sql, extended_type, quoted, storable, value_type
 from siltflow.functions.numbers import read_as
 from siltflow.runtime.files import Journal, Location
 
 RESCUED_LINE = "rescued_line"
-# A sender that uses ids as field names must not blow up the table. Further fields stay in RESCUED_LINE.
-MAX_FIELDS = 500
+# A feed with more pairs of field and type than this setting says is refused: its sender uses data as names.
+FIELD_TYPES_SETTING, _FIELD_TYPES = "spark.siltflow.maxFieldTypes", 20_000
 
-_RESERVED = ("batch_no", "source_file", "processing_time", "set_aside", "line_text", RESCUED_LINE)
-# The text of a line that is not plain; null for one that is.
-_IRREGULAR = "_irregular_line"
+_RESERVED = ("batch_no", "source_file", "processing_time", "line_text", RESCUED_LINE)
+# Stands for the type of integers that a double cannot hold.
+_LARGE_INTEGER = "BIGINT(large)"
 
-# How a JSON value begins if it fits a column of this type.
-_FITTING_VALUE = {
-    "bigint": r"-?\d{1,18}\s*[,}]",
-    "double": r"[-\d]",
-    "boolean": "[tf]",
-    "string": '"',
-    "variant": "",
-}
 
+def profile_fields(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row per top-level field and type of value: field_name, value_type, line_count, first_batch_no.
 
-def profile_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The top-level fields of all valid lines: field_name, kinds, value_count, first_batch_no.
-
-    Lines are counted by shape (their names and kinds) first, so that only the few distinct shapes are
-    taken apart. Run it under ``json_lines.VARIANT_SETTINGS``.
+    ``parsed`` comes from :func:`json_lines.with_field_map`. Lines are counted by shape (their names and types) first,
+    so that only the few distinct shapes are taken apart.
     """
-    kinds = F.transform(F.map_values(RECORD), json_lines.kind_of)
+    types = F.expr(f"""transform(map_values({RECORD}), value -> CASE
+        WHEN schema_of_variant(value) != 'BIGINT' THEN schema_of_variant(value)
+        WHEN bigint(value) BETWEEN -{EXACT_INTEGERS} AND {EXACT_INTEGERS} THEN 'BIGINT'
+        ELSE '{_LARGE_INTEGER}' END)""")
     shapes = (
-        json_lines.with_field_map(lines, "line_text")
-        .groupBy(*by, F.map_keys(RECORD).alias("_names"), kinds.alias("_kinds"))
+        parsed.where(F.col(RECORD).isNotNull())
+        .groupBy(*by, F.map_keys(RECORD).alias("_names"), types.alias("_types"))
         .agg(F.count("*").alias("_lines"), F.min("batch_no").alias("batch_no"))
     )
     last_index_of_name = F.size("_names") - F.array_position(F.reverse("_names"), F.col("field_name"))
-    fields = (
+    return (
         shapes.select("*", F.posexplode_outer("_names").alias("_index", "field_name"))
         .where(F.col("_index") == last_index_of_name)
-        .withColumn("_kind", F.get("_kinds", F.col("_index")))
+        .groupBy(*by, "field_name", F.get("_types", F.col("_index")).alias("value_type"))
+        .agg(F.sum("_lines").alias("line_count"), F.min("batch_no").alias("first_batch_no"))
     )
-    return fields.groupBy(*by, "field_name").agg(
-        F.sort_array(F.collect_set("_kind")).alias("kinds"),
-        F.sum(F.when(F.col("_kind").isNotNull(), F.col("_lines")).otherwise(0)).alias("value_count"),
-        F.min("batch_no").alias("first_batch_no"),
+
+
+def field_summary(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row per field of a profile: field_name, inferred_type, value_count, first_batch_no."""
+    kind = json_lines.kind_of_type(F.col("value_type"))
+    return profile.groupBy(*by, "field_name").agg(
+        _inferred_type(F.sort_array(F.collect_set(kind))).alias("inferred_type"),
+        F.sum(F.when(kind.isNotNull(), F.col("line_count")).otherwise(0)).alias("value_count"),
+        F.min("first_batch_no").alias("first_batch_no"),
     )
 
 
-def inferred_type(kinds: Column) -> Column:
+def _inferred_type(kinds: Column) -> Column:
     """The type that Spark's JSON reader would give a field with these kinds of values."""
     numbers = kinds == F.array(F.lit("bigint"), F.lit("double"))
     return F.when(F.size(kinds) == 1, kinds[0]).when(numbers, "double").otherwise("string")
@@ -76,10 +78,11 @@ def unreadable_lines(lines: DataFrame, declared: Mapping[str, Mapping[str, str]]
         if data_type != "string"
     ]
     record = F.col(RECORD)
-    offenders = [
-        F.when((F.col("feed") == feed) & record[name].isNotNull() & read_as(record[name], data_type).isNull(), name)
-        for feed, name, data_type in checks
-    ]
+
+    def is_unreadable(name: str, data_type: str) -> Column:
+        return record[name].isNotNull() & read_as(f"{RECORD}.{quoted(name)}", data_type).isNull()
+
+    offenders = [F.when((F.col("feed") == feed) & is_unreadable(name, type_), name) for feed, name, type_ in checks]
     filled_lines = lines.where(~json_lines.is_blank("line_text"))
     return (
         json_lines.with_record(filled_lines, "line_text", {name: name for _, name, _ in checks})
@@ -95,108 +98,69 @@ class FieldColumn(NamedTuple):
 
     field: str
     name: str
-    data_type: str
+    data_type: DataType
+    declared: bool
 
 
 class FeedSchema:
-    """The stored schema of one feed.
+    """The stored schema of one feed. Every field that has had a value gets a column.
 
-    Types are inferred from all lines seen so far; nested fields and fields of mixed kinds become
-    variants. ``declared`` pins the types that later tables rely on, so that junk cannot turn an id into
-    text. Columns are only ever added, and their types only widen.
+    Types are inferred from all lines seen so far, nested ones included. ``declared`` pins the types that later
+    tables rely on, so that junk cannot turn an id into text. Columns and the members of objects are only ever added.
+    A column that meets values of another type becomes a variant, so widening changes no value.
     """
 
-    def __init__(self, folder: Location, declared: Mapping[str, str]):
+    def __init__(self, folder: Location, feed: str, declared: Mapping[str, str]):
         self._journal = Journal(folder)
-        self._declared = dict(declared)
+        self._feed = feed
+        self._declared = {field: PLAIN_TYPES.get(text) or DataType.fromDDL(text) for field, text in declared.items()}
 
     def columns(self) -> list[FieldColumn]:
         """All columns, in the order they were added."""
-        return _with_types(self._journal.read().get("columns", []), self._declared)
-
-    def may_widen(self) -> Column:
-        """A cheap test that spares most lines the profiling: false only if all fields fit their columns."""
-        fitting = [
-            rf'{field}"' if field in self._declared else rf'{field}"\s*:\s*(?:null|{_FITTING_VALUE[data_type]})'
-            for field, _, data_type in self.columns()
-            if re.fullmatch(r"\w+", field)
-        ]
-        return F.col("line_text").rlike(rf'[{{,]\s*+"(?!{"|".join(fitting)})') if fitting else F.lit(True)
+        stored = {field: StructField.fromJson(json) for field, json in self._journal.read().get("columns", {}).items()}
+        return self._extended([FieldColumn(field, c.name, c.dataType, False) for field, c in stored.items()], {})
 
     def learn(self, profile: DataFrame) -> None:
         """Take in a :func:`profile_fields` result. Taking it in again changes nothing."""
-        stored = self._journal.read()
-        kinds = dict(stored.get("kinds", {}))
-        is_known = F.col("field_name").isin([*kinds, *self._declared])
-        commonest = profile.orderBy(is_known.desc(), F.desc("value_count"), "field_name").limit(MAX_FIELDS)
-        for name, seen in commonest.select("field_name", "kinds").collect():
-            if seen and (name in kinds or len(kinds) < MAX_FIELDS):
-                kinds[name] = sorted({*kinds.get(name, ()), *seen})
-        types = {name: _column_type(kinds[name]) for name in sorted(kinds) if name not in self._declared}
-        document = {"kinds": kinds, "columns": [list(column) for column in _with_types(self.columns(), types)]}
-        if document != stored:
-            self._journal.write(document)
+        most = int(profile.sparkSession.conf.get(FIELD_TYPES_SETTING, str(_FIELD_TYPES)))
+        inferred = profile.where(~F.col("field_name").isin(*self._declared) & (F.col("value_type") != "VOID"))
+        seen = inferred.select("field_name", "value_type").orderBy("field_name", "value_type").take(most + 1)
+        if len(seen) > most:
+            raise ValueError(f"feed {self._feed} has over {most} field types; mend it or raise {FIELD_TYPES_SETTING}")
+
+        before, columns, type_of = self._journal.read(), self.columns(), cache(value_type)
+        large = {*before.get("large_integers", ()), *(field for field, text in seen if text == _LARGE_INTEGER)}
+        stored = {column.field: column.data_type for column in columns}
+        types = dict(stored)
+        for field, text in seen:
+            new = type_of("BIGINT" if text == _LARGE_INTEGER else text)
+            wider = extended_type(types.get(field, new), new, field in stored)
+            types[field] = VariantType() if wider is None or wider == DoubleType() and field in large else wider
+
+        columns = self._extended(columns, types)
+        described = {field: StructField(name, storable(type_)).jsonValue() for field, name, type_, _ in columns}
+        if (after := {"columns": described, "large_integers": sorted(large)}) != before:
+            self._journal.write(after)
 
     def value_of(self, field: str) -> Column:
-        """A JSON field of parsed rows as a variant, from whichever column holds it, or else the rescued line."""
-        stored = [F.col(column.name).cast("variant") for column in self.columns() if column.field == field]
-        return F.coalesce(*stored, F.from_json(RESCUED_LINE, StructType().add(field, VariantType())).getField(field))
-
-    def parse(self, lines: DataFrame, malformed: str) -> DataFrame:
-        """Replace ``line_text`` by typed columns, and add the flag ``malformed``.
+        """The column of a JSON field as a variant; null if the feed has never had it."""
+        stored = [as_variant_sql(quoted(c.name), c.data_type) for c in self.columns() if c.field == field]
+        return F.expr(stored[0] if stored else "CAST(NULL AS VARIANT)")
 
-        ``RESCUED_LINE`` keeps the whole line wherever the columns do not tell all of it: for malformed
-        lines, unreadable values and unknown fields.
-        """
-        columns = self.columns()
+    def _extended(self, columns: Sequence[FieldColumn], inferred: Mapping[str, DataType]) -> list[FieldColumn]:
+        """Give the declared and the ``inferred`` fields their types, adding a column for each that has none."""
         names = {column.field: column.name for column in columns}
-        types = {column.field: column.data_type for column in columns if column.data_type in PLAIN_TYPES}
-        parsed = json_lines.with_plain_record(lines, "line_text", {field: names[field] for field in types}, types)
-        parsed = parsed.withColumn(_IRREGULAR, F.when(F.col(PLAIN_RECORD).isNull(), F.col("line_text")))
-        parsed = json_lines.with_record(parsed, _IRREGULAR, names, variants=names.keys() - types.keys())
-        return parsed.select("*", *map(_value, columns)).select(
-            *names.values(),
-            _rescued_line(names).alias(RESCUED_LINE),
-            *[name for name in lines.columns if name != "line_text"],
-            F.expr(f"{PLAIN_RECORD} IS NULL AND {RECORD} IS NULL").alias(malformed),
-        )
-
-
-def _value(column: FieldColumn) -> Column:
-    sent = F.col(f"{RECORD}.{column.name}")
-    if column.data_type in PLAIN_TYPES:
-        value = F.coalesce(f"{PLAIN_RECORD}.{column.name}", read_as(sent, column.data_type))
-    else:
-        value = F.when(~F.is_variant_null(sent), sent)
-    return value.alias(column.name)
-
-
-def _rescued_line(names: Mapping[str, str]) -> Column:
-    """An irregular line that is malformed, has a value that its column lacks, or has a field without a column."""
-    lost_values = [f"(`{name}` IS NULL AND string({RECORD}.`{name}`) IS NOT NULL)" for name in names.values()]
-    unknown_fields = F.array_except(F.json_object_keys(_IRREGULAR), F.lit(list(names)).cast("array<string>"))
-    says_more = F.expr(" OR ".join([f"{RECORD} IS NULL", *lost_values])) | (F.size(unknown_fields) > 0)
-    return F.when(says_more, F.col(_IRREGULAR))
-
-
-def _column_type(kinds: list[str]) -> str:
-    if kinds == ["bigint", "double"]:
-        return "double"
-    return kinds[0] if len(kinds) == 1 and kinds[0] not in ("struct", "array") else "variant"
-
-
-def _with_types(stored: Sequence[Sequence[str]], types: Mapping[str, str]) -> list[FieldColumn]:
-    """Give these fields their types, adding a column for each that has none."""
-    columns = {field: FieldColumn(field, name, data_type) for field, name, data_type in stored}
-    for field, data_type in types.items():
-        name = columns[field].name if field in columns else _free_name(field, columns.values())
-        columns[field] = FieldColumn(field, name, data_type)
-    return list(columns.values())
-
-
-def _free_name(field: str, columns: Iterable[FieldColumn]) -> str:
+        types = {column.field: column.data_type for column in columns} | dict(inferred) | self._declared
+        taken = {*_RESERVED, *map(str.lower, names.values())}
+        for field in types:
+            if field not in names:
+                names[field] = _free_name(field, taken)
+                taken.add(names[field].lower())
+        return [FieldColumn(field, names[field], types[field], field in self._declared) for field in types]
+
+
+def _free_name(field: str, taken: Collection[str]) -> str:
     """A plain column name. JSON names may hold anything and differ by case alone; Spark's may not."""
-    taken = {*_RESERVED, *(column.name.lower() for column in columns)}
     name = re.sub(r"\W", "_", field).lstrip("_") or "field"
     while name.lower() in taken:
         name += "_"

@@ -1,34 +1,35 @@
-"""Parquet tables that are replaced, appended to or upserted in atomic steps.
+"""Parquet tables that are appended to or replaced in atomic steps.
 
-Spark can neither overwrite a Parquet folder atomically nor merge into one. So every write goes to a new
-folder, and a small pointer file then names the folders that make up the table.
+Spark cannot change a Parquet folder atomically. So every write goes to a new folder, and a small pointer file then
+names the folders that make up the table. Rows are settled when they are written: a read is a plain scan.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltflow.functions.json_types import quoted
 from siltflow.operators.changes import DELETED
-from siltflow.operators.joins import join_lookup
 from siltflow.operators.sizes import estimated_bytes, no_rows
-from siltflow.operators.skew import HotKeys
 from siltflow.operators.updates import update_where
 from siltflow.runtime.files import Journal, Location
 from siltflow.runtime.session import WRITE_SETTINGS, default_settings
+from siltflow.sources.base import file_stream
+from siltflow.storage.buckets import Buckets, bucket_count, register_files
+from siltflow.storage.columns import extended_schema, select_list, stored_names
 
-# Picking out the stored rows of a batch's keys pays off once the table is this many times the batch's size.
-_MUCH_LARGER = 4
+# The side table for rows that a flow could not take: malformed lines, late rows, changes without a key.
+SET_ASIDE = "set_aside"
 
-# Folder names with their row counts, oldest first.
-Parts = Mapping[str, int]
+# An empty folder that stands for the files of a table without rows.
+_NO_PART = "none"
 
 
 class Step(NamedTuple):
@@ -38,25 +39,37 @@ class Step(NamedTuple):
     number: int
 
 
+class Layout(NamedTuple):
+    """``hidden`` columns are bookkeeping that readers do not see. If ``DELETED`` is one, nor the rows it marks."""
+
+    hidden: Collection[str] = ()
+    buckets: Buckets | None = None
+
+
 @dataclass(frozen=True)
 class _Pointer:
     """One version of a table.
 
     Attributes:
-        schema: the columns, in Spark's JSON form.
+        schema: the stored columns, in Spark's JSON form.
         parts: the folders that hold its rows.
-        written: the folder that this version added, unless it had no rows.
-        keys: if there are any, a row hides the rows of its key in earlier parts.
-        unique: whether a key has only one row.
+        appended: all folders that were ever appended, in order; None once the table was replaced.
+        hidden, buckets: its :class:`Layout`.
         steps: the last step that each flow has applied.
+        notes: what the writer of this version has noted, and the number of ``rows_written``.
     """
 
-    schema: dict = field(default_factory=dict)
-    parts: Parts = field(default_factory=dict)
-    written: Parts = field(default_factory=dict)
-    keys: Sequence[str] = ()
-    unique: bool = True
+    schema: dict = field(default_factory=lambda: StructType().jsonValue())
+    parts: Sequence[str] = ()
+    appended: Sequence[str] | None = ()
+    hidden: Sequence[str] = ()
+    buckets: dict | None = None
     steps: Mapping[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
     def has_applied(self, step: Step | None) -> bool:
         return step is not None and step.number <= self.steps.get(step.flow, -1)
@@ -68,12 +81,13 @@ class Table:
     A job can read the table that it replaces, and a write that dies leaves no trace in it. A table takes
     one writer at a time. Nothing is ever deleted; see :meth:`unused_folders`.
 
-    Writing methods return the number of rows written.
+    Writing methods return the number of rows written. ``after_commit`` is called with every new version.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, after_commit: Callable[[Table], None] | None = None):
         self.folder = folder
         self.spark = folder.spark
+        self._after_commit = after_commit
         self._versions = Journal(folder / "versions")
         self._data = folder / "data"
 
@@ -81,6 +95,9 @@ class Table:
         """A table that belongs to this one and is reset with it."""
         return Table(self.folder / name)
 
+    def side_tables(self) -> list[Table]:
+        return [table for table in map(self.side_table, self.folder.names()) if table.exists()]
+
     def version(self) -> int:
         """The number of the current version; 0 before the table exists."""
         return self._versions.edition()
@@ -94,143 +111,194 @@ class Table:
     def has_applied(self, step: Step | None) -> bool:
         return self._pointer().has_applied(step)
 
-    def is_much_larger_than(self, rows: DataFrame) -> bool:
-        """Whether it pays to touch only the keys of ``rows``, rather than the whole table."""
+    def layout(self) -> Layout:
         pointer = self._pointer()
-        size = estimated_bytes(self._scan(pointer, pointer.parts)) if pointer.parts else 0
-        return size > _MUCH_LARGER * estimated_bytes(rows)
+        return Layout(pointer.hidden, pointer.buckets and Buckets(**pointer.buckets))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as consumers see it: no delete markers, and no columns that begin with ``_``."""
-        rows = self.stored(version)
-        if DELETED in rows.columns:
-            rows = rows.where(~F.col(DELETED))
-        return rows.drop(*[name for name in rows.columns if name.startswith("_")])
+    def notes(self, version: int | None = None) -> dict:
+        """What was committed together with the rows of a version."""
+        return self._pointer(version).notes
 
-    def stored(self, version: int | None = None) -> DataFrame:
-        """The table with its delete markers and bookkeeping columns."""
-        pointer = self._pointer(version)
-        return self._newest_rows(pointer, list(pointer.parts))
+    def all_notes(self, schema: str) -> DataFrame:
+        """These fields of the :meth:`notes` of every version."""
+        notes = StructType().add("notes", StructType.fromDDL(schema))
+        return self.spark.read.json((self.folder / "versions").path, notes).select("notes.*")
 
-    def stored_for(self, wanted: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
-        """The part of :meth:`stored` that matches ``wanted``, which has one row per key, on ``keys`` and ``where``.
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as consumers see it, without what its :class:`Layout` hides."""
+        pointer = self._pointer(version)
+        return _visible(self._scan(pointer), pointer)
 
-        Each folder is narrowed down as it is read. So for a few keys the table is scanned, but not shuffled.
-        """
+    def stored(self) -> DataFrame:
+        """The table with its delete markers and bookkeeping columns."""
         pointer = self._pointer()
-        hot = HotKeys(self._scan(pointer, pointer.parts), keys)
+        return self._scan(pointer).selectExpr(*select_list(pointer.columns))
 
-        def matching(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, wanted, keys, "left_semi", where=where, nulls_match=True, hot=hot)
-
-        return self._newest_rows(pointer, list(pointer.parts), matching)
+    def stored_in_buckets(self) -> DataFrame:
+        """:meth:`stored` for a bucketed table that has rows, such that Spark knows their partitioning."""
+        pointer = self._pointer()
+        return Buckets(**pointer.buckets).read(self.spark, pointer.columns, self._pattern(pointer.parts))
 
-    def stored_around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the stored rows that share their keys with ``rows``; all, if a join would not pay."""
-        return self.stored_for(rows.select(*keys).distinct(), keys) if self.is_much_larger_than(rows) else self.stored()
+    def read_stream(self, reader: Location | None = None) -> DataFrame:
+        """The rows committed so far as a stream. Under one checkpoint, streams made run after run give each row once.
 
-    def last_written(self) -> DataFrame:
-        """The rows of the most recent write, with their bookkeeping columns."""
-        pointer = self._pointer()
-        return self._scan(pointer, pointer.written)
+        ``reader`` is a folder that is kept and reset with that checkpoint. With it, the first run gets the table as it
+        is then, corrections included. Without it, it gets all rows as they were appended. No later run sees
+        what :meth:`rewrite` does.
+        """
+        pointer, start = self._pointer(), self._pointer(self._start_of(reader) if reader else 0)
+        if pointer.appended is None:
+            raise TypeError(f"{self.folder.path} changes its rows, so it cannot be read as a stream")
+        parts = [*start.parts, *pointer.appended[len(start.appended) :]]
+        return _visible(file_stream(self.spark).schema(pointer.columns).parquet(self._pattern(parts)), pointer)
 
     def create(self, schema: StructType) -> None:
-        """Make the table exist, empty, unless it does."""
+        """Make the table exist, empty. If it does, only check that it could take rows of this schema."""
+        columns = extended_schema(self._pointer().columns, schema)
         if not self.exists():
-            self._versions.write(asdict(_Pointer(schema.toNullable().jsonValue())), after=0)
+            self._commit(_Pointer(columns.jsonValue()), after=0)
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> int:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, step, keep=False)
+    def append(
+        self, rows: DataFrame, step: Step | None = None, notes: Callable[[], dict] = dict, layout: Layout = Layout()
+    ) -> int:
+        """Add ``rows``, which may :mod:`bring or lack columns <siltflow.storage.columns>`.
 
-    def update(self, condition: Column, assignments: Mapping[str, Column]) -> int:
-        """Set columns in the rows that meet ``condition``, by rewriting the table."""
-        return self.replace(update_where(self.stored(), condition, assignments))
+        ``notes`` is called once they are written, so it can tell what was observed in them.
+        """
+
+        def change(before: _Pointer, written: list[str]) -> _Pointer:
+            appended = None if before.appended is None else [*before.appended, *written]
+            return replace(before, parts=[*before.parts, *written], appended=appended)
+
+        before = self._pointer()
+        layout = layout._replace(hidden={*before.hidden, *layout.hidden})
+        return self._write(rows, before.columns, layout, change, step, notes)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        notes: Callable[[], dict] = dict,
+        layout: Layout = Layout(),
+        counted: str = "true",
+    ) -> int:
+        """Make ``rows`` the whole table. Only those that meet the condition ``counted`` count as written."""
+
+        def change(before: _Pointer, written: list[str]) -> _Pointer:
+            return replace(before, parts=written, appended=None)
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> int:
-        """Add ``rows``."""
-        return self._write(rows, step, keep=True)
+        return self._write(rows, StructType(), layout, change, step, notes, counted)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None, unique: bool = True) -> int:
-        """Let ``rows`` take the place of all stored rows with their keys; null is a key too.
+    def rewrite(
+        self, correct: Callable[[DataFrame], DataFrame], hidden: Collection[str] = (), room_for: int = 0
+    ) -> int:
+        """Put what ``correct`` makes of the :meth:`stored` rows in their place. Flows from and to the table go on.
 
-        Only ``rows`` are written, and readers leave out the older rows of those keys by an anti join. Where a
-        key may have many rows, say so with ``unique``, and they will look out for hot keys.
+        A bucketed table gets as many buckets as suit its size, with ``room_for`` so many more bytes.
         """
-        return self._write(rows, step, keep=True, keys=list(keys), unique=unique)
+        stored, (hidden_before, buckets) = self.stored(), self.layout()
+        rows = correct(stored)
+        if buckets:
+            buckets = replace(buckets, count=bucket_count(self.spark, estimated_bytes(stored) + room_for))
+            rows = buckets.placed(rows)
+        layout = Layout({*hidden_before, *hidden}, buckets)
+        return self._write(rows, StructType(), layout, lambda before, written: replace(before, parts=written))
 
-    def compact(self) -> int:
-        """Rewrite the table as one folder of full files, which is quickest to read."""
-        return self.replace(self.stored().hint("rebalance"))
+    def update(self, condition: Column, assignments: Mapping[str, Column]) -> int:
+        """Set columns in the rows that meet ``condition``."""
+        return self.rewrite(lambda rows: update_where(rows, condition, assignments))
+
+    def compact(self, room_for: int = 0) -> int:
+        """Gather the table in one folder of full files, or of as many buckets as suit it."""
+        return self.rewrite(lambda rows: rows if self.layout().buckets else rows.hint("rebalance"), room_for=room_for)
+
+    def publish(self, schema: str, name: str) -> None:
+        """Show the current version as a view in a schema of Spark's catalog, which is created if need be."""
+        pointer, prefix = self._pointer(), f"_files_of_{name.lower()}__"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        earlier = [table.tableName for table in self.spark.sql(f"SHOW TABLES IN {schema} LIKE '{prefix}*'").collect()]
+        files = f"{schema}.{prefix}{uuid.uuid4().hex}"
+        register_files(self.spark, files, pointer.columns, self._pattern(pointer.parts))
+        columns = ", ".join(select_list(pointer.columns, pointer.hidden))
+        view = f"SELECT {columns} FROM {files} WHERE {_is_live(pointer)}"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {schema}.{quoted(name)} AS {view}")
+        if earlier:
+            self.spark.sql(f"ALTER VIEW {schema}.{quoted(name)} AS {view}")
+        for table in earlier:
+            self.spark.sql(f"DROP TABLE {schema}.{table}")
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, side tables included, for a retention job to remove."""
         in_use = self._pointer().parts
-        unused = [(self._data / name).path for name in self._data.names() if name not in in_use]
-        side_tables = map(self.side_table, self.folder.names())
-        return unused + [path for table in side_tables if table.exists() for path in table.unused_folders()]
+        unused = [(self._data / name).path for name in self._data.names() if name not in (*in_use, _NO_PART)]
+        return unused + [path for table in self.side_tables() for path in table.unused_folders()]
 
     def _pointer(self, version: int | None = None) -> _Pointer:
         return _Pointer(**self._versions.read(version))
 
-    def _scan(self, pointer: _Pointer, parts: Sequence[str] | Parts) -> DataFrame:
-        if not pointer.schema:
+    def _scan(self, pointer: _Pointer) -> DataFrame:
+        if pointer.parts:
+            paths = [(self._data / name).path for name in pointer.parts]
+            return self.spark.read.schema(pointer.columns).parquet(*paths)
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        schema, paths = StructType.fromJson(pointer.schema), [(self._data / name).path for name in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-
-    def _newest_rows(
-        self, pointer: _Pointer, parts: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The rows that ``narrow`` leaves of ``parts``, without those whose key a later part holds."""
-        if not pointer.keys:
-            return narrow(self._scan(pointer, parts))
-        keys, kept = pointer.keys, [narrow(self._scan(pointer, parts[-1:]))]
-        for index, part in enumerate(parts[:-1]):
-            older, newer = narrow(self._scan(pointer, [part])), self._scan(pointer, parts[index + 1 :]).select(*keys)
-            if pointer.unique:
-                kept.append(older.join(newer, [older[key].eqNullSafe(newer[key]) for key in keys], "left_anti"))
-            else:
-                kept.append(join_lookup(older, newer.distinct(), keys, "left_anti", nulls_match=True))
-        return reduce(lambda first, second: first.unionByName(second), kept)
+        return no_rows(self.spark, pointer.columns)
+
+    def _pattern(self, parts: Sequence[str]) -> str:
+        """One path for these folders, as streams and the catalog need it."""
+        if not parts:
+            (self._data / _NO_PART).make_folder()
+        return f"{self._data.path}/{{{','.join(parts or [_NO_PART])}}}"
+
+    def _start_of(self, reader: Location) -> int:
+        starts = Journal(reader)
+        if self.folder.path not in starts.read():
+            starts.write(starts.read() | {self.folder.path: self.version()})
+        return starts.read()[self.folder.path]
 
     def _write(
-        self, rows: DataFrame, step: Step | None, keep: bool, keys: Sequence[str] = (), unique: bool = True
+        self,
+        rows: DataFrame,
+        kept_columns: StructType,
+        layout: Layout,
+        change: Callable[[_Pointer, list[str]], _Pointer],
+        step: Step | None = None,
+        notes: Callable[[], dict] = dict,
+        counted: str = "true",
     ) -> int:
         version = self.version()
-        before, schema = self._pointer(version), rows.schema.toNullable()
+        before = self._pointer(version)
         if before.has_applied(step):
             return 0
-        kept = before.parts if keep else {}
-        if kept:
-            self._check_fit(before, schema, keys)
-            kept = self._with_small_parts_merged(before) if keys else kept
-        written = self._write_part(rows)
-        steps = {**before.steps, step.flow: step.number} if step else before.steps
-        after = _Pointer(schema.jsonValue(), {**kept, **written}, written, keys, unique, steps)
-        self._versions.write(asdict(after), after=version)
-        return sum(written.values())
-
-    def _check_fit(self, pointer: _Pointer, schema: StructType, keys: Sequence[str]) -> None:
-        """New rows may add columns, in which the stored rows read as null, but not drop or change any."""
-        stored = StructType.fromJson(pointer.schema)
-        if not {column.simpleString() for column in stored} <= {column.simpleString() for column in schema}:
-            raise ValueError(f"{self.folder.path} holds {stored.simpleString()}, not {schema.simpleString()}")
-        if list(keys) != pointer.keys and len(pointer.parts) > 1:
-            raise ValueError(f"{self.folder.path} is keyed by {pointer.keys}, not {list(keys)}; compact it first")
-
-    def _with_small_parts_merged(self, pointer: _Pointer) -> Parts:
-        """Merge the newest upserts until each part outweighs all later ones, which keeps readers' joins few."""
-        names, sizes = list(pointer.parts), list(pointer.parts.values())
-        for index, size in enumerate(sizes):
-            if size <= sum(sizes[index + 1 :]):
-                return dict(zip(names[:index], sizes)) | self._write_part(self._newest_rows(pointer, names[index:]))
-        return pointer.parts
-
-    def _write_part(self, rows: DataFrame) -> dict[str, int]:
-        """Write a new folder. Gives its name and row count, or nothing if it has no rows."""
-        name, seen = uuid.uuid4().hex, Observation()
+        columns, name, seen = extended_schema(kept_columns, rows.schema), uuid.uuid4().hex, Observation()
+        rows = rows.withColumnsRenamed(stored_names(columns, rows.schema))
+        rows = rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted"))
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet((self._data / name).path)
-        count = seen.get["rows"]
-        return {name: count} if count else {}
+            if layout.buckets:
+                layout.buckets.write(rows, (self._data / name).path)
+            else:
+                rows.write.parquet((self._data / name).path)
+        counts = seen.get
+        after = replace(
+            change(before, [name] if counts["rows"] else []),
+            schema=columns.jsonValue(),
+            hidden=sorted(layout.hidden),
+            buckets=layout.buckets and asdict(layout.buckets),
+            steps={**before.steps, step.flow: step.number} if step else before.steps,
+            notes=notes() | {"rows_written": counts["counted"]},
+        )
+        self._commit(after, after=version)
+        return counts["counted"]
+
+    def _commit(self, pointer: _Pointer, after: int) -> None:
+        self._versions.write(asdict(pointer), after)
+        if self._after_commit:
+            self._after_commit(self)
+
+
+def _is_live(pointer: _Pointer) -> str:
+    return f"NOT {DELETED}" if DELETED in pointer.hidden else "true"
+
+
+def _visible(files: DataFrame, pointer: _Pointer) -> DataFrame:
+    return files.where(_is_live(pointer)).selectExpr(*select_list(pointer.columns, pointer.hidden))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltflow.operators.joins import join_lookup
 from siltflow.operators.profiles import tagged_union
 from siltflow.runtime.files import Journal, Location
 from siltflow.sources.base import Source
-from siltflow.storage.streaming_tables import StreamingTable
 from siltflow.storage.tables import Table
 
 _OVERVIEW_SCHEMA = "dataset string, quality string, kind string, comment string, row_count bigint"
@@ -21,6 +23,15 @@ class UnknownDataset(LookupError):
     """A name that neither the pipeline nor the warehouse knows."""
 
 
+class Query(NamedTuple):
+    """A function of datasets. It takes the ``streams``, the ``tables``, and those ``optional`` tables that exist."""
+
+    function: Callable[..., DataFrame]
+    streams: Sequence[str] = ()
+    tables: Sequence[str] = ()
+    optional: Sequence[str] = ()
+
+
 class Warehouse:
     """Finds tables by name, and remembers what each is and what it is built from.
 
@@ -33,50 +44,82 @@ class Warehouse:
         self.root = Location(spark, root)
         self._catalog = Journal(self.root / "catalog")
         self._generations = Journal(self.root / "generations")
-        self._attached: dict[str, Source] = {}
+        self._publication = Journal(self.root / "publication")
+        self._attached: dict[str, Source | Query] = {}
 
     def _folder(self, name: str) -> Location:
         return self.root / "datasets" / name / f"generation_{self._generations.read().get(name, 1)}"
 
     def table(self, name: str) -> Table:
-        return Table(self._folder(name))
+        return Table(self._folder(name), after_commit=partial(self._publish, name))
 
-    def streaming_table(self, name: str) -> StreamingTable:
-        return StreamingTable(self._folder(name))
-
-    def attach(self, name: str, source: Source) -> None:
-        """Let something that lives elsewhere answer to ``name``, unless the warehouse stores that name."""
+    def attach(self, name: str, source: Source | Query) -> None:
+        """Let a query, or something that lives elsewhere, answer to ``name``, unless the warehouse stores that name."""
         self._attached[name] = source
 
-    def find(self, name: str) -> Source | Table | None:
+    def find(self, name: str) -> Source | Query | None:
         """What answers to ``name``, if anything."""
-        folder = self._folder(name)
-        stored = (table for table in (StreamingTable(folder), Table(folder)) if table.exists())
-        return next(stored, self._attached.get(name))
+        table = self.table(name)
+        return table if table.exists() else self._attached.get(name)
 
-    def source(self, name: str) -> Source | Table:
+    def source(self, name: str) -> Source | Query:
         found = self.find(name)
         if found is None:
             raise UnknownDataset(f"the warehouse at {self.root.path} has no table {name}")
         return found
 
     def read(self, name: str) -> DataFrame:
-        return self.source(name).read()
+        source = self.source(name)
+        if isinstance(source, Query):
+            return source.function(*map(self.read, source.streams), *self._whole_inputs(source))
+        return source.read()
 
-    def read_stream(self, name: str) -> DataFrame:
+    def read_stream(self, name: str, reader: Location | None = None) -> DataFrame:
+        """A dataset as a stream, without purged rows. See :meth:`Table.read_stream` for ``reader``."""
         source = self.source(name)
-        if isinstance(source, Table):
-            raise TypeError(f"{name} changes its rows, so it cannot be read as a stream")
-        return source.read_stream()
+        if isinstance(source, Query):
+            return source.function(*self.inputs_of(source, reader))
+        return self.without_purged(source.read_stream(reader) if isinstance(source, Table) else source.read_stream())
+
+    def inputs_of(self, query: Query, reader: Location | None = None) -> list[DataFrame]:
+        return [*(self.read_stream(name, reader) for name in query.streams), *self._whole_inputs(query)]
+
+    def _whole_inputs(self, query: Query) -> list[DataFrame]:
+        return [self.read(name) for name in (*query.tables, *filter(self.find, query.optional))]
+
+    def purged(self, column: str) -> Table:
+        """The values of a column, such as the ids of customers, whose rows must never be stored again."""
+        return Table(self.root / "purged" / column)
+
+    def without_purged(self, rows: DataFrame) -> DataFrame:
+        for column in (self.root / "purged").names():
+            if column in rows.columns and not self.purged(column).is_empty():
+                rows = join_lookup(rows, self.purged(column).read(), [column], "left_anti")
+        return rows
+
+    def publish_to(self, schema: str) -> None:
+        """From now on, show the current rows of every stored dataset as ``<schema>.<name>`` in Spark's catalog."""
+        if self._publication.read() != {"schema": schema}:
+            self._publication.write({"schema": schema})
+        for name, table in self.tables().items():
+            self._publish(name, table)
+
+    def _publish(self, name: str, table: Table) -> None:
+        if schema := self._publication.read().get("schema"):
+            table.publish(schema, name)
 
     def revision(self, name: str) -> str | None:
-        """Text that changes with every write to a stored table. Anything else has none."""
-        table = self.find(name)
-        return f"{table.folder.path}@{table.version()}" if isinstance(table, Table | StreamingTable) else None
+        """Text that changes with every write to a table of the warehouse. What is attached has none."""
+        table = self.table(name)
+        return None if name in self._attached and not table.exists() else f"{table.folder.path}@{table.version()}"
+
+    def tables(self) -> dict[str, Table]:
+        """Everything that is stored."""
+        return {name: table for name in (self.root / "datasets").names() if (table := self.table(name)).exists()}
 
     def names(self) -> list[str]:
         """Everything that can be read by name."""
-        return sorted(name for name in {*(self.root / "datasets").names(), *self._attached} if self.find(name))
+        return sorted({*self.tables(), *self._attached})
 
     def register_views(self) -> None:
         """Offer everything to ``spark.sql`` under its name, as it stands now; a view once its inputs exist."""
@@ -100,7 +143,7 @@ class Warehouse:
         self._generations.write(generations | {name: generations.get(name, 1) + 1 for name in names})
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier generations, earlier versions and failed writes. Ask between refreshes only."""
+        """Folders of earlier generations and versions, and of failed writes. Ask only after a successful refresh."""
         unused = []
         for name in (self.root / "datasets").names():
             current = self._folder(name)
@@ -117,6 +160,6 @@ class Warehouse:
                 F.count("*").alias("row_count"),
             )
             for name, entry in self.entries().items()
-            if isinstance(self.find(name), Table | StreamingTable)
+            if self.table(name).exists()
         }
         return tagged_union(summaries, "dataset") if summaries else self.spark.createDataFrame([], _OVERVIEW_SCHEMA)

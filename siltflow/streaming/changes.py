@@ -7,47 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.operators.changes import (
-    DELETED,
-    END_AT,
-    SEQUENCE,
-    START_AT,
-    ChangeFeed,
-    fill_from_earlier,
-    revised_versions,
-)
-from siltflow.operators.latest import greatest_row
-from siltflow.operators.sizes import in_full_files
-from siltflow.runtime.scratch import staged
+from siltflow.operators.changes import BEFORE, DELETED, END_AT, SEQUENCE, ChangeFeed, fill_from_earlier, merged_versions
+from siltflow.operators.latest import aggregate_by, greatest_row
+from siltflow.operators.sizes import in_full_files, reused
 from siltflow.runtime.session import side_by_side
-from siltflow.storage.streaming_tables import SET_ASIDE
-from siltflow.storage.tables import Step, Table
+from siltflow.storage.tables import SET_ASIDE, Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
-from siltflow.streaming.merges import fold_into
+from siltflow.streaming.merges import TOUCHED, KeyedTable
 
 ChangeMerge = Callable[[Table, DataFrame, ChangeFeed, Step | None], int]
 
 
 def merge_current(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None = None) -> int:
     """Type 1: one row per key. Deletes stay as hidden markers, so that a late change revives nothing."""
-    return fold_into(table, feed.log(changes), feed.keys, greatest_row(SEQUENCE, DELETED, *feed.values(changes)), step)
+    current = KeyedTable(table, feed.keys, hidden=(SEQUENCE, DELETED))
+    return current.fold(feed.log(changes), greatest_row(SEQUENCE, DELETED, *feed.values(changes)), step)
 
 
 def merge_history(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None = None) -> int:
-    """Type 2: one row per version. Only versions that are added, closed, split or withdrawn are written."""
-    if table.has_applied(step):
-        return 0
-
-    def merge_with(stored: DataFrame | None) -> int:
-        return table.upsert(revised_versions(stored, changes, feed), [*feed.keys, START_AT], step)
-
-    if not table.is_much_larger_than(changes):
-        return merge_with(None if table.is_empty() else table.stored())
-    # Versions that ended before a key's earliest new change stay as they are, however many it has. The others
-    # are written out, so that looking for hot keys among them does not scan the table again.
-    earliest = changes.groupBy(*feed.keys).agg(F.min(feed.sequence_by).alias("_earliest"))
-    with staged(table.stored_for(earliest, feed.keys, F.expr(f"{END_AT} IS NULL OR {END_AT} > _earliest"))) as affected:
-        return merge_with(affected)
+    """Type 2: one row per version. Versions that ended before a key's earliest new change are not looked at."""
+    return KeyedTable(table, feed.keys, hidden=(DELETED, BEFORE)).revise(
+        changes,
+        changes.groupBy(*feed.keys).agg(F.min(feed.sequence_by).alias("_earliest")),
+        lambda stored: merged_versions(stored, changes, feed, revised=TOUCHED),
+        step,
+        where=f"{END_AT} IS NULL OR {END_AT} > _earliest",
+    )
 
 
 def merge_partial_updates(table: Table, changes: DataFrame, feed: ChangeFeed, step: Step | None = None) -> int:
@@ -56,12 +41,15 @@ def merge_partial_updates(table: Table, changes: DataFrame, feed: ChangeFeed, st
     A late rival can displace the change that supplied a value, so each sequence's winner is kept in a
     side table, and the touched keys' rows are derived from that.
     """
-    winners, slot = table.side_table("winners"), [*feed.keys, SEQUENCE]
-    fold_into(winners, feed.log(changes), slot, greatest_row(DELETED, *feed.values(changes)), step)
-    if winners.is_much_larger_than(changes):
-        touched = winners.stored_for(changes.select(*feed.keys).distinct(), feed.keys)
-        return table.upsert(fill_from_earlier(touched, feed.keys), feed.keys, step)
-    return table.replace(fill_from_earlier(winners.stored(), feed.keys), step)
+    winners, log = KeyedTable(table.side_table("winners"), feed.keys), feed.log(changes)
+
+    def decide(stored: DataFrame | None) -> DataFrame:
+        rivals = log if stored is None else log.unionByName(stored)
+        return aggregate_by(rivals, [*feed.keys, SEQUENCE], greatest_row(DELETED, *feed.values(changes)))
+
+    winners.revise(log, log.select(*feed.keys).distinct(), decide, step)
+    current = KeyedTable(table, feed.keys, hidden=(DELETED,))
+    return current.upsert(fill_from_earlier(winners.touched(), feed.keys), step)
 
 
 def change_flow(changes: DataFrame, table: Table, flow: str, feed: ChangeFeed, merge: ChangeMerge) -> FlowResult:
@@ -72,11 +60,12 @@ def change_flow(changes: DataFrame, table: Table, flow: str, feed: ChangeFeed, m
     unusable = table.side_table(SET_ASIDE)
 
     def apply(new: DataFrame, step: Step | None) -> int:
-        written, _ = side_by_side(
-            new.sparkSession,
-            lambda: merge(table, new, feed, step),
-            lambda: unusable.append(in_full_files(new.where(~feed.usable)), step),
-        )
+        with reused(new) as new:
+            written, _ = side_by_side(
+                new.sparkSession,
+                lambda: merge(table, new, feed, step),
+                lambda: unusable.append(in_full_files(new.where(~feed.usable)), step),
+            )
         return written
 
     return merge_flow(changes, table, flow, apply)

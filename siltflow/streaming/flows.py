@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Row
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from siltflow.functions.json_lines import VARIANT_SETTINGS
-from siltflow.operators.expectations import FAIL, Expectation, ExpectationFailed, count_outcomes, enforce
+from siltflow.operators.expectations import FAIL, OUTCOME_SCHEMA, Expectation, ExpectationFailed, RuleTally, enforce
 from siltflow.operators.sizes import no_rows
-from siltflow.runtime.files import Location
-from siltflow.runtime.session import WRITE_SETTINGS, default_settings, is_local, side_by_side
-from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
+from siltflow.runtime.files import Journal, Location
+from siltflow.runtime.session import WRITE_SETTINGS, default_settings, is_local
 from siltflow.storage.tables import Step, Table
 
-RULE_COUNTS = "rule_counts"
-
-# Spark forgets all but the last 100 micro-batches of a query, and a long catch-up has more.
-_PROGRESS_SETTINGS = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
 # On a local disk Spark's default manager starts several processes for each file that it commits.
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+Merge = Callable[[DataFrame, Step | None], int]
+
 
 class RuleCount(NamedTuple):
     """How many rows met a rule, and how many did not."""
@@ -39,109 +34,121 @@ class RuleCount(NamedTuple):
 
 @dataclass(frozen=True)
 class FlowResult:
-    """What one run of a flow did."""
+    """What one run of a flow did. ``rows_written`` are those that it added or changed."""
 
     rows_written: int
     expectations: tuple[RuleCount, ...] = ()
+    missing_files: tuple[str, ...] = ()
 
 
-def checkpoint_of(table: StreamingTable | Table, flow: str) -> Location:
+def checkpoint_of(table: Table, flow: str) -> Location:
     """Where a flow into ``table`` keeps its progress."""
     return table.folder / "checkpoints" / flow
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: Location, settings: Mapping[str, str]) -> list[dict[str, Row]]:
-    """Run a streaming query over everything available now. Gives each micro-batch's observed metrics."""
-    spark = checkpoint.spark
-    settings = {**WRITE_SETTINGS, **VARIANT_SETTINGS, **_PROGRESS_SETTINGS, **settings}
+def merge_flow(
+    rows: DataFrame,
+    table: Table,
+    flow: str,
+    merge: Merge,
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
+) -> FlowResult:
+    """Hand a stream's new rows to ``merge``, which writes to ``table`` and returns how many it wrote.
+
+    After a crash Spark offers the same rows again under the same :class:`Step`, which the table skips
+    if it has them. A stream that has not had a row yet still leaves an empty table behind. An error in
+    ``merge`` is raised as it is.
+    """
+    spark, written, errors = table.spark, [], []
+
+    def take(new: DataFrame, number: int) -> None:
+        try:
+            written.append(merge(new, Step(flow, number)))
+        except Exception as error:
+            errors.append(error)
+            raise
+
+    settings = {**WRITE_SETTINGS, **VARIANT_SETTINGS, **(settings or {})}
     if is_local(spark):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(take).trigger(availableNow=True)
     with default_settings(spark, settings):
-        query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint_of(table, flow).path).start()
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if not errors:
+                raise
         finally:
             query.stop()
-    return [progress.observedMetrics for progress in query.recentProgress]
+    if errors:
+        raise errors[0]
+    if not table.exists():
+        merge(no_rows(spark, rows.schema), None)
+    return FlowResult(sum(written))
 
 
 def append_flow(
     rows: DataFrame,
-    table: StreamingTable,
+    table: Table,
     flow: str,
     rules: Sequence[Expectation] = (),
     settings: Mapping[str, str] | None = None,
 ) -> FlowResult:
     """Append a stream's new rows to a table, each exactly once, under data-quality rules.
 
-    Rows where the optional column ``SET_ASIDE`` is true go to the table's side table. The counts of warn
-    and drop rules are kept in the side table ``RULE_COUNTS``, per ``batch_no`` if the rows have one.
-
     Raises:
-        ExpectationFailed: a row broke a fail rule. Nothing was stored, and the next run meets it again.
+        ExpectationFailed: a row broke a fail rule. Nothing of its micro-batch was stored, and the next run meets
+            it again. A run has one micro-batch unless its source limits their size.
     """
-    counted = [rule for rule in rules if rule.action != FAIL]
-    append = partial(_append, rows, table, flow, rules, settings or {})
-    count = partial(_store_counts, rows, table.side_table(RULE_COUNTS), flow, counted)
-    if not counted:
-        return FlowResult(append())
-    if len(counted) < len(rules):
-        # An update that a fail rule refuses is not counted.
-        return FlowResult(append(), count())
-    return FlowResult(*side_by_side(table.spark, append, count))
-
-
-def _append(
-    rows: DataFrame, table: StreamingTable, flow: str, rules: Sequence[Expectation], settings: Mapping[str, str]
+
+    def append(new: DataFrame, step: Step | None) -> int:
+        if table.has_applied(step):
+            # Spark's own state only moves on if the micro-batch is computed.
+            new.write.format("noop").mode("append").save()
+        return append_checked(table, new, step, rules)
+
+    table.create(rows.schema)
+    merge_flow(rows, table, flow, append, settings=settings)
+    return report_appends(table, flow, rules)
+
+
+def append_checked(
+    table: Table, rows: DataFrame, step: Step | None, rules: Sequence[Expectation], notes: Callable[[], dict] = dict
 ) -> int:
-    if SET_ASIDE not in rows.columns:
-        rows = rows.withColumn(SET_ASIDE, F.lit(False))
-    kept = enforce(rows, rules, exempt=F.col(SET_ASIDE)) if rules else rows
-    observed = kept.observe("written", F.count_if(~F.col(SET_ASIDE)).alias("rows"))
+    """Append under ``rules``. They are counted by the job that writes the rows, and committed together with these."""
+    tally = RuleTally([rule for rule in rules if rule.action != FAIL])
+    kept = enforce(tally.watching(rows), rules) if rules else rows
     try:
-        batches = catch_up(table.writer(observed, flow), checkpoint_of(table, flow), settings)
-    except StreamingQueryException as error:
+        return table.append(kept, step, lambda: {"flow": step and step.flow, "outcomes": tally.outcomes(), **notes()})
+    except (PySparkException, Py4JJavaError) as error:
         for rule in rules:
             if rule.action == FAIL and f"] {rule.failure_message}" in str(error):
                 raise ExpectationFailed(rule) from error
         raise
-    return sum(metrics["written"]["rows"] for metrics in batches if "written" in metrics)
 
 
-def _store_counts(rows: DataFrame, counts: Table, flow: str, rules: Sequence[Expectation]) -> tuple[RuleCount, ...]:
-    """Count in a flow of its own, which reads only the rules' columns. Observed metrics die with a crash."""
-    if SET_ASIDE in rows.columns:
-        rows = rows.where(~F.col(SET_ASIDE))
-    by = ["batch_no"] if "batch_no" in rows.columns else []
-    verdicts = rows.select(*by, *[(~rule.violated).alias(f"met_{index}") for index, rule in enumerate(rules)])
-    on_verdicts = [Expectation(rule.name, f"met_{index}", rule.action) for index, rule in enumerate(rules)]
-    passed, failed = Counter(), Counter()
+def report_appends(table: Table, flow: str, rules: Sequence[Expectation]) -> FlowResult:
+    """Add up what a flow has appended since it last reported, including what runs that then failed have stored."""
+    reported, newest = Journal(checkpoint_of(table, flow) / "reported"), table.version()
+    versions = range(reported.read().get("version", 0) + 1, newest + 1)
+    appends = [notes for notes in map(table.notes, versions) if notes.get("flow") == flow]
+    if appends:
+        reported.write({"version": newest})
 
-    def count(new: DataFrame, step: Step | None) -> int:
-        written = counts.append(count_outcomes(new, on_verdicts, by), step)
-        for name, met, broke in counts.last_written().groupBy("expectation").sum("passed", "failed").collect():
-            passed[name] += met
-            failed[name] += broke
-        return written
+    def count(rule: Expectation) -> RuleCount:
+        own = [outcome for notes in appends for outcome in notes["outcomes"] if outcome["expectation"] == rule.name]
+        return RuleCount(rule.name, *(sum(outcome[verdict] for outcome in own) for verdict in ("passed", "failed")))
 
-    merge_flow(verdicts, counts, flow, count)
-    return tuple(RuleCount(rule.name, passed[rule.name], failed[rule.name]) for rule in rules)
+    return FlowResult(
+        sum(notes["rows_written"] for notes in appends),
+        tuple(count(rule) for rule in rules if rule.action != FAIL),
+        tuple(path for notes in appends for path in notes.get("missing_files", ())),
+    )
 
 
-def merge_flow(
-    rows: DataFrame, table: Table, flow: str, merge: Callable[[DataFrame, Step | None], int], mode: str = "append"
-) -> FlowResult:
-    """Hand a stream's new rows to ``merge``, which writes to ``table`` and returns how many it wrote.
-
-    After a crash Spark offers the same rows again under the same :class:`Step`, which the table skips
-    if it has them. A stream that has not had a row yet still leaves an empty table behind.
-    """
-    written = []
-    writer = rows.writeStream.outputMode(mode).foreachBatch(
-        lambda new, number: written.append(merge(new, Step(flow, number)))
-    )
-    catch_up(writer, checkpoint_of(table, flow), {})
-    if not table.exists():
-        merge(no_rows(table.spark, rows.schema), None)
-    return FlowResult(sum(written))
+def rule_counts(table: Table) -> DataFrame:
+    """The stored counts of warn and drop rules: a row per rule, append and ``batch_no``, if the rows have one."""
+    return table.all_notes(f"outcomes array<{OUTCOME_SCHEMA}>").select(F.inline("outcomes"))

@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.json_lines import is_blank
+from siltflow.operators.expectations import Expectation
+from siltflow.operators.sizes import in_full_files
+from siltflow.runtime.session import side_by_side
 from siltflow.sources.landing import LandingZone
-from siltflow.sources.schemas import FeedSchema, profile_fields
-from siltflow.storage.streaming_tables import SET_ASIDE, StreamingTable
-from siltflow.streaming.flows import FlowResult, append_flow, catch_up, checkpoint_of
+from siltflow.sources.records import ParsedLines
+from siltflow.sources.schemas import FeedSchema
+from siltflow.storage.tables import SET_ASIDE, Step, Table
+from siltflow.streaming.flows import FlowResult, append_checked, checkpoint_of, merge_flow, report_appends
 
 
-def schema_of(table: StreamingTable, declared: Mapping[str, str]) -> FeedSchema:
+def schema_of(table: Table, feed: str, declared: Mapping[str, str]) -> FeedSchema:
     """The stored schema of the feed behind a bronze table."""
-    return FeedSchema(table.folder / "feed_schema", declared)
-
-
-def record_stream(
-    landing: LandingZone, feed: str, table: StreamingTable, declared: Mapping[str, str], widen: bool = True
-) -> DataFrame:
-    """The feed's records, typed, with ``batch_no`` and ``source_file``; malformed lines are ``SET_ASIDE``.
-
-    A stream's columns are fixed when it starts. So to ``widen`` the table's stored schema, the files that
-    are new since the last such run are first scanned for fields and types that it lacks.
-    """
-    lines = landing.line_stream(feed).where(~is_blank("line_text"))
-    schema = schema_of(table, declared)
-    if widen:
-        unfamiliar = lines.where(schema.may_widen()).drop("source_file")
-        scan = unfamiliar.writeStream.foreachBatch(lambda new, _: schema.learn(profile_fields(new)))
-        catch_up(scan, checkpoint_of(table, f"{feed}_schema"), {})
-    return schema.parse(lines, malformed=SET_ASIDE)
+    return FeedSchema(table.folder / "feed_schema", feed, declared)
 
 
 def with_processing_time(records: DataFrame) -> DataFrame:
@@ -42,11 +32,62 @@ def with_processing_time(records: DataFrame) -> DataFrame:
 
 
 def ingest_json(
-    landing: LandingZone, feed: str, table: StreamingTable, declared: Mapping[str, str] | None = None
+    landing: LandingZone,
+    feed: str,
+    table: Table,
+    declared: Mapping[str, str] | None = None,
+    *,
+    query: Callable[[DataFrame], DataFrame] = with_processing_time,
+    rules: Sequence[Expectation] = (),
+    widen: bool = True,
+    skip_missing: bool = False,
 ) -> FlowResult:
-    """Append the records of the feed's new files to ``table``.
+    """Append the records of the feed's new files to ``table``, and their malformed lines to its ``SET_ASIDE``.
+
+    A file is new if its path is: a file landed again under another name is ingested again, and removing a file takes
+    nothing back. Every line is read once. The schema is widened from the very lines that are then stored, so each
+    field that they hold gets its column. A backlog is committed in micro-batches of up to 1 TiB.
+
+    Args:
+        declared: the fields whose types are fixed. Those of all others are inferred.
+        query: makes the table's rows of the typed records, which have ``batch_no`` and ``source_file``.
+        rules: data-quality rules on those rows.
+        widen: whether to take in new fields and types. If not, lines that have any are kept in ``rescued_line``.
+        skip_missing: go on without a file that vanished after it was listed, and report its path.
 
-    A file is new if its path is: a file landed again under another name is ingested again, and removing
-    a file takes nothing back.
+    Raises:
+        FileNotFoundError: such a file was not to be skipped.
     """
-    return append_flow(with_processing_time(record_stream(landing, feed, table, declared or {})), table, feed)
+    schema, set_aside = schema_of(table, feed, declared or {}), table.side_table(SET_ASIDE)
+
+    def missing_files(step: Step | None) -> dict:
+        missing = landing.missing(_files_of(table, step)) if step else []
+        if missing and not skip_missing:
+            raise FileNotFoundError(f"feed {feed} has lost files that it had not stored yet: {', '.join(missing)}")
+        return {"missing_files": missing}
+
+    def take_in(lines: DataFrame, step: Step | None) -> int:
+        if table.has_applied(step):
+            return 0
+        missing_files(step)
+        with ParsedLines(lines, schema.columns()) as parsed:
+            malformed = with_processing_time(parsed.malformed())
+            set_aside.create(malformed.schema)
+            side_by_side(
+                lines.sparkSession,
+                lambda: parsed.any_malformed and set_aside.append(in_full_files(malformed), step),
+                lambda: parsed.any_irregular and widen and schema.learn(parsed.profile()),
+            )
+            rows = query(parsed.records(schema.columns()))
+            return append_checked(table, rows, step, rules, partial(missing_files, step) if skip_missing else dict)
+
+    merge_flow(landing.line_stream(feed, skip_missing).where(~is_blank("line_text")), table, feed, take_in)
+    return report_appends(table, feed, rules)
+
+
+def _files_of(table: Table, step: Step) -> list[str]:
+    """The files of a micro-batch, from the log that Spark's file source keeps in the checkpoint."""
+    log = checkpoint_of(table, step.flow) / "sources" / "0"
+    entry = next(file for file in (log / f"{step.number}", log / f"{step.number}.compact") if file.exists())
+    files = map(json.loads, entry.read_text().split("\n")[1:])
+    return [unquote(file["path"]) for file in files if file["batchId"] == step.number]

@@ -1,43 +1,141 @@
-"""Merging new rows into stored tables, without reading earlier input again."""
+"""Merging new rows into stored tables, without reading earlier input again.
+
+The tables are :mod:`bucketed <siltflow.storage.buckets>` by key. A merge shuffles the new rows to the buckets, and
+stored rows that it does not concern go from their old file to their new one within a task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.operators.latest import aggregate_by
-from siltflow.storage.tables import Step, Table
+from siltflow.operators.sizes import estimated_bytes, reused
+from siltflow.storage.buckets import KEY_HASH, Buckets, bucket_count
+from siltflow.storage.tables import Layout, Step, Table
+
+# Whether the last merge added or changed a row.
+TOUCHED = "_touched"
 
-_STORED = "_stored"
+# A table is bucketed anew once it could use so many times its buckets.
+_OUTGROWN = 4
 
 
-def fold_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], step: Step | None
-) -> int:
-    """Aggregate the new rows together with the stored rows of their keys, and upsert the result.
+class KeyedTable:
+    """A table whose rows are found by ``keys``; null is a key too. ``hidden`` columns are kept from readers.
 
-    The ``aggregates``, one per column, must be able to take their own output, as sums and maxima can.
-    A batch that rivals the table in size is cheaper to merge by writing the table anew.
+    Merging methods return the number of ``TOUCHED`` rows.
     """
-    if table.has_applied(step):
-        return 0
-    if table.is_much_larger_than(rows):
-        touched = table.stored_for(rows.select(*keys).distinct(), keys)
-        return table.upsert(aggregate_by(rows.unionByName(touched), keys, aggregates), keys, step)
-    everything = rows if table.is_empty() else rows.unionByName(table.stored())
-    return table.replace(aggregate_by(everything, keys, aggregates), step)
 
+    def __init__(self, table: Table, keys: Sequence[str], hidden: Collection[str] = ()):
+        self.table = table
+        self._keys = list(keys)
+        self._hidden = {*hidden, KEY_HASH, TOUCHED}
 
-def append_unseen(table: Table, rows: DataFrame, step: Step | None) -> int:
-    """Append the distinct rows that the table does not hold yet; nulls compare equal.
+    def touched(self) -> DataFrame:
+        """The rows of the last merge, with their hidden columns."""
+        return self.table.stored().where(F.col(TOUCHED)).drop(KEY_HASH, TOUCHED)
 
-    The table is its own memory, so copies are recognised however late they come, and a flood of them is
-    collapsed before the shuffle. Streaming ``dropDuplicates`` would send it all to one task.
-    """
-    candidates = rows.withColumn(_STORED, F.lit(False))
-    if not table.is_empty():
-        candidates = candidates.unionByName(table.stored_around(rows, rows.columns).withColumn(_STORED, F.lit(True)))
-    distinct = aggregate_by(candidates, rows.columns, {_STORED: F.bool_or(_STORED)})
-    return table.append(distinct.where(~F.col(_STORED)).drop(_STORED), step)
+    def stored_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their keys with ``rows``, and any whose keys have the same hash."""
+        if self.table.is_empty():
+            return self.table.stored().drop(KEY_HASH, TOUCHED)
+        sought = self.table.layout().buckets.sought(rows.select(self._keys).distinct())
+        return self.table.stored_in_buckets().join(sought, KEY_HASH, "left_semi").drop(KEY_HASH, TOUCHED)
+
+    def fold(self, rows: DataFrame, aggregates: Mapping[str, Column], step: Step | None = None) -> int:
+        """Aggregate new rows into the stored ones, by the keys and all other columns that have no aggregate.
+
+        The ``aggregates`` must be able to take their own output, as sums and maxima can.
+        """
+        if self.table.has_applied(step):
+            return 0
+        buckets, by = self._buckets(rows), [name for name in rows.columns if name not in aggregates]
+        aggregates = {**aggregates, TOUCHED: F.bool_or(TOUCHED)}
+        merged = buckets.placed(aggregate_by(rows.withColumn(TOUCHED, F.lit(True)), by, aggregates))
+        if not self.table.is_empty():
+            merged = self._aggregated_with_stored(merged, by, aggregates)
+        return self._replace(merged, buckets, step)
+
+    def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
+        """Let ``rows``, one per key, take the place of the stored rows of their keys."""
+        return self.fold(rows, {name: newest(name) for name in rows.columns if name not in self._keys}, step)
+
+    def revise(
+        self,
+        new: DataFrame,
+        wanted: DataFrame,
+        derive: Callable[[DataFrame | None], DataFrame],
+        step: Step | None = None,
+        where: str = "true",
+    ) -> int:
+        """Merge into a table in which a key may have any number of rows.
+
+        Args:
+            new: the rows that are being merged in. They only tell which keys grow hot.
+            wanted: one row for each key whose stored rows are concerned.
+            derive: makes the rows that take the place of the concerned ones, which are None in an empty table.
+                It must hand back unchanged those of other keys that have the same hash. It may set ``TOUCHED``.
+            where: which of a wanted key's rows are concerned, in terms of their columns and those of ``wanted``.
+        """
+        if self.table.has_applied(step):
+            return 0
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return buckets.placed(rows if TOUCHED in rows.columns else rows.withColumn(TOUCHED, F.lit(True)))
+
+        buckets = self._buckets(new)
+        if self.table.is_empty():
+            buckets = buckets.with_hot_keys_of(new)
+            return self._replace(placed(derive(None)), buckets, step)
+
+        stored, sought = self.table.stored_in_buckets(), buckets.sought(wanted).withColumnRenamed(KEY_HASH, "_sought")
+        buckets = buckets.with_hot_keys_of(stored.select(self._keys).union(new.select(self._keys)))
+        is_concerned = F.expr(f"{KEY_HASH} = _sought AND ({where})")
+        others = stored.join(sought, is_concerned, "left_anti").withColumn(TOUCHED, F.lit(False))
+        with reused(stored.join(sought, is_concerned, "left_semi").drop(KEY_HASH, TOUCHED)) as concerned:
+            return self._replace(others.unionByName(placed(derive(concerned)), allowMissingColumns=True), buckets, step)
+
+    def append_unseen(self, rows: DataFrame, step: Step | None = None) -> int:
+        """Append the distinct rows that the table does not hold yet; nulls compare equal.
+
+        The table is its own memory, so copies are recognised however late they come, and a flood of them is
+        collapsed before the shuffle. Streaming ``dropDuplicates`` would send it all to one task.
+        """
+        if self.table.has_applied(step):
+            return 0
+        buckets = self._buckets(rows)
+        unseen = buckets.placed(rows.distinct())
+        if not self.table.is_empty():
+            marked, only_new = unseen.withColumn(TOUCHED, F.lit(True)), {TOUCHED: F.bool_and(TOUCHED)}
+            unseen = self._aggregated_with_stored(marked, rows.columns, only_new).where(TOUCHED).drop(TOUCHED)
+        return self.table.append(unseen, step, layout=Layout(self._hidden, buckets))
+
+    def _aggregated_with_stored(self, new: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+        """A union keeps the partitioning that its sides share, so the aggregate needs no shuffle.
+
+        Spark overlooks that while the hash still bears the name of its table, which renaming it removes.
+        """
+        stored = self.table.stored_in_buckets().withColumn(TOUCHED, F.lit(False))
+        both = stored.withColumnRenamed(KEY_HASH, "_hash").unionByName(new.withColumnRenamed(KEY_HASH, "_hash"), True)
+        return aggregate_by(both, ["_hash", *by], aggregates).withColumnRenamed("_hash", KEY_HASH)
+
+    def _buckets(self, new: DataFrame) -> Buckets:
+        spark, buckets, new_bytes = self.table.spark, self.table.layout().buckets, estimated_bytes(new)
+        if self.table.is_empty():
+            return Buckets(self._keys, bucket_count(spark, new_bytes))
+        if buckets is None or buckets.keys != self._keys:
+            raise ValueError(f"{self.table.folder.path} is not kept by {', '.join(self._keys)}; rebuild it")
+        if bucket_count(spark, estimated_bytes(self.table.stored()) + new_bytes) >= _OUTGROWN * buckets.count:
+            self.table.compact(room_for=new_bytes)
+        return self.table.layout().buckets
+
+    def _replace(self, placed: DataFrame, buckets: Buckets, step: Step | None) -> int:
+        return self.table.replace(placed, step, layout=Layout(self._hidden, buckets), counted=TOUCHED)
+
+
+def newest(column: str) -> Column:
+    """An aggregate for :meth:`KeyedTable.fold`: the new rows' value if the key has any, else the stored one."""
+    return F.max_by(column, TOUCHED)

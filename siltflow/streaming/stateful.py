@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import duration_text
+from siltflow.functions.times import duration_text, shifted
 from siltflow.operators.intervals import hot_keys_of_sides
 from siltflow.operators.skew import HotKeys, add_salt
-from siltflow.storage.streaming_tables import StreamingTable
 from siltflow.storage.tables import Table
 from siltflow.streaming.flows import FlowResult, append_flow
 from siltflow.streaming.waiting import Join, StreamPair
@@ -21,35 +22,48 @@ STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+LEFT_SALTS, RIGHT_SALTS = "left_salts", "right_salts"
+
+# Spark's watermark starts in 1970, and takes all earlier rows for late. Moved on by this, no time is that early.
+_AHEAD = timedelta(days=1_000_000)
+
 
 def state_store_join_flow(
-    streams: StreamPair, table: StreamingTable, flow: str, join: Join, backlog: tuple[DataFrame, DataFrame]
+    streams: StreamPair,
+    table: Table,
+    flow: str,
+    join: Join,
+    backlog: tuple[DataFrame, DataFrame],
+    least_salts: tuple[int, int] = (1, 4),
 ) -> FlowResult:
     """Append each pair that ``join`` makes of the two watermarked streams once.
 
     It suits frequent, small runs, because it touches only the waiting rows of the keys that arrive. But it
     drops late rows without a trace, and puts every row of a backlog into the state.
 
-    State cannot move between tasks. So the keys to salt are chosen once, from what both sides hold when the
-    flow first starts (``backlog``); a key that grows hot later is salted after a rebuild. ``join`` sees a
-    salted key as a struct, and must do nothing with it but compare it and pass it on.
+    State cannot move between tasks, so a key's salts are fixed when the flow first starts. Keys that are hot in what
+    both sides hold then (``backlog``) get as many as they need. Since any other may grow hot later, each gets
+    ``least_salts`` for its left and its right rows, at the price of as many copies of the other side's.
+
+    ``join`` sees the key as a struct and both times moved on by whole days. It must do nothing with them but compare
+    them, subtract them and pass them on under their names.
     """
     left, right, interval, lateness = streams
     left_hot, right_hot = hot_keys_of_sides(*backlog, interval)
-    if (salts := _kept_salts(table.side_table("left_salts"), left_hot)) is not None:
-        left, right = add_salt(left, right, salts, "_left_salt")
-    if (salts := _kept_salts(table.side_table("right_salts"), right_hot)) is not None:
-        right, left = add_salt(right, left, salts, "_right_salt")
-
-    key, salt_names = F.col(interval.key), [name for name in left.columns if name not in streams.left.columns]
-    salted_key = F.when(key.isNotNull(), F.struct(key, *salt_names)) if salt_names else key
+    left_salts = _kept_salts(table.side_table(LEFT_SALTS), left_hot)
+    right_salts = _kept_salts(table.side_table(RIGHT_SALTS), right_hot)
+    left, right = add_salt(left, right, left_salts, "_left_salt", least_salts[0], interval.left_time)
+    right, left = add_salt(right, left, right_salts, "_right_salt", least_salts[1], interval.right_time)
+    key, salts = F.col(interval.key), ["_left_salt", "_right_salt"]
 
     def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn(interval.key, salted_key).drop(*salt_names).withWatermark(time, duration_text(lateness))
+        disguised = {interval.key: F.when(key.isNotNull(), F.struct(key, *salts)), time: shifted(F.col(time), _AHEAD)}
+        return rows.withColumns(disguised).drop(*salts).withWatermark(time, duration_text(lateness))
 
     pairs = join(watermarked(left, interval.left_time), watermarked(right, interval.right_time))
-    if salt_names:
-        pairs = pairs.withColumn(interval.key, key[interval.key])
+    restored = {time: shifted(F.col(time), -_AHEAD) for time in (interval.left_time, interval.right_time)}
+    restored[interval.key] = key[interval.key]
+    pairs = pairs.withColumns({name: value for name, value in restored.items() if name in pairs.columns})
     return append_flow(pairs, table, flow, settings=STATE_ON_DISK)
 
 

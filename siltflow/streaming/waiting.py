@@ -20,8 +20,7 @@ from siltflow.operators.intervals import Interval, unmatched_left
 from siltflow.operators.sizes import in_full_files
 from siltflow.runtime.scratch import staged
 from siltflow.runtime.session import side_by_side
-from siltflow.storage.streaming_tables import SET_ASIDE
-from siltflow.storage.tables import Step, Table
+from siltflow.storage.tables import SET_ASIDE, Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
 
 WAITING = "waiting"
@@ -102,21 +101,21 @@ class _WaitingFlow:
         seen = Observation()
         # A micro-batch is computed whole at every use. From Parquet, each reads just its side and columns.
         with staged(new.where(self._time.isNotNull()).observe(seen, latest)) as arrived:
-            rows, reached = arrived.withColumn(_NEW, F.lit(True)), []
+            rows = arrived.withColumn(_NEW, F.lit(True))
             if not self._waiting.is_empty():
-                waiting = self._waiting.read()
-                rows = rows.unionByName(waiting.withColumn(_NEW, F.lit(False)))
-                # A side's latest row is never released, so the waiting rows carry the watermark between runs.
-                reached.append(waiting.agg(latest).first().latest)
-            return self._settle(rows, self._watermark(reached), self._watermark([*reached, seen.get["latest"]]), step)
-
-    def _watermark(self, reached: Sequence[Sequence[int | None]]) -> Column:
-        """The watermark after these pairs of latest left and right times; null while a side has had no row."""
-        sides = [[time for time in side if time is not None] for side in zip(*reached)]
-        mark = min(map(max, sides)) - micros(self._streams.lateness) if sides and all(sides) else None
+                rows = rows.unionByName(self._waiting.read().withColumn(_NEW, F.lit(False)))
+            before = self._waiting.notes().get("latest", [None, None])
+            times = zip(before, seen.get["latest"])
+            reached = [max((time for time in side if time is not None), default=None) for side in times]
+            return self._settle(rows, self._watermark(before), reached, step)
+
+    def _watermark(self, latest: Sequence[int | None]) -> Column:
+        """The watermark after these latest left and right times; null while a side has had no row."""
+        mark = None if None in latest else min(latest) - micros(self._streams.lateness)
         return F.timestamp_micros(F.lit(mark).cast("bigint"))
 
-    def _settle(self, rows: DataFrame, old_watermark: Column, watermark: Column, step: Step | None) -> int:
+    def _settle(self, rows: DataFrame, old_watermark: Column, reached: Sequence[int | None], step: Step | None) -> int:
+        watermark = self._watermark(reached)
         is_late = F.col(_NEW) & (self._time <= old_watermark).eqNullSafe(True)
         late, timely = rows.where(is_late).drop(_NEW), rows.where(~is_late)
         left_limit = shifted(watermark, -self._streams.interval.within)
@@ -132,5 +131,6 @@ class _WaitingFlow:
         )
         # Written last, so that a replay after a crash starts from the same waiting rows.
         may_still_match = watermark.isNull() | (self._left_time >= left_limit) | (self._right_time >= watermark)
-        self._waiting.replace(in_full_files(timely.where(may_still_match).drop(_NEW)), step)
+        waiting = in_full_files(timely.where(may_still_match).drop(_NEW))
+        self._waiting.replace(waiting, step, notes=lambda: {"latest": reached})
         return written

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from siltflow.functions.numbers import read_as
 from tests.support import frame, tuples
 
@@ -8,7 +6,7 @@ JUNK = dict.fromkeys([None, "", " 5", "5\n", "5d", "0x10", "12,50", "n/a", "true
 
 def read(spark, texts, data_type):
     rows = frame(spark, "text string", [(text,) for text in texts])
-    return dict(tuples(rows.select("text", read_as(F.col("text"), data_type))))
+    return dict(tuples(rows.select("text", read_as("text", data_type))))
 
 
 def test_integers_fit_64_bits_and_have_no_point_or_exponent(spark):

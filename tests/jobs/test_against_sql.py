@@ -29,9 +29,12 @@ from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, assert_matches_sql
 STATEMENTS = {
     refreshes.medallion_refresh: refreshes_sql.DATASET_OVERVIEW_SQL,
     refreshes.medallion_second_wave: refreshes_sql.SIZES_BY_WAVE_SQL,
+    refreshes.medallion_catalog_refresh: refreshes_sql.PUBLISHED_SIZES_SQL,
+    refreshes.medallion_purge_customers: refreshes_sql.SIZES_AROUND_PURGE_SQL,
     refreshes.medallion_restart: refreshes_sql.SIZES_BY_BATCH_SQL,
     refreshes.medallion_full_rebuild: refreshes_sql.REBUILT_ORDERS_BY_COUNTRY_SQL,
     refreshes.medallion_sql_refresh: refreshes_sql.SQL_DATASET_SIZES_SQL,
+    refreshes.recover_failed_load: refreshes_sql.RECOVERED_BATCHES_SQL,
     refreshes.files_to_daily_gold: refreshes_sql.DAILY_METRICS_FROM_LINES_SQL,
     refreshes.files_to_customer_history: refreshes_sql.CUSTOMER_HISTORY_FROM_LINES_SQL,
     refreshes.stale_vs_fresh_capital: refreshes_sql.STALE_AND_FRESH_CAPITALS_SQL,
@@ -42,6 +45,7 @@ STATEMENTS = {
     ingestion.customers_cdc_bronze: ingestion_sql.CHANGE_RECORDS_SQL,
     ingestion.orders_bronze_new_fields: ingestion_sql.ADDED_ORDER_FIELDS_SQL,
     ingestion.infer_feed_schemas: ingestion_sql.FEED_FIELD_TYPES_SQL,
+    ingestion.ingest_undeclared_feeds: ingestion_sql.STORED_FIELD_COUNTS_SQL,
     ingestion.rejected_lines: ingestion_sql.REJECTED_LINES_SQL,
     ingestion.describe_orders_bronze: ingestion_sql.ORDER_COLUMN_PROFILE_SQL,
     ingestion.relanded_files: ingestion_sql.RELANDED_FILES_SQL,
@@ -73,6 +77,7 @@ STATEMENTS = {
     streams.order_status_events_late_rows: streams_sql.TIMELY_PAIRS_SQL,
     streams.order_status_interval_backfill: streams_sql.FIRST_DAY_PAIRS_SQL,
     streams.stream_unconfirmed_orders: streams_sql.UNCONFIRMED_ORDERS_SQL,
+    streams.stream_join_to_gold: streams_sql.STATUS_DELAYS_SQL,
     streams.stream_closed_days: streams_sql.CLOSED_DAYS_SQL,
     streams.append_flows_timeline: streams_sql.ORDER_TIMELINE_SQL,
     streams.stream_dedup_orders: streams_sql.DISTINCT_ORDERS_SQL,
@@ -96,6 +101,7 @@ STATEMENTS = {
     audits.run_log_quality_trend: audits_sql.QUALITY_TREND_SQL,
     audits.run_log_outcomes: audits_sql.RUN_OUTCOMES_SQL,
     reports.orders_with_current_customer: reports_sql.ORDERS_WITH_CURRENT_CUSTOMER_SQL,
+    reports.orders_point_in_time_customer: reports_sql.ORDERS_WITH_CUSTOMER_IN_FORCE_SQL,
     reports.country_daily_outcomes: reports_sql.DAILY_OUTCOMES_SQL,
     reports.order_fulfilment_times: reports_sql.FULFILMENT_TIMES_SQL,
     reports.status_transitions: reports_sql.STATUS_TRANSITIONS_SQL,

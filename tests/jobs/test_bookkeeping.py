@@ -12,7 +12,6 @@ from siltflow.shop.countries import apply_capital_updates, repair_capitals
 from siltflow.shop.customers import erase_deleted
 from siltflow.shop.incremental import merge_order_info
 from siltflow.shop.orders import enriched_orders, full_order_info
-from siltflow.sources import schemas
 from siltflow.storage.tables import Step
 from tests.archives import awkward_tables, write_archive
 from tests.support import assert_same_rows
@@ -27,8 +26,7 @@ def test_the_inventory_accounts_for_every_landed_byte(spark, awkward_archive):
     assert_same_rows(inventory, [(*folder, lines[folder], sizes[folder]) for folder in lines])
 
 
-def test_added_fields_are_found_when_others_have_taken_their_name_or_the_last_column(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(schemas, "MAX_FIELDS", 2)
+def test_added_fields_are_found_when_others_have_taken_their_name(spark, tmp_path):
     lines = [(1, '{"Channel":"other"}'), (7, '{"channel":"web"}'), (7, '{"channel":"app","tags":[1,2]}')]
     archive = write_archive(tmp_path, landed_lines=[("file", n, "orders", *line) for n, line in enumerate(lines)])
     added = ingestion.orders_bronze_new_fields(spark, archive)

@@ -1,6 +1,7 @@
 """Models are judged on orders that they were not trained on, or against a plain calculation."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltflow.jobs import predictions, predictions_sql
+from siltflow.models import absorption
 from siltflow.models.absorption import absorption_odds
+from siltflow.models.cancellations import fit_cancellation_model, with_risk
 from tests.archives import awkward_tables, write_archive
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, run_sql, tuples
 
@@ -46,14 +49,37 @@ def test_outcome_odds_are_those_of_very_long_walks(spark, data_root, awkward_arc
         assert_odds(predictions.status_outcome_odds(spark, archive), moves)
 
 
-@pytest.mark.parametrize("core_size", [500, 2])
-def test_odds_hold_with_traps_dead_ends_and_more_states_than_are_solved_at_once(spark, core_size):
+@pytest.mark.parametrize("matrix_size", [500, 3])
+def test_odds_hold_with_traps_dead_ends_and_more_states_than_are_solved_at_once(spark, matrix_size):
     notes = [f"note {number}" for number in range(30)]
     moves = [("A", "B"), ("B", "A"), ("A", "A"), ("A", "DELIVERED"), ("B", "CANCELLED"), ("DELIVERED", "A")] * 200
     moves += [("A", note) for note in notes] + list(zip(notes, random.Random(0).choices([*ENDS, "B", notes[0]], k=30)))
     moves += [("B", "trap"), ("trap", "pit"), ("pit", "trap"), ("A", "dead end"), ("dead end", None), (ENDS[1], None)]
     observed = frame(spark, "source string, target string", moves)
-    assert_odds(absorption_odds(observed, {end: end.lower() for end in ENDS}, core_size), moves)
+    assert_odds(absorption_odds(observed, {end: end.lower() for end in ENDS}, matrix_size), moves)
+
+
+def test_a_loop_through_thousands_of_rare_states_takes_one_round_of_joins(spark, monkeypatch):
+    notes = [f"note {number}" for number in range(5000)]
+    moves = [move for note in notes for move in (("HELD", note), (note, "HELD"))]
+    moves += [("HELD", "DELIVERED")] * 3 + [("HELD", "CANCELLED")]
+    monkeypatch.setattr(absorption, "_bypassing", Mock(wraps=absorption._bypassing))
+    odds = absorption_odds(frame(spark, "source string, target string", moves), {end: end.lower() for end in ENDS})
+    assert_same_rows(odds.drop("moves"), [(state, 0.75, 0.25) for state in ("HELD", *notes)])
+    assert absorption._bypassing.call_count == 1
+
+
+def test_every_country_gets_its_weight_at_the_optimum_of_the_penalised_loss(spark, warehouse):
+    draw = random.Random(0)
+    orders = [(f"C{n % 90}", draw.uniform(1, 50), draw.choice("YN"), draw.random() < n % 90 / 90) for n in range(3000)]
+    labelled = frame(spark, "country_code string, amount double, notifications string, cancelled boolean", orders)
+    model = warehouse.table("model")
+    fit_cancellation_model(labelled, model)
+
+    scored, weights = with_risk(labelled, model).toArrow().to_pandas(), dict(tuples(model.read()))
+    misses = scored.cancelled - scored.risk
+    assert weights == pytest.approx((misses.groupby(scored.country_code).sum() / 4).to_dict(), abs=1e-3)
+    assert model.notes()["shared_weights"][1] == pytest.approx((misses * np.log(scored.amount)).sum() / 4, abs=1e-2)
 
 
 def split_and_scored(archive, statement, scored):

@@ -10,6 +10,7 @@ from siltflow.operators.sizes import SMALL_TABLE_SETTING
 from siltflow.plans.run_log import newest_events
 from siltflow.shop import orders, reports, statuses
 from siltflow.shop.customers import CUSTOMER_FEED
+from siltflow.sources.records import ParsedLines
 from siltflow.sources.schemas import FeedSchema
 from tests.support import plan_of, session_settings
 
@@ -67,6 +68,8 @@ def test_top_lists_are_cut_before_rows_leave_a_task(archive):
 
 def test_a_filter_on_parsed_fields_does_not_parse_again(archive, folder):
     lines = archive.read("landed_lines").select("line_text")
-    records = FeedSchema(folder, {"order_id": "bigint", "amount": "double"}).parse(lines, "malformed")
-    filtered = records.where("order_id > 0 AND amount > 0")
-    assert plan_of(filtered).count("from_json") == plan_of(records).count("from_json")
+    columns = FeedSchema(folder, "orders", {"order_id": "bigint", "amount": "double"}).columns()
+    with ParsedLines(lines, columns) as parsed:
+        records = parsed.records(columns)
+        filtered = records.where("order_id > 0 AND amount > 0")
+        assert plan_of(filtered).count("from_json") == plan_of(records).count("from_json")

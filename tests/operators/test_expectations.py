@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from siltflow.operators.expectations import DROP, FAIL, WARN, Expectation, count_outcomes, enforce, violations
+from siltflow.operators.expectations import DROP, FAIL, WARN, Expectation, RuleTally, enforce, violations
 from tests.support import assert_same_rows, frame
 
 KNOWN_FLAG = Expectation("known_flag", "flag IN ('Y', 'N')", WARN)
@@ -22,7 +22,17 @@ def test_a_null_condition_is_a_violation(rows):
 
 
 def test_every_rule_counts_every_row(rows):
-    assert_same_rows(count_outcomes(rows, [KNOWN_FLAG, HAS_ID]), [("known_flag", WARN, 2, 3), ("has_id", DROP, 3, 2)])
+    tally = RuleTally([KNOWN_FLAG, HAS_ID])
+    enforce(tally.watching(rows), [HAS_ID]).collect()
+    outcomes = [tuple(outcome.values()) for outcome in tally.outcomes()]
+    assert outcomes == [(None, "known_flag", WARN, 2, 3), (None, "has_id", DROP, 3, 2)]
+
+
+def test_rules_are_counted_exactly_for_thousands_of_batches(spark):
+    tally = RuleTally([Expectation("early", "id < 5000")])
+    tally.watching(spark.range(15_000, numPartitions=7).selectExpr("id", "int(id % 5000) AS batch_no")).collect()
+    outcomes = sorted((outcome["batch_no"], outcome["passed"], outcome["failed"]) for outcome in tally.outcomes())
+    assert outcomes == [(batch, 1, 2) for batch in range(5000)]
 
 
 def test_violations_list_all_broken_rules_by_name(rows):

@@ -1,6 +1,6 @@
 """A week in a tiny shop, told through the command line, with every outcome worked out by hand.
 
-The customers and their addresses are made up for the test.
+The records follow the scenario of FIXTURES.md; its customers and their addresses are not real.
 """
 
 from datetime import date, datetime, timedelta

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from siltflow.sources.landing import LandingZone
 from tests.support import assert_same_rows, frame, land_file
 
 FIELDS = "id bigint, text string"
@@ -23,11 +24,12 @@ def test_one_folder_is_overwritten_or_appended_to_without_touching_others(spark,
     assert_same_rows(landing.read_records("notes", FIELDS), expected)
 
 
-def test_a_senders_file_is_never_overwritten(spark, landing):
-    land_file(landing, "notes", 1, {"id": 1, "text": "theirs"})
-    with pytest.raises(FileExistsError):
-        landing.land_records("notes", frame(spark, SCHEMA, [(2, "ours", 1)]), overwrite=True)
-    assert_same_rows(landing.read_records("notes", FIELDS), [(1, "theirs", 1)])
+def test_a_later_run_supersedes_a_senders_file_without_deleting_it(spark, landing):
+    theirs = land_file(landing, "notes", 1, {"id": 1, "text": "theirs"}, name="their 100%.json")
+    LandingZone(spark, landing.root.path).land_records("notes", frame(spark, SCHEMA, [(2, "ours", 1)]), overwrite=True)
+    assert_same_rows(landing.read_records("notes", FIELDS), [(2, "ours", 1)])
+    assert_same_rows(landing.inventory().select("file_count", "line_count"), [(1, 1)])
+    assert theirs.exists()
 
 
 def test_the_inventory_counts_files_line_feeds_and_bytes(landing):

@@ -1,13 +1,11 @@
-import random
-import re
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from siltflow.storage.tables import Step, Table
-from tests.support import assert_same_rows, frame, plan_of, session_settings
+from siltflow.storage.tables import Layout, Step, Table
+from siltflow.streaming.flows import append_flow
+from tests.support import assert_same_rows, frame
 
 SCHEMA = "key int, value string"
 
@@ -48,36 +46,27 @@ def test_each_step_of_each_flow_is_applied_once(spark, table):
     assert table.read().count() == 3
 
 
-def test_upserts_agree_with_a_dictionary_and_stay_in_few_folders(spark, table):
-    draw, expected = random.Random(0), {}
-    for number in range(12):
-        batch = dict.fromkeys(draw.sample([None, *range(30)], 4), f"write {number}")
-        table.upsert(frame(spark, SCHEMA, batch.items()).coalesce(1), ["key"])
-        expected |= batch
-        assert len(folders_of(table.read())) <= 5
-    assert_same_rows(table.read(), expected.items())
-
-
-def test_a_small_upsert_rewrites_no_stored_file(spark, table):
-    table.replace(frame(spark, SCHEMA, [(key, "old") for key in range(100)]))
-    stored_files = set(table.read().inputFiles())
-    assert table.upsert(frame(spark, SCHEMA, [(7, "new")]), ["key"]) == 1
-    assert stored_files < set(table.read().inputFiles())
+def test_only_columns_that_a_writer_calls_bookkeeping_are_hidden(spark, table):
+    rows = frame(spark, "_id int, v string, _deleted boolean", [(1, "a", True), (2, "b", False), (3, "c", None)])
+    table.replace(rows)
+    assert_same_rows(table.read(), rows)
+    table.replace(rows.dropna(), layout=Layout(hidden=["_deleted"]))
+    assert_same_rows(table.read(), [(2, "b")])
 
 
-def test_an_upsert_can_replace_all_rows_of_a_key(spark, as_if_large, table):
-    table.replace(frame(spark, SCHEMA, [(1, "old")] * 40 + [(2, "old")] * 40))
-    table.upsert(frame(spark, SCHEMA, [(1, "new")] * 2), ["key"], unique=False)
-    assert_same_rows(table.read(), [(1, "new")] * 2 + [(2, "old")] * 40)
+def test_a_correction_reaches_new_streams_and_is_not_streamed_again_to_old_ones(spark, table, warehouse):
+    def copy(name):
+        append_flow(table.read_stream(warehouse.table(name).folder / "start"), warehouse.table(name), "flow")
+        return warehouse.read(name)
 
-
-def test_the_rows_of_a_few_keys_are_found_without_shuffling_the_rest(spark, table):
-    table.replace(frame(spark, SCHEMA, [(key, "old") for key in range(100)]))
-    table.upsert(frame(spark, SCHEMA, [(1, "new"), (3, "new")]), ["key"])
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        found = table.stored_for(frame(spark, "key int", [(1,), (2,)]), ["key"], where=F.col("value") == "old")
-        assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .* LeftSemi", plan_of(found))
-        assert_same_rows(found, [(2, "old")])
+    table.append(frame(spark, SCHEMA, [(1, "wrong")]))
+    copy("early")
+    table.update(F.col("key") == 1, {"value": F.lit("right")})
+    copy("late")
+    table.append(frame(spark, SCHEMA, [(2, "new")]))
+    table.compact()
+    assert_same_rows(copy("early"), [(1, "wrong"), (2, "new")])
+    assert_same_rows(copy("late"), [(1, "right"), (2, "new")])
 
 
 def test_compacting_keeps_rows_and_applied_steps(spark, table):

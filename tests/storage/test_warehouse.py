@@ -23,12 +23,12 @@ def test_a_table_that_changes_its_rows_is_no_stream(spark, warehouse):
 
 def test_a_reset_drops_rows_and_progress_together_and_deletes_nothing(folder, warehouse):
     numbers = Inbox(folder / "inbox", "id int").send((1,))
-    append_flow(numbers, warehouse.streaming_table("copy"), "numbers")
-    before, revision = warehouse.streaming_table("copy"), warehouse.revision("copy")
+    append_flow(numbers, warehouse.table("copy"), "numbers")
+    before, revision = warehouse.table("copy"), warehouse.revision("copy")
 
     warehouse.reset(["copy"])
     assert warehouse.find("copy") is None
-    assert append_flow(numbers, warehouse.streaming_table("copy"), "numbers").rows_written == 1
+    assert append_flow(numbers, warehouse.table("copy"), "numbers").rows_written == 1
     assert warehouse.revision("copy") != revision
     assert warehouse.unused_folders() == [before.folder.path]
     assert_same_rows(before.read(), [(1,)])
@@ -39,6 +39,6 @@ def test_a_table_of_sparks_catalog_serves_as_lookup_and_as_stream(spark, warehou
     warehouse.attach("numbers", CatalogTable(spark, name))
     for number in range(2):
         spark.range(number, number + 1).write.mode("append").saveAsTable(name)
-        copied = append_flow(warehouse.read_stream("numbers"), warehouse.streaming_table("copy"), "numbers")
+        copied = append_flow(warehouse.read_stream("numbers"), warehouse.table("copy"), "numbers")
         assert copied.rows_written == 1
     assert_same_rows(warehouse.read("copy"), warehouse.read("numbers"))

@@ -1,6 +1,6 @@
 import pytest
 
-from siltflow.storage.streaming_tables import SET_ASIDE
+from siltflow.storage.tables import SET_ASIDE
 from siltflow.streaming.changes import change_flow, merge_current, merge_history, merge_partial_updates
 from siltflow.streaming.flows import checkpoint_of
 from tests import change_feeds
@@ -29,7 +29,7 @@ def test_the_table_follows_changes_in_any_order_and_across_crashes(folder, wareh
 
 
 @every_merge
-def test_a_few_changes_to_a_large_table_write_only_their_own_keys(spark, warehouse, merge):
+def test_a_few_changes_to_a_large_table_touch_only_their_own_keys(spark, warehouse, merge):
     table = warehouse.table("target")
     deliveries = [
         [(key, 1, "INSERT", f"colour {key}", key) for key in range(20_000)],
@@ -47,7 +47,5 @@ def test_late_and_rival_changes_reach_every_version_they_affect_in_a_large_histo
     changes = change_feeds.random_changes(seed=4)
     merge_history(table, frame(spark, SCHEMA, bulk + changes[:250]), FEED)
     for start in range(250, 400, 50):
-        delivery = frame(spark, SCHEMA, changes[start : start + 50])
-        assert table.is_much_larger_than(delivery)
-        merge_history(table, delivery, FEED)
+        merge_history(table, frame(spark, SCHEMA, changes[start : start + 50]), FEED)
     assert_same_rows(table.read(), change_feeds.history(bulk + changes))

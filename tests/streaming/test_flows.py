@@ -1,9 +1,12 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from siltflow.operators.expectations import DROP, FAIL, WARN, Expectation, ExpectationFailed
-from siltflow.streaming.flows import RULE_COUNTS, FlowResult, RuleCount, append_flow, checkpoint_of, merge_flow
-from siltflow.streaming.merges import append_unseen, fold_into
+from siltflow.storage.tables import Table
+from siltflow.streaming.flows import FlowResult, RuleCount, append_flow, checkpoint_of, merge_flow, rule_counts
+from siltflow.streaming.merges import KeyedTable
 from tests.support import Inbox, assert_same_rows, forget_last_commit
 
 RULES = [Expectation("positive", "amount > 0", WARN), Expectation("has_id", "id IS NOT NULL", DROP)]
@@ -15,7 +18,7 @@ def inbox(folder):
 
 
 def test_a_run_reports_only_its_own_rows_and_counts_them_before_dropping(inbox, warehouse):
-    table = warehouse.streaming_table("checked")
+    table = warehouse.table("checked")
     first = append_flow(inbox.send((1, 5), (2, -5), (None, None)), table, "flow", RULES)
     second = append_flow(inbox.send((3, 5)), table, "flow", RULES)
     assert first == FlowResult(2, (RuleCount("positive", 1, 2), RuleCount("has_id", 2, 1)))
@@ -24,18 +27,31 @@ def test_a_run_reports_only_its_own_rows_and_counts_them_before_dropping(inbox,
 
 
 def test_a_crash_before_the_commit_doubles_neither_rows_nor_counts(inbox, warehouse):
-    table = warehouse.streaming_table("checked")
-    counts = table.side_table(RULE_COUNTS)
+    table = warehouse.table("checked")
     append_flow(inbox.send((1, -5)), table, "flow", RULES)
     forget_last_commit(checkpoint_of(table, "flow"))
-    forget_last_commit(checkpoint_of(counts, "flow"))
     append_flow(inbox.send((2, 5)), table, "flow", RULES)
     assert_same_rows(table.read(), [(1, -5), (2, 5)])
-    assert_same_rows(counts.read().groupBy("expectation").sum("passed"), [("positive", 1), ("has_id", 2)])
+    assert_same_rows(rule_counts(table).groupBy("expectation").sum("passed"), [("positive", 1), ("has_id", 2)])
+
+
+@pytest.mark.parametrize("dies", ["before_its_commit", "after_its_commit"])
+def test_the_retry_of_a_failed_run_reports_the_counts_that_are_stored(inbox, warehouse, monkeypatch, dies):
+    table, stream = warehouse.table("checked"), inbox.send((1, 5), (2, -5))
+    table.create(stream.schema)
+    crash = Mock(side_effect=InterruptedError("crashed"))
+    doomed = Table(table.folder, after_commit=crash)
+    if dies == "before_its_commit":
+        monkeypatch.setattr(doomed, "_commit", crash)
+    with pytest.raises(InterruptedError):
+        append_flow(stream, doomed, "flow", RULES)
+    retry = append_flow(stream, table, "flow", RULES)
+    assert retry == FlowResult(2, (RuleCount("positive", 1, 1), RuleCount("has_id", 2, 0)))
+    assert_same_rows(rule_counts(table).select("expectation", "passed", "failed"), retry.expectations)
 
 
 def test_a_fail_rule_refuses_the_whole_update_until_it_is_switched_off(inbox, warehouse):
-    table, strict = warehouse.streaming_table("checked"), [Expectation("must_be_positive", "amount > 0", FAIL)]
+    table, strict = warehouse.table("checked"), [Expectation("must_be_positive", "amount > 0", FAIL)]
     append_flow(inbox.send((1, 5)), table, "flow", strict)
     inbox.send((2, 5))
     inbox.send((3, -5))
@@ -48,18 +64,18 @@ def test_a_fail_rule_refuses_the_whole_update_until_it_is_switched_off(inbox, wa
 
 
 def test_a_column_cannot_change_its_type(inbox, warehouse):
-    table = warehouse.streaming_table("copy")
+    table = warehouse.table("copy")
     append_flow(inbox.send((1, 5)), table, "flow")
     with pytest.raises(ValueError, match="column amount .* rebuild"):
         append_flow(inbox.read_stream().withColumn("amount", F.lit("five")), table, "flow")
 
 
-def test_a_few_new_rows_are_folded_in_once_and_without_rewriting_the_table(inbox, warehouse):
+def test_a_few_new_rows_are_folded_in_once(inbox, warehouse):
     totals = warehouse.table("totals")
 
     def add_up(stream):
         sums = {"amount": F.sum("amount")}
-        return merge_flow(stream, totals, "flow", lambda new, step: fold_into(totals, new, ["id"], sums, step))
+        return merge_flow(stream, totals, "flow", lambda new, step: KeyedTable(totals, ["id"]).fold(new, sums, step))
 
     add_up(inbox.send((None, 1), *[(number, 1) for number in range(5000)]))
     assert add_up(inbox.send((7, 10), (None, 10), (-1, 10))).rows_written == 3
@@ -73,7 +89,7 @@ def test_copies_are_recognised_in_later_runs(inbox, warehouse):
     table = warehouse.table("distinct")
     history = [(None, None), (None, None), *[(number, 1) for number in range(5000)]]
     written = [
-        merge_flow(inbox.send(*rows), table, "flow", lambda new, step: append_unseen(table, new, step)).rows_written
+        merge_flow(inbox.send(*rows), table, "flow", KeyedTable(table, ["id", "amount"]).append_unseen).rows_written
         for rows in (history, [(None, None), (7, 1), (7, 2), (7, 2)])
     ]
     assert written == [5001, 1]

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltflow.operators.expectations import FAIL, Expectation, ExpectationFailed
-from siltflow.sources import schemas
-from siltflow.sources.schemas import RESCUED_LINE
+from siltflow.sources.schemas import FIELD_TYPES_SETTING, RESCUED_LINE, FeedSchema
+from siltflow.storage.tables import SET_ASIDE
 from siltflow.streaming.flows import append_flow, checkpoint_of
-from siltflow.streaming.ingest import ingest_json, record_stream
-from tests.support import assert_same_rows, forget_last_commit, land_file
+from siltflow.streaming.ingest import ingest_json
+from tests.support import assert_same_rows, forget_last_commit, land_file, session_settings
+
+POSITIVE = [Expectation("positive", "id > 0", FAIL)]
 
 
 @pytest.fixture
 def bronze(warehouse):
-    return warehouse.streaming_table("bronze")
+    return warehouse.table("bronze")
 
 
 def test_each_file_is_read_once_however_old_it_is_and_whatever_became_of_others(landing, bronze):
@@ -32,17 +34,30 @@ def test_each_file_is_read_once_however_old_it_is_and_whatever_became_of_others(
     assert_same_rows(stored, [(1, 1, "first.json"), (1, 1, "sent again+5%.json"), (2, 2, "second.json")])
 
 
-def test_a_refused_file_that_its_sender_replaces_does_not_block_the_feed(landing, bronze):
-    def ingest():
-        records = record_stream(landing, "feed", bronze, declared={})
-        return append_flow(records, bronze, "feed", [Expectation("positive", "id > 0", FAIL)])
-
-    refused = land_file(landing, "feed", 1, {"id": -1})
+@pytest.fixture
+def refused(landing, bronze):
+    """A file that the feed has listed but not stored."""
+    file = land_file(landing, "feed", 1, {"id": -1}, name="bad file.json")
     with pytest.raises(ExpectationFailed):
-        ingest()
+        ingest_json(landing, "feed", bronze, rules=POSITIVE)
+    return file
+
+
+def test_a_file_that_vanishes_unread_stops_the_feed_unless_it_is_skipped_and_reported(landing, bronze, refused):
     refused.unlink()
     land_file(landing, "feed", 1, {"id": 1})
-    ingest()
+    with pytest.raises(FileNotFoundError, match="bad file.json"):
+        ingest_json(landing, "feed", bronze, rules=POSITIVE)
+    result = ingest_json(landing, "feed", bronze, rules=POSITIVE, skip_missing=True)
+    assert result.missing_files == (f"file://{refused}",)
+    assert_same_rows(bronze.read().select("id"), [(1,)])
+
+
+def test_a_refused_file_that_is_taken_back_does_not_block_the_feed(landing, bronze, refused):
+    landing.take_back([landing.batch_folder("feed", 1)])
+    land_file(landing, "feed", 1, {"id": 1})
+    ingest_json(landing, "feed", bronze, rules=POSITIVE)
+    assert refused.exists()
     assert_same_rows(bronze.read().select("id"), [(1,)])
 
 
@@ -50,25 +65,56 @@ def test_types_are_inferred_from_all_lines(landing, bronze):
     lines = [{"id": 1, "price": 2, "gift": True, "note": "5"}, {"price": 2.5, "tags": ["a"], "unset": None}]
     land_file(landing, "feed", 1, *lines)
     ingest_json(landing, "feed", bronze)
-    inferred = {"gift": "boolean", "id": "bigint", "note": "string", "price": "double", "tags": "variant"}
+    inferred = {"gift": "boolean", "id": "bigint", "note": "string", "price": "double", "tags": "array<string>"}
     assert bronze.read().dtypes[:5] == list(inferred.items())
 
 
 def test_new_fields_and_wider_types_change_no_stored_value_here_or_downstream(landing, bronze, warehouse):
-    copy = warehouse.streaming_table("copy")
+    copy = warehouse.table("copy")
 
     def deliver(line):
         land_file(landing, "feed", 1, line)
         assert ingest_json(landing, "feed", bronze).rows_written == 1
         append_flow(bronze.read_stream(), copy, "everything")
 
-    deliver({"size": 1})
-    deliver({"size": 2.5, "colour": "red"})
+    deliver({"size": 2**53 + 1, "box": {"width": 1}})
+    deliver({"size": 0.5, "colour": "red", "box": {"depth": [2]}})
     for table in (bronze, copy):
-        assert_same_rows(table.read().select("size", "colour"), [(1.0, None), (2.5, "red")])
-    deliver({"size": "XL"})
+        stored = table.read().select(F.to_json("size"), "colour", "box.width", "box.depth")
+        assert_same_rows(stored, [("9007199254740993", None, 1, None), ("0.5", "red", None, [2])])
+    deliver({"size": "XL", "box": "none"})
     for table in (bronze, copy):
-        assert_same_rows(table.read().select(F.to_json("size")), [("1.0",), ("2.5",), ('"XL"',)])
+        expected = [("9007199254740993", "1"), ("0.5", None), ('"XL"', None)]
+        assert_same_rows(table.read().select(F.to_json("size"), F.variant_get("box", "$.width", "string")), expected)
+
+
+def test_a_double_column_does_not_round_a_large_integer(landing, bronze):
+    for size in (0.5, 2**53 + 1):
+        land_file(landing, "feed", 1, {"size": size})
+        ingest_json(landing, "feed", bronze)
+    assert_same_rows(bronze.read().select(F.to_json("size")), [("0.5",), ("9007199254740993",)])
+
+
+def test_declared_text_keeps_numbers_as_they_were_spelt(landing, bronze):
+    tokens = ["1.50", "1741400000.123", "1e999", "-0", "0.1234567890123456789012", "9" * 50, '{"a":[1.0,"2.50"]}']
+    land_file(landing, "feed", 1, *[f'{{"other":"\\"7.0", "note": {token}}}' for token in tokens])
+    ingest_json(landing, "feed", bronze, declared={"note": "string"})
+    assert_same_rows(bronze.read().select("note"), [(token,) for token in tokens])
+
+
+def test_a_file_that_lands_during_a_run_gets_its_column_in_the_next(landing, bronze, monkeypatch):
+    learn = FeedSchema.learn
+
+    def learn_while_a_file_lands(schema, profile):
+        learn(schema, profile)
+        land_file(landing, "feed", 1, {"id": 2, "colour": "red"})
+
+    land_file(landing, "feed", 1, {"id": 1})
+    with monkeypatch.context() as racing:
+        racing.setattr(FeedSchema, "learn", learn_while_a_file_lands)
+        ingest_json(landing, "feed", bronze)
+    ingest_json(landing, "feed", bronze)
+    assert_same_rows(bronze.read().select("id", "colour"), [(1, None), (2, "red")])
 
 
 def test_junk_nulls_one_value_and_a_malformed_line_is_set_aside(landing, bronze):
@@ -77,7 +123,7 @@ def test_junk_nulls_one_value_and_a_malformed_line_is_set_aside(landing, bronze)
     ingest_json(landing, "feed", bronze, declared={"id": "bigint", "price": "double"})
     expected = [(1, None, None), (None, 2.0, junk), (3, None, too_large)]
     assert_same_rows(bronze.read().select("id", "price", RESCUED_LINE), expected)
-    assert_same_rows(bronze.read_set_aside().select(RESCUED_LINE), [('{"id":4',), ('{"id":5} x',)])
+    assert_same_rows(bronze.side_table(SET_ASIDE).read().select(RESCUED_LINE), [('{"id":4',), ('{"id":5} x',)])
 
 
 def test_a_sender_cannot_forge_provenance_or_break_the_table_with_names(landing, bronze):
@@ -88,9 +134,15 @@ def test_a_sender_cannot_forge_provenance_or_break_the_table_with_names(landing,
     assert_same_rows(bronze.read().select(columns), [("true.json", "forged", 1, 2, 3, 4, 5, 6, 7, None)])
 
 
-def test_fields_beyond_the_widest_table_stay_in_the_rescued_line(landing, bronze, monkeypatch):
-    monkeypatch.setattr(schemas, "MAX_FIELDS", 2)
-    land_file(landing, "feed", 1, {"a": 1, "b": 1}, {"a": 2, "b": 2}, '{"a":3,"rare":3}')
-    ingest_json(landing, "feed", bronze)
-    assert "rare" not in bronze.read().columns
-    assert_same_rows(bronze.read().select("a", RESCUED_LINE), [(1, None), (2, None), (3, '{"a":3,"rare":3}')])
+def test_a_field_gets_its_column_after_hundreds_of_junk_names(landing, bronze):
+    for line in ({f"junk{number}": number for number in range(520)}, {"channel": "web"}):
+        land_file(landing, "feed", 1, line)
+        ingest_json(landing, "feed", bronze)
+    assert_same_rows(bronze.read().select("junk519", "channel", RESCUED_LINE), [(519, None, None), (None, "web", None)])
+
+
+def test_a_feed_with_more_fields_than_a_table_can_have_is_refused_by_name(spark, landing, bronze):
+    land_file(landing, "sensors", 1, {"a": 1, "b": 1, "c": 1})
+    with session_settings(spark, {FIELD_TYPES_SETTING: "2"}), pytest.raises(ValueError, match="feed sensors"):
+        ingest_json(landing, "sensors", bronze)
+    assert ingest_json(landing, "sensors", bronze).rows_written == 1

@@ -3,12 +3,10 @@ from functools import partial
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from siltflow.operators.intervals import Interval, interval_join
-from siltflow.storage.streaming_tables import SET_ASIDE
-from siltflow.storage.tables import Table
-from siltflow.streaming.flows import checkpoint_of
+from siltflow.storage.tables import SET_ASIDE, Table
+from siltflow.streaming.flows import append_flow, checkpoint_of
 from siltflow.streaming.stateful import state_store_join_flow
 from siltflow.streaming.waiting import WAITING, StreamPair, join_flow, unmatched_flow
 from tests.support import Inbox, assert_same_rows, at, forget_last_commit
@@ -56,7 +54,7 @@ def test_a_crash_between_storing_pairs_and_waiting_rows_doubles_nothing(inboxes,
     table = warehouse.table("pairs")
     join_flow(deliver(inboxes, FIRST), table, "flow", JOIN)
     streams = deliver(inboxes, SECOND)
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="crashed"):
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError, match="crashed"):
         broken.setattr(Table, "replace", Mock(side_effect=InterruptedError("crashed")))
         join_flow(streams, table, "flow", JOIN)
     join_flow(streams, table, "flow", JOIN)
@@ -72,16 +70,16 @@ def test_nothing_is_late_or_released_while_one_side_is_silent(inboxes, warehouse
 
 
 def test_the_state_store_join_stores_the_same_pairs_and_releases_its_state(spark, inboxes, warehouse):
-    table = warehouse.streaming_table("pairs")
+    table = warehouse.table("pairs")
     join_in_state_store(inboxes, FIRST, table)
     join_in_state_store(inboxes, SECOND, table)
     assert_same_rows(table.read(), PAIRS)
     state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint_of(table, "flow").path)
-    assert {row.key for row in state.select("value.key").collect()} == {2, 3, 6}
+    assert {row.key for row in state.select("value.key.key").collect()} == {2, 3, 6}
 
 
 def test_the_state_store_join_keeps_its_salts_from_run_to_run(as_if_large, inboxes, warehouse):
-    table = warehouse.streaming_table("pairs")
+    table = warehouse.table("pairs")
     join_in_state_store(inboxes, ([(1, 0), (None, 0)], [(1, 1)] * 50 + [(None, 1)] * 50), table)
     assert table.side_table("right_salts").read().count() == 2
     join_in_state_store(inboxes, ([(1, 1)], [(1, 2)]), table)
@@ -89,6 +87,26 @@ def test_the_state_store_join_keeps_its_salts_from_run_to_run(as_if_large, inbox
     assert_same_rows(table.read(), expected)
 
 
+def test_a_key_that_grows_hot_in_the_second_run_is_spread_over_the_state(spark, inboxes, warehouse):
+    table = warehouse.table("pairs")
+    join_in_state_store(inboxes, ([(1, 0), (2, 0)], [(2, 1)]), table)
+    join_in_state_store(inboxes, ([], [(1, second / 3600) for second in range(2000)]), table)
+    assert table.read().count() == 2001
+    state = spark.read.format("statestore").option("joinSide", "right").load(checkpoint_of(table, "flow").path)
+    assert state.where("value.seen IS NOT NULL").groupBy("partition_id").count().where("count > 100").count() > 1
+
+
+def test_both_joins_keep_times_up_to_1970_and_can_be_streamed_from(inboxes, warehouse):
+    epoch = -483_720
+    streams = deliver(inboxes, ([(1, epoch), (2, epoch - 500)], [(1, epoch), (1, epoch + 1), (2, epoch - 499)]))
+    join_flow(streams, warehouse.table("by_batch"), "flow", JOIN)
+    state_store_join_flow(streams, warehouse.table("by_state"), "flow", JOIN, [inbox.read() for inbox in inboxes])
+    expected = [(1, at(epoch), at(epoch)), (1, at(epoch), at(epoch + 1)), (2, at(epoch - 500), at(epoch - 499))]
+    for name in ("by_batch", "by_state"):
+        append_flow(warehouse.read_stream(name), warehouse.table(f"copy_{name}"), "flow")
+        assert_same_rows(warehouse.read(f"copy_{name}"), expected)
+
+
 def test_a_row_is_reported_unmatched_once_and_only_after_the_watermark_has_passed_its_day(inboxes, warehouse):
     table = warehouse.table("unmatched")
     unmatched_flow(deliver(inboxes, ([(1, 27), (2, 28), (3, 40), (4, 100)], [(9, 100)])), table, "flow")

@@ -2,7 +2,7 @@ import pytest
 
 from siltflow.cli import JOBS, main
 from siltflow.jobs import audits_sql, gold_sql
-from tests.support import assert_matches_sql, assert_same_rows, land_file
+from tests.support import assert_matches_sql, assert_same_rows, frame, land_file
 
 
 @pytest.fixture
@@ -53,15 +53,64 @@ def test_with_fixed_schemas_a_new_field_is_rescued_instead_of_added(run, places,
     assert_same_rows(warehouse.read("status_bronze").select("order_id", "rescued_line"), [(1, line)])
 
 
-def test_a_merged_table_is_compacted_and_an_appended_one_is_not(run, places, landing, warehouse):
-    for order_id in (1, 2):
-        land_file(landing, "orders", 1, {"order_id": 1}, {"order_id": order_id})
-        run("refresh", *places, "--add", "live", "--only", "orders_bronze", "orders_deduplicated")
-    run("compact", "orders_deduplicated", *places[2:])
-    assert len(warehouse.read("orders_deduplicated").inputFiles()) == 1
-    assert_same_rows(warehouse.read("orders_deduplicated").select("order_id"), [(1,), (2,)])
-    with pytest.raises(SystemExit, match="only ever appended to"):
-        main(["compact", "orders_bronze", *places[2:]])
+def test_compacting_a_table_between_refreshes_doubles_nothing_downstream(run, places, landing, warehouse):
+    for order_id in (1, 2, 3):
+        land_file(landing, "orders", 1, {"order_id": order_id})
+        run("refresh", *places, "--only", "orders_bronze", "orders_strict_validation")
+        run("compact", "orders_bronze", *places[2:])
+    assert len(warehouse.read("orders_bronze").inputFiles()) == 1
+    assert_same_rows(warehouse.read("orders_strict_validation").select("order_id"), [(1,), (2,), (3,)])
+
+
+@pytest.fixture
+def place_orders(spark, run, places, landing, warehouse):
+    """Customer 1 stands deleted. Gives a function that lands orders, as id and customer, and refreshes."""
+    lookup = frame(spark, "country_code string, country_name string, capital string", [("XA", "Aland", "Old Town")])
+    warehouse.table("ref_countries").replace(lookup)
+    land_file(landing, "customers_cdc", 1, {"customer_id": 1, "operation": "DELETE", "sequence": 2}, {"customer_id": 1})
+
+    def place(orders, *options):
+        fields = {"order_timestamp": "2025-03-08", "country_code": "XA", "amount": 5.0, "notifications": "Y"}
+        land_file(landing, "orders", 1, *[{"order_id": n, "customer_id": who, **fields} for n, who in orders])
+        run("refresh", *places, *options)
+
+    return place
+
+
+def test_a_repair_and_an_erasure_survive_the_next_refresh(run, places, warehouse, place_orders):
+    only = ["--only", "orders_bronze", "customers_cdc_bronze", "orders_silver", "orders_enriched_silver"]
+    place_orders([(10, 1), (20, 2)], *only)
+    run("update", "ref_countries", *places[2:], "--set", "capital = 'New Town'", "--where", "true")
+    assert "2 rows repaired" in run("repair", *places[2:])
+    run("erase", "orders_silver", *places[2:])
+    place_orders([(30, 2)], *only)
+    assert_same_rows(warehouse.read("orders_silver").select("order_id", "customer_id"), [(10, None), (20, 2), (30, 2)])
+    capitals = warehouse.read("orders_enriched_silver").select("order_id", "capital")
+    assert_same_rows(capitals, [(order_id, "New Town") for order_id in (10, 20, 30)])
+
+
+def test_a_purged_customer_stays_out_of_all_tables(spark, run, places, landing, warehouse, place_orders):
+    place_orders([(10, 1), (20, 2)], "--publish", "spark_catalog.purged_shop")
+    run("purge", *places)
+    assert_same_rows(spark.sql("SELECT order_id FROM spark_catalog.purged_shop.orders_bronze"), [(20,)])
+    assert_same_rows(spark.sql("SELECT total_orders FROM purged_shop.gold_orders_by_date"), [(1,)])
+    assert warehouse.table("customers_scd1").side_table("set_aside").read().count() == 0
+
+    land_file(landing, "status", 1, *[{"order_id": n, "status_timestamp": "2025-03-08"} for n in (10, 20)])
+    place_orders([(30, 1)])
+    assert_same_rows(spark.sql("SELECT order_id FROM purged_shop.order_status_events_streaming"), [(20,)])
+    place_orders([(40, 2)], "--rebuild", "orders_bronze", "--only", "orders_bronze")
+    assert_same_rows(spark.sql("SELECT order_id FROM purged_shop.orders_bronze"), [(20,), (40,)])
+
+
+@pytest.mark.parametrize(("model", "column"), [("cancellation_model", "risk"), ("delivery_model", "predicted_hours")])
+def test_a_stored_model_scores_orders_that_arrive_later(spark, run, places, place_orders, tmp_path, model, column):
+    only = ["--only", "orders_bronze", "orders_silver", "status_bronze", "status_silver"]
+    place_orders([(10, 1)], *only)
+    assert model in run("train", model, *places[2:])
+    place_orders([(20, 2)], *only)
+    run("score", model, *places[2:], "--where", "order_id > 10", "--output", str(tmp_path / "scores"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scores")).dropna(subset=column).select("order_id"), [(20,)])
 
 
 def test_a_catalog_table_is_attached_under_another_name(spark, run, places):

@@ -25,7 +25,7 @@ def dying_once(rows):
 
 def test_a_flow_stores_and_counts_each_row_once(folder, warehouse):
     stream = dying_once(Inbox(folder / "inbox", "id bigint").send(*NUMBERS))
-    result = append_flow(stream, warehouse.streaming_table("copy"), "flow", [Expectation("small", "id < 100")])
+    result = append_flow(stream, warehouse.table("copy"), "flow", [Expectation("small", "id < 100")])
     assert result == FlowResult(600, (RuleCount("small", 100, 500),))
     assert_same_rows(warehouse.read("copy"), NUMBERS)
 
