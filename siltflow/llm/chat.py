@@ -99,18 +99,16 @@ def format_chats(
     last. Turns with the same number are ordered by role and text, and repeated rows are all kept.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    turn_range = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     rows = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("range"),
+        # As a struct the key is never null, so the join can use the partitioning of the aggregate.
+        F.struct("conv_id", turn_range.alias("range")).alias("key"),
         F.struct("turn", role.alias("role"), text.alias("text")).alias("turn"),
     )
-    gathered = rows.groupBy("conv_id", "range").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    seams = _seams(rows)
-    same_part = [F.col("conv_id").eqNullSafe(F.col("of_conv")), F.col("range") == F.col("of_range")]
-
+    gathered = rows.groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     pieces = _pieces(_merged(F.col("turns"), template), template, loss_roles)
-    return computed_once(gathered.join(seams, same_part), pieces=pieces).select(
-        "conv_id",
+    return computed_once(gathered.join(_seams(rows), "key"), pieces=pieces).select(
+        "key.conv_id",
         "part",
         "n_parts",
         F.array_join("pieces.text", "").alias("formatted"),
@@ -138,15 +136,14 @@ def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 def _seams(rows: DataFrame) -> DataFrame:
     """What each part must know of its neighbours. No text is read for this."""
     last = F.max(F.struct("turn.turn", "turn.role"))["role"]
-    in_order = Window.partitionBy("conv_id").orderBy("range")
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.range")
     return (
-        rows.groupBy("conv_id", "range")
+        rows.groupBy("key")
         .agg(last.alias("last_role"))
         .select(
-            F.col("conv_id").alias("of_conv"),
-            F.col("range").alias("of_range"),
+            "key",
             (F.row_number().over(in_order) - 1).alias("part"),
-            F.count("*").over(Window.partitionBy("conv_id")).alias("n_parts"),
+            F.count("*").over(Window.partitionBy("key.conv_id")).alias("n_parts"),
             F.lag("last_role").over(in_order).alias("role_before"),
         )
     )
