@@ -84,6 +84,11 @@ def predicted_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out(), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def formatted_chats(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each conversation as training text, with the spans of what the assistant says."""
+    return format_chats(read_table(spark, corpus, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and count and digest the turns and the masked text that can be read back."""
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
