@@ -101,16 +101,18 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     capacity = F.when(F.array_min(weights) > 0, F.floor(F.col("tokens") * recipe.max_epochs)).otherwise(0)
     weighted = leaves.withColumns({"weights": weights, "capacity": capacity})
 
-    total = F.sum("tokens") if recipe.total_tokens is None else F.max(F.lit(recipe.total_tokens))
-    parents = leaves.agg(total.alias("to_share")).withColumn("parent", F.array().cast("array<string>"))
-    for depth in depths:
+    def nodes_at(depth: int) -> DataFrame:
         nodes = weighted.groupBy(F.slice("path", 1, depth).alias("path")).agg(
             F.sum("tokens").alias("tokens"),
             F.sum("capacity").alias("capacity"),
             F.max(F.element_at("weights", depth)).alias("weight"),
         )
-        nodes = _shared_out(nodes.withColumn("parent", F.slice("path", 1, depth - 1)).join(parents, "parent"))
-        parents = nodes.select(F.col("path").alias("parent"), F.col("budget").alias("to_share"))
+        return nodes.withColumn("parent", F.slice("path", 1, depth - 1))
+
+    whole_corpus = F.sum("tokens").over(Window.partitionBy("parent"))
+    nodes = _shared_out(nodes_at(1).withColumn("to_share", F.coalesce(F.lit(recipe.total_tokens), whole_corpus)))
+    for depth in depths[1:]:
+        nodes = _shared_out(nodes_at(depth).join(nodes.select("path", "budget").toDF("parent", "to_share"), "parent"))
     return nodes.select("path", "tokens", "budget")
 
 
