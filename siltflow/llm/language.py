@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from siltflow.llm.columns import packed, unpacked
 from siltflow.llm.training import balanced_sample, fit_logistic, smoothed_targets
 from siltflow.llm.workers import map_texts
 from siltflow.operators.sizes import over_all_cores
+from siltflow.runtime.scratch import staged
 
 UNDETERMINED = "und"
 
@@ -47,6 +51,8 @@ _EXCERPT_WORDS = 8
 # Every fifth sampled text is kept from the machines, to turn their margins into probabilities.
 _CALIBRATION_EVERY = 5
 _SVM_COST, _SVM_EPOCHS = 1.0, 10
+# Training profiles travel as 16-bit multiples of this.
+_PROFILE_STEP = np.float32(2**-15)
 
 
 @cache
@@ -108,28 +114,29 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows that lack one of them, or a letter, teach nothing.
 
-    At most ``sample_size`` distinct texts are used, equally many for each language. Tasks turn them into profiles,
-    and only these are fetched: 16 KB a text, however long it is.
+    At most ``sample_size`` distinct texts are used, equally many for each language. Every machine is trained by a
+    task of its own, which holds 16 KB for each text of its two sides. Only the weights are fetched.
     """
     sample = balanced_sample(labelled.select(F.col("lang").alias("label"), "text"), sample_size, F.lit(1))
     views = map_texts(labelled.sparkSession, _training_profiles, "array<binary>", F.col("text"))
-    examples = sample.select("label", "draw", views.alias("views")).select("label", "draw", F.explode("views"))
-    examples = sorted(examples.collect())
+    examples = sample.withColumn("views", views).select("label", "draw", F.posexplode("views").alias("view", "profile"))
 
     family_of = {language: family for family, members in families.items() for language in members}
-    profiles = np.frombuffer(b"".join(profile for _, _, profile in examples), np.float16)
-    profiles = profiles.astype(np.float32).reshape(-1, 1 << _FEATURE_BITS)
-    languages = np.array([language for language, _, _ in examples], str)
-    kin = np.array([family_of.get(language, f"only {language}") for language in languages], str)
-    spared = np.array([draw % _CALIBRATION_EVERY == 0 for _, draw, _ in examples], bool)
+    with staged(examples) as examples:
+        members = defaultdict(list)
+        for (language,) in sorted(examples.select("label").distinct().collect()):
+            members[family_of.get(language, f"only {language}")].append(language)
+        # A contest maps its contestants to the languages that stand for them.
+        first_step = {family: tuple(members[family]) for family in sorted(members)}
+        second_steps = {family: {language: (language,) for language in members[family]} for family in members}
+        duels = [duel for sides in (first_step, *second_steps.values()) for duel in combinations(sides.values(), 2)]
+        machines = dict(zip(duels, _fit_duels(examples, duels)))
 
-    def contest(labels: np.ndarray, among: np.ndarray) -> Contest:
-        names = sorted(set(labels[among].tolist()))
-        machines = [_fit_duel(profiles, labels == a, labels == b, spared) for a, b in combinations(names, 2)]
-        return Contest(names, np.array(machines, np.float32).reshape(-1, 1 << _FEATURE_BITS))
+    def contest(sides: Mapping[str, tuple[str, ...]]) -> Contest:
+        weights = np.array([machines[duel] for duel in combinations(sides.values(), 2)], np.float32)
+        return Contest(list(sides), weights.reshape(-1, 1 << _FEATURE_BITS))
 
-    first_step = contest(kin, np.ones(len(kin), bool))
-    return LanguageModel(first_step, {family: contest(languages, kin == family) for family in first_step.names})
+    return LanguageModel(contest(first_step), {family: contest(sides) for family, sides in second_steps.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,26 +153,44 @@ def _training_profiles(text: str) -> list[bytes]:
     words = text.split()
     middle = len(words) // 2
     excerpt = " ".join(words[middle : middle + 1 + len(text) % _EXCERPT_WORDS])
-    return [profile.astype(np.float16).tobytes() for profile in map(_profile, (text, excerpt)) if profile is not None]
-
-
-def _fit_duel(profiles: np.ndarray, one: np.ndarray, other: np.ndarray, spared: np.ndarray) -> np.ndarray:
-    """A machine for ``one`` against ``other``, calibrated on their ``spared`` rows, or on all if there are none."""
-    signs, both = np.where(one, 1.0, -1.0).astype(np.float32), one | other
-    weights = _fit_svm(profiles, signs, np.flatnonzero(both & ~spared))
-    judges = np.flatnonzero(both & spared if (both & spared).any() else both)
-    [slope] = fit_logistic((profiles[judges] @ weights)[:, None], smoothed_targets(one[judges]))
-    return weights * max(slope, 1.0)
-
-
-def _fit_svm(profiles: np.ndarray, signs: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Hinge loss on unit vectors, by dual coordinate descent (Hsieh et al. 2008)."""
-    weights, duals = np.zeros(profiles.shape[1], np.float32), np.zeros(len(profiles), np.float32)
+    profiles = (profile for profile in map(_profile, (text, excerpt)) if profile is not None)
+    return [(profile / _PROFILE_STEP).astype(np.uint16).tobytes() for profile in profiles]
+
+
+def _fit_duels(examples: DataFrame, duels: Sequence[tuple[Sequence[str], Sequence[str]]]) -> list[np.ndarray]:
+    """The weights of a machine for the first side of each duel against its second."""
+    entries = [
+        {"label": language, "duel": number, "sign": sign}
+        for number, duel in enumerate(duels)
+        for sign, side in zip((1, -1), duel)
+        for language in side
+    ]
+    if not entries:
+        return []
+    entered = examples.join(F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(entries))), "label")
+    machines = entered.groupBy("duel").applyInArrow(_fit_duel, "duel long, weights binary").collect()
+    return [np.frombuffer(weights, np.float32) for _, weights in sorted(machines)]
+
+
+def _fit_duel(examples: pa.Table) -> pa.Table:
+    """Hinge loss on unit vectors by dual coordinate descent (Hsieh et al. 2008), then calibration on spared rows."""
+    order = pc.sort_indices(examples, [(name, "ascending") for name in ("label", "draw", "view")]).to_numpy()
+    spared = examples["draw"].to_numpy()[order] % _CALIBRATION_EVERY == 0
+    signs, stored = examples["sign"].to_numpy().astype(np.float32), examples["profile"]
+
+    def profile(row: int) -> np.ndarray:
+        return np.frombuffer(stored[row].as_buffer(), np.uint16) * _PROFILE_STEP
+
+    weights, duals = np.zeros(1 << _FEATURE_BITS, np.float32), np.zeros(len(order), np.float32)
     shuffle = np.random.default_rng(0)
     for _ in range(_SVM_EPOCHS):
-        for row in shuffle.permutation(rows):
-            dual = min(max(duals[row] + 1 - signs[row] * (profiles[row] @ weights), 0), _SVM_COST)
-            if dual != duals[row]:
-                weights += (dual - duals[row]) * signs[row] * profiles[row]
-                duals[row] = dual
-    return weights
+        for row in shuffle.permutation(order[~spared]):
+            signed = signs[row] * profile(row)
+            dual = min(max(duals[row] + 1 - signed @ weights, 0), _SVM_COST)
+            weights += (dual - duals[row]) * signed
+            duals[row] = dual
+
+    unseen = order[spared] if spared.any() else order
+    margins = np.array([[profile(row) @ weights] for row in unseen])
+    [slope] = fit_logistic(margins, smoothed_targets(signs[unseen] > 0))
+    return pa.table({"duel": examples["duel"][:1], "weights": [(weights * np.float32(max(slope, 1))).tobytes()]})
