@@ -49,7 +49,7 @@ class PartEnum:
         """For each size band in which the set can meet a partner: the band, a number to spare, and signatures.
 
         Partners share more signatures than either can spare. So if all sets give up their last ones in one common
-        order, partners still share the first.
+        order, partners still share the first. The order ends with the empty subsets, which are given up at once.
         """
         running = np.zeros(len(shingles) + 1, np.uint64)
         np.cumsum(shingles, out=running[1:])
@@ -57,7 +57,10 @@ class PartEnum:
             cuts, labels = _layout(band, groups)
             at_cuts = np.append(running[shingles.searchsorted(cuts)], running[-1])
             parts = (at_cuts[1:] - at_cuts[:-1]).reshape(groups, _PARTS)
-            yield band, spare, (parts[:, _SUBSETS].sum(axis=2).ravel() + labels).view(np.int64)
+            contents = parts[:, _SUBSETS].sum(axis=2).ravel()
+            empty = contents == 0
+            kept = (contents + labels)[~empty | (empty.cumsum() > spare)]
+            yield band, spare - (len(contents) - len(kept)), kept.view(np.int64)
 
     def linked(self, overlaps: np.ndarray) -> np.ndarray:
         """Which pairs reach the threshold, given :func:`overlap_matrix`. The test is made in whole numbers."""

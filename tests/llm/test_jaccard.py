@@ -68,6 +68,7 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(thres
         shared = draw.integers(1, 2**64, common, np.uint64)
         for split in {0, differing // 2, differing // 5}:
             sides = [np.sort(np.append(shared, own)) for own in np.split(draw.permutation(extra), [split])]
+            # The worst common order gives up the shared signatures first.
             one, other = ({band: rest for band, *rest in scheme.signatures(side)} for side in sides)
             meetings = [(one[band], other[band]) for band in one.keys() & other.keys()]
             assert any(len(np.intersect1d(a, b)) > max(spare_a, spare_b) for (spare_a, a), (spare_b, b) in meetings)
