@@ -75,7 +75,8 @@ class RuleTally:
         """``rows`` unchanged. Every rule sees every row."""
         if not self._rules:
             return rows
-        batch = F.expr(f"coalesce(bigint({'batch_no' if 'batch_no' in rows.columns else 'NULL'}), {_NO_BATCH})")
+        number = "batch_no" if "batch_no" in rows.columns else "NULL"
+        batch = F.expr(f"coalesce(try_cast({number} AS INT), {_NO_BATCH})")
         counted = [batch, *(F.when(rule.violated, batch) for rule in self._rules)]
         tallies = [F.call_function("approx_top_k", item, F.lit(_BATCH_ROOM), F.lit(_BATCH_ROOM)) for item in counted]
         return rows.observe(self._seen, F.to_json(F.array(*tallies)).alias("tallies"))

@@ -222,8 +222,9 @@ class CorrelatedTable(_FedByFlow):
         if table.side_table(WAITING if self.in_state_store else RIGHT_SALTS).exists():
             raise ValueError(f"the waiting rows of {self.name} are kept elsewhere; rebuild the table")
         if self.in_state_store:
-            backlog = tuple(map(warehouse.read, self.streams))
-            return state_store_join_flow(streams, table, self.flow_name, self.query, backlog)
+            # A purge cannot reach the rows that wait in Spark's state, so their pairs are held back instead.
+            backlog, sift = tuple(map(warehouse.read, self.streams)), warehouse.without_purged
+            return state_store_join_flow(streams, table, self.flow_name, self.query, backlog, sift=sift)
         return join_flow(streams, table, self.flow_name, self.query)
 
 

@@ -45,7 +45,11 @@ class Location:
         """The folder's entries, without marker and checksum files; none if it is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
+        # The paths come over as one text. Asking for each would take several calls to the JVM.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._handle)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listed.split("\0") if path)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def move_to(self, target: Location) -> None:

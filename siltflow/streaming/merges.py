@@ -42,8 +42,10 @@ class KeyedTable:
         """The stored rows that share their keys with ``rows``, and any whose keys have the same hash."""
         if self.table.is_empty():
             return self.table.stored().drop(KEY_HASH, TOUCHED)
-        sought = self.table.layout().buckets.sought(rows.select(self._keys).distinct())
-        return self.table.stored_in_buckets().join(sought, KEY_HASH, "left_semi").drop(KEY_HASH, TOUCHED)
+        stored = self.table.stored_in_buckets()
+        wanted = rows.select([F.col(key).try_cast(stored.schema[key].dataType) for key in self._keys])
+        sought = self.table.layout().buckets.sought(wanted.distinct())
+        return stored.join(sought, KEY_HASH, "left_semi").drop(KEY_HASH, TOUCHED)
 
     def fold(self, rows: DataFrame, aggregates: Mapping[str, Column], step: Step | None = None) -> int:
         """Aggregate new rows into the stored ones, by the keys and all other columns that have no aggregate.
@@ -126,9 +128,10 @@ class KeyedTable:
         spark, buckets, new_bytes = self.table.spark, self.table.layout().buckets, estimated_bytes(new)
         if self.table.is_empty():
             return Buckets(self._keys, bucket_count(spark, new_bytes))
-        if buckets is None or buckets.keys != self._keys:
-            raise ValueError(f"{self.table.folder.path} is not kept by {', '.join(self._keys)}; rebuild it")
-        if bucket_count(spark, estimated_bytes(self.table.stored()) + new_bytes) >= _OUTGROWN * buckets.count:
+        stored, keys = self.table.stored(), new.select(self._keys).dtypes
+        if buckets is None or stored.select(buckets.keys).dtypes != keys:
+            raise ValueError(f"{self.table.folder.path} is not kept by {keys}; rebuild it")
+        if bucket_count(spark, estimated_bytes(stored) + new_bytes) >= _OUTGROWN * buckets.count:
             self.table.compact(room_for=new_bytes)
         return self.table.layout().buckets
 

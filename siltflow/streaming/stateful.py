@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -35,8 +36,9 @@ def state_store_join_flow(
     join: Join,
     backlog: tuple[DataFrame, DataFrame],
     least_salts: tuple[int, int] = (1, 4),
+    sift: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> FlowResult:
-    """Append each pair that ``join`` makes of the two watermarked streams once.
+    """Append each pair that ``join`` makes of the two watermarked streams, and that ``sift`` leaves, once.
 
     It suits frequent, small runs, because it touches only the waiting rows of the keys that arrive. But it
     drops late rows without a trace, and puts every row of a backlog into the state.
@@ -64,7 +66,7 @@ def state_store_join_flow(
     restored = {time: shifted(F.col(time), -_AHEAD) for time in (interval.left_time, interval.right_time)}
     restored[interval.key] = key[interval.key]
     pairs = pairs.withColumns({name: value for name, value in restored.items() if name in pairs.columns})
-    return append_flow(pairs, table, flow, settings=STATE_ON_DISK)
+    return append_flow(sift(pairs), table, flow, settings=STATE_ON_DISK)
 
 
 def _kept_salts(store: Table, hot: HotKeys) -> DataFrame | None:

@@ -59,7 +59,7 @@ def test_odds_hold_with_traps_dead_ends_and_more_states_than_are_solved_at_once(
     assert_odds(absorption_odds(observed, {end: end.lower() for end in ENDS}, matrix_size), moves)
 
 
-def test_a_loop_through_thousands_of_rare_states_takes_one_round_of_joins(spark, monkeypatch):
+def test_a_loop_through_thousands_of_rare_states_takes_one_elimination(spark, monkeypatch):
     notes = [f"note {number}" for number in range(5000)]
     moves = [move for note in notes for move in (("HELD", note), (note, "HELD"))]
     moves += [("HELD", "DELIVERED")] * 3 + [("HELD", "CANCELLED")]

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from siltflow.operators.ordering import NEXT, distinct_with_next, sorted_and_numbered
-from tests.support import assert_same_rows, largest_partition_share, tuples
+from siltflow.operators.ordering import NEXT, distinct_with_next, sorted_and_numbered, with_greatest_so_far
+from tests.support import assert_same_rows, frame, largest_partition_share, tuples
 
 PLACES = {
     "distinct": "id",
@@ -38,3 +40,27 @@ def test_rows_are_numbered_in_order_and_equal_rows_spread_over_tasks(spark):
     values = sorted((value for (value,) in tuples(rows)), key=lambda value: (value is not None, value))
     assert tuples(numbered) == list(enumerate(values, start=1))
     assert largest_partition_share(numbered) < 1 / 4
+
+
+def test_an_as_of_join_slices_a_hot_key_and_agrees_with_a_plain_search(spark, as_if_large):
+    draw = random.Random(0)
+
+    def key_and_time():
+        return draw.choice([1, 1, 1, 1, 2, None, draw.randrange(50)]), draw.choice([None, 7, *range(0, 60, 3)])
+
+    rows = [(number, *key_and_time()) for number in range(2000)]
+    facts = [(*key_and_time(), draw.randrange(1000)) for _ in range(25)]
+    joined = with_greatest_so_far(
+        frame(spark, "id int, key int, asked int", rows),
+        frame(spark, "key int, known int, value int", facts),
+        ["key"],
+        "asked",
+        "known",
+        "value",
+    )
+
+    def in_force(key, time):
+        return max((v for k, t, v in facts if None not in (key, time, t) and k == key and t <= time), default=None)
+
+    assert_same_rows(joined, [(*row, in_force(*row[1:])) for row in rows])
+    assert largest_partition_share(joined.where("value IS NULL OR value >= 0")) < 0.5

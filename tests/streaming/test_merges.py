@@ -56,6 +56,14 @@ def test_the_history_of_a_key_that_grows_hot_is_spread_over_buckets(spark, as_if
     assert max(sizes.values()) < sizes.total() / 2
 
 
+def test_keys_of_another_type_would_have_other_hashes_and_are_refused(spark, warehouse):
+    table = KeyedTable(warehouse.table("keyed"), ["key"])
+    table.upsert(frame(spark, SCHEMA, [(1, "narrow")]))
+    with pytest.raises(ValueError, match="rebuild"):
+        table.upsert(frame(spark, "key long, value string", [(1, "wide")]))
+    assert_same_rows(table.stored_around(frame(spark, "key long", [(1,), (2**40,)])), [(1, "narrow")])
+
+
 def test_merging_goes_on_after_a_table_has_got_more_buckets(spark, warehouse):
     totals = KeyedTable(warehouse.table("totals"), ["key"])
     ones, sums = spark.range(100).selectExpr("id AS key", "1L AS n"), {"n": F.sum("n")}
