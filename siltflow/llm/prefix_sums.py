@@ -29,4 +29,5 @@ def with_total_before(rows: DataFrame, group: str, position: str, weight: str, t
         .select(group, "_slice", sum_before(Window.partitionBy(group).orderBy("_slice")).alias("_start"))
     )
     within_slice = sum_before(Window.partitionBy(group, "_slice").orderBy(position))
-    return sliced.join(starts, [group, "_slice"]).select(*rows.columns, (F.col("_start") + within_slice).alias(total))
+    summed = sliced.join(starts, [group, "_slice"]).withColumn(total, F.col("_start") + within_slice)
+    return summed.drop("_slice", "_start")
