@@ -97,8 +97,13 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statistics = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(statistics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark forgets skipped stages first. They wrote nothing, but none that ran may be missing.
+    known = [statistics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    completed = sum(stage.status().name() == "COMPLETE" for stage in known)
+    assert completed == sum(statistics.job(job).numCompletedStages() for job in jobs)
+    return sum(stage.shuffleWriteRecords() for stage in known)
 
 
 def plan_of(rows: DataFrame) -> str:
