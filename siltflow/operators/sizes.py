@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,20 @@ SMALL_TABLE_SETTING = "spark.siltflow.smallTableBytes"
 # Where automatic broadcasts are switched off, a lookup of this size is still not worth a shuffle.
 _TINY_TABLE_BYTES = 64 * 1024
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def with_count(rows: DataFrame, count: int | None) -> DataFrame:
+    """``rows``, with their number noted for :func:`count_of`, if a table's pointer or an earlier job has told it."""
+    if count is not None:
+        _row_counts[rows] = count
+    return rows
+
+
+def count_of(rows: DataFrame) -> int:
+    """The number of rows. It takes a job unless it was noted for this very DataFrame."""
+    return _row_counts[rows] if rows in _row_counts else rows.count()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It runs no job, and takes no credit for filters."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltflow.operators.sizes import is_small
+from siltflow.operators.sizes import count_of, is_small
 from siltflow.runtime.session import shuffle_partitions
 
 # The sample is sized by the number of shuffle partitions, never by the data. So is everything that is
@@ -26,10 +26,10 @@ _SALTS = "_salts"
 
 def sample_of(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows, drawn evenly."""
-    return rows.sample(size / max(rows.count(), size), seed=0)
+    return rows.sample(size / max(count_of(rows), size), seed=0)
 
 
-def sample_hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame | None:
+def sample_hot_keys(rows: DataFrame, keys: Sequence[str | Column], summary: Column) -> DataFrame | None:
     """One row per hot key, with ``summary`` aggregated over its sampled rows. Null is a key like any other.
 
     Gives None for rows that cannot or need not be split. The sample only steers how rows are spread over
@@ -65,7 +65,7 @@ class HotKeys:
         if self._spread_by is None:
             hot = sample_hot_keys(self._rows, self._keys, needed)
         else:
-            cells = sample_hot_keys(self._rows.withColumn("_spread", self._spread_by), [*self._keys, "_spread"], needed)
+            cells = sample_hot_keys(self._rows, [*self._keys, self._spread_by.alias("_spread")], needed)
             hot = None if cells is None else cells.groupBy(*self._keys).agg(F.max(_SALTS).alias(_SALTS))
         if hot is None:
             return None

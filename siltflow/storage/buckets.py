@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltflow.functions.json_types import text_sql
-from siltflow.operators.sizes import is_small
+from siltflow.operators.sizes import is_small, with_count
 from siltflow.operators.skew import HotKeys
 from siltflow.runtime.session import shuffle_partitions
 
@@ -38,9 +38,9 @@ class Buckets:
     count: int
     salts: Mapping[str, int] = field(default_factory=dict)
 
-    def with_hot_keys_of(self, rows: DataFrame) -> Buckets:
+    def with_hot_keys_of(self, rows: DataFrame, row_count: int | None = None) -> Buckets:
         """The same, with salts for the keys that are hot in ``rows``. Stored rows stay where they can be found."""
-        hot = HotKeys(rows.select(F.xxhash64(*self.keys).alias(KEY_HASH)), [KEY_HASH]).salts
+        hot = HotKeys(with_count(rows.select(F.xxhash64(*self.keys).alias(KEY_HASH)), row_count), [KEY_HASH]).salts
         found = {} if hot is None else {str(key): salts for key, salts in hot.collect()}
         more = {key: salts for key, salts in found.items() if salts > self.salts.get(key, 1)}
         return replace(self, salts={**self.salts, **more})

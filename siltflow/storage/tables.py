@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from siltflow.functions.json_types import quoted
 from siltflow.operators.changes import DELETED
-from siltflow.operators.sizes import estimated_bytes, no_rows
+from siltflow.operators.sizes import estimated_bytes, no_rows, with_count
 from siltflow.operators.updates import update_where
 from siltflow.runtime.files import Journal, Location
 from siltflow.runtime.session import WRITE_SETTINGS, default_settings
@@ -53,6 +53,7 @@ class _Pointer:
     Attributes:
         schema: the stored columns, in Spark's JSON form.
         parts: the folders that hold its rows.
+        sizes: the number of rows in each of these.
         appended: all folders that were ever appended, in order; None once the table was replaced.
         hidden, buckets: its :class:`Layout`.
         steps: the last step that each flow has applied.
@@ -61,6 +62,7 @@ class _Pointer:
 
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     parts: Sequence[str] = ()
+    sizes: Mapping[str, int] = field(default_factory=dict)
     appended: Sequence[str] | None = ()
     hidden: Sequence[str] = ()
     buckets: dict | None = None
@@ -71,6 +73,10 @@ class _Pointer:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def row_count(self) -> int | None:
+        return sum(self.sizes.values()) if len(self.sizes) == len(self.parts) else None
+
     def has_applied(self, step: Step | None) -> bool:
         return step is not None and step.number <= self.steps.get(step.flow, -1)
 
@@ -108,6 +114,10 @@ class Table:
     def is_empty(self) -> bool:
         return not self._pointer().parts
 
+    def stored_count(self) -> int | None:
+        """The number of :meth:`stored` rows, without a job. None if the table has folders of unrecorded size."""
+        return self._pointer().row_count
+
     def has_applied(self, step: Step | None) -> bool:
         return self._pointer().has_applied(step)
 
@@ -127,7 +137,8 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as consumers see it, without what its :class:`Layout` hides."""
         pointer = self._pointer(version)
-        return _visible(self._scan(pointer), pointer)
+        rows = _visible(self._scan(pointer), pointer)
+        return rows if DELETED in pointer.hidden else with_count(rows, pointer.row_count)
 
     def stored(self) -> DataFrame:
         """The table with its delete markers and bookkeeping columns."""
@@ -279,9 +290,11 @@ class Table:
             else:
                 rows.write.parquet((self._data / name).path)
         counts = seen.get
+        changed, sizes = change(before, [name] if counts["rows"] else []), {**before.sizes, name: counts["rows"]}
         after = replace(
-            change(before, [name] if counts["rows"] else []),
+            changed,
             schema=columns.jsonValue(),
+            sizes={part: sizes[part] for part in changed.parts if part in sizes},
             hidden=sorted(layout.hidden),
             buckets=layout.buckets and asdict(layout.buckets),
             steps={**before.steps, step.flow: step.number} if step else before.steps,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.operators.latest import aggregate_by
-from siltflow.operators.sizes import estimated_bytes, reused
+from siltflow.operators.sizes import count_of, estimated_bytes, is_small, reused
 from siltflow.storage.buckets import KEY_HASH, Buckets, bucket_count
 from siltflow.storage.tables import Layout, Step, Table
 
@@ -94,7 +94,9 @@ class KeyedTable:
             return self._replace(placed(derive(None)), buckets, step)
 
         stored, sought = self.table.stored_in_buckets(), buckets.sought(wanted).withColumnRenamed(KEY_HASH, "_sought")
-        buckets = buckets.with_hot_keys_of(stored.select(self._keys).union(new.select(self._keys)))
+        all_keys = stored.select(self._keys).union(new.select(self._keys))
+        stored_count = None if is_small(stored) else self.table.stored_count()
+        buckets = buckets.with_hot_keys_of(all_keys, stored_count and stored_count + count_of(new))
         is_concerned = F.expr(f"{KEY_HASH} = _sought AND ({where})")
         others = stored.join(sought, is_concerned, "left_anti").withColumn(TOUCHED, F.lit(False))
         with reused(stored.join(sought, is_concerned, "left_semi").drop(KEY_HASH, TOUCHED)) as concerned:

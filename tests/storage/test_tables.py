@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from siltflow.operators.sizes import count_of
 from siltflow.storage.tables import Layout, Step, Table
 from siltflow.streaming.flows import append_flow
 from tests.support import assert_same_rows, frame
@@ -24,6 +27,20 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
         table.read()
 
 
+def test_a_table_knows_its_row_count_without_a_job(spark, table):
+    rows = frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c")])
+    table.append(rows)
+    table.append(rows.limit(0))
+    table.rewrite(lambda stored: stored.where("key > 1"))
+    table.append(rows)
+    with patch.object(type(rows), "count", side_effect=AssertionError("counted again")):
+        assert [count_of(table.read(version)) for version in (1, 2, 3, 4)] == [3, 3, 2, 5]
+    assert count_of(table.read().where("key = 3")) == 2
+
+    table.replace(rows.withColumn("_deleted", F.col("key") == 1), layout=Layout(["_deleted"]))
+    assert (table.stored_count(), count_of(table.read())) == (3, 2)
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_updated(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "old"), (2, "old")]))
     reader = table.read()
