@@ -8,17 +8,16 @@ both sides, and in each row those of the other side are null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros, shifted
 from siltflow.operators.intervals import Interval, unmatched_left
-from siltflow.operators.sizes import in_full_files
-from siltflow.runtime.scratch import staged
+from siltflow.operators.sizes import count_of, in_full_files, reused, with_count
 from siltflow.runtime.session import side_by_side
 from siltflow.storage.tables import SET_ASIDE, Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
@@ -41,11 +40,20 @@ class StreamPair(NamedTuple):
 
 
 class _Candidates(NamedTuple):
-    """The rows of one run that are not late, marked ``_NEW``, and the condition for left rows that it releases."""
+    """The rows of one run that are not late.
 
-    left: DataFrame
+    Attributes:
+        new_left, waiting_left: the left rows that arrived in this run, and those that have waited.
+        right: all right rows, new or waiting.
+        right_in_reach: the new right rows that are early enough for a waiting left row.
+        released_left: the left rows whose time limit the watermark has now passed.
+    """
+
+    new_left: DataFrame
+    waiting_left: DataFrame
     right: DataFrame
-    left_released: Column
+    right_in_reach: DataFrame
+    released_left: DataFrame
 
 
 def join_flow(streams: StreamPair, table: Table, flow: str, join: Join) -> FlowResult:
@@ -53,13 +61,12 @@ def join_flow(streams: StreamPair, table: Table, flow: str, join: Join) -> FlowR
 
     It suits large runs: hot keys are salted as they appear, and of a backlog only the last days are kept.
     """
-    is_new = F.col(_NEW)
 
     def new_pairs(rows: _Candidates) -> DataFrame:
-        pairs = join(rows.left.where(is_new).drop(_NEW), rows.right.drop(_NEW))
-        if table.side_table(WAITING).is_empty():
-            return pairs
-        return pairs.unionByName(join(rows.left.where(~is_new).drop(_NEW), rows.right.where(is_new).drop(_NEW)))
+        pairs = join(rows.new_left, rows.right)
+        if count_of(rows.waiting_left) and count_of(rows.right_in_reach):
+            return pairs.unionByName(join(rows.waiting_left, rows.right_in_reach))
+        return pairs
 
     return _WaitingFlow(streams, table, new_pairs).run(flow)
 
@@ -72,7 +79,7 @@ def unmatched_flow(streams: StreamPair, table: Table, flow: str) -> FlowResult:
     interval = streams.interval
 
     def overdue(rows: _Candidates) -> DataFrame:
-        return unmatched_left(rows.left.where(rows.left_released).drop(_NEW), rows.right, interval)
+        return unmatched_left(rows.released_left, rows.right, interval)
 
     narrowed = streams._replace(right=streams.right.select(interval.key, interval.right_time))
     return _WaitingFlow(narrowed, table, overdue).run(flow)
@@ -97,40 +104,59 @@ class _WaitingFlow:
     def _take_in(self, new: DataFrame, step: Step | None) -> int:
         if self._waiting.has_applied(step):
             return 0
-        latest = F.array(F.max(F.unix_micros(self._left_time)), F.max(F.unix_micros(self._right_time))).alias("latest")
-        seen = Observation()
-        # A micro-batch is computed whole at every use. From Parquet, each reads just its side and columns.
-        with staged(new.where(self._time.isNotNull()).observe(seen, latest)) as arrived:
+        # A micro-batch is computed whole at every use. From the cache, each takes just its side and columns.
+        with reused(new.where(self._time.isNotNull())) as arrived:
             rows = arrived.withColumn(_NEW, F.lit(True))
             if not self._waiting.is_empty():
                 rows = rows.unionByName(self._waiting.read().withColumn(_NEW, F.lit(False)))
-            before = self._waiting.notes().get("latest", [None, None])
-            times = zip(before, seen.get["latest"])
-            reached = [max((time for time in side if time is not None), default=None) for side in times]
-            return self._settle(rows, self._watermark(before), reached, step)
+            return self._settle(rows, step)
 
     def _watermark(self, latest: Sequence[int | None]) -> Column:
         """The watermark after these latest left and right times; null while a side has had no row."""
-        mark = None if None in latest else min(latest) - micros(self._streams.lateness)
-        return F.timestamp_micros(F.lit(mark).cast("bigint"))
-
-    def _settle(self, rows: DataFrame, old_watermark: Column, reached: Sequence[int | None], step: Step | None) -> int:
-        watermark = self._watermark(reached)
-        is_late = F.col(_NEW) & (self._time <= old_watermark).eqNullSafe(True)
-        late, timely = rows.where(is_late).drop(_NEW), rows.where(~is_late)
-        left_limit = shifted(watermark, -self._streams.interval.within)
-        candidates = _Candidates(
-            left=timely.where(self._left_time.isNotNull()).select(*self._streams.left.columns, _NEW),
-            right=timely.where(self._right_time.isNotNull()).select(*self._streams.right.columns, _NEW),
-            left_released=self._left_time < left_limit,
-        )
+        return _moment(None if None in latest else min(latest) - micros(self._streams.lateness))
+
+    def _settle(self, rows: DataFrame, step: Step | None) -> int:
+        left, right, interval, _ = self._streams
+        before, is_new = self._waiting.notes().get("latest", [None, None]), F.col(_NEW)
+        is_late = is_new & (self._time <= self._watermark(before)).eqNullSafe(True)
+        is_left, is_right = ~is_late & self._left_time.isNotNull(), ~is_late & self._right_time.isNotNull()
+        in_reach = self._right_time <= shifted(_moment(before[0]), interval.within)
+        groups = {
+            "late": (is_late, rows.drop(_NEW).columns),
+            "new_left": (is_left & is_new, left.columns),
+            "waiting_left": (is_left & ~is_new, left.columns),
+            "right": (is_right, right.columns),
+            "right_in_reach": (is_right & is_new & in_reach, right.columns),
+        }
+        found, reached = self._split(rows, groups, before)
+
+        watermark, late = self._watermark(reached), found.pop("late")
+        left_limit = shifted(watermark, -interval.within)
+        released = rows.where(is_left & (self._left_time < left_limit)).select(left.columns)
         written, _ = side_by_side(
             rows.sparkSession,
-            lambda: self._table.append(self._decide(candidates), step),
+            lambda: self._table.append(self._decide(_Candidates(**found, released_left=released)), step),
             lambda: self._table.side_table(SET_ASIDE).append(in_full_files(late), step),
         )
         # Written last, so that a replay after a crash starts from the same waiting rows.
         may_still_match = watermark.isNull() | (self._left_time >= left_limit) | (self._right_time >= watermark)
-        waiting = in_full_files(timely.where(may_still_match).drop(_NEW))
+        waiting = in_full_files(rows.where(~is_late & may_still_match).drop(_NEW))
         self._waiting.replace(waiting, step, notes=lambda: {"latest": reached})
         return written
+
+    def _split(
+        self, rows: DataFrame, groups: Mapping[str, tuple[Column, list[str]]], before: Sequence[int | None]
+    ) -> tuple[dict[str, DataFrame], list[int | None]]:
+        """Each group's rows and columns, and the latest times so far. One job finds these and counts all groups."""
+        times = zip(before, (self._left_time, self._right_time))
+        latest = F.array(*(F.unix_micros(F.greatest(_moment(so_far), F.max(time))) for so_far, time in times))
+        ((reached, *counts),) = rows.agg(latest, *(F.count_if(belongs) for belongs, _ in groups.values())).collect()
+        found = {
+            name: with_count(rows.where(belongs if count else F.lit(False)).select(columns), count)
+            for (name, (belongs, columns)), count in zip(groups.items(), counts)
+        }
+        return found, reached
+
+
+def _moment(microseconds: int | None) -> Column:
+    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))

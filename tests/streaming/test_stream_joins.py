@@ -1,15 +1,16 @@
 from datetime import timedelta
 from functools import partial
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from siltflow.operators.intervals import Interval, interval_join
+from siltflow.runtime.scratch import shared_folder
 from siltflow.storage.tables import SET_ASIDE, Table
 from siltflow.streaming.flows import append_flow, checkpoint_of
 from siltflow.streaming.stateful import state_store_join_flow
 from siltflow.streaming.waiting import WAITING, StreamPair, join_flow, unmatched_flow
-from tests.support import Inbox, assert_same_rows, at, forget_last_commit
+from tests.support import Inbox, assert_same_rows, at, forget_last_commit, tuples
 
 WITHIN_A_DAY = Interval("key", "placed", "seen", timedelta(days=1))
 JOIN = partial(interval_join, interval=WITHIN_A_DAY)
@@ -62,6 +63,32 @@ def test_a_crash_between_storing_pairs_and_waiting_rows_doubles_nothing(inboxes,
     assert table.side_table(SET_ASIDE).read().count() == 3
 
 
+def test_a_run_counts_its_rows_in_one_job_and_copies_none_to_the_shared_folder(spark, as_if_large, inboxes, warehouse):
+    table, scratch = warehouse.table("pairs"), shared_folder(spark).names()
+
+    def join(left, right):
+        assert shared_folder(spark).names() == scratch
+        return JOIN(left, right)
+
+    with patch.object(type(spark.range(0)), "count", side_effect=AssertionError("counted again")):
+        for delivery in (FIRST, SECOND):
+            join_flow(deliver(inboxes, delivery), table, "flow", join)
+    assert_same_rows(table.read(), PAIRS)
+
+
+def test_waiting_left_rows_meet_only_the_new_right_rows_within_their_reach(inboxes, warehouse):
+    table, offered = warehouse.table("pairs"), []
+
+    def join(left, right):
+        offered.append(sorted(seen for _, seen in tuples(right)))
+        return JOIN(left, right)
+
+    join_flow(deliver(inboxes, ([(1, 10)], [])), table, "flow", JOIN)
+    join_flow(deliver(inboxes, ([(2, 30)], [(1, 34), (1, 35), (2, 50)])), table, "flow", join)
+    assert offered == [[at(34), at(35), at(50)], [at(34)]]
+    assert_same_rows(table.read(), [(1, at(10), at(34)), (2, at(30), at(50))])
+
+
 def test_nothing_is_late_or_released_while_one_side_is_silent(inboxes, warehouse):
     table = warehouse.table("pairs")
     for delivery in ([(1, 0), (2, 500)], []), ([(3, 1)], [(1, 1), (3, 2)]):
