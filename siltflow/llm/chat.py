@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.llm.columns import computed_once
+from siltflow.operators.joins import join_lookup
+from siltflow.operators.ordering import sorted_and_numbered
+from siltflow.operators.skew import HotKeys
+from siltflow.runtime.scratch import staged, written_out
 
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: long, end: long>>"
@@ -91,9 +95,9 @@ def format_chats(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Returns ``conv_id``, ``part``, ``n_parts``, ``formatted`` and ``loss_spans``: the code points of ``formatted``,
-    end exclusive, that hold the texts of ``loss_roles``. A conversation takes one row for every ``turns_per_part``
-    turn numbers, so that no task gathers an endless one. Its parts count from 0, and put end to end they are the
-    same text however it was cut.
+    end exclusive, that hold the texts of ``loss_roles``. A conversation is cut into parts of at most
+    ``turns_per_part`` turns, so that no task gathers an endless one. Its parts count from 0, and put end to end they
+    are the same text however it was cut.
 
     A null role or text is empty, and rows without ``conv_id`` form one conversation. Turns without a number come
     last. Turns with the same number are ordered by role and text, and repeated rows are all kept.
@@ -102,9 +106,10 @@ def format_chats(
     turn_range = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     rows = turns.select(
         # As a struct the key is never null, so the join can use the partitioning of the aggregate.
-        F.struct("conv_id", turn_range.alias("range")).alias("key"),
+        F.struct("conv_id", turn_range.alias("range"), F.lit(0).cast("long").alias("slice")).alias("key"),
         F.struct("turn", role.alias("role"), text.alias("text")).alias("turn"),
     )
+    rows = _with_crowds_sliced(rows, turns_per_part)
     gathered = rows.groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     pieces = _pieces(_merged(F.col("turns"), template), template, loss_roles)
     return computed_once(gathered.join(_seams(rows), "key"), pieces=pieces).select(
@@ -133,10 +138,25 @@ def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     return computed_once(whole, turns=template.parse(F.col("formatted")))
 
 
+def _with_crowds_sliced(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut up the ranges that hold too many turns because these share a number or have none.
+
+    Their turns are put in order by many tasks and sliced by their places. No text is read to find such ranges.
+    """
+    crowded = written_out(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if crowded.isEmpty():
+        return rows
+    hot = HotKeys(rows, ["key"])
+    with staged(join_lookup(rows, crowded, ["key"], "left_semi", hot=hot)) as crowds:
+        numbered = written_out(sorted_and_numbered(crowds, ["key", "turn"], "place"))
+    sliced_key = F.col("key").withField("slice", F.floor((F.col("place") - 1) / turns_per_part))
+    return join_lookup(rows, crowded, ["key"], "left_anti", hot=hot).union(numbered.select(sliced_key, "turn"))
+
+
 def _seams(rows: DataFrame) -> DataFrame:
     """What each part must know of its neighbours. No text is read for this."""
     last = F.max(F.struct("turn.turn", "turn.role"))["role"]
-    in_order = Window.partitionBy("key.conv_id").orderBy("key.range")
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.range", "key.slice")
     return (
         rows.groupBy("key")
         .agg(last.alias("last_role"))

@@ -67,6 +67,19 @@ def test_an_endless_conversation_is_formatted_by_many_tasks_without_python(spark
     assert not re.search("Python|Arrow", plan_of(format_chats(turns)))
 
 
+@pytest.mark.parametrize("number", ["7", "NULL"])
+def test_a_flood_of_turns_with_one_number_is_cut_into_bounded_parts(spark, as_if_large, number):
+    said = "if(id % 2 = 0, 'again', lpad(string(id), 5, '0'))"
+    flood = spark.range(30_000).selectExpr("1L", f"bigint({number})", "'assistant'", said)
+    parts = format_chats(frame(spark, TURNS, [(1, 0, "user", "go"), (2, 7, "user", "hi")]).union(flood))
+    assert parts.agg(F.max(F.size("loss_spans"))).first()[0] == 256
+    assert largest_partition_share(parts.where("formatted != ''")) < 0.3
+
+    answers = [("assistant", text) for text in [f"{id_:05}" for id_ in range(1, 30_000, 2)] + ["again"] * 15_000]
+    turns = dict(read_back(parts).select("conv_id", "turns").collect())
+    assert turns == {1: [("user", "go"), *answers], 2: [("user", "hi")]}
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(frame(spark, TURNS, [])).collect() == []
 
