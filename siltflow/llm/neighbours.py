@@ -40,13 +40,15 @@ class VectorIndex:
     ):
         if bits <= 0 or bits % 64:
             raise ValueError("bits must be a positive multiple of 64")
-        usable = _usable(rows)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        self._length, self._count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        usable, lot = _usable(rows), F.xxhash64(F.lit(seed), "id", "vector")
+        lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("count"), F.min(lot))
+        self._length, self._count, lowest_lot = lengths.orderBy(F.desc("count"), "length").first() or (1, 0, 0)
         self._vectors = usable.where(F.size("vector") == self._length)
         self._block_rows = max(block_values // self._length, 1)
 
-        sample = self._vectors.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(sample_size).toArrow()
+        # A limit alone would have every partition send a whole sample to one task. So twice its size is drawn first.
+        drawn = self._vectors.where(lot <= lowest_lot + 2 * sample_size / max(self._count, 1) * 2.0**64)
+        sample = drawn.distinct().orderBy(lot).limit(sample_size).toArrow()
         self._coder = Coder.fit(_unit(_matrix(sample)), bits, seed) if sample.num_rows else None
 
     def search(self, queries: DataFrame, k: int = 5, depth: float = 2.0) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from siltflow.llm import jobs
 from siltflow.llm.binary_codes import Coder, MultiIndex
 from siltflow.llm.neighbours import VectorIndex
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, rows_shuffled, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -47,6 +47,17 @@ def test_blocks_give_the_exact_result_and_the_index_nearly_all_of_it(spark):
     assert index.recall(queries) >= 0.97
 
 
+def test_the_sample_does_not_grow_with_the_number_of_partitions(spark):
+    rows = spark.range(0, 20_000, 1, 50).selectExpr("id AS vec_id", "array(sin(id), cos(id), sin(3 * id)) AS embedding")
+    assert rows_shuffled(spark, lambda: VectorIndex(rows, sample_size=200)) < 5 * 200
+
+
+def test_a_flood_of_repeated_rows_leaves_something_to_learn_from(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS vec_id", "array(1D, id % 2) AS embedding")
+    found = VectorIndex(rows, sample_size=10).search(rows)
+    assert_same_rows(found, [(0, 1, 1, math.sqrt(0.5)), (1, 1, 0, math.sqrt(0.5))])
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [], [1.0, 0.0, 0.0]]
     usable = [(1, [1e300, 0.0]), (3, [0.0, 2.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300]), (4, [-1.0, 0.0])]
