@@ -19,7 +19,7 @@ from siltflow.llm.tokenizing import PieceModel, encode_and_verify
 from siltflow.runtime.scratch import written_out
 
 SHARDS = 40
-# The two quality models learn what good text is from at most so many labelled documents.
+# By default the two quality models learn what good text is from at most so many labelled documents.
 LABELLED_DOCUMENTS = 20_000
 
 # The domain of each curated source. All other sources are "web".
@@ -108,10 +108,13 @@ def nearest_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
     return VectorIndex(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
-def compression_quality(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's chance of being labelled good, by a model that has not seen the held-out labels."""
+def compression_quality(spark: SparkSession, corpus: str, *, max_labels: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """Each document's chance of being labelled good, by a model that has not seen the held-out labels.
+
+    It learns from at most ``max_labels`` of the others, drawn by hash.
+    """
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
-    labels = _some_labels(read_table(spark, corpus, "labels").where(~is_held_out()), LABELLED_DOCUMENTS)
+    labels = _some_labels(read_table(spark, corpus, "labels").where(~is_held_out()), max_labels)
     score = F.col("quality_score")
     return score_quality(docs, fit_compression_model(docs.join(labels, "doc_id"))).select(
         "doc_id", is_held_out(), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
@@ -139,10 +142,13 @@ def near_copy_groups(spark: SparkSession, corpus: str) -> DataFrame:
     return JaccardJoin(read_table(spark, corpus, "documents"), shingle_words=3, threshold=0.9).components()
 
 
-def rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's measures and verdict under the quality rules. Documents labelled good are the trusted text."""
+def rule_verdicts(spark: SparkSession, corpus: str, *, max_labels: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """Each document's measures and verdict under the quality rules.
+
+    The raw counts cover all documents. The trusted text is at most ``max_labels`` that are labelled good.
+    """
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
-    good = _some_labels(read_table(spark, corpus, "labels").where(F.col("quality") == 1), LABELLED_DOCUMENTS)
+    good = _some_labels(read_table(spark, corpus, "labels").where(F.col("quality") == 1), max_labels)
     return apply_quality_rules(docs, fit_log_ratios(docs, docs.join(good, "doc_id", "left_semi"))).drop("text")
 
 

@@ -70,3 +70,12 @@ def test_the_job_measures_as_its_sql_states_and_keeps_what_is_labelled_good(spar
     labelled = verdicts.where("NOT base_failed").join(jobs.read_table(spark, corpus, "labels"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.3
+
+
+def test_good_documents_outside_the_trusted_text_are_kept_too(spark, corpus):
+    docs, labels = (jobs.read_table(spark, corpus, name) for name in ("documents", "labels"))
+    trusted = docs.join(labels.where("quality = 1").where(~jobs.is_held_out()), "doc_id", "left_semi")
+    verdicts = apply_quality_rules(docs.where(jobs.is_held_out()), fit_log_ratios(docs, trusted))
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
+    kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.97 and kept[0] < 0.3
