@@ -8,14 +8,20 @@ from siltflow.llm.tokenizing import PieceModel, decode_ids
 from siltflow.runtime.scratch import written_out
 from tests.llm.corpora import DOCUMENTS
 from tests.support import assert_same_rows, frame, tuples
+from tests.test_retries import dying_once
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd):
+def given(odd):
     endings = {2: " edow", 4: " to someone@mail.example"}
     near_copy = odd.where("doc_id = 2").withColumns({"doc_id": F.lit(200), "text": F.concat("text", F.lit(endings[2]))})
     text = F.when(F.col("doc_id") == 4, F.concat("text", F.lit(endings[4]))).otherwise(F.col("text"))
-    docs, results = odd.withColumn("text", text).union(near_copy), {}
+    return odd.withColumn("text", text).union(near_copy)
+
+
+@pytest.fixture(scope="module")
+def results(spark, given):
+    docs, results = given, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = results[name] = written_out(stage(spark, docs, ""))
     return results
@@ -49,6 +55,12 @@ def test_the_ids_are_those_of_the_mix(results):
     assert_same_rows(decode_ids(results["sentencepiece"], PieceModel()).select("doc_id", "text"), mixed)
 
 
+def test_every_stage_gives_the_same_rows_when_its_tasks_die_once(spark, given, results):
+    for (name, stage), docs in zip(corpus_pipeline.STAGES, [given, *results.values()]):
+        plainly_named = docs.toDF(*(f"column_{place}" for place in range(len(docs.columns))))
+        assert_same_rows(stage(spark, dying_once(plainly_named).toDF(*docs.columns), ""), results[name])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
