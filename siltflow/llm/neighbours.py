@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from siltflow.llm.binary_codes import Coder, MultiIndex
 from siltflow.llm.workers import ship_library
 from siltflow.runtime.scratch import written_out
+from siltflow.runtime.session import shuffle_partitions
 
 # From the unit vectors of a block of queries and of a block of vectors, the rows to rerank for each query.
 _Shortlists = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -76,11 +77,14 @@ class VectorIndex:
         vector_blocks = max(math.ceil(self._count / self._block_rows), 1)
         for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / vector_blocks)
         query_blocks = max(math.ceil(queries.count() / self._block_rows), for_all_cores)
+        # A tile is small for the work it takes. Left to Spark, tiles would collide by hash and be merged by size.
+        tasks = min(query_blocks * vector_blocks, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
         def tiled(rows: DataFrame, blocks: int, stride: int, other_blocks: int, other_stride: int) -> GroupedData:
             first = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) * stride
             tiles = F.sequence(first, first + (other_blocks - 1) * other_stride, F.lit(other_stride))
-            return rows.withColumn("tile", F.explode(tiles)).groupBy("tile")
+            dealt = rows.withColumn("tile", F.explode(tiles)).withColumn("task", (F.col("tile") % tasks).cast("int"))
+            return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
         def best_of(queries: pa.Table, vectors: pa.Table) -> pa.Table:
             return _best_in_tile(queries, vectors, k, shortlists)
