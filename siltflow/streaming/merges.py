@@ -120,11 +120,12 @@ class KeyedTable:
     def _aggregated_with_stored(self, new: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
         """A union keeps the partitioning that its sides share, so the aggregate needs no shuffle.
 
-        Spark overlooks that while the hash still bears the name of its table, which renaming it removes.
+        Spark overlooks that while the hash still bears the name of its table, which renaming it removes. The hash is
+        grouped by last, so the sorts for the aggregate and the write find the stored rows in order already.
         """
         stored = self.table.stored_in_buckets().withColumn(TOUCHED, F.lit(False))
         both = stored.withColumnRenamed(KEY_HASH, "_hash").unionByName(new.withColumnRenamed(KEY_HASH, "_hash"), True)
-        return aggregate_by(both, ["_hash", *by], aggregates).withColumnRenamed("_hash", KEY_HASH)
+        return aggregate_by(both, [*by, "_hash"], aggregates).withColumnRenamed("_hash", KEY_HASH)
 
     def _buckets(self, new: DataFrame) -> Buckets:
         spark, buckets, new_bytes = self.table.spark, self.table.layout().buckets, estimated_bytes(new)
