@@ -54,7 +54,11 @@ class Buckets:
         """``wanted`` with every ``KEY_HASH`` of its keys in their place, ready to be joined to the stored rows."""
         salted = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
         hashes = self._with_hash(salted, F.col("_salt")).drop("_salt", *self.keys)
-        return F.broadcast(hashes) if is_small(hashes) else hashes.repartition(self.count, KEY_HASH)
+        if is_small(hashes):
+            return F.broadcast(hashes)
+        # A hash join leaves the stored rows in their order, but needs each bucket's share of the hashes in memory.
+        by_bucket = hashes.repartition(self.count, KEY_HASH)
+        return by_bucket.hint("shuffle_hash") if is_small(hashes, share=self.count) else by_bucket
 
     def write(self, placed: DataFrame, path: str) -> None:
         with _passing_name(placed.sparkSession) as name:
