@@ -6,7 +6,7 @@ from tests.support import assert_same_rows, plan_of, session_settings
 
 
 @pytest.mark.parametrize(
-    ("small_bytes", "join"), [(1 << 20, "BroadcastHashJoin"), (6000, "ShuffledHashJoin"), (100, "SortMergeJoin")]
+    ("small_bytes", "join"), [(1 << 20, "BroadcastHashJoin"), (2500, "ShuffledHashJoin"), (100, "SortMergeJoin")]
 )
 def test_sought_keys_are_held_in_memory_only_within_the_size_limit(spark, as_if_large, warehouse, small_bytes, join):
     table = KeyedTable(warehouse.table("numbers"), ["id"])
