@@ -56,7 +56,7 @@ def fit_cancellation_model(labelled: DataFrame, model: Table) -> None:
 def with_risk(orders: DataFrame, model: Table) -> DataFrame:
     """Add ``risk``, strictly between 0 and 1, to a batch or a stream. Null and unseen countries weigh nothing."""
     joined = join_lookup(orders, model.read(), ["country_code"])
-    return joined.withColumn("risk", _risk(model.notes()["shared_weights"])).drop("country_weight")
+    return joined.withColumn("risk", _risk(model.last_note("shared_weights"))).drop("country_weight")
 
 
 def _risk(shared: Sequence[float]) -> Column:

@@ -171,7 +171,7 @@ def closed_days_flow(orders: DataFrame, table: Table) -> FlowResult:
     def close(new: DataFrame, step: Step | None) -> int:
         if open_days.has_applied(step):
             return 0
-        before, seen = open_days.notes().get("latest"), Observation()
+        before, seen = open_days.last_note("latest"), Observation()
         table.side_table(SET_ASIDE).append(in_full_files(new.where(~is_open(before))), step)
         days = as_daily_metrics(new.where(is_open(before)), trusted_time.alias("latest"))
         days = days if open_days.is_empty() else days.unionByName(open_days.read())

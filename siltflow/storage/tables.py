@@ -129,6 +129,11 @@ class Table:
         """What was committed together with the rows of a version."""
         return self._pointer(version).notes
 
+    def last_note(self, name: str, default: object = None) -> object:
+        """The newest value noted under ``name``. Versions that note none, such as corrections, are passed over."""
+        newest_first = map(self.notes, range(self.version(), 0, -1))
+        return next((notes[name] for notes in newest_first if name in notes), default)
+
     def all_notes(self, schema: str) -> DataFrame:
         """These fields of the :meth:`notes` of every version."""
         notes = StructType().add("notes", StructType.fromDDL(schema))

@@ -117,7 +117,7 @@ class _WaitingFlow:
 
     def _settle(self, rows: DataFrame, step: Step | None) -> int:
         left, right, interval, _ = self._streams
-        before, is_new = self._waiting.notes().get("latest", [None, None]), F.col(_NEW)
+        before, is_new = self._waiting.last_note("latest", [None, None]), F.col(_NEW)
         is_late = is_new & (self._time <= self._watermark(before)).eqNullSafe(True)
         is_left, is_right = ~is_late & self._left_time.isNotNull(), ~is_late & self._right_time.isNotNull()
         in_reach = self._right_time <= shifted(_moment(before[0]), interval.within)

@@ -51,6 +51,15 @@ def test_waiting_rows_match_later_and_late_rows_are_set_aside(inboxes, warehouse
     assert_same_rows(table.side_table(SET_ASIDE).read(), [(5, at(52), None), (2, None, at(52)), (1, None, at(10))])
 
 
+def test_the_watermark_survives_a_correction_of_the_waiting_rows(inboxes, warehouse):
+    table = warehouse.table("pairs")
+    join_flow(deliver(inboxes, FIRST), table, "flow", JOIN)
+    table.side_table(WAITING).rewrite(lambda rows: rows.where("key != 9"))
+    join_flow(deliver(inboxes, SECOND), table, "flow", JOIN)
+    assert_same_rows(table.read(), PAIRS)
+    assert table.side_table(SET_ASIDE).read().count() == 3
+
+
 def test_a_crash_between_storing_pairs_and_waiting_rows_doubles_nothing(inboxes, warehouse, monkeypatch):
     table = warehouse.table("pairs")
     join_flow(deliver(inboxes, FIRST), table, "flow", JOIN)
