@@ -18,6 +18,8 @@ from siltflow.operators.joins import join_lookup, join_many
 from siltflow.operators.skew import HotKeys
 
 _PERIOD = "_period"
+# Metadata of the left side's key: how many time limits make a period.
+_STRETCH = "limits_per_period"
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,15 @@ def interval_join(left: DataFrame, right: DataFrame, interval: Interval) -> Data
     In tables, keys that are hot even within one period are salted.
     """
     start, end = F.col(interval.left_time), F.col(interval.right_time)
-    left_period, right_period = period_number(start, interval.within), period_number(end, interval.within)
-    left_hot, right_hot = hot_keys_of_sides(left, right, interval)
+    stretch = left.select(interval.key).schema[0].metadata.get(_STRETCH, 1)
+    length = stretch * interval.within
+    left_period, right_period = period_number(start, length), period_number(end, length)
+    reached = F.array(left_period, left_period + 1)
+    if stretch > 1:
+        reached = F.sequence(left_period, period_number(shifted(start, interval.within), length))
+    left_hot, right_hot = hot_keys_of_sides(left, right, interval, stretch)
     pairs = join_many(
-        _computed_once(left, interval.left_time).withColumn(_PERIOD, F.explode(F.array(left_period, left_period + 1))),
+        _computed_once(left, interval.left_time).withColumn(_PERIOD, F.explode(reached)),
         _computed_once(right, interval.right_time).withColumn(_PERIOD, right_period),
         [interval.key, _PERIOD],
         where=end.between(start, shifted(start, interval.within)),
@@ -52,11 +59,21 @@ def interval_join(left: DataFrame, right: DataFrame, interval: Interval) -> Data
     return pairs.drop(_PERIOD)
 
 
-def hot_keys_of_sides(left: DataFrame, right: DataFrame, interval: Interval) -> tuple[HotKeys, HotKeys]:
-    """Each side's keys that are hot even within one period."""
+def with_longer_periods(left: DataFrame, interval: Interval, stretch: int) -> DataFrame:
+    """Mark a left side, so that :func:`interval_join` takes periods of ``stretch`` time limits. The pairs stay.
+
+    Only one left row in ``stretch`` then needs a copy for the next period, but more rows of a key are compared.
+    """
+    return left.withMetadata(interval.key, {_STRETCH: stretch})
+
+
+def hot_keys_of_sides(
+    left: DataFrame, right: DataFrame, interval: Interval, stretch: int = 1
+) -> tuple[HotKeys, HotKeys]:
+    """Each side's keys that are hot even within one period of ``stretch`` time limits."""
     return (
-        HotKeys(left, [interval.key], spread_by=period_number(interval.left_time, interval.within)),
-        HotKeys(right, [interval.key], spread_by=period_number(interval.right_time, interval.within)),
+        HotKeys(left, [interval.key], spread_by=period_number(interval.left_time, stretch * interval.within)),
+        HotKeys(right, [interval.key], spread_by=period_number(interval.right_time, stretch * interval.within)),
     )
 
 

@@ -83,7 +83,7 @@ class HotKeys:
 
 
 def add_salt(
-    side: DataFrame, other_side: DataFrame, salts: DataFrame | None, salt: str, least: int = 1, *varying: str
+    side: DataFrame, other_side: DataFrame, salts: DataFrame | None, salt: str, least: int | Column = 1, *varying: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column ``salt`` to both sides of a join, given the :attr:`HotKeys.salts` of the first.
 

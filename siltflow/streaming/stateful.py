@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.functions.times import duration_text, shifted
-from siltflow.operators.intervals import hot_keys_of_sides
+from siltflow.functions.times import duration_text, micros, shifted
+from siltflow.operators.intervals import hot_keys_of_sides, with_longer_periods
 from siltflow.operators.skew import HotKeys, add_salt
+from siltflow.runtime.files import Journal
 from siltflow.storage.tables import Table
 from siltflow.streaming.flows import FlowResult, append_flow
 from siltflow.streaming.waiting import Join, StreamPair
@@ -21,6 +23,13 @@ STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # RocksDB would reserve megabytes of disk for every store, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    # State rows are mostly padding, and lie both on the executor's disk and in the checkpoint.
+    f"{_STATE_STORE}.rocksdb.compression": "zstd",
+    f"{_STATE_STORE}.compression.codec": "zstd",
+    # Every store keeps its write buffer, off the heap, also between its tasks.
+    f"{_STATE_STORE}.rocksdb.writeBufferSizeMB": "16",
 }
 
 LEFT_SALTS, RIGHT_SALTS = "left_salts", "right_salts"
@@ -28,6 +37,24 @@ LEFT_SALTS, RIGHT_SALTS = "left_salts", "right_salts"
 # Spark's watermark starts in 1970, and takes all earlier rows for late. Moved on by this, no time is that early.
 _AHEAD = timedelta(days=1_000_000)
 
+# Every copy of a row goes through the state, so periods are made long enough for few rows to reach into the next.
+_LIMITS_PER_PERIOD = 8
+
+# Whether a row is too old for any right row of a later run to take part in its pairs.
+_SETTLED = "_settled"
+
+
+class _StateLayout(NamedTuple):
+    """What decides the state's keys, besides the salts. The defaults describe a state that has noted none.
+
+    Attributes:
+        stretch: the length of a period, in time limits.
+        settled_until: the watermark that the first backlog leads to, in microseconds.
+    """
+
+    stretch: int = 1
+    settled_until: int | None = None
+
 
 def state_store_join_flow(
     streams: StreamPair,
@@ -45,28 +72,59 @@ def state_store_join_flow(
 
     State cannot move between tasks, so a key's salts are fixed when the flow first starts. Keys that are hot in what
     both sides hold then (``backlog``) get as many as they need. Since any other may grow hot later, each gets
-    ``least_salts`` for its left and its right rows, at the price of as many copies of the other side's.
+    ``least_salts`` for its left and its right rows, at the price of as many copies of the other side's. Behind the
+    backlog's watermark no key can grow any more, so right rows get no spare salts there, and left rows no such copies.
 
     ``join`` sees the key as a struct and both times moved on by whole days. It must do nothing with them but compare
     them, subtract them and pass them on under their names.
     """
     left, right, interval, lateness = streams
-    left_hot, right_hot = hot_keys_of_sides(*backlog, interval)
+    stretch, settled_until = _kept_layout(table, streams, backlog)
+    left_hot, right_hot = hot_keys_of_sides(*backlog, interval, stretch)
     left_salts = _kept_salts(table.side_table(LEFT_SALTS), left_hot)
     right_salts = _kept_salts(table.side_table(RIGHT_SALTS), right_hot)
+
+    def marked(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
+        return rows.withColumn(_SETTLED, F.unix_micros(time) <= F.lit(settled_until).cast("bigint") - micros(reach))
+
+    left, right = marked(left, interval.left_time, interval.within), marked(right, interval.right_time, timedelta(0))
+    least_right = F.when(F.col(_SETTLED), 1).otherwise(least_salts[1])
     left, right = add_salt(left, right, left_salts, "_left_salt", least_salts[0], interval.left_time)
-    right, left = add_salt(right, left, right_salts, "_right_salt", least_salts[1], interval.right_time)
+    right, left = add_salt(right, left, right_salts, "_right_salt", least_right, interval.right_time)
     key, salts = F.col(interval.key), ["_left_salt", "_right_salt"]
 
     def watermarked(rows: DataFrame, time: str) -> DataFrame:
         disguised = {interval.key: F.when(key.isNotNull(), F.struct(key, *salts)), time: shifted(F.col(time), _AHEAD)}
-        return rows.withColumns(disguised).drop(*salts).withWatermark(time, duration_text(lateness))
+        return rows.withColumns(disguised).drop(*salts, _SETTLED).withWatermark(time, duration_text(lateness))
 
-    pairs = join(watermarked(left, interval.left_time), watermarked(right, interval.right_time))
+    left = with_longer_periods(watermarked(left, interval.left_time), interval, stretch)
+    pairs = join(left, watermarked(right, interval.right_time))
     restored = {time: shifted(F.col(time), -_AHEAD) for time in (interval.left_time, interval.right_time)}
     restored[interval.key] = key[interval.key]
     pairs = pairs.withColumns({name: value for name, value in restored.items() if name in pairs.columns})
-    return append_flow(sift(pairs), table, flow, settings=STATE_ON_DISK)
+    return append_flow(sift(pairs), table, flow, settings=_join_settings(table.spark))
+
+
+def _join_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB, unlike a provider that the session may have chosen, can keep a join in one store instead of four."""
+    provider = f"{_STATE_STORE}.providerClass"
+    if spark.conf.get(provider, None) not in (None, STATE_ON_DISK[provider]):
+        return STATE_ON_DISK
+    return STATE_ON_DISK | {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
+
+def _kept_layout(table: Table, streams: StreamPair, backlog: tuple[DataFrame, DataFrame]) -> _StateLayout:
+    """The layout that the first run chose. It is noted before the salts are."""
+    journal, interval = Journal(table.folder / "state_layout"), streams.interval
+    if not journal.edition() and not table.side_table(RIGHT_SALTS).exists():
+        left, right = (
+            rows.where(F.col(interval.key).isNotNull()).agg(F.unix_micros(F.max(time)))
+            for rows, time in zip(backlog, (interval.left_time, interval.right_time))
+        )
+        latest = [time for (time,) in left.union(right).collect()]
+        watermark = None if None in latest else min(latest) - micros(streams.lateness)
+        journal.write(_StateLayout(_LIMITS_PER_PERIOD, watermark)._asdict())
+    return _StateLayout(**journal.read())
 
 
 def _kept_salts(store: Table, hot: HotKeys) -> DataFrame | None:

@@ -8,7 +8,7 @@ from siltflow.operators.intervals import Interval, interval_join
 from siltflow.runtime.scratch import shared_folder
 from siltflow.storage.tables import SET_ASIDE, Table
 from siltflow.streaming.flows import append_flow, checkpoint_of
-from siltflow.streaming.stateful import state_store_join_flow
+from siltflow.streaming.stateful import RIGHT_SALTS, state_store_join_flow
 from siltflow.streaming.waiting import WAITING, StreamPair, join_flow, unmatched_flow
 from tests.support import Inbox, assert_same_rows, at, forget_last_commit, tuples
 
@@ -132,6 +132,30 @@ def test_a_key_that_grows_hot_in_the_second_run_is_spread_over_the_state(spark,
     assert state.where("value.seen IS NOT NULL").groupBy("partition_id").count().where("count > 100").count() > 1
 
 
+def test_the_settled_part_of_a_backlog_enters_the_state_with_few_copies(spark, inboxes, warehouse):
+    table, hours = warehouse.table("pairs"), range(1920)
+    seen = [(hour, hour + delay) for hour in hours for delay in (-1, 0, 24, 25)]
+    join_in_state_store(inboxes, ([(hour, hour) for hour in hours], seen), table)
+    state = spark.read.format("statestore").options(joinSide="left", batchId=0).load(checkpoint_of(table, "flow").path)
+    assert len(hours) <= state.count() < 1.4 * len(hours)
+
+    # The watermark stands at hour 1871. Rows on either side of it are still found.
+    join_in_state_store(inboxes, ([(1860, 1884)], [(hour, hour + 23.5) for hour in hours]), table)
+    pairs = [(hour, at(hour), at(hour + delay)) for hour in hours for delay in (0, 24)]
+    pairs += [(hour, at(hour), at(hour + 23.5)) for hour in hours if hour + 23.5 > 1871]
+    assert_same_rows(table.read(), [*pairs, (1860, at(1884), at(1884)), (1860, at(1884), at(1885))])
+
+
+def test_a_state_that_has_noted_no_layout_keeps_short_periods_and_all_salts(spark, inboxes, warehouse):
+    table = warehouse.table("pairs")
+    table.side_table(RIGHT_SALTS).create(spark.range(0).selectExpr("int(id) AS key").schema)
+    for delivery in (FIRST, SECOND):
+        join_in_state_store(inboxes, delivery, table)
+    assert_same_rows(table.read(), PAIRS)
+    state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint_of(table, "flow").path)
+    assert_same_rows(state.groupBy("value.key.key").count(), [(2, 8), (3, 8), (6, 8)])
+
+
 def test_both_joins_keep_times_up_to_1970_and_can_be_streamed_from(inboxes, warehouse):
     epoch = -483_720
     streams = deliver(inboxes, ([(1, epoch), (2, epoch - 500)], [(1, epoch), (1, epoch + 1), (2, epoch - 499)]))
