@@ -54,11 +54,15 @@ def with_record(lines: DataFrame, line: str, names: Mapping[str, str]) -> DataFr
     return parsed.withColumn(RECORD, F.col(RECORD).cast(_struct([*names.values(), _SEAL], types)))
 
 
-def with_plain_record(lines: DataFrame, line: str, names: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+def with_plain_record(
+    lines: DataFrame, line: str, names: Mapping[str, str], types: Mapping[str, str], quoted_text: bool = False
+) -> DataFrame:
     """Add ``PLAIN_RECORD``, a struct of typed fields, for the lines that need no closer look. It is null for others.
 
     A line is plain if it is flat and every field in it has a value of the one of ``PLAIN_TYPES`` that ``types``
     expects. Reading it takes half the time that :func:`with_record` and the conversions from text take.
+
+    Spark reads a value of any kind as text. With ``quoted_text``, only a JSON string passes for that.
     """
     struct_types = [PLAIN_TYPES[types[field]] for field in names]
     parsed = F.from_json(line, _struct(names, struct_types), _STRICT).cast(_struct(names.values(), struct_types))
@@ -68,7 +72,16 @@ def with_plain_record(lines: DataFrame, line: str, names: Mapping[str, str], typ
     # Any further field would take a comma, and the object can only have ended at the line's only closing brace.
     nothing_skipped = f"{values_read} = 1 + octet_length(`{line}`) - octet_length(replace(`{line}`, ','))"
     nothing_follows = f"octet_length(substring_index(`{line}`, '}}', 1)) = octet_length(`{line}`) - 1"
-    record = F.expr(f"if({nothing_skipped} AND {nothing_follows}, _parsed, NULL)")
+    is_plain = f"{nothing_skipped} AND {nothing_follows}"
+    if quoted_text:
+        texts = [f"_parsed.`{name}`" for field, name in names.items() if types[field] == "string"]
+        texts_read = _sum_sql(["0", *(f"int(startswith({text}, '[') IS FALSE)" for text in texts)])
+        no_list = f"{_sum_sql(['0', *(f'int({text} IS NOT NULL)' for text in texts)])} = {texts_read}"
+        # Unless some are escaped, every name and every string takes two quotes, and no other value takes any.
+        quotes = f"""octet_length(`{line}`) - octet_length(replace(`{line}`, '"'))"""
+        none_escaped = rf"""NOT contains(`{line}`, r'\"')"""
+        is_plain += f" AND {no_list} AND {none_escaped} AND {quotes} = 2 * ({values_read} + {texts_read})"
+    record = F.expr(f"if({is_plain}, _parsed, NULL)")
     return lines.withColumn("_parsed", parsed).withColumn(PLAIN_RECORD, record).drop("_parsed")
 
 

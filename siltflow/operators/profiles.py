@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,28 +49,50 @@ def describe_leaves(rows: DataFrame) -> DataFrame:
 
     A field within structs and lists has a dotted name, and counts once for each element.
     """
-    cells = F.array(*_leaf_cells(F.array(F.struct("*")), rows.schema, ())) if rows.columns else F.array()
-    cell_type = "struct<field_name: string, data_type: string, value: string>"
+    numbers: dict[tuple[str, str], int] = {}
+    single, listed = [], []
+    for name, data_type, values, in_list in _leaves(F.struct("*"), rows.schema, (), in_list=False):
+        cell = _cell_maker(numbers.setdefault((name, data_type.simpleString()), len(numbers)), data_type)
+        # Spark interprets functions over arrays, so only fields within lists go through them.
+        if in_list:
+            listed.append(F.coalesce(F.transform(values, cell), F.array()))
+        else:
+            single.append(cell(values))
+    cells = F.concat(F.array(*single).cast("array<struct<leaf: int, value: string>>"), *listed)
+    labels = F.array(*(F.struct(*map(F.lit, label)) for label in numbers))
+    label = labels.cast("array<struct<field_name: string, data_type: string>>")[F.col("leaf")]
     return (
-        rows.select(F.inline(F.flatten(cells.cast(f"array<array<{cell_type}>>"))))
-        .groupBy("field_name", "data_type")
+        rows.select(F.inline(cells))
+        .where(F.col("leaf").isNotNull())
+        .groupBy("leaf")
         .agg(F.count("*").alias("value_count"), F.count_distinct("value").alias("distinct_count"))
+        .withColumn("label", label)
+        .select("label.*", "value_count", "distinct_count")
     )
 
 
-def _leaf_cells(values: Column, data_type: DataType, path: tuple[str, ...]) -> Iterator[Column]:
-    """For each scalar within an array of ``values``, an array of its name, its type and its values as text."""
-    values = F.array_compact(values)
+def _leaves(
+    values: Column, data_type: DataType, path: tuple[str, ...], in_list: bool
+) -> Iterator[tuple[str, DataType, Column, bool]]:
+    """The name, type and value of each scalar within ``values``. That of one ``in_list`` is an array of them all."""
     if isinstance(data_type, ArrayType):
-        yield from _leaf_cells(F.flatten(values), data_type.elementType, path)
+        yield from _leaves(F.flatten(F.array_compact(values)) if in_list else values, data_type.elementType, path, True)
     elif isinstance(data_type, StructType):
         for member in data_type:
-            yield from _leaf_cells(values[member.name], member.dataType, (*path, member.name))
+            yield from _leaves(values[member.name], member.dataType, (*path, member.name), in_list)
     else:
+        yield ".".join(path), data_type, values, in_list
+
+
+def _cell_maker(leaf: int, data_type: DataType) -> Callable[[Column], Column]:
+    """Pairs the number of a field with a value as text. A null gets no number."""
+
+    def cell(value: Column) -> Column:
         # Adding zero turns -0.0 into 0.0, which is the same number.
-        values = F.transform(values, lambda value: value + 0) if isinstance(data_type, FractionalType) else values
-        label = F.lit(".".join(path)), F.lit(data_type.simpleString())
-        yield F.transform(values, lambda value: F.struct(*label, value.cast("string")))
+        text = (value + 0 if isinstance(data_type, FractionalType) else value).cast("string")
+        return F.struct(F.when(value.isNotNull(), leaf).alias("leaf"), text.alias("value"))
+
+    return cell
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, VariantType
 
 from siltflow.functions import json_lines
 from siltflow.functions.json_lines import EXACT_INTEGERS, PLAIN_RECORD, PLAIN_TYPES, RECORD
-from siltflow.functions.json_types import as_variant_sql, is_nested, quoted, text_sql, type_sql
+from siltflow.functions.json_types import is_nested, quoted, text_sql, type_sql
 from siltflow.functions.numbers import read_as_sql
-from siltflow.sources.schemas import RESCUED_LINE, FieldColumn, profile_fields
+from siltflow.sources.schemas import RESCUED_LINE, FieldColumn, column_value_type, likely_types, profile_fields
 
 # The text of a line that is not plain; null for one that is.
 _IRREGULAR = "_irregular_line"
@@ -22,16 +23,25 @@ class ParsedLines:
 
     Lines that fit the ``known`` columns plainly are read straight into them. All others are read into variants,
     which tell what they add to the schema and can then be stored in whatever columns that has.
+
+    Variants are several times slower. So while no column is known, ``guess`` lets the :func:`likely_types` stand in.
+    The :meth:`profile` must then be learnt before the :meth:`records` are asked for.
     """
 
-    def __init__(self, lines: DataFrame, known: Sequence[FieldColumn]):
-        self._plain = {column.name: column for column in known if column.data_type in PLAIN_TYPES.values()}
+    def __init__(self, lines: DataFrame, known: Sequence[FieldColumn], guess: bool = False):
+        self._lines = lines
         self._carried = [name for name in lines.columns if name != "line_text"]
+        likely = likely_types(lines) if guess and not known else {}
+        self._guessed = [FieldColumn(field, f"_guess_{i}", likely[field], False) for i, field in enumerate(likely)]
+        self._parse(known or self._guessed)
+
+    def _parse(self, columns: Sequence[FieldColumn]) -> None:
+        self._plain = {column.field: column for column in columns if column.data_type in PLAIN_TYPES.values()}
         names = {field: name for field, name, _, _ in self._plain.values()}
         types = {field: data_type.simpleString() for field, _, data_type, _ in self._plain.values()}
-        rows = json_lines.with_plain_record(lines, "line_text", names, types).selectExpr(
+        rows = json_lines.with_plain_record(self._lines, "line_text", names, types, bool(self._guessed)).selectExpr(
             *map(quoted, self._carried),
-            *(f"{PLAIN_RECORD}.{quoted(name)}" for name in self._plain),
+            *(f"{PLAIN_RECORD}.{quoted(name)}" for name in names.values()),
             f"if({PLAIN_RECORD} IS NULL, line_text, NULL) AS {_IRREGULAR}",
         )
         self._rows = json_lines.with_field_map(rows, _IRREGULAR)
@@ -39,19 +49,25 @@ class ParsedLines:
     def __enter__(self) -> ParsedLines:
         self._rows.persist()
         try:
-            irregular, objects = self._rows.agg(F.count(_IRREGULAR), F.count(RECORD)).collect()[0]
+            summary = self._rows.agg(F.count(_IRREGULAR), F.count(RECORD), *map(column_value_type, self._guessed))
+            irregular, objects, *self._guessed_types = summary.collect()[0]
         except BaseException:
             self._rows.unpersist()
             raise
         self.any_irregular, self.any_malformed = objects > 0, irregular > objects
+        self.any_to_learn = self.any_irregular or bool(self._guessed)
         return self
 
     def __exit__(self, *_) -> None:
         self._rows.unpersist()
 
     def profile(self) -> DataFrame:
-        """:func:`profile_fields` of the lines that are not plain."""
-        return profile_fields(self._rows)
+        """The field_name and value_type of :func:`profile_fields`, for all that the known columns do not hold."""
+        profile = profile_fields(self._rows.where(F.lit(self.any_irregular))).select("field_name", "value_type")
+        if not self._guessed:
+            return profile
+        types = F.map_from_arrays(F.lit([column.field for column in self._guessed]), F.lit(self._guessed_types))
+        return profile.union(profile.sparkSession.range(0, 1, numPartitions=1).select(F.explode(types)))
 
     def malformed(self) -> DataFrame:
         """The lines that are not one JSON object, as ``RESCUED_LINE``."""
@@ -63,6 +79,13 @@ class ParsedLines:
 
         ``RESCUED_LINE`` keeps the whole line wherever the columns do not tell all of it.
         """
+        variants = {column.field for column in columns if column.data_type == VariantType()}
+        rounded = [column for column in self._guessed if column.data_type == DoubleType() and column.field in variants]
+        if rounded:
+            # A variant keeps digits that a double has lost, so this wrong guess costs a second reading.
+            self._rows.unpersist()
+            self._guessed, self.any_irregular = [column for column in self._guessed if column not in rounded], True
+            self._parse(self._guessed)
         rows = self._rows.where(f"{_IRREGULAR} IS NULL OR {RECORD} IS NOT NULL")
         names, carried = [quoted(column.name) for column in columns], list(map(quoted, self._carried))
         values, rescued = list(map(self._plain_value, columns)), "CAST(NULL AS STRING)"
@@ -76,10 +99,9 @@ class ParsedLines:
         return rows.selectExpr(*map("{} AS {}".format, values, names), f"{rescued} AS {RESCUED_LINE}", *carried)
 
     def _plain_value(self, column: FieldColumn) -> str:
-        if column.name not in self._plain:
+        if column.field not in self._plain:
             return f"CAST(NULL AS {type_sql(column.data_type)})"
-        name, parsed_as = quoted(column.name), self._plain[column.name].data_type
-        return name if parsed_as == column.data_type else as_variant_sql(name, parsed_as)
+        return f"CAST({quoted(self._plain[column.field].name)} AS {type_sql(column.data_type)})"
 
 
 def _with_sent_values(rows: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StructField, VariantType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructField, VariantType
 
 from siltflow.functions import json_lines
 from siltflow.functions.json_lines import EXACT_INTEGERS, PLAIN_TYPES, RECORD
@@ -24,6 +24,8 @@ FIELD_TYPES_SETTING, _FIELD_TYPES = "spark.siltflow.maxFieldTypes", 20_000
 _RESERVED = ("batch_no", "source_file", "processing_time", "line_text", RESCUED_LINE)
 # Stands for the type of integers that a double cannot hold.
 _LARGE_INTEGER = "BIGINT(large)"
+# A guess only decides which lines are read the quick way. The schema always comes from all lines and fields.
+_LINES_TO_GUESS_FROM, _FIELDS_TO_GUESS = 2_000, 64
 
 
 def profile_fields(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +52,26 @@ def profile_fields(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def likely_types(lines: DataFrame) -> dict[str, DataType]:
+    """The commonest fields among the first lines that have one of the ``PLAIN_TYPES`` there, with that type."""
+    head = json_lines.with_field_map(lines.coalesce(1).limit(_LINES_TO_GUESS_FROM), "line_text")
+    values = profile_fields(head).where(F.col("value_type") != "VOID")
+    kinds = F.sort_array(F.collect_set(json_lines.kind_of_type(F.col("value_type")))).alias("kinds")
+    fields = values.groupBy("field_name").agg(kinds, F.sum("line_count").alias("lines"))
+    commonest = fields.orderBy(F.desc("lines"), "field_name").take(_FIELDS_TO_GUESS)
+    plain = {(kind,): data_type for kind, data_type in PLAIN_TYPES.items()} | {("bigint", "double"): DoubleType()}
+    return {field: plain[tuple(kinds)] for field, kinds, _ in commonest if tuple(kinds) in plain}
+
+
+def column_value_type(column: FieldColumn) -> Column:
+    """An aggregate: the ``value_type`` in a profile that stands for all values in a column of a plain type."""
+    spelling = F.lit(column.data_type.simpleString().upper())
+    if column.data_type != LongType():
+        return spelling
+    is_large = ~F.col(quoted(column.name)).between(-EXACT_INTEGERS, EXACT_INTEGERS)
+    return F.when(F.bool_or(is_large), _LARGE_INTEGER).otherwise(spelling)
+
+
 def field_summary(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A row per field of a profile: field_name, inferred_type, value_count, first_batch_no."""
     kind = json_lines.kind_of_type(F.col("value_type"))

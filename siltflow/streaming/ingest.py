@@ -48,6 +48,8 @@ def ingest_json(
     nothing back. Every line is read once. The schema is widened from the very lines that are then stored, so each
     field that they hold gets its column. A backlog is committed in micro-batches of up to 1 TiB.
 
+    While a feed has no columns, its first lines are looked at beforehand; see :class:`ParsedLines`.
+
     Args:
         declared: the fields whose types are fixed. Those of all others are inferred.
         query: makes the table's rows of the typed records, which have ``batch_no`` and ``source_file``.
@@ -70,13 +72,13 @@ def ingest_json(
         if table.has_applied(step):
             return 0
         missing_files(step)
-        with ParsedLines(lines, schema.columns()) as parsed:
+        with ParsedLines(lines, schema.columns(), guess=widen) as parsed:
             malformed = with_processing_time(parsed.malformed())
             set_aside.create(malformed.schema)
             side_by_side(
                 lines.sparkSession,
                 lambda: parsed.any_malformed and set_aside.append(in_full_files(malformed), step),
-                lambda: parsed.any_irregular and widen and schema.learn(parsed.profile()),
+                lambda: parsed.any_to_learn and widen and schema.learn(parsed.profile()),
             )
             rows = query(parsed.records(schema.columns()))
             return append_checked(table, rows, step, rules, partial(missing_files, step) if skip_missing else dict)

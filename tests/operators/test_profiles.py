@@ -1,5 +1,11 @@
-from siltflow.operators.profiles import describe_columns, differing_rows, heavy_hitters, repeated_groups
-from tests.support import assert_same_rows, frame
+from siltflow.operators.profiles import (
+    describe_columns,
+    describe_leaves,
+    differing_rows,
+    heavy_hitters,
+    repeated_groups,
+)
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def test_a_description_tells_null_from_empty_text(spark):
@@ -7,6 +13,17 @@ def test_a_description_tells_null_from_empty_text(spark):
     assert_same_rows(describe_columns(rows), [("id", 1, "bigint", 4, 0, 2), ("odd.name", 2, "string", 4, 1, 3)])
 
 
+def test_leaves_count_per_element_and_only_lists_go_through_array_functions(spark):
+    schema = "price double, box struct<width: int>, items array<struct<tags: array<string>>>"
+    items = [{"tags": ["a", None, "a"]}, None, {"tags": None}, {"tags": [""]}]
+    rows = frame(spark, schema, [(0.0, {"width": 1}, items), (-0.0, None, None), (None, {"width": None}, [])])
+    expected = [("price", "double", 2, 1), ("box.width", "int", 1, 1), ("items.tags", "string", 3, 2)]
+    assert_same_rows(describe_leaves(rows), expected)
+    assert_same_rows(describe_leaves(rows.select("items")), expected[2:])
+    assert_same_rows(describe_leaves(rows.select()), [])
+    assert "lambda" not in plan_of(describe_leaves(rows.drop("items")))
+
+
 def test_tables_differ_where_they_hold_a_row_unequally_often(spark):
     tables = {"old": [(1,), (2,), (None,), (None,)], "new": [(1,), (3,), (None,)]}
     compared = differing_rows({name: frame(spark, "id int", rows) for name, rows in tables.items()})

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltflow.operators.expectations import FAIL, Expectation, ExpectationFailed
+from siltflow.sources.records import ParsedLines
 from siltflow.sources.schemas import FIELD_TYPES_SETTING, RESCUED_LINE, FeedSchema
 from siltflow.storage.tables import SET_ASIDE
 from siltflow.streaming.flows import append_flow, checkpoint_of
@@ -69,6 +70,38 @@ def test_types_are_inferred_from_all_lines(landing, bronze):
     assert bronze.read().dtypes[:5] == list(inferred.items())
 
 
+def test_a_regular_feed_without_declared_fields_needs_no_variants(landing, bronze, monkeypatch):
+    records, irregular = ParsedLines.records, []
+
+    def watched(parsed, columns):
+        irregular.append(parsed.any_irregular)
+        return records(parsed, columns)
+
+    monkeypatch.setattr(ParsedLines, "records", watched)
+    land_file(landing, "feed", 1, {"id": 1, "price": 2, "note": "5"}, {"id": 2, "price": 2.5, "gift": True})
+    ingest_json(landing, "feed", bronze)
+    assert irregular == [False]
+    assert_same_rows(bronze.read().select("id", "price", "note", "gift"), [(1, 2.0, "5", None), (2, 2.5, None, True)])
+
+
+def test_types_that_only_show_after_the_first_lines_are_inferred_and_lose_nothing(landing, bronze):
+    usual = {"count": 1, "exact": 0.5, "large": 1, "list": "x", "note": "x", "text": "x"}
+    others = [{"count": 1.5}, '{"exact":0.1234567890123456789012}', {"exact": "x"}, {"large": 2**53 + 1}]
+    others += [{"large": 0.5}, {"list": ["x"]}, {"note": 5}, {"note": 6, "text": '"x"'}, {"unseen": True}]
+    land_file(landing, "feed", 1, *[usual] * 2500, *others)
+    assert ingest_json(landing, "feed", bronze).rows_written == 2509
+    variants = dict.fromkeys(("exact", "large", "list", "note"), "variant")
+    assert dict(bronze.read().dtypes[:7]) == {"count": "double", **variants, "text": "string", "unseen": "boolean"}
+    stored = bronze.read().agg(F.collect_set("count"), *(F.collect_set(F.to_json(name)) for name in variants)).first()
+    assert list(map(set, stored)) == [
+        {1.0, 1.5},
+        {"0.5", "0.1234567890123456789012", '"x"'},
+        {"1", "9007199254740993", "0.5"},
+        {'"x"', '["x"]'},
+        {'"x"', "5", "6"},
+    ]
+
+
 def test_new_fields_and_wider_types_change_no_stored_value_here_or_downstream(landing, bronze, warehouse):
     copy = warehouse.table("copy")
 
