@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from siltflow.operators.joins import join_lookup
 from siltflow.operators.latest import with_greatest_as_of
+from siltflow.operators.skew import HotKeys
 from siltflow.operators.updates import update_where
 from siltflow.storage.tables import Table
 
 COUNTRIES = "ref_countries"
 
 
-def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
+def with_country(rows: DataFrame, countries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the lookup's columns by exact ``country_code``; unknown codes get nulls. Streams are welcome."""
-    return join_lookup(rows, countries, ["country_code"])
+    return join_lookup(rows, countries, ["country_code"], hot=hot)
 
 
 def _in_update_order() -> Column:

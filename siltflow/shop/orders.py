@@ -110,8 +110,11 @@ def with_latest_status(orders: DataFrame, latest: DataFrame, hot: HotKeys | None
 
 def full_order_info(silver: DataFrame, statuses: DataFrame, countries: DataFrame) -> DataFrame:
     """Every silver order with its country and the latest of its silver ``statuses``."""
-    orders = with_country(silver, countries).select(*ORDER_WITH_COUNTRY)
-    return with_latest_status(orders, current_statuses(statuses), HotKeys(silver, ["order_id"]))
+    # The country comes last, which keeps its texts out of the shuffle and the sort by order id.
+    orders = silver.select(*[name for name in ORDER_WITH_COUNTRY if name in silver.columns])
+    orders = with_latest_status(orders, current_statuses(statuses), HotKeys(silver, ["order_id"]))
+    orders = with_country(orders, countries, HotKeys(silver, ["country_code"]))
+    return orders.select(*ORDER_WITH_COUNTRY, "status", "status_timestamp")
 
 
 def orders_in_status(order_info: DataFrame, status: str) -> DataFrame:

@@ -54,6 +54,11 @@ def test_the_order_picture_shuffles_each_feed_once(archive):
     assert shuffles(orders.full_order_info(archive.orders(), archive.statuses(), archive.countries())) == 2
 
 
+def test_the_order_picture_gets_its_country_after_the_shuffle(archive):
+    plan = plan_of(orders.full_order_info(archive.orders(), archive.statuses(), archive.countries()))
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
+
+
 def test_the_interval_join_has_the_day_in_its_key(archive):
     pairs = statuses.first_day_statuses(archive.orders(), archive.statuses())
     assert re.search(r"SortMergeJoin \[order_id#\w+, _period#", plan_of(pairs))
