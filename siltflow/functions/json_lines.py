@@ -71,7 +71,9 @@ def with_plain_record(
     values_read = _sum_sql(["0", *(f"int({test})" for test in tests)])
     # Any further field would take a comma, and the object can only have ended at the line's only closing brace.
     nothing_skipped = f"{values_read} = 1 + octet_length(`{line}`) - octet_length(replace(`{line}`, ','))"
-    nothing_follows = f"octet_length(substring_index(`{line}`, '}}', 1)) = octet_length(`{line}`) - 1"
+    # Of Spark's ways to search a text, ``contains`` is by far the quickest.
+    all_but_last = f"string(substr(binary(`{line}`), 1, octet_length(`{line}`) - 1))"
+    nothing_follows = f"endswith(`{line}`, '}}') AND NOT contains({all_but_last}, '}}')"
     is_plain = f"{nothing_skipped} AND {nothing_follows}"
     if quoted_text:
         texts = [f"_parsed.`{name}`" for field, name in names.items() if types[field] == "string"]

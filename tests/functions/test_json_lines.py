@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions import json_lines
 from siltflow.functions.json_lines import PLAIN_RECORD, RECORD
-from tests.support import frame, session_settings, tuples
+from tests.support import frame, plan_of, session_settings, tuples
 
 NAMES = {"id": "id", "note": "note"}
 TYPES = {"id": "bigint", "note": "string"}
@@ -62,6 +62,14 @@ def test_a_plain_record_tells_all_of_its_line(spark):
         assert {name: value for name, value in record.items() if value is not None} == python_reading(line)
 
 
+def test_the_end_of_a_plain_line_is_found_in_bytes_and_without_the_slow_search(spark):
+    verdicts = {'{"note":"é😀"}': True, '{"note":"é"}}': False, '{"note":"é"}é': False, "}": False, "": False}
+    lines = frame(spark, "line string", [(line,) for line in verdicts]).coalesce(1)
+    parsed = json_lines.with_plain_record(lines, "line", NAMES, TYPES)
+    assert dict(tuples(parsed.select("line", F.col(PLAIN_RECORD).isNotNull()))) == verdicts
+    assert "substring_index" not in plan_of(parsed)
+
+
 def test_names_match_exactly_and_the_last_repeat_counts(spark):
     lines = frame(spark, "line string", [('{"a":"first","A":[1, 2],"a":"last","a.b":true}',)])
     parsed = json_lines.with_record(lines, "line", {"a": "lower", "A": "upper", "a.b": "dotted"})
