@@ -22,6 +22,8 @@ _LINE_END = {"lineSep": "\n"}
 _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A large backlog is taken in several commits, so that a failure does not cost all the work done.
 _BYTES_PER_COMMIT = 2**40
+# A gzip file is read by one task, so each is kept small.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "200000"}
 
 
 def _folder_name(path: Column, levels_up: int) -> Column:
@@ -73,10 +75,13 @@ class LandingZone:
         return self.root / feed / f"batch_{batch_no:03d}"
 
     def land_records(self, feed: str, records: DataFrame, overwrite: bool = False) -> None:
-        """Land each row as one JSON line, like :meth:`land_lines`. Nulls and numbers that JSON lacks are left out."""
+        """Land each row as one JSON line, like :meth:`land_lines`. Nulls and numbers that JSON lacks are left out.
+
+        The files are compressed with gzip, since every line repeats the names of its fields.
+        """
         doubles = [name for name, data_type in records.dtypes if data_type == "double"]
         finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles}
-        writer = records.withColumns({**finite, "feed": F.lit(feed)}).write.format("json")
+        writer = records.withColumns({**finite, "feed": F.lit(feed)}).write.format("json").options(**_COMPRESSED)
         self._land(writer.options(ignoreNullFields=True, timeZone="UTC", timestampFormat=_ISO_TIME), overwrite)
 
     def land_lines(self, lines: DataFrame, overwrite: bool = False) -> None:

@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,16 @@ def test_records_come_back_as_they_were_landed(spark, landing):
     assert_same_rows(landing.read_records("notes", FIELDS), rows)
 
 
+def test_records_land_compressed_and_a_large_batch_in_several_files(spark, landing):
+    records = spark.range(0, 250_000, numPartitions=1).selectExpr("id", "string(id % 7) AS text", "1 AS batch_no")
+    landing.land_records("notes", records)
+    files = [path.read_bytes() for path in Path(landing.batch_folder("notes", 1).path).glob("part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert (len(files), text.count(b"\n")) == (2, 250_000)
+    assert sum(map(len, files)) < len(text) / 4
+    assert landing.read_records("notes", FIELDS).distinct().count() == 250_000
+
+
 def test_one_folder_is_overwritten_or_appended_to_without_touching_others(spark, landing):
     landing.land_records("notes", frame(spark, SCHEMA, [(1, "a", 1), (2, "a", 2), (3, "a", 3)]))
     landing.land_records("notes", frame(spark, SCHEMA, [(1, "appended", 1)]))
