@@ -31,6 +31,9 @@ SET_ASIDE = "set_aside"
 # An empty folder that stands for the files of a table without rows.
 _NO_PART = "none"
 
+# A row is stored once per layer. Spark's default, Snappy, hardly shrinks ids and times.
+_FILE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
+
 
 class Step(NamedTuple):
     """Names one write of a flow. A table applies each step once, however often it is offered."""
@@ -289,7 +292,7 @@ class Table:
         columns, name, seen = extended_schema(kept_columns, rows.schema), uuid.uuid4().hex, Observation()
         rows = rows.withColumnsRenamed(stored_names(columns, rows.schema))
         rows = rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted"))
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        with default_settings(rows.sparkSession, _FILE_SETTINGS):
             if layout.buckets:
                 layout.buckets.write(rows, (self._data / name).path)
             else:

@@ -6,9 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from siltflow.operators.sizes import count_of
+from siltflow.storage.buckets import Buckets
 from siltflow.storage.tables import Layout, Step, Table
 from siltflow.streaming.flows import append_flow
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, codecs_of, frame, session_settings
 
 SCHEMA = "key int, value string"
 
@@ -107,3 +108,19 @@ def test_superseded_folders_are_listed_but_left_alone(spark, table):
     table.replace(spark.range(2))
     assert {f"file://{path}" for path in table.unused_folders()} == folders_of(first_version)
     assert first_version.count() == 1
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets(["key"], 2)])
+def test_rows_are_stored_with_zstd(spark, table, buckets):
+    rows = frame(spark, SCHEMA, [(1, "a"), (1, "a"), (None, None)])
+    table.replace(buckets.placed(rows) if buckets else rows, layout=Layout(buckets=buckets))
+    assert codecs_of(table.read()) == {"ZSTD"}
+    assert_same_rows(table.read().select(rows.columns), rows)
+
+
+def test_a_codec_that_the_session_chose_is_used_and_its_files_stay_readable(spark, table):
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        table.append(frame(spark, SCHEMA, [(1, "a")]))
+    table.append(frame(spark, SCHEMA, [(2, "b")]))
+    assert codecs_of(table.read()) == {"SNAPPY", "ZSTD"}
+    assert_same_rows(table.read(), [(1, "a"), (2, "b")])

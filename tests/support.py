@@ -8,9 +8,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +108,12 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in known)
 
 
+def codecs_of(rows: DataFrame) -> set[str]:
+    """How the Parquet files behind ``rows`` are compressed."""
+    footers = [pq.read_metadata(urlparse(file).path) for file in rows.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
