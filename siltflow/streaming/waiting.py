@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros, shifted
-from siltflow.operators.intervals import Interval, unmatched_left
+from siltflow.operators.intervals import Interval, unmatched_left, with_longer_periods
 from siltflow.operators.sizes import count_of, in_full_files, reused, with_count
 from siltflow.runtime.session import side_by_side
 from siltflow.storage.tables import SET_ASIDE, Step, Table
@@ -27,6 +27,9 @@ WAITING = "waiting"
 # Whether a row arrived in this run, rather than having waited.
 _NEW = "_new"
 
+# A left row is shuffled once for each period that it reaches, so periods are made long enough for few to reach two.
+_LIMITS_PER_PERIOD = 8
+
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -62,10 +65,14 @@ def join_flow(streams: StreamPair, table: Table, flow: str, join: Join) -> FlowR
     It suits large runs: hot keys are salted as they appear, and of a backlog only the last days are kept.
     """
 
+    def pairs_of(left: DataFrame, right: DataFrame) -> DataFrame:
+        marked = with_longer_periods(left, streams.interval, _LIMITS_PER_PERIOD)
+        return join(with_count(marked, count_of(left)), right)
+
     def new_pairs(rows: _Candidates) -> DataFrame:
-        pairs = join(rows.new_left, rows.right)
+        pairs = pairs_of(rows.new_left, rows.right)
         if count_of(rows.waiting_left) and count_of(rows.right_in_reach):
-            return pairs.unionByName(join(rows.waiting_left, rows.right_in_reach))
+            return pairs.unionByName(pairs_of(rows.waiting_left, rows.right_in_reach))
         return pairs
 
     return _WaitingFlow(streams, table, new_pairs).run(flow)

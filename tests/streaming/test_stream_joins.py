@@ -10,7 +10,7 @@ from siltflow.storage.tables import SET_ASIDE, Table
 from siltflow.streaming.flows import append_flow, checkpoint_of
 from siltflow.streaming.stateful import RIGHT_SALTS, state_store_join_flow
 from siltflow.streaming.waiting import WAITING, StreamPair, join_flow, unmatched_flow
-from tests.support import Inbox, assert_same_rows, at, forget_last_commit, tuples
+from tests.support import Inbox, assert_same_rows, at, forget_last_commit, rows_shuffled, tuples
 
 WITHIN_A_DAY = Interval("key", "placed", "seen", timedelta(days=1))
 JOIN = partial(interval_join, interval=WITHIN_A_DAY)
@@ -85,6 +85,21 @@ def test_a_run_counts_its_rows_in_one_job_and_copies_none_to_the_shared_folder(s
     assert_same_rows(table.read(), PAIRS)
 
 
+def test_few_left_rows_are_shuffled_twice_and_no_pair_is_lost(spark, as_if_large, inboxes, warehouse):
+    table, hours, shuffled = warehouse.table("pairs"), range(16 * 24), []
+    placed = [(hour, hour) for hour in hours]
+    seen = [(hour, hour + delay) for hour in hours for delay in (-1, 0, 24, 25)]
+
+    def join(left, right):
+        pairs = JOIN(left, right)
+        shuffled.append(rows_shuffled(spark, pairs.collect))
+        return pairs
+
+    join_flow(deliver(inboxes, (placed, seen)), table, "flow", join)
+    assert_same_rows(table.read(), [(hour, at(hour), at(hour + delay)) for hour in hours for delay in (0, 24)])
+    assert shuffled == [len(seen) + len(placed) * 9 // 8]
+
+
 def test_waiting_left_rows_meet_only_the_new_right_rows_within_their_reach(inboxes, warehouse):
     table, offered = warehouse.table("pairs"), []
 
