@@ -13,8 +13,9 @@ from siltflow.shop.customers import erase_deleted
 from siltflow.shop.incremental import merge_order_info
 from siltflow.shop.orders import enriched_orders, full_order_info
 from siltflow.storage.tables import Step
+from siltflow.storage.warehouse import Warehouse
 from tests.archives import awkward_tables, write_archive
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, codecs_of
 
 
 def test_the_inventory_accounts_for_every_landed_byte(spark, awkward_archive):
@@ -48,6 +49,13 @@ def test_the_event_log_shows_a_failed_run_and_its_repair_newest_first(spark, awk
     assert counts in json.loads(silver.expectations)
 
 
+def test_a_failed_run_and_its_repair_leave_every_logged_table_in_zstd(spark, awkward_archive):
+    events = refreshes.refresh_event_log(spark, awkward_archive)
+    warehouse = Warehouse(spark, events.inputFiles()[0].rpartition("/events/")[0])
+    written = [event.dataset for event in events.where("dataset IS NOT NULL AND rows_written > 0").collect()]
+    assert [codecs_of(warehouse.read(dataset)) for dataset in written] == [{"ZSTD"}] * 14
+
+
 def test_exported_files_follow_each_other_by_name(spark, awkward_archive):
     files = sorted(maintenance.sorted_status_export(spark, awkward_archive).inputFiles())
     numbers = [number for file in files for number in pq.read_table(urlparse(file).path)["row_no"].to_pylist()]
