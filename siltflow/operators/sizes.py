@@ -1,7 +1,8 @@
-"""Size checks that decide whether rows are broadcast, fetched or regrouped."""
+"""Size checks that decide whether rows are broadcast, fetched or regrouped, and how many tasks sort them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
@@ -10,11 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltflow.runtime.session import default_settings, enough_partitions
+
 # The size up to which a table counts as small. By default it is Spark's own broadcast limit.
 SMALL_TABLE_SETTING = "spark.siltflow.smallTableBytes"
 # Where automatic broadcasts are switched off, a lookup of this size is still not worth a shuffle.
 _TINY_TABLE_BYTES = 64 * 1024
 
+# How many stored bytes one task should sort. In a sort, rows take over ten times the room that they do in a file.
+SORT_BYTES_SETTING = "spark.siltflow.sortBytes"
+SORT_BYTES = 8 * 1024 * 1024
+# An estimate can be far too high, so any more shuffle partitions are left for the session to ask for.
+_MOST_SORT_TASKS = 10_000
+# Spark's estimate for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -43,6 +54,42 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= share * limit
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are read from. :func:`estimated_bytes` would multiply the sides of a join."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def _sort_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES)))
+
+
+def short_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task reads no more than it should sort, but as many small files as by default."""
+    share = _sort_bytes(spark)
+    return {"spark.sql.files.maxPartitionBytes": str(share), "spark.sql.files.openCostInBytes": str(share // 32)}
+
+
+@contextmanager
+def small_sorts(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[None]:
+    """Give the jobs of the block more tasks as the sources of ``rows`` grow, so that sorts stay in memory.
+
+    Left alone, Spark makes the tasks larger instead, until they spill all that they sort. ``spark`` is the
+    session that runs the jobs, by default that of ``rows``.
+    """
+    spark = spark or rows.sparkSession
+    share = _sort_bytes(spark)
+    tasks = min(math.ceil(_source_bytes(rows) / share), _MOST_SORT_TASKS)
+    if tasks <= 1:
+        yield
+        return
+    # Rows take about twice as much room in a shuffle as in a file.
+    settings = {**short_scans(spark), "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * share)}
+    with default_settings(spark, settings), enough_partitions(spark, tasks):
+        yield
+
+
 def pinned_if_few(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """Turn a short summary of a large table into literal rows, so that Spark knows it to be small.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from siltflow.operators.changes import ChangeFeed
 from siltflow.operators.expectations import Expectation
 from siltflow.operators.intervals import Interval
+from siltflow.operators.sizes import small_sorts
 from siltflow.runtime.files import Location
 from siltflow.sources.landing import LandingZone
 from siltflow.storage.warehouse import Query, Warehouse
@@ -106,7 +107,9 @@ class MaterializedView(_WithQuery):
     kind = MATERIALIZED_VIEW
 
     def update(self, warehouse: Warehouse) -> FlowResult:
-        return FlowResult(warehouse.table(self.name).replace(self.rows(warehouse)))
+        rows = self.rows(warehouse)
+        with small_sorts(rows):
+            return FlowResult(warehouse.table(self.name).replace(rows))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -26,8 +26,12 @@ WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "64",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _settings_lock = threading.Lock()
 _settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
+# A session's own number of initial partitions, and those that running blocks have asked for.
+_partitions_in_use: dict[SparkSession, tuple[str | None, list[int]]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,6 +73,35 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+@contextmanager
+def enough_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let shuffles start from at least ``count`` partitions. Spark then merges those that prove small.
+
+    Where blocks overlap, the greatest number holds. It has no effect in a session that merges no partitions.
+    """
+
+    def apply() -> None:
+        if asked:
+            spark.conf.set(_INITIAL_PARTITIONS, max(int(own or shuffle_partitions(spark)), *asked))
+            return
+        del _partitions_in_use[spark]
+        if own is None:
+            spark.conf.unset(_INITIAL_PARTITIONS)
+        else:
+            spark.conf.set(_INITIAL_PARTITIONS, own)
+
+    with _settings_lock:
+        own, asked = _partitions_in_use.setdefault(spark, (spark.conf.get(_INITIAL_PARTITIONS, None), []))
+        asked.append(count)
+        apply()
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            asked.remove(count)
+            apply()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

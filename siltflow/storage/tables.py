@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from siltflow.functions.json_types import quoted
 from siltflow.operators.changes import DELETED
-from siltflow.operators.sizes import estimated_bytes, no_rows, with_count
+from siltflow.operators.sizes import SORT_BYTES, estimated_bytes, no_rows, with_count
 from siltflow.operators.updates import update_where
 from siltflow.runtime.files import Journal, Location
 from siltflow.runtime.session import WRITE_SETTINGS, default_settings
@@ -31,8 +31,13 @@ SET_ASIDE = "set_aside"
 # An empty folder that stands for the files of a table without rows.
 _NO_PART = "none"
 
-# A row is stored once per layer. Spark's default, Snappy, hardly shrinks ids and times.
-_FILE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
+_FILE_SETTINGS = {
+    **WRITE_SETTINGS,
+    # A row is stored once per layer. Spark's default, Snappy, hardly shrinks ids and times.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A row group is read by one task, so it holds no more than that task should sort.
+    "parquet.block.size": str(SORT_BYTES),
+}
 
 
 class Step(NamedTuple):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siltflow.operators.changes import BEFORE, DELETED, END_AT, SEQUENCE, ChangeFeed, fill_from_earlier, merged_versions
 from siltflow.operators.latest import aggregate_by, greatest_row
-from siltflow.operators.sizes import in_full_files, reused
+from siltflow.operators.sizes import in_full_files, reused, short_scans, small_sorts
 from siltflow.runtime.session import side_by_side
 from siltflow.storage.tables import SET_ASIDE, Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
@@ -60,7 +60,8 @@ def change_flow(changes: DataFrame, table: Table, flow: str, feed: ChangeFeed, m
     unusable = table.side_table(SET_ASIDE)
 
     def apply(new: DataFrame, step: Step | None) -> int:
-        with reused(new) as new:
+        # A first load runs in the stream's own session, and a merge with stored rows in the table's.
+        with small_sorts(new), small_sorts(new, table.spark), reused(new) as new:
             written, _ = side_by_side(
                 new.sparkSession,
                 lambda: merge(table, new, feed, step),
@@ -68,4 +69,4 @@ def change_flow(changes: DataFrame, table: Table, flow: str, feed: ChangeFeed, m
             )
         return written
 
-    return merge_flow(changes, table, flow, apply)
+    return merge_flow(changes, table, flow, apply, settings=short_scans(table.spark))

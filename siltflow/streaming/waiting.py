@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.times import micros, shifted
 from siltflow.operators.intervals import Interval, unmatched_left, with_longer_periods
-from siltflow.operators.sizes import count_of, in_full_files, reused, with_count
+from siltflow.operators.sizes import count_of, in_full_files, reused, small_sorts, with_count
 from siltflow.runtime.session import side_by_side
 from siltflow.storage.tables import SET_ASIDE, Step, Table
 from siltflow.streaming.flows import FlowResult, merge_flow
@@ -112,7 +112,7 @@ class _WaitingFlow:
         if self._waiting.has_applied(step):
             return 0
         # A micro-batch is computed whole at every use. From the cache, each takes just its side and columns.
-        with reused(new.where(self._time.isNotNull())) as arrived:
+        with small_sorts(new), reused(new.where(self._time.isNotNull())) as arrived:
             rows = arrived.withColumn(_NEW, F.lit(True))
             if not self._waiting.is_empty():
                 rows = rows.unionByName(self._waiting.read().withColumn(_NEW, F.lit(False)))

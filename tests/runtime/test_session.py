@@ -2,7 +2,7 @@ import threading
 
 import pytest
 
-from siltflow.runtime.session import default_settings, side_by_side
+from siltflow.runtime.session import default_settings, enough_partitions, side_by_side
 from tests.support import session_settings
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
@@ -27,6 +27,17 @@ def test_a_default_never_overrides_the_owners_choice(spark):
         assert spark.conf.get(SETTING) == "7"
 
 
+@pytest.mark.parametrize(("own", "least"), [(None, 8), ("20", 20)])
+def test_the_greatest_number_of_partitions_holds_until_its_block_ends(spark, own, least):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with session_settings(spark, {setting: own} if own else {}):
+        with enough_partitions(spark, 2):
+            with enough_partitions(spark, 50), enough_partitions(spark, 30):
+                assert spark.conf.get(setting) == "50"
+            assert spark.conf.get(setting) == str(least)
+        assert spark.conf.get(setting, None) == own
+
+
 def test_actions_run_at_the_same_time_and_results_keep_their_order(spark):
     both_started = threading.Barrier(2, timeout=10)
 

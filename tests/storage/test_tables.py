@@ -1,5 +1,7 @@
 from unittest.mock import patch
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -118,6 +120,12 @@ def test_rows_are_stored_with_zstd(spark, table, buckets):
     assert_same_rows(table.read().select(rows.columns), rows)
 
 
+def test_a_large_file_can_be_shared_out_among_tasks(spark, table):
+    table.replace(spark.range(0, 2_500_000, 1, 1).select(F.xxhash64("id").alias("noise")))
+    (file,) = table.read().inputFiles()
+    assert pq.read_metadata(urlparse(file).path).num_row_groups == 3
+
+
 def test_a_codec_that_the_session_chose_is_used_and_its_files_stay_readable(spark, table):
     with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         table.append(frame(spark, SCHEMA, [(1, "a")]))
